@@ -25,7 +25,7 @@ SLICE = "_slice"
 
 # The session setting that says how few rows a slice may hold on average.
 MIN_SLICE_ROWS_SETTING = "spark.meterhouse.minSliceRows"
-_MIN_SLICE_ROWS = 1000
+_MIN_SLICE_ROWS = 5000
 # Several slices per shuffle partition even out their random sizes.
 _SLICES_PER_PARTITION = 16
 # Bounds the sample and the slice summaries, whatever the size of the table.
@@ -180,10 +180,10 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_coun
         return Ordered(rows.withColumn(SLICE, F.lit(0)), keys, order)
 
     texts = [text for name, text in sample if name in hot]
-    cut_type = ArrayType(rows.select(*keys, *order).schema)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _JSON_OPTIONS))
+    place_type = rows.select(*keys, *order).schema.toNullable()
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(place_type), _JSON_OPTIONS))
     is_hot = group.isin(sorted(hot))
-    slice_number = F.when(is_hot, _cuts_reached(place, cuts, len(texts))).otherwise(0)
+    slice_number = F.when(is_hot, _cuts_reached(place.cast(place_type), cuts, len(texts))).otherwise(0)
     return Ordered(rows.withColumn(SLICE, slice_number), keys, order, is_hot, len(texts) + 1)
 
 
@@ -197,8 +197,11 @@ def _slice_rows(rows: DataFrame, row_count: int) -> float:
 def _cuts_reached(place: Column, cuts: Column, count: int) -> Column:
     """How many of the ``count`` sorted cuts lie at or before ``place``, by binary search."""
 
-    def advance(reached: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, reached + step - 1) <= place, reached + step).otherwise(reached)
+    def search(sought: Column) -> Column:
+        def advance(reached: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, reached + step - 1) <= sought, reached + step).otherwise(reached)
 
-    steps = [1 << bit for bit in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length()))]), F.lit(0), advance)
+
+    # Passing the place through an array builds it once, not at every step.
+    return F.transform(F.array(place), search)[0]

@@ -117,6 +117,7 @@ def build_models(
             log.warning("%s skipped because of %s", model.table, cause)
             return Built(model, "skipped")
         stored = warehouse.write(model.table, rows, model.monthly_by)
+        # The rows are counted in the same job as the tests, as if every row broke one more rule.
         every_row, *outcomes = rules.evaluate(stored, [Rule("every_row", lambda table: table), *tests])
         if run_id:
             files.create_text(receipt, json.dumps([every_row.violations, outcomes]))

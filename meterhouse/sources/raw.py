@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.sources.files import Files
 from meterhouse.sources.schemas import RAW_SCHEMAS
 
 # Each fleet and the prefix of its two time columns.
@@ -19,15 +20,21 @@ def trip_table(fleet: str) -> str:
 
 
 class RawTables:
-    """A folder with one ``<table>.parquet`` file or folder per raw table."""
+    """A folder with one Parquet file or folder per raw table, named ``<table>.parquet`` or ``<table>``.
+
+    Several folders may be given, separated by commas, and the first that has a table supplies it.
+    That way a warehouse's bronze or sample layer can stand in for just the trip tables.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str) -> None:
         self.spark = spark
-        self.source_dir = source_dir
+        self.source_dir = str(source_dir)
+        self._files = Files(spark)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.source_dir}/{name}.parquet"
+        places = [f"{folder}/{name}{ending}" for folder in self.source_dir.split(",") for ending in (".parquet", "")]
+        return next(filter(self._files.exists, places), f"{self.source_dir}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))

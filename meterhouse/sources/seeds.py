@@ -60,7 +60,7 @@ def validated_bands(seeds: Mapping[str, DataFrame]) -> Bands:
     """The seeds as bands. Each band must appear once, and no value may fall in two bands."""
     rows = {seed: table.take(MAX_BANDS + 1) for seed, table in seeds.items()}
     for seed, listed in rows.items():
-        if not 0 < len(listed) <= MAX_BANDS or any(None in row for row in listed):
+        if not 0 < len(listed) <= MAX_BANDS or any(None in tuple(row) for row in listed):
             raise ValueError(f"seed {seed} must have 1 to {MAX_BANDS} complete rows")
         if len({row[0] for row in listed}) < len(listed):
             raise ValueError(f"seed {seed} lists a band twice")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import DateRange, local_date, month_start
 from meterhouse.sources.files import Files
+from meterhouse.sources.inline import inline_table
 from meterhouse.sources.merged_table import MergedTable
 from meterhouse.sources.scratch import scratch_folder
 
@@ -63,3 +64,8 @@ class Warehouse:
             for layer in files.names(self.root, "[a-z]*")
             for table in files.names(f"{self.root}/{layer}", "[a-z]*")
         ]
+
+    def row_counts(self) -> DataFrame:
+        """Every stored table with its number of rows."""
+        counts = [(name, self.read(name).count()) for name in self.tables()]
+        return inline_table(self.spark, counts, "table_name string, row_count bigint")
