@@ -22,6 +22,7 @@ from meterhouse.queries.inputs import Inputs
 from meterhouse.queries.status import agg_zone_occupancy_hourly
 from meterhouse.session import create_session
 from meterhouse.settings import DEFAULTS, Settings
+from meterhouse.sources.inline import inline_table
 from meterhouse.sources.merged_table import MergedTable
 from meterhouse.sources.seeds import read_seeds, validated_bands
 from meterhouse.sources.warehouse import Warehouse
@@ -41,10 +42,9 @@ def _settings(spark: SparkSession, args: Namespace) -> Settings:
     )
 
 
-def _read(spark: SparkSession, path: str, condition: str | None = None) -> DataFrame:
+def _read(spark: SparkSession, path: str) -> DataFrame:
     merged = MergedTable(spark, path)
-    table = merged.read() if merged.exists else spark.read.parquet(path)
-    return table.where(condition) if condition else table
+    return merged.read() if merged.exists else spark.read.parquet(path)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -111,13 +111,14 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a live table current from the files that arrive in an inbox."""
     raw, warehouse = Inputs(spark, args.source), Warehouse(spark, args.warehouse)
     job = STREAMS[args.table](raw, args.inbox, warehouse, args.files_per_batch, args.period, _settings(spark, args))
-    job.start(args.every).awaitTermination()
-    return job.result()
+    if args.every:
+        job.start(args.every).awaitTermination()
+    return job.catch_up()
 
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile the columns of any Parquet table."""
-    table = _read(spark, args.table, args.where).select(*args.columns)
+    table = profile.narrowed(_read(spark, args.table), args.columns, args.where)
     if args.top:
         return profile.top_values(table, args.top)
     return profile.approximate_profile(table) if args.approximate else profile.profile(table)
@@ -125,7 +126,7 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _join_evidence(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure what joining two Parquet tables would do."""
-    return join_evidence(_read(spark, args.left, args.where), _read(spark, args.right), args.left_key, args.right_key)
+    return join_evidence(_read(spark, args.left), _read(spark, args.right), args.left_key, args.right_key, args.where)
 
 
 def _row_counts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,6 +134,13 @@ def _row_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).row_counts()
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders that merged and live tables no longer use, for a retention job to expire."""
+    warehouse = Warehouse(spark, args.warehouse)
+    unused = [(name, folder) for name in warehouse.tables() for folder in warehouse.merged(name).superseded_folders()]
+    return inline_table(spark, unused, "table_name string, folder string")
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL on a warehouse, whose tables are named like core_fct_trip."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -205,7 +213,7 @@ def _parser() -> ArgumentParser:
 
     options = add(_profile)
     options.add_argument("table", help="path of the table")
-    options.add_argument("--columns", nargs="+", default=["*"])
+    options.add_argument("--columns", nargs="+")
     options.add_argument("--where", help="SQL condition on the rows")
     options.add_argument("--top", type=int, help="show this many frequent values per column instead")
     options.add_argument("--approximate", action="store_true", help="estimate distinct counts in one pass")
@@ -216,6 +224,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--where", help="SQL condition on the left rows")
 
     add(_row_counts, target)
+    add(_superseded, target)
     add(_sql, target).add_argument("statement")
     return parser
 

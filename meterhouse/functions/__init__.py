@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
+    """Each column under the name of its key."""
+    return [as_column(column).alias(name) for name, column in columns.items()]

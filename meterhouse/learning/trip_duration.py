@@ -27,7 +27,8 @@ def _features() -> list[Column]:
     log_miles = F.log("trip_distance")
     time_of_day = trip.pickup_hour() * (2 * math.pi / 24)
     waves = [wave(time_of_day * cycles) for cycles in (1, 2, 3) for wave in (F.sin, F.cos)]
-    return [log_miles, log_miles * log_miles, *waves, is_non_working_day("pickup_date"), F.col("service_type") == "green"]
+    is_green = F.col("service_type") == "green"
+    return [log_miles, log_miles * log_miles, *waves, is_non_working_day("pickup_date"), is_green]
 
 
 def predict_durations(trips: DataFrame, holdout_start: date, settings: Settings) -> DataFrame:

@@ -49,8 +49,8 @@ def zone_types(trips: DataFrame, window: DateRange, types: int = 4, min_trips: i
             centres = [*centres, outlier]
         previous, centres = centres, _group_means(profiles, _nearest(centres)["cluster"])
         if centres == previous:
-            nearest = _nearest(centres)
-            return profiles.withColumns({name: nearest[name] for name in ("cluster", "centre_distance")}).drop("profile")
+            placed = {name: _nearest(centres)[name] for name in ("cluster", "centre_distance")}
+            return profiles.withColumns(placed).drop("profile")
     raise RuntimeError(f"zone types didn't settle in {_MAX_STEPS} steps")
 
 

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions import ColumnOrName, as_column
+from meterhouse.functions import ColumnOrName, named
 from meterhouse.functions.clock import DateRange, interval, seconds_between
 from meterhouse.functions.keys import hash_bucket, numbered_label
 from meterhouse.functions.numbers import total
@@ -115,8 +115,7 @@ def implied_events(shifts: DataFrame, trips: DataFrame) -> DataFrame:
 
     def event(kind: int, status: str, time: Column, zone: ColumnOrName) -> Column:
         """``kind`` orders events at the same time; one without a time doesn't happen."""
-        fields = {"kind": F.lit(kind), "status_code": F.lit(status), "event_ts": time, "zone_id": as_column(zone)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.struct(*named({"kind": F.lit(kind), "status_code": F.lit(status), "event_ts": time, "zone_id": zone}))
 
     sign_on, pickup, dropoff = F.col("shift_start_ts"), F.col("pickup_datetime"), F.col("dropoff_datetime")
     nowhere, delay = F.lit(None).cast("long"), interval(STATUS_DELAY)

@@ -16,6 +16,7 @@ from meterhouse.functions.clock import whole_second
 from meterhouse.functions.numbers import two_decimals
 from meterhouse.functions.trips import trip_key
 from meterhouse.operators.dedup import keep_first
+from meterhouse.operators.joins import likely_matches
 from meterhouse.operators.stacking import union_all
 from meterhouse.sources.raw import TIME_PREFIXES
 
@@ -161,3 +162,12 @@ def metered_trips(records: DataFrame) -> DataFrame:
 def standing_assignments(assignments: DataFrame) -> DataFrame:
     """One dispatch assignment per trip: a trip that is assigned again takes the greatest id."""
     return keep_first(assignments, ["trip_key"], [F.desc("assignment_id")])
+
+
+def assigned_trips(records: DataFrame, assignments: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """The trips that have an assignment, with the given columns and those of the standing one.
+
+    Most trips belong to other operators, and their records are let go before the shuffle.
+    """
+    likely = likely_matches(records.withColumn("trip_key", trip_key()), assignments, "trip_key")
+    return standing_records(likely, columns).join(standing_assignments(assignments), "trip_key")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions import named
 from meterhouse.functions import trips as trip
-from meterhouse.functions.clock import DateRange
+from meterhouse.functions.clock import DateRange, local_date
 from meterhouse.functions.numbers import add_up, or_zero, ratio, to_cents, total, total_cents, two_decimals
 from meterhouse.models.zones import with_zone_as_of, zone_name
-from meterhouse.operators.versions import VALID_FROM, VALID_TO, join_as_of
+from meterhouse.operators.versions import VALID_FROM, VALID_TO, is_current, join_as_of
 from meterhouse.settings import Settings
 from meterhouse.sources.raw import FLEETS
 
@@ -49,8 +52,7 @@ def _revenue_parts() -> list[Column]:
 
 
 def _monthly_volume(trips: DataFrame, window: DateRange, *keys: str) -> DataFrame:
-    measures = (measure.alias(name) for name, measure in volume_measures().items())
-    return billable(trips, window).groupBy(trip.trip_month(), "service_type", *keys).agg(*measures)
+    return billable(trips, window).groupBy(trip.trip_month(), "service_type", *keys).agg(*named(volume_measures()))
 
 
 def daily_zone_revenue(trips: DataFrame, zone_master: DataFrame, window: DateRange) -> DataFrame:
@@ -65,8 +67,8 @@ def daily_zone_revenue(trips: DataFrame, zone_master: DataFrame, window: DateRan
     )
     attributes = (F.col("borough_name").alias("borough"), zone_name(), "reporting_region")
     keys, measures = revenue.columns[:2], revenue.columns[2:]
-    named = with_zone_as_of(revenue, zone_master, *attributes, day="trip_date")
-    return named.select(*keys, "borough", "zone_name", "reporting_region", *measures)
+    labelled = with_zone_as_of(revenue, zone_master, *attributes, day="trip_date")
+    return labelled.select(*keys, "borough", "zone_name", "reporting_region", *measures)
 
 
 def zone_daypart_revenue(trips: DataFrame, zone_master: DataFrame, settings: Settings) -> DataFrame:
@@ -157,13 +159,13 @@ def fare_regime_variance(trips: DataFrame, fare_regimes: DataFrame) -> DataFrame
     A rate that changes within a month gives that month one row per rate.
     """
     fleets = F.when(F.col("applies_to_fleet") == "all", F.lit(list(FLEETS))).otherwise(F.array("applies_to_fleet"))
+    until = F.when(is_current(), local_date(date.max)).otherwise(F.col(VALID_TO)).alias(VALID_TO)
     rates = fare_regimes.select(
-        F.explode(fleets).alias("service_type"), "fare_component", VALID_FROM, VALID_TO, "rate_amount"
+        F.explode(fleets).alias("service_type"), "fare_component", VALID_FROM, until, "rate_amount"
     )
     # Few combinations of surcharges occur, so trips are counted by them before being unpivoted.
-    charged = (F.col(column).alias(component) for component, column in _REGULATED_CHARGES.items())
     charges = (
-        trips.groupBy(trip.pickup_date(), "service_type", *charged)
+        trips.groupBy(trip.pickup_date(), "service_type", *named(_REGULATED_CHARGES))
         .count()
         .unpivot(["pickup_date", "service_type", "count"], list(_REGULATED_CHARGES), "fare_component", "amount")
         .where("amount > 0")

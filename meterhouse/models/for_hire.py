@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions import named
 from meterhouse.functions import trips as trip
 from meterhouse.functions.clock import DateRange, second_text
 from meterhouse.functions.keys import digest_key
@@ -58,7 +59,7 @@ def daily_zone_volume(taxi: DataFrame, for_hire: DataFrame, zone_master: DataFra
         .union(for_hire.select(*columns))
         .where(window.holds_time("pickup_datetime"))
         .groupBy(trip.pickup_date(), "pickup_location_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*named(counts))
     )
     return (
         with_zone_as_of(volume, zone_master, zone_name(), "borough_name", how="left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions import named
 from meterhouse.functions import trips as trip
 from meterhouse.functions.clock import DateRange
 from meterhouse.functions.numbers import total
@@ -53,7 +54,7 @@ def monthly_service_summary(trips: DataFrame, payment_types: DataFrame, window:
         billable(trips, window)
         .join(broadcast_if_small(payment_types), "payment_type", "left")
         .groupBy(trip.trip_month(), "service_type", "payment_type_desc")
-        .agg(*(measure.alias(name) for name, measure in volume_measures().items()))
+        .agg(*named(volume_measures()))
     )
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions import named
 from meterhouse.functions import trips as trip
-from meterhouse.functions.clock import day_of, seconds_between
-from meterhouse.functions.numbers import add_up, hours, ratio, settled, total
-from meterhouse.models.status import effective_end, seconds_in
+from meterhouse.functions.numbers import add_up, hours, ratio, total
+from meterhouse.models.staging import staged_shifts
+from meterhouse.models.status import WAITING_STATUSES, seconds_in
 from meterhouse.sources.lookups import REVENUE_TYPES
 
 # A weekly lease is spread over this many working days.
@@ -23,30 +24,28 @@ def accounted_seconds() -> Column:
 def shift_occupancy(shifts: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each shift's signed-on time split into carrying a fare, waiting, resting and the rest.
 
-    Driving to a pickup earns nothing, so it counts as waiting. The unaccounted rest is shown, not
-    hidden, because it reveals gaps in the status stream.
+    The unaccounted rest may be negative; either way it reveals faults in the status stream.
     """
     budget = {
         "on_trip_seconds": seconds_in("ON_TRIP"),
-        "available_seconds": seconds_in("AVAILABLE", "DISPATCHED"),
+        "available_seconds": seconds_in(*WAITING_STATUSES),
         "break_seconds": seconds_in("BREAK"),
         "dispatch_seconds": seconds_in("DISPATCHED"),
     }
     spent = intervals.groupBy("shift_id").agg(
-        *(seconds.alias(name) for name, seconds in budget.items()),
+        *named(budget),
         F.count("*").alias("event_count"),
         F.count_if("is_negative_interval").alias("negative_interval_count"),
     )
     return (
-        shifts.withColumn("effective_end_ts", effective_end())
-        .withColumn("online_seconds", seconds_between("shift_start_ts", "effective_end_ts"))
+        staged_shifts(shifts)
         .join(spent, "shift_id", "left")
         .fillna(0, [*budget, "negative_interval_count"])
         .select(
             "shift_id",
-            day_of("shift_start_ts").alias("shift_date"),
+            "shift_date",
             "effective_end_ts",
-            F.isnull("shift_end_ts").alias("is_unclosed_shift"),
+            "is_unclosed_shift",
             "online_seconds",
             *budget,
             (F.col("online_seconds") - accounted_seconds()).alias("unaccounted_seconds"),
@@ -54,7 +53,7 @@ def shift_occupancy(shifts: DataFrame, intervals: DataFrame) -> DataFrame:
             ratio("available_seconds", "online_seconds").alias("idle_rate"),
             "event_count",
             "negative_interval_count",
-            settled(F.col("odometer_end") - F.col("odometer_start")).alias("odometer_miles"),
+            "odometer_miles",
         )
     )
 
@@ -90,7 +89,7 @@ def shift_economics(shifts: DataFrame, trips: DataFrame, drivers: DataFrame) ->
     takings = (
         trips.where(F.col("shift_id").isNotNull())
         .groupBy("shift_id")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .agg(*named(measures))
     )
     return (
         shifts.join(drivers, "driver_id", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions import named
 from meterhouse.functions.bands import Bands
 from meterhouse.functions.clock import DateRange, day_of, month_start, seconds_between
 from meterhouse.functions.numbers import add_up, hours, or_zero, ratio
@@ -12,6 +13,8 @@ from meterhouse.models.zones import with_current_zone, zone_name
 from meterhouse.operators.ordered import ordered
 from meterhouse.operators.versions import version_key
 
+# Driving to a pickup earns nothing, so for a shift it counts as waiting.
+WAITING_STATUSES = ("AVAILABLE", "DISPATCHED")
 # The statuses that zone tables show by name. Unlike per shift, DISPATCHED isn't waiting here.
 ZONE_STATUSES = {"on_trip": "ON_TRIP", "available": "AVAILABLE", "break": "BREAK"}
 
@@ -110,11 +113,9 @@ def _zone_table(
 ) -> DataFrame:
     """Measures per period and current zone. An interval belongs wholly to the period it starts in."""
     zone = "zone_natural_key"
-    summed = (
-        intervals.withColumns(period).groupBy(*period, zone).agg(*(value.alias(name) for name, value in measures.items()))
-    )
-    named = with_current_zone(summed, zone_master, zone_name(), "borough_name", "is_airport_zone", zone=zone)
-    return named.select(*period, zone, "zone_name", "borough_name", "is_airport_zone", *measures)
+    summed = intervals.groupBy(*named(period), zone).agg(*named(measures))
+    labelled = with_current_zone(summed, zone_master, zone_name(), "borough_name", "is_airport_zone", zone=zone)
+    return labelled.select(*period, zone, "zone_name", "borough_name", "is_airport_zone", *measures)
 
 
 def zone_hourly(intervals: DataFrame, zone_master: DataFrame) -> DataFrame:
@@ -169,9 +170,9 @@ def zone_day_sketches(events: DataFrame, shifts: DataFrame, zone_master: DataFra
 def zone_distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Estimated distinct drivers and vehicles per zone and month, and per zone with a null month."""
     zone, month = "zone_natural_key", "month_start_date"
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(who)).alias(f"distinct_{who}") for who in ("drivers", "vehicles"))
+    estimates = {f"distinct_{who}": F.hll_sketch_estimate(F.hll_union_agg(who)) for who in ("drivers", "vehicles")}
     return (
         sketches.withColumn(month, month_start("event_date"))
         .groupingSets([[zone, month], [zone]], zone, month)
-        .agg(F.sum("event_count").alias("event_count"), *estimates)
+        .agg(F.sum("event_count").alias("event_count"), *named(estimates))
     )

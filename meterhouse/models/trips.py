@@ -16,11 +16,13 @@ from meterhouse.settings import Settings
 from meterhouse.sources.lookups import AIRPORT_ZONES, PAYMENT_TYPES, REVENUE_TYPES, TIP_CAPTURING_TYPES
 from meterhouse.sources.schemas import LOAD_STAMPS
 
-# The fact names these conformed columns after the dimensions they point to.
+# The fact names these columns after the dimensions they point to.
 FACT_NAMES = {
     "service_type": "service_type_key",
     "payment_type": "payment_method_key",
     "rate_code_id": "rate_plan_key",
+    "driver_id": "driver_key",
+    "vehicle_id": "vehicle_key",
 }
 
 
@@ -92,8 +94,8 @@ def trip_fact(
         "rate_code_id",
         trip_quality_key(),
         "shift_id",
-        F.col("driver_id").alias("driver_key"),
-        F.col("vehicle_id").alias("vehicle_key"),
+        "driver_id",
+        "vehicle_id",
         "assignment_method",
         F.col("shift_id").isNotNull().alias("is_fleet_attributed"),
         *TIMES,
@@ -128,11 +130,6 @@ def fact_as_trips(fact: DataFrame) -> DataFrame:
     return fact.withColumnsRenamed({new: old for old, new in FACT_NAMES.items()})
 
 
-def attributed_trips(trips: DataFrame, assignments: DataFrame) -> DataFrame:
-    """All trips with the fact's ``shift_id`` and ``driver_key``, for models that need no more of it."""
-    return trips.join(assignments.selectExpr("trip_key", "shift_id", "driver_id AS driver_key"), "trip_key", "left")
-
-
 def is_airport_pickup() -> Column:
     """Whether a trip or record starts at an airport."""
     return F.col("pickup_location_id").isin(*AIRPORT_ZONES)

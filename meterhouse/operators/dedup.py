@@ -38,12 +38,11 @@ def upsert(
         parts = (f"isnull({row}.{name}) AS no_{name}, {row}.{name} AS {name}" for name in preference)
         return F.expr(f"struct({', '.join(parts)})")
 
+    merged = {name: f"least(_old.{name}, _new.{name}) AS {name}" for name in keep_least}
     is_replaced = F.when(old.isNull() | new.isNull(), old.isNull()).otherwise(sort_key("_new") < sort_key("_old"))
     return (
         stored.select(key, F.struct(*names).alias("_old"))
         .join(incoming.withColumns(missing).select(key, F.struct(*names).alias("_new")), key, "full")
         .withColumn("_kept", F.when(is_replaced, new).otherwise(old))
-        .selectExpr(
-            key, *(f"least(_old.{name}, _new.{name}) AS {name}" if name in keep_least else f"_kept.{name}" for name in names)
-        )
+        .selectExpr(key, *(merged.get(name, f"_kept.{name}") for name in names))
     )

@@ -67,5 +67,7 @@ def domain_rebuild(
     Every table is replaced, so nothing of an earlier or half-finished build is left. Business
     filters apply only in gold.
     """
-    models = _domain_models(RawTables(spark, source_dir), settings)
-    return union_all(map(_manifest_line, build_models(Warehouse(spark, warehouse_dir), models)))
+    raw, warehouse = RawTables(spark, source_dir), Warehouse(spark, warehouse_dir)
+    for table in map(trip_table, FLEETS):
+        warehouse.check_apart(f"bronze.{table}", raw.path(table))
+    return union_all(map(_manifest_line, build_models(warehouse, _domain_models(raw, settings))))

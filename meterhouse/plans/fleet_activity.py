@@ -26,14 +26,15 @@ def fleet_activity_rebuild(
     Each working session of a vehicle becomes a shift. Returns the shifts with their numbers of
     breaks and events.
     """
-    warehouse, session = Warehouse(spark, warehouse_dir), ["vehicle_id", "shift_seq"]
-    candidates = Inputs(spark, source_dir).fleet_trips("vehicle_id", *ZONES, "trip_distance", candidates_of=settings.window)
+    inputs, warehouse = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir)
+    candidates = inputs.fleet_trips("vehicle_id", *ZONES, "trip_distance", candidates_of=settings.window)
     trips = materialize(activity.sessionize(candidates), "sessions")
     sessions = materialize(activity.session_spans(trips), "spans")
 
     shifts = warehouse.write("activity.shift", activity.numbered_shifts(sessions))
-    linked = trips.join(shifts, session).select("trip_key", "shift_id", "vehicle_id", *TIMES, *ZONES)
-    links = warehouse.write("activity.trip_assignment", linked)
+    linked = trips.join(shifts, ["vehicle_id", "shift_seq"])
+    link_columns = ("trip_key", "shift_id", "vehicle_id", *TIMES, *ZONES)
+    links = warehouse.write("activity.trip_assignment", linked.select(*link_columns))
     events = warehouse.write("activity.status_event", activity.implied_events(shifts, links))
     rules.validate("activity.trip_assignment", links.join(shifts, "shift_id", "left"), [TRIP_INSIDE_SHIFT])
 

@@ -13,6 +13,7 @@ from meterhouse.models.conform import conform
 from meterhouse.plans.build import side_by_side
 from meterhouse.sources.landing import read_parquet_deliveries, read_zone_lookup
 from meterhouse.sources.raw import FLEETS, trip_table
+from meterhouse.sources.schemas import LOAD_STAMPS
 from meterhouse.sources.warehouse import Warehouse
 
 
@@ -40,7 +41,8 @@ def land_trips(
     landed = side_by_side(spark, lambda fleet: warehouse.write(f"bronze.{trip_table(fleet)}", delivered[fleet]), FLEETS)
     return (
         conform(dict(zip(FLEETS, landed)))
-        .groupBy("service_type", *(F.col(f"_{stamp}").alias(stamp) for stamp in ("source_file", "load_id", "loaded_at")))
+        .withColumnsRenamed({stamp: stamp.lstrip("_") for stamp in LOAD_STAMPS})
+        .groupBy("service_type", "source_file", "load_id", "loaded_at")
         .agg(
             F.count("*").alias("row_count"),
             F.min("pickup_datetime").alias("first_pickup"),

@@ -110,7 +110,10 @@ def _trips(raw: Inputs, settings: Settings) -> list[Model]:
             assertions=lambda _: [assertions.AIRPORT_FEE_ONLY_ON_YELLOW],
         ),
         Model(
-            "intermediate", "int_trip_fare_components", lambda table: trips.fare_components(table("trips")), ["trip_key"]
+            "intermediate",
+            "int_trip_fare_components",
+            lambda table: trips.fare_components(table("trips")),
+            key=["trip_key"],
         ),
         Model(
             "intermediate",
@@ -158,12 +161,12 @@ def _trips(raw: Inputs, settings: Settings) -> list[Model]:
 
 
 def _trip_reports(raw: Inputs, settings: Settings) -> list[Model]:
-    zone_master, window = raw["zone_master"], settings.window
+    zone_master, observations, window = raw["zone_master"], raw["weather_daily"], settings.window
     return [
         Model(
             "agg",
             "agg_trip_zone_daily",
-            lambda table: demand.zone_daily(_trip_fact(table), zone_master, window),
+            lambda table: demand.zone_daily(_trip_fact(table), _trip_fact(table), zone_master, window),
             key=["pickup_date", "pickup_location_id"],
         ),
         Model(
@@ -172,12 +175,16 @@ def _trip_reports(raw: Inputs, settings: Settings) -> list[Model]:
             lambda table: demand.demand_cube(_trip_fact(table), zone_master, settings),
             required=["trip_count"],
         ),
-        Model("agg", "agg_trip_band_profile", lambda table: demand.band_profile(_trip_fact(table), zone_master, settings)),
+        Model(
+            "agg",
+            "agg_trip_band_profile",
+            lambda table: demand.band_profile(_trip_fact(table), zone_master, settings),
+        ),
         Model("agg", "agg_od_flow_matrix", lambda table: flows.zone_flows(_trip_fact(table), zone_master, window)),
         Model(
             "agg",
             "agg_weather_demand_daily",
-            lambda table: weather.weather_demand(raw["weather_daily"], _trip_fact(table), zone_master, settings.calendar),
+            lambda table: weather.weather_demand(observations, _trip_fact(table), zone_master, settings.calendar),
             key=["obs_date", "borough_name"],
         ),
         Model(
@@ -241,7 +248,9 @@ def _shifts(raw: Inputs, settings: Settings) -> list[Model]:
             references={"driver_key": "dim_driver.driver_key", "vehicle_key": "dim_vehicle.vehicle_key"},
         ),
         Model(
-            "agg", "agg_zone_occupancy_hourly", lambda table: status.zone_hourly(table("fct_status_interval"), zone_master)
+            "agg",
+            "agg_zone_occupancy_hourly",
+            lambda table: status.zone_hourly(table("fct_status_interval"), zone_master),
         ),
         Model(
             "agg",
@@ -261,14 +270,20 @@ def _fleet_reports(raw: Inputs, settings: Settings) -> list[Model]:
     return [
         Model("agg", "agg_driver_daily", lambda table: rollups.driver_daily(table("fct_shift"), raw["fleet_driver"])),
         Model("agg", "agg_driver_monthly", lambda table: rollups.driver_monthly(table("agg_driver_daily"))),
-        Model("agg", "agg_vehicle_daily", lambda table: rollups.vehicle_daily(table("fct_shift"), raw["fleet_vehicle"])),
+        Model(
+            "agg",
+            "agg_vehicle_daily",
+            lambda table: rollups.vehicle_daily(table("fct_shift"), raw["fleet_vehicle"]),
+        ),
         Model(
             "agg",
             "agg_vehicle_monthly",
             lambda table: rollups.vehicle_monthly(table("agg_vehicle_daily"), raw["maintenance_event"]),
         ),
         Model(
-            "agg", "agg_garage_monthly", lambda table: rollups.garage_monthly(table("agg_vehicle_monthly"), table("garages"))
+            "agg",
+            "agg_garage_monthly",
+            lambda table: rollups.garage_monthly(table("agg_vehicle_monthly"), table("garages")),
         ),
         Model(
             "ops",

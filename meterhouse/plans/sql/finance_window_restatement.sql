@@ -1,7 +1,8 @@
 SELECT pickup_date AS trip_date, pickup_location_id, old_trip_count, new_trip_count,
     was::DOUBLE AS old_revenue, now::DOUBLE AS new_revenue,
     round(ifnull(now, 0) - ifnull(was, 0), 2)::DOUBLE AS revenue_change,
-    CASE WHEN old_trip_count IS NULL THEN 'added' WHEN old_trip_count = new_trip_count AND revenue_change = 0 THEN 'unchanged'
+    CASE WHEN old_trip_count IS NULL THEN 'added' WHEN old_trip_count = new_trip_count
+        AND revenue_change = 0 THEN 'unchanged'
         ELSE 'restated' END AS change
 FROM (
     SELECT day AS pickup_date, pickup_location_id, count(*) AS old_trip_count, sum(total_amount::DECIMAL(28, 6)) AS was

@@ -1,9 +1,11 @@
 SELECT *, if(assertion = 'negative_intervals', 5000, 0)::BIGINT AS allowed, violations <= allowed AS passed
 FROM (
     SELECT 'trip_rowcount' AS assertion, abs(count(*) - (SELECT count(*) FROM silver_trips)) AS violations FROM fct_trip
-    UNION ALL SELECT 'airport_fee_only_on_yellow', count(airport_fee) FROM int_trips_enriched WHERE service_type = 'green'
+    UNION ALL SELECT 'airport_fee_only_on_yellow', count(airport_fee) FROM int_trips_enriched
+    WHERE service_type = 'green'
     UNION ALL SELECT 'negative_intervals', count(*) FROM fct_status_interval WHERE is_negative_interval
-    UNION ALL SELECT 'zone_version_overlap', count(*) FROM dq_scd2_overlap WHERE dimension = 'zone' AND problem = 'overlap'
+    UNION ALL SELECT 'zone_version_overlap', count(*) FROM dq_scd2_overlap WHERE dimension = 'zone'
+        AND problem = 'overlap'
     UNION ALL SELECT 'shift_time_budget', count(*) FROM dq_time_budget
     UNION ALL
     SELECT 'zone_monthly_hours', count(*)

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from meterhouse.functions.numbers import or_zero, ratio
 
 
-def join_evidence(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def join_evidence(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_filter: Column | str | None = None
+) -> DataFrame:
     """One row on matching ``left`` to ``right`` by equal keys: matches, misses and multiplication.
 
     The join itself is never run. Each side is counted per key and the counts are multiplied, so a
     many-to-many join of hot keys costs no more than any other. ``joined_rows`` is null if it
     doesn't fit a bigint; ``row_multiplication`` is still right then.
     """
-    sides = left.select(F.col(left_key).alias("key"), F.lit(True).alias("is_left")).union(
-        right.select(right_key, F.lit(False))
+    per_key = (
+        (left if left_filter is None else left.where(left_filter))
+        .select(F.col(left_key).alias("key"), F.lit(True).alias("is_left"))
+        .union(right.select(right_key, F.lit(False)))
+        .groupBy("key")
+        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
     )
-    per_key = sides.groupBy("key").agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
     lefts, rights, is_key = F.col("lefts"), F.col("rights"), F.col("key").isNotNull()
     in_left, in_right = is_key & (lefts > 0), is_key & (rights > 0)
 

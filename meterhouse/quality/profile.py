@@ -1,9 +1,9 @@
-"""Profiles of any table's columns. Narrow the table first with ``select`` or ``where``."""
+"""Profiles of any table's columns."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,8 +50,15 @@ def _extreme(value: Column, kind: T.DataType, name: str) -> list[Column]:
     return [number.cast("double").alias(f"{name}_number"), text.cast("string").alias(f"{name}_text")]
 
 
-def profile(table: DataFrame) -> DataFrame:
+def narrowed(table: DataFrame, columns: Sequence[str] | None = None, where: Column | str | None = None) -> DataFrame:
+    """The given columns, or all, of the rows that meet the condition, or of all."""
+    rows = table if where is None else table.where(where)
+    return rows.select(*map(_column, columns)) if columns else rows
+
+
+def profile(table: DataFrame, columns: Sequence[str] | None = None, where: Column | str | None = None) -> DataFrame:
     """One row per column: its type, nulls, exact number of distinct values and range."""
+    table = narrowed(table, columns, where)
     measured = union_all(
         counts.groupBy("column_name").agg(
             F.sum("row_count").alias("row_count"),

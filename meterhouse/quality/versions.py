@@ -32,4 +32,5 @@ def version_flaws(zone_master: DataFrame, vendor_master: DataFrame, trips: DataF
         F.col("pickup_date") >= F.least(VALID_TO, "next_from_date"),
         F.col("pickup_date") < F.greatest(VALID_TO, "next_from_date"),
     ]
-    return flaws.join(daily, during, "left").groupBy(*flaws.columns).agg(or_zero(F.sum("count")).alias("affected_trips"))
+    affected = or_zero(F.sum("count")).alias("affected_trips")
+    return flaws.join(daily, during, "left").groupBy(*flaws.columns).agg(affected)

@@ -11,8 +11,9 @@ from meterhouse.settings import DEFAULTS, Settings
 
 def agg_trip_zone_daily(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily demand per pickup zone, with earlier values, rolling figures and the day's revenue rank."""
-    inputs = Inputs(spark, source_dir)
-    return demand.zone_daily(inputs.attributed_trips(settings.window), inputs["zone_master"], settings.window)
+    inputs, window = Inputs(spark, source_dir), settings.window
+    assigned = inputs.assigned_trips(window, ["pickup_datetime", "pickup_location_id"])
+    return demand.zone_daily(inputs.metered_trips(window), assigned, inputs["zone_master"], window)
 
 
 def agg_trip_zone_daily_dense(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

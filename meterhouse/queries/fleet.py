@@ -44,7 +44,7 @@ def downtime_daily_expand(spark: SparkSession, source_dir: str) -> DataFrame:
 def int_shift_economics(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each shift earned and cost; unlike the shift fact it needs no status stream."""
     inputs = Inputs(spark, source_dir)
-    return shifts.shift_economics(inputs["driver_shift"], inputs.attributed_trips(), inputs["fleet_driver"])
+    return shifts.shift_economics(inputs["driver_shift"], inputs.assigned_trips(), inputs["fleet_driver"])
 
 
 def _shift_fact(spark: SparkSession, source_dir: str) -> DataFrame:

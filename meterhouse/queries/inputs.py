@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from meterhouse.functions.clock import DateRange
 from meterhouse.models import activity, conform, status
 from meterhouse.models.conform import TIMES, TRIP_COLUMNS
-from meterhouse.models.trips import attributed_trips
 from meterhouse.sources.raw import DISPATCHED_FLEETS, FLEETS, RawTables, trip_table
 from meterhouse.sources.scratch import materialize
 
@@ -42,9 +41,9 @@ class Inputs(RawTables):
         """The standing assignment of each assigned trip."""
         return conform.standing_assignments(self["trip_assignment"])
 
-    def attributed_trips(self, window: DateRange | None = None) -> DataFrame:
-        """One row per trip with all its columns, and its shift and driver if it has any."""
-        return attributed_trips(conform.unique_trips_by_key(self.records(window)), self.assignments())
+    def assigned_trips(self, window: DateRange | None = None, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+        """The trips that dispatch assigned, with the given columns and those of their assignment."""
+        return conform.assigned_trips(self.records(window), self["trip_assignment"], columns)
 
     def fleet_trips(self, *columns: str, candidates_of: DateRange | None = None) -> DataFrame:
         """The operator's own trips, stored for several passes: key, times and the given columns.
@@ -52,11 +51,12 @@ class Inputs(RawTables):
         Columns may be the trip's or its assignment's. ``candidates_of`` keeps only the trips of
         that window whose times are usable.
         """
+        records = self.records(candidates_of, DISPATCHED_FLEETS)
         own_columns = [*TIMES, *(name for name in columns if name in TRIP_COLUMNS)]
-        trips = conform.unique_trips_by_key(self.records(candidates_of, DISPATCHED_FLEETS), own_columns)
+        trips = conform.assigned_trips(records, self["trip_assignment"], own_columns)
         if candidates_of:
             trips = trips.where(activity.is_candidate(candidates_of))
-        return materialize(trips.join(self.assignments(), "trip_key").select("trip_key", *columns, *TIMES), "trips")
+        return materialize(trips.select("trip_key", *columns, *TIMES), "trips")
 
     def intervals(self) -> DataFrame:
         """One interval per status event of a known shift."""

@@ -23,7 +23,8 @@ TRIP_TABLES = tuple(map(trip_table, FLEETS))
 
 # Per table: the columns that must be filled, and the values that columns may take.
 COLUMN_RULES = {
-    **dict.fromkeys(TRIP_TABLES, (["vendorid", "total_amount"], {"payment_type": PAYMENT_TYPES, "ratecodeid": RATE_CODES})),
+    "yellow_tripdata": (["vendorid", "total_amount"], {"payment_type": PAYMENT_TYPES, "ratecodeid": RATE_CODES}),
+    "green_tripdata": (["vendorid", "total_amount"], {"payment_type": PAYMENT_TYPES, "ratecodeid": RATE_CODES}),
     "driver_shift": (["shift_end_ts"], {}),
     "driver_status_event": (["status_code"], {"status_code": STATUS_CODES}),
     "fleet_driver": ([], {"lease_type": LEASE_TYPES}),

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT 'yellow_tripdata' AS table_name, unnest(['vendorid', 'total_amount', 'payment_type', 'ratecodeid']) AS column_name,
+    SELECT 'yellow_tripdata' AS table_name,
+        unnest(['vendorid', 'total_amount', 'payment_type', 'ratecodeid']) AS column_name,
         unnest([vendorid::VARCHAR, total_amount::VARCHAR, payment_type::VARCHAR, ratecodeid::VARCHAR]) AS cell
     FROM yellow_tripdata
     UNION ALL

@@ -1,4 +1,5 @@
-SELECT trip_key, 1 + ('0x' || left(md5(trip_key), 8))::BIGINT % 420 AS vehicle_bucket, pickup_datetime, dropoff_datetime,
+SELECT trip_key, 1 + ('0x' || left(md5(trip_key), 8))::BIGINT % 420 AS vehicle_bucket, pickup_datetime,
+    dropoff_datetime,
     pickup_location_id, dropoff_location_id, trip_distance, total_amount
 FROM trip_details
 WHERE service_type = 'yellow' AND in_window

@@ -1,5 +1,6 @@
 SELECT shift_id, row_number() OVER (PARTITION BY shift_id ORDER BY event_ts, kind, trip_key) AS event_seq, event_ts,
-    ['LOGIN', 'AVAILABLE', 'DISPATCHED', 'ON_TRIP', 'AVAILABLE', 'BREAK', 'LOGOUT'][kind] AS status_code, zone_id, trip_key
+    ['LOGIN', 'AVAILABLE', 'DISPATCHED', 'ON_TRIP', 'AVAILABLE', 'BREAK', 'LOGOUT'][kind] AS status_code, zone_id,
+    trip_key
 FROM (
     SELECT shift_id, unnest([1, 2, 7]) AS kind,
         unnest([shift_start_ts, shift_start_ts + INTERVAL 1 MINUTE, shift_end_ts]) AS event_ts

@@ -41,10 +41,9 @@ def agg_zone_monthly(
     name, inputs = "agg.agg_zone_monthly", Inputs(spark, source_dir)
     zone_master = inputs["zone_master"]
     intervals = materialize(inputs.intervals().select(*status.ZONE_TABLE_INPUTS), "intervals")
-    hourly = status.zone_hourly(intervals, zone_master)
     stored = Warehouse(spark, warehouse_dir).write(name, status.zone_monthly(intervals, zone_master, settings.window))
-    checks = [rules.unique("month_start_date", "zone_natural_key"), assertions.zone_monthly_hours(hourly, settings.window)]
-    return rules.validate(name, stored, checks)
+    reconciles = assertions.zone_monthly_hours(status.zone_hourly(intervals, zone_master), settings.window)
+    return rules.validate(name, stored, [rules.unique("month_start_date", "zone_natural_key"), reconciles])
 
 
 def approx_zone_monthly_distincts(

@@ -30,6 +30,11 @@ class Files:
         system, location = self._locate(f"{folder}/{pattern}")
         return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
+    def absolute(self, path: str) -> str:
+        """The path with its file system and from its root."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def depth(self, folder: str) -> int:
         """The number of components in the folder's absolute path."""
         system, location = self._locate(folder)

@@ -40,8 +40,8 @@ def _delivery_name(spark: SparkSession, drop_dir: str) -> Column:
 
 
 def _stamped(scan: DataFrame, drop_dir: str, load_id: str, loaded_at: datetime) -> DataFrame:
-    source_file = _delivery_name(scan.sparkSession, drop_dir)
-    return scan.withColumns({"_load_id": F.lit(load_id), "_source_file": source_file, "_loaded_at": local_time(loaded_at)})
+    name = _delivery_name(scan.sparkSession, drop_dir)
+    return scan.withColumns({"_load_id": F.lit(load_id), "_source_file": name, "_loaded_at": local_time(loaded_at)})
 
 
 def read_parquet_deliveries(

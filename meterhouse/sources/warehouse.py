@@ -41,6 +41,12 @@ class Warehouse:
         rows.write.parquet(self.path(name), mode="overwrite", partitionBy=PARTITION if monthly_by else None)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).drop(PARTITION)
 
+    def check_apart(self, name: str, source_path: str) -> None:
+        """Refuse to make a table from files that replacing it would destroy."""
+        files = Files(self.spark)
+        if files.absolute(self.path(name)) == files.absolute(source_path):
+            raise ValueError(f"{name} would replace its own input; write to another warehouse")
+
     def read(self, name: str, months: DateRange | None = None) -> DataFrame:
         """A stored table. Of a partitioned one, ``months`` reads only the months that it touches."""
         merged = self.merged(name)

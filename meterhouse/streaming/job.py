@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterhouse.functions import ColumnOrName
 from meterhouse.functions.clock import day_of
 from meterhouse.settings import DEFAULTS, Settings
+from meterhouse.sources.inline import inline_table
 from meterhouse.sources.merged_table import MergedTable
 from meterhouse.sources.raw import RawTables
 from meterhouse.sources.schemas import RAW_SCHEMAS
@@ -78,6 +79,9 @@ class StreamJob(ABC):
     def catch_up(self) -> DataFrame:
         """Take in all files that have arrived, and return the published rows."""
         self.start().awaitTermination()
+        if not self.table.exists:
+            # Nothing has arrived yet. An empty batch before the first one gives the table its columns.
+            self.merge(inline_table(self.raw.spark, [], self.source().schema), -1)
         return self.result()
 
     def arrivals(self, table: str) -> DataFrame:

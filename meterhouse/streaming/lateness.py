@@ -23,7 +23,8 @@ def lateness_increments(events: DataFrame) -> DataFrame:
     from its last event backwards, that shows in the earliest receipt so far. A new event can also
     put old ones out of order; those count now unless they did before.
     """
-    is_new, received, skew = F.col("is_new"), F.col("received_ts"), skew_seconds()
+    is_new, received = F.col("is_new"), F.col("received_ts")
+    skew = F.when(is_new, skew_seconds())
     # Times are mirrored, since ``ordered`` only ascends.
     backwards = {f"_{name}": F.expr(f"TIMESTAMP_NTZ '1970-01-01' - {name}") for name in ("event_ts", "received_ts")}
     walked = (
@@ -33,11 +34,14 @@ def lateness_increments(events: DataFrame) -> DataFrame:
         .rows
     )
     newly_overtaken = (F.col("first_receipt") < received) & (is_new | (F.col("first_old_receipt") == received))
-    conditions = (is_new, is_new & (skew > 0), is_new & (skew > LATE_LIMIT_SECONDS), is_new & (skew < 0), newly_overtaken)
     return walked.groupBy(day_of("event_ts").alias("event_date"), "source_system").agg(
-        *(F.count_if(condition).alias(name) for name, condition in zip(_COUNTS, conditions)),
+        F.count(skew).alias("event_count"),
+        F.count_if(skew > 0).alias("late_count"),
+        F.count_if(skew > LATE_LIMIT_SECONDS).alias("over_two_minutes_count"),
+        F.count_if(skew < 0).alias("early_count"),
+        F.count_if(newly_overtaken).alias("out_of_order_count"),
         F.max(skew).alias("max_skew_seconds"),
-        F.sum(F.when(is_new, skew)).alias("total_skew_seconds"),
+        F.sum(skew).alias("total_skew_seconds"),
     )
 
 

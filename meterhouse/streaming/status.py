@@ -25,7 +25,8 @@ class _IntervalStream(StreamJob):
         shifts, period = self.raw["driver_shift"], self.period_of("shift_start_ts")
         touched = parts_of(shifts.join(opened.select("shift_id").distinct(), "shift_id"), period)
         if not intervals.holds(batch):
-            intervals.replace_parts(close_intervals(intervals.read_with(opened, touched), shifts), period, touched, batch)
+            closed = close_intervals(intervals.read_with(opened, touched), shifts)
+            intervals.replace_parts(closed, period, touched, batch)
         return touched
 
 

@@ -18,32 +18,28 @@ from meterhouse.models.conform import (
     deciding_columns,
     standing_assignments,
     standing_records,
+    unique_trips,
 )
 from meterhouse.models.finance import daily_zone_revenue
+from meterhouse.operators.joins import likely_matches
 from meterhouse.operators.spans import merge_into_sessions
-from meterhouse.sources.merged_table import MergedTable, parts_of
+from meterhouse.sources.merged_table import parts_of
 from meterhouse.sources.raw import DISPATCHED_FLEETS, FLEETS, trip_table
 from meterhouse.streaming.job import StreamJob
 
+# A stored trip keeps its file's name, so that it can still compete with records that come later.
+_STORED_COLUMNS = (*TRIP_COLUMNS, "_source_file")
+
 
 class _TripStream(StreamJob):
     def records(self, fleets: Sequence[str]) -> DataFrame:
         """The fleets' arriving records as one conformed stream."""
-        return conform({fleet: self.arrivals(trip_table(fleet)) for fleet in fleets})
+        return conform({fleet: self.arrivals(trip_table(fleet)) for fleet in fleets}).select(*_STORED_COLUMNS)
 
     def reported(self, records: DataFrame) -> DataFrame:
         """The records picked up in the report window."""
         return records.where(self.settings.window.holds_time("pickup_datetime"))
 
-    def merge_trips(self, trips: MergedTable, records: DataFrame, batch: int) -> list[str]:
-        """Merge records into a table of trips by key, and return the periods that they touch."""
-        columns, period = (*TRIP_COLUMNS, "_source_file"), self.period_of("pickup_datetime")
-        touched = parts_of(records, period)
-        if not trips.holds(batch):
-            rivals = trips.read_with(records.select(trip_key(), *columns), touched)
-            trips.replace_parts(standing_records(rivals, columns), period, touched, batch)
-        return touched
-
 
 class TripUpsert(_TripStream):
     """Holds each trip of both fleets once; the preferred record stands even if it arrives last."""
@@ -54,7 +50,10 @@ class TripUpsert(_TripStream):
         return self.records(FLEETS)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        self.merge_trips(self.table, rows, batch)
+        trips, period = self.table, self.period_of("pickup_datetime")
+        touched = parts_of(rows, period) if trips.exists else []
+        rivals = trips.read_with(rows.select(trip_key(), "*"), touched)
+        trips.replace_parts(standing_records(rivals, _STORED_COLUMNS), period, touched, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -79,8 +78,10 @@ class DailyZoneRevenue(_TripStream):
         return self.reported(self.records(FLEETS))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        trips = self.state("trips")
-        touched = self.merge_trips(trips, rows, batch)
+        trips, period = self.state("trips"), self.period_of("pickup_datetime")
+        touched = parts_of(rows, period)
+        standing = unique_trips(trips.read_with(rows, touched), _STORED_COLUMNS)
+        trips.replace_parts(standing.drop("trip_key"), period, touched, batch)
         revenue = daily_zone_revenue(trips.read(touched), self.raw["zone_master"], self.settings.window)
         self.table.replace_parts(revenue, self.period_of("trip_date"), touched, batch)
 
@@ -144,14 +145,8 @@ class ShiftSessions(_TripStream):
         return self.reported(self.records(DISPATCHED_FLEETS))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        trips, fragments = self.state("trips"), self.state("fragments")
         touched = parts_of(rows, self.period_of("pickup_datetime"))
-        if not trips.holds(batch):
-            standing = standing_records(trips.read_with(rows.select(trip_key(), *self._TRIP), touched), self._TRIP)
-            vehicles = standing_assignments(self.raw["trip_assignment"]).select("trip_key", "vehicle_id")
-            trips.replace_parts(standing.join(vehicles, "trip_key"), self.period_of("pickup_datetime"), touched, batch)
-
-        fares = trips.read(touched).where(has_usable_times())
+        fares = self._merge_assigned_trips(rows, touched, batch).where(has_usable_times())
         spans = fares.selectExpr(
             "vehicle_id",
             "pickup_datetime AS first_pickup_ts",
@@ -159,20 +154,29 @@ class ShiftSessions(_TripStream):
             "1L AS trip_count",
             "trip_distance AS session_miles",
         )
-        period = self.period_of("first_pickup_ts")
+        fragments, period = self.state("fragments"), self.period_of("first_pickup_ts")
         within_periods = self._sessions(spans.withColumn("period", period), "period").drop("period")
         fragments.replace_parts(within_periods, period, touched, batch)
 
         earliest_rival = F.col("first_pickup_ts") - interval(SESSION_GAP + LONGEST_TRIP)
         latest_rival = F.col("last_dropoff_ts") + interval(SESSION_GAP)
         is_near_edge = self.period_of(earliest_rival) != self.period_of(latest_rival)
-        sessions = fragments.read(touched).where(~is_near_edge).union(self._sessions(fragments.read().where(is_near_edge)))
+        stitched = self._sessions(fragments.read().where(is_near_edge))
+        sessions = fragments.read(touched).where(~is_near_edge).union(stitched)
         part = F.when(is_near_edge, self._STITCHED).otherwise(period.cast("string"))
         self.table.replace_parts(sessions, part, [*touched, self._STITCHED], batch)
 
+    def _merge_assigned_trips(self, records: DataFrame, touched: Sequence[str], batch: int) -> DataFrame:
+        """Merge the records into the stored trips, and return those of the touched periods."""
+        trips, assignments = self.state("trips"), self.raw["trip_assignment"]
+        arrived = likely_matches(records.select(trip_key(), *self._TRIP), assignments, "trip_key")
+        standing = standing_records(trips.read_with(arrived, touched), self._TRIP)
+        vehicles = standing_assignments(assignments).select("trip_key", "vehicle_id")
+        trips.replace_parts(standing.join(vehicles, "trip_key"), self.period_of("pickup_datetime"), touched, batch)
+        return trips.read(touched)
+
     @staticmethod
     def _sessions(spans: DataFrame, *within: str) -> DataFrame:
-        merged = merge_into_sessions(
-            spans, ["vehicle_id", *within], "first_pickup_ts", "last_dropoff_ts", SESSION_GAP, ["trip_count", "session_miles"]
-        )
+        keys, measures = ["vehicle_id", *within], ["trip_count", "session_miles"]
+        merged = merge_into_sessions(spans, keys, "first_pickup_ts", "last_dropoff_ts", SESSION_GAP, measures)
         return merged.withColumn("session_miles", settled("session_miles"))

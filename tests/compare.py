@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from operator import eq
 from pathlib import Path
 
 import duckdb
@@ -50,7 +51,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif actual[name].equals(expected[name]):
             continue
         else:
-            same = np.array([got == wanted for got, wanted in zip(actual[name].to_pylist(), expected[name].to_pylist())])
+            same = np.array(list(map(eq, actual[name].to_pylist(), expected[name].to_pylist())))
         if not same.all():
             row = int(np.argmin(same))
             raise AssertionError(

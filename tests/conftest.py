@@ -20,8 +20,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.driver.memory": "4g",
-        # Tests plan many queries over few rows, where the optimising compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = create_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

@@ -40,7 +40,8 @@ def test_copies_of_a_row_are_sampled_one_by_one(spark, tmp_path):
 
 def test_fare_quantiles_are_within_half_a_percent_of_their_rank(spark, large_dir):
     group = ["pickup_location_id", "service_type", "daypart_code"]
-    exact = reported_trips(large_dir).dropna(subset="total_amount").groupby(group)["total_amount"].apply(np.array).to_dict()
+    charged = reported_trips(large_dir).dropna(subset="total_amount")
+    exact = charged.groupby(group)["total_amount"].apply(np.array).to_dict()
     estimates = demand.approx_fare_quantiles(spark, large_dir).collect()
     assert {row[:3]: row.trip_count for row in estimates} == {key: len(totals) for key, totals in exact.items()}
     for row in estimates:
@@ -89,7 +90,9 @@ def test_flow_shares_are_stationary(spark, messy_dir):
         np.testing.assert_allclose(zones.flow_share, arriving + (1 - arriving.sum()) / len(zones), atol=1e-10)
 
 
-@pytest.mark.parametrize(("job", "key"), [(dimensions.dim_rate_plan, "rate_code_id"), (dimensions.dim_service_type, "service_type")])
+@pytest.mark.parametrize(
+    ("job", "key"), [(dimensions.dim_rate_plan, "rate_code_id"), (dimensions.dim_service_type, "service_type")]
+)
 def test_code_lists_count_their_trips(spark, messy_dir, job, key):
     counts = Counter(stated(messy_dir, "silver_trips")[key].to_pylist())
     listed = job(spark, messy_dir).collect()
@@ -175,8 +178,8 @@ def test_every_zone_is_nearest_to_its_own_centre(spark, medium_dir):
 
 
 def test_equal_profiles_share_one_of_fewer_clusters(spark, tmp_path, empty_dir):
-    hours = {5: 8, 6: 20, 7: 8}
-    records = [meter_record(datetime(2024, 1, 2, hours[zone], n), pulocationid=zone) for zone in hours for n in range(25)]
+    rush = {5: "2024-01-02 08:00", 6: "2024-01-02 20:00", 7: "2024-01-03 08:30"}
+    records = [meter_record(rush[zone], minutes, pulocationid=zone) for zone in rush for minutes in range(25)]
     zones = learning.cluster_zone_demand_profiles(spark, write_tables(tmp_path, yellow_tripdata=records))
     assert sorted(zones.collect()) == [(5, 25, 8, 1, 0.0), (6, 25, 20, 2, 0.0), (7, 25, 8, 1, 0.0)]
     assert learning.cluster_zone_demand_profiles(spark, empty_dir).isEmpty()

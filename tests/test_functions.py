@@ -19,8 +19,8 @@ def evaluate(spark, expression, values, kind):
 
 
 def test_recorded_values_round_half_up_without_negative_zero(spark):
-    cases = {1.005: "1.01", -2.675: "-2.68", 1.00499999: "1.00", 0.125: "0.13", -0.0: "0.00", -0.004: "0.00", 0.5: "0.50"}
-    cases |= {1e7: "10000000.00", 1e15: "1000000000000000.00", 1e40: "1" + "0" * 40 + ".00"}
+    cases = {1.005: "1.01", -2.675: "-2.68", 1.00499999: "1.00", 0.125: "0.13", -0.0: "0.00", -0.004: "0.00"}
+    cases |= {0.5: "0.50", 1e7: "10000000.00", 1e15: "1000000000000000.00", 1e40: "1" + "0" * 40 + ".00"}
     assert evaluate(spark, numbers.two_decimals_text("x"), [*cases, None], "double") == [*cases.values(), None]
     rounded = evaluate(spark, numbers.two_decimals("x"), cases, "double")
     assert list(map(repr, rounded)) == [repr(float(text)) for text in cases.values()]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators import ranking, spans, versions
 from meterhouse.operators.dedup import upsert
 from meterhouse.operators.first_come import first_come_blockers
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import broadcast_if_small, likely_matches
 from meterhouse.operators.median import middle_value
 from meterhouse.operators.ordered import ordered
 from meterhouse.operators.random_walk import stationary_shares
@@ -109,9 +109,9 @@ def test_containment_finds_each_pair_once_whatever_the_lengths(spark):
     draw = random.Random(3)
 
     def some_spans(count: int) -> list[tuple]:
-        starts = [draw.randrange(0, 20_000, 120) for _ in range(count)]
+        starts = [(number, draw.randrange(0, 20_000, 120)) for number in range(count)]
         lengths = [-4_000_000, -20_000, -120, 0, 120, 120, 240, 960, 20_000, 400_000_000]
-        return [(n, draw.choice([1, 1, 2]), minute(at), minute(at + draw.choice(lengths))) for n, at in enumerate(starts)]
+        return [(n, draw.choice([1, 1, 2]), minute(at), minute(at + draw.choice(lengths))) for n, at in starts]
 
     inner, outer = some_spans(150), some_spans(60)
     pairs = spans.join_contained(
@@ -178,6 +178,19 @@ def test_only_small_files_are_marked_for_broadcast(spark, small_dir):
     assert broadcast_if_small(generated) is generated
 
 
+def test_the_bloom_filter_keeps_every_match_once_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("id", "md5(CAST(id AS string)) AS key")
+    kept = likely_matches(rows, rows.where("id < 5000").union(rows.where("id < 10")), "key")
+    assert kept.columns == rows.columns
+    assert kept.where("id < 5000").count() == 5000
+    assert kept.where("id >= 5000").count() < 4500
+
+
+def test_too_many_keys_for_the_bloom_filter_leave_the_rows_alone(spark):
+    rows = spark.range(10)
+    assert likely_matches(rows, spark.range(40_000_000), "id") is rows
+
+
 @pytest.mark.parametrize(("task_edge_limit", "damping"), [(1000, 0.85), (1, 0.2)], ids=["in tasks", "by joins"])
 def test_walk_shares_solve_the_balance_equations(spark, task_edge_limit, damping):
     edges = [(0, 1, 5), (1, 0, 1), (1, 1, 2), (1, 2, 7), (3, 2, 1)]

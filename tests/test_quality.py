@@ -42,11 +42,13 @@ def test_only_fatal_rules_stop_a_job(spark, caplog):
 
 
 def test_assertions_notice_broken_models(spark):
-    trips = inline_table(spark, [("green", 0.0), ("green", None), ("yellow", 1.75)], "service_type string, airport_fee double")
+    fees = [("green", 0.0), ("green", None), ("yellow", 1.75)]
+    trips = inline_table(spark, fees, "service_type string, airport_fee double")
     checks = [assertions.trip_rowcount(spark.range(7)), assertions.AIRPORT_FEE_ONLY_ON_YELLOW]
     assert [outcome.violations for outcome in rules.evaluate(trips, checks)] == [4, 1]
 
-    hours, may = "total_hours double, on_trip_hours double, available_hours double, break_hours double", date(2024, 5, 1)
+    may = date(2024, 5, 1)
+    hours = "total_hours double, on_trip_hours double, available_hours double, break_hours double"
     monthly = inline_table(
         spark,
         [(may, 1, 2.0, 1.0, 1.0, 0.0, 0.5), (may, 2, 2.0, 1.0, 1.0, 0.0, 0.6), (may, 3, 0.0, 0.0, 0.0, 0.0, None)],
@@ -65,7 +67,12 @@ def test_assertions_notice_broken_models(spark):
 
 @pytest.mark.parametrize(
     ("checked_at", "status"),
-    [("2024-07-02 12:00:00", "pass"), ("2024-07-02 12:00:01", "warn"), ("2024-07-04", "warn"), ("2024-07-04 00:00:01", "error")],
+    [
+        ("2024-07-02 12:00:00", "pass"),
+        ("2024-07-02 12:00:01", "warn"),
+        ("2024-07-04 00:00:00", "warn"),
+        ("2024-07-04 00:00:01", "error"),
+    ],
 )
 def test_freshness_limits_must_be_exceeded(spark, checked_at, status):
     loads = inline_table(spark, [(datetime(2024, 7, 1),)], "_loaded_at timestamp_ntz")
@@ -77,7 +84,8 @@ def test_the_profile_equals_one_made_in_python(spark, messy_dir):
     for table in ("yellow_tripdata", "green_tripdata", "driver_status_event"):
         for name, values in column_values(messy_dir, table).items():
             present, nulls = set(values) - {None}, values.count(None)
-            ends = [end.isoformat(" ", "microseconds") if isinstance(end, datetime) else end for end in (min(present), max(present))]
+            ends = [min(present), max(present)]
+            ends = [end.isoformat(" ", "microseconds") if isinstance(end, datetime) else end for end in ends]
             ends = [None, None, *ends] if isinstance(ends[0], str) else [*ends, None, None]
             expected[table, name] = (len(values), nulls, pytest.approx(100 * nulls / len(values)), len(present), *ends)
     assert {row[:2]: row[3:] for row in quality.dq_profile(spark, messy_dir).collect()} == expected

@@ -53,7 +53,13 @@ def test_trips_are_never_shuffled_by_zone_to_look_one_up(plan):
 
 @pytest.mark.parametrize(
     "name",
-    ["agg_trip_band_profile", "agg_trip_zone_daily_dense", "interval_containment_join", "fare_regime_variance", "dq_scd2_overlap"],
+    [
+        "agg_trip_band_profile",
+        "agg_trip_zone_daily_dense",
+        "interval_containment_join",
+        "fare_regime_variance",
+        "dq_scd2_overlap",
+    ],
 )
 def test_range_conditions_never_compare_all_pairs(plan, name):
     assert not re.search("NestedLoop|Cartesian|EvalPython", plan(name))

@@ -42,7 +42,8 @@ def test_landing_keeps_rows_as_delivered_and_can_be_repeated(spark, small_dir, t
 
     land_trips(spark, str(drop), "load", LOADED_AT, root)
     landed = land_trips(spark, str(drop), "load", LOADED_AT, root)
-    assert sorted(landed.select("source_file", "load_id", "row_count", "null_passenger_rows", "total_amount").collect()) == [
+    figures = landed.select("source_file", "load_id", "row_count", "null_passenger_rows", "total_amount")
+    assert sorted(figures.collect()) == [
         ("green_tripdata_01.parquet", "load_green", 1, 0, None),
         ("yellow_tripdata_01 +%.parquet", "load_yellow", 2, 2, 24.0),
         ("yellow_tripdata_02.parquet", "load_yellow", 1, 0, 12.0),
@@ -94,7 +95,8 @@ def test_a_monthly_table_is_read_by_month(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     days = inline_table(spark, [(date(2024, month, 20),) for month in (1, 2, 3)], "day date")
     assert_same_rows(warehouse.write("core.days", days, monthly_by="day"), days)
-    assert warehouse.read("core.days", DateRange(date(2024, 2, 10), date(2024, 3, 1))).collect() == [(date(2024, 2, 20),)]
+    late_february = DateRange(date(2024, 2, 10), date(2024, 3, 1))
+    assert warehouse.read("core.days", late_february).collect() == [(date(2024, 2, 20),)]
     assert warehouse.row_counts().collect() == [("core.days", 3)]
 
 

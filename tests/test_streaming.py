@@ -70,8 +70,9 @@ def test_live_occupancy_equals_the_hourly_model(streamed, messy_dir):
 
 
 def test_attribution_matches_whichever_side_came_first(streamed, messy_dir, messy_rows):
-    trips = {row["trip_key"]: row for row in stated(messy_dir, "silver_trips").to_pylist() if row["service_type"] == "yellow"}
-    links = {row["trip_key"]: row for row in sorted(messy_rows["trip_assignment"], key=lambda row: row["assignment_id"])}
+    conformed, assignments = stated(messy_dir, "silver_trips").to_pylist(), messy_rows["trip_assignment"]
+    trips = {row["trip_key"]: row for row in conformed if row["service_type"] == "yellow"}
+    links = {row["trip_key"]: row for row in sorted(assignments, key=lambda row: row["assignment_id"])}
     expected = [
         (
             key,
