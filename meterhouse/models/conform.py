@@ -72,6 +72,8 @@ PREFERENCE = (
 
 _KEYED_EXACTLY = (*ZONES, "vendor_id", "service_type")
 _KEYED_IN_HUNDREDTHS = ("trip_distance", "total_amount")
+# Columns that are equal exactly when trip keys are, and far cheaper to compute than the digest.
+_IDENTITY = ("_pickup_datetime", "_dropoff_datetime", *_KEYED_EXACTLY, "_trip_distance", "_total_amount")
 
 
 def conform(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -96,13 +98,10 @@ def _conform_fleet(feed: DataFrame, fleet: str) -> DataFrame:
     )
 
 
-def trip_identity() -> list[Column]:
-    """Values that are equal exactly when trip keys are, and far cheaper to compute than the digest."""
-    return [
-        *(whole_second(name).alias(f"_{name}") for name in TIMES),
-        *map(F.col, _KEYED_EXACTLY),
-        *(two_decimals(name).alias(name) for name in _KEYED_IN_HUNDREDTHS),
-    ]
+def _with_identity(records: DataFrame) -> DataFrame:
+    """Add the times and amounts as the key sees them: to the second and to hundredths."""
+    seconds = {f"_{name}": whole_second(name) for name in TIMES}
+    return records.withColumns(seconds | {f"_{name}": two_decimals(name) for name in _KEYED_IN_HUNDREDTHS})
 
 
 def deciding_columns(columns: Sequence[str]) -> tuple[str, ...]:
@@ -121,7 +120,7 @@ def unique_trips(records: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> D
     Fleet-only columns travel with their record, so nothing is joined back later. The key is made
     after the shuffle, and not at all if no later step uses it.
     """
-    return keep_first(records, trip_identity(), _preference(columns)).select(trip_key(), *columns)
+    return keep_first(_with_identity(records), _IDENTITY, _preference(columns)).select(trip_key(), *columns)
 
 
 def unique_trips_by_key(records: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
@@ -142,9 +141,10 @@ def trip_outlines(records: DataFrame) -> DataFrame:
     No record has to be chosen, so this is a narrow hash aggregation instead of a sort.
     """
     return (
-        records.groupBy(*trip_identity())
+        _with_identity(records)
+        .groupBy(*_IDENTITY)
         .agg(*(F.min(name).alias(name) for name in TIMES), F.count("*").alias("record_count"))
-        .drop(*(f"_{name}" for name in TIMES))
+        .selectExpr(*_KEYED_EXACTLY, *TIMES, *(f"_{name} AS {name}" for name in _KEYED_IN_HUNDREDTHS), "record_count")
     )
 
 

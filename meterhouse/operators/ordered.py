@@ -1,16 +1,16 @@
 """Window functions over groups that may be too large for one task.
 
 A plain window sorts each group in one task, which stalls when one shift or vehicle holds a third
-of the rows, or when there is no group at all. Here a small sample finds the hot groups, and their
-sampled rows become cut points that divide each into contiguous slices. Windows run per slice. What
-must cross a cut (the neighbouring value, the total so far) is summarised in one row per slice and
-broadcast back. Results never depend on the sample, and without hot groups the plan is the plain
-window.
+of the rows, or when there is no group at all. Here a small sample finds the hot groups, and some of
+their sampled rows become cut points that divide each into contiguous slices. Windows run per slice.
+What must cross a cut (the neighbouring value, the total so far) is summarised in one row per slice
+and broadcast back. Results never depend on the sample, and without hot groups the plan is the
+plain window.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -26,12 +26,14 @@ SLICE = "_slice"
 # The session setting that says how few rows a slice may hold on average.
 MIN_SLICE_ROWS_SETTING = "spark.meterhouse.minSliceRows"
 _MIN_SLICE_ROWS = 5000
-# Several slices per shuffle partition even out their random sizes.
+# Several slices per shuffle partition spread evenly over the tasks.
 _SLICES_PER_PARTITION = 16
 # Bounds the sample and the slice summaries, whatever the size of the table.
 _MAX_SLICES = 16_384
-# A group is hot if this many of its rows were sampled.
-_HOT_SAMPLES = 4
+# Cutting only at every few sampled rows keeps slices close to their mean size.
+_SAMPLES_PER_SLICE = 4
+# A group is hot if it fills this many slices.
+_HOT_SLICES = 4
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -166,25 +168,32 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_coun
     their rough number, and sampled at once, so costly inputs should be stored first.
     """
     keys, order = tuple(keys), tuple(order)
-    place = F.struct(*keys, *order)
-    group = F.xxhash64(F.lit(0), *keys)
-    row_count = rows.count() if row_count is None else row_count
-    slice_rows = _slice_rows(rows, row_count)
-
-    sample = []
-    if row_count >= _HOT_SAMPLES * slice_rows:
-        sampled = rows.select(*keys, *order).sample(1 / slice_rows, seed=1)
-        sample = sampled.select(group, F.to_json(place, _JSON_OPTIONS)).collect()
-    hot = {name for name, count in Counter(name for name, _ in sample).items() if count >= _HOT_SAMPLES}
-    if not hot:
+    places, group = rows.select(*keys, *order), F.xxhash64(F.lit(0), *keys)
+    cuts_by_group = _hot_group_cuts(places, group, rows.count() if row_count is None else row_count)
+    if not cuts_by_group:
         return Ordered(rows.withColumn(SLICE, F.lit(0)), keys, order)
 
-    texts = [text for name, text in sample if name in hot]
-    place_type = rows.select(*keys, *order).schema.toNullable()
+    texts, place_type = [text for cuts in cuts_by_group.values() for text in cuts], places.schema.toNullable()
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(place_type), _JSON_OPTIONS))
-    is_hot = group.isin(sorted(hot))
-    slice_number = F.when(is_hot, _cuts_reached(place.cast(place_type), cuts, len(texts))).otherwise(0)
-    return Ordered(rows.withColumn(SLICE, slice_number), keys, order, is_hot, len(texts) + 1)
+    is_hot = group.isin(sorted(cuts_by_group))
+    reached = _cuts_reached(F.struct(*keys, *order).cast(place_type), cuts, len(texts))
+    return Ordered(rows.withColumn(SLICE, F.when(is_hot, reached).otherwise(0)), keys, order, is_hot, len(texts) + 1)
+
+
+def _hot_group_cuts(places: DataFrame, group: Column, row_count: int) -> dict[int, list[str]]:
+    """For the hash of each hot group, evenly spaced rows of it as JSON."""
+    slice_rows = _slice_rows(places, row_count)
+    if row_count < _HOT_SLICES * slice_rows:
+        return {}
+    sample = places.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=1)
+    by_group = defaultdict(list)
+    for name, text, *values in sample.select(group, F.to_json(F.struct("*"), _JSON_OPTIONS), "*").collect():
+        by_group[name].append(([(value is not None, value) for value in values], text))
+    return {
+        name: [text for _, text in sorted(sampled)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+        for name, sampled in by_group.items()
+        if len(sampled) >= _HOT_SLICES * _SAMPLES_PER_SLICE
+    }
 
 
 def _slice_rows(rows: DataFrame, row_count: int) -> float:

@@ -90,11 +90,13 @@ def profile(table: DataFrame, columns: Sequence[str] | None = None, where: Colum
 
 def approximate_profile(table: DataFrame) -> DataFrame:
     """One row per column with exact counts and estimated distinct values; only sketches are shuffled."""
+    # Sketches take only a few types and ignore empty text, so they are fed each value's hash.
+    hashes = {f"hash{place}": _column(name) for place, name in enumerate(table.columns)}
+    hashed = table.select(*(F.when(value.isNotNull(), F.xxhash64(value)).alias(name) for name, value in hashes.items()))
 
-    def summary(name: str) -> Column:
-        column = _column(name)
-        filled = F.count(column)
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), _SKETCH_BITS))
+    def summary(name: str, hash_name: str) -> Column:
+        filled = F.count(hash_name)
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hash_name, _SKETCH_BITS))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
@@ -102,7 +104,7 @@ def approximate_profile(table: DataFrame) -> DataFrame:
             F.least(estimate, filled).alias("distinct_estimate"),
         )
 
-    return table.agg(F.array(*map(summary, table.columns)).alias("columns")).select(F.inline("columns"))
+    return hashed.agg(F.array(*map(summary, table.columns, hashes)).alias("columns")).select(F.inline("columns"))
 
 
 def top_values(table: DataFrame, top: int = 10) -> DataFrame:

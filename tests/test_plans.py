@@ -10,6 +10,7 @@ import pytest
 
 from meterhouse.plans import nightly, trip_loads
 from meterhouse.plans.build import Model, build_models
+from meterhouse.plans.domain import domain_rebuild
 from meterhouse.plans.restatement import finance_window_restatement
 from meterhouse.plans.zone_tiers import zone_master_scd2_merge
 from meterhouse.queries.inputs import Inputs
@@ -108,6 +109,13 @@ def test_merged_batches_equal_a_full_refresh_in_any_order_and_repeated(spark, me
     assert_same_rows(fact.read(), before)
 
 
+def test_a_rebuild_refuses_to_overwrite_its_own_input(spark, small_dir, tmp_path):
+    write_rows(tmp_path / "bronze/yellow_tripdata/0.parquet", "yellow_tripdata", [meter_record("2024-01-05")])
+    with pytest.raises(ValueError, match="own input"):
+        domain_rebuild(spark, f"{tmp_path}/bronze,{small_dir}", str(tmp_path))
+    assert len(data_files(tmp_path)) == 1
+
+
 def test_restating_again_changes_nothing(spark, messy_dir, tmp_path):
     first, again = (finance_window_restatement(spark, messy_dir, str(tmp_path)).toArrow() for _ in range(2))
     assert set(first["change"].to_pylist()) == {"added", "restated", "unchanged"}

@@ -28,6 +28,11 @@ def test_the_report_window_reaches_both_scans(plan):
     assert pushed == ["tpep_pickup_datetime", "lpep_pickup_datetime"]
 
 
+def test_a_filter_on_the_fleet_skips_the_other_fleets_table(spark, small_dir):
+    (only_file,) = JOBS["int_trips_enriched"](spark, small_dir).where("service_type = 'green'").inputFiles()
+    assert "green" in only_file
+
+
 def test_copies_are_dropped_before_the_only_shuffle(plan):
     text = plan("int_trips_enriched")
     assert text.count("Exchange") == 1

@@ -146,6 +146,14 @@ def test_a_late_trip_bridges_sessions_of_two_months(spark, tmp_path):
     assert stream.catch_up().collect() == [(7, datetime(2024, 1, 31, 19), datetime(2024, 2, 1, 8), 3, 6.0)]
 
 
+def test_a_stream_has_its_columns_before_anything_arrives(spark, empty_dir, tmp_path, messy_rows):
+    (tmp_path / "driver_status_event").mkdir()
+    stream = EventLateness(RawTables(spark, empty_dir), str(tmp_path), Warehouse(spark))
+    assert stream.catch_up().select("event_count").collect() == []
+    write_rows(tmp_path / "driver_status_event/1.parquet", "driver_status_event", messy_rows["driver_status_event"][:1])
+    assert stream.catch_up().select("event_count").collect() == [(1,)]
+
+
 def test_a_batch_rewrites_only_the_periods_it_touches(spark, empty_dir, tmp_path: Path):
     stream = TripUpsert(RawTables(spark, empty_dir), str(tmp_path), Warehouse(spark), period="day")
     first = [meter_record(day, _source_file="b.parquet") for day in ("2024-01-05", "2024-01-06")]
