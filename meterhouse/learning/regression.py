@@ -14,6 +14,8 @@ from meterhouse.functions.numbers import or_zero
 
 # Fitted values are rounded to this many decimals, so that the order of a sum can't change a rerun.
 _DECIMALS = 7
+# Just enough regularisation to make the fit unique when features coincide.
+_RIDGE = 1e-4
 
 
 def clipped(value: ColumnOrName, low: float, high: float) -> Column:
@@ -21,9 +23,7 @@ def clipped(value: ColumnOrName, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high)).cast("double")
 
 
-def fit_linear(
-    training: DataFrame, label: Column, features: Sequence[Column], weight: Column | None = None, ridge: float = 1e-4
-) -> Column:
+def fit_linear(training: DataFrame, label: Column, features: Sequence[Column], weight: Column | None = None) -> Column:
     """Fit a ridge regression and return its prediction; 0 if there is nothing to learn from.
 
     Features may be numbers or flags, and null counts as 0.
@@ -38,7 +38,7 @@ def fit_linear(
     if rows.isEmpty():
         return F.lit(0.0)
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    model = LinearRegression(solver="normal", regParam=ridge, weightCol="weight").fit(assembled)
+    model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(assembled)
     terms = (feature * round(float(slope), _DECIMALS) for feature, slope in zip(features, model.coefficients))
     return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
 

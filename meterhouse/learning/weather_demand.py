@@ -16,6 +16,9 @@ from meterhouse.models.dimensions import is_holiday
 from meterhouse.models.zones import with_zone_as_of
 from meterhouse.sources.scratch import materialize
 
+# Effects learned from this many trips are taken at half their size, and from far more in full.
+_HALF_TRUST_TRIPS = 3000
+
 
 def _features() -> list[Column]:
     temperature = F.col("temp_avg_f")
@@ -35,7 +38,8 @@ def predict_demand(
     """Predict the trips of each observed borough and day from ``holdout_start`` to the window's end.
 
     Boroughs differ in size but react alike, so one regression learns the day's demand relative to
-    its borough's earlier mean. Busy boroughs weigh more, since their ratios are less noisy.
+    its borough's earlier mean. Busy boroughs weigh more, since their ratios are less noisy, and
+    with little history predictions stay close to that mean.
     """
     day = ["obs_date", "borough_name"]
     demand = (
@@ -51,6 +55,9 @@ def predict_demand(
         .withColumn("usual", or_zero(F.avg(F.when(is_training, actual)).over(Window.partitionBy("borough_name")))),
         "demand",
     )
-    relative = fit_linear(days.where(is_training & (usual > 0)), actual / usual, _features(), weight=usual, ridge=1e-3)
+    training = days.where(is_training & (usual > 0))
+    effect = fit_linear(training, actual / usual - 1, _features(), weight=usual)
+    seen = training.agg(or_zero(F.sum(actual))).first()[0]
+    relative = 1 + effect * seen / (seen + _HALF_TRUST_TRIPS)
     predicted = (usual * F.greatest(relative, F.lit(0.0))).alias("predicted_trips")
     return days.where(~is_training).select(*day, actual, predicted)

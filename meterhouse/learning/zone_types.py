@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import DateRange
@@ -13,19 +13,23 @@ from meterhouse.sources.scratch import materialize
 
 HOURS = range(24)
 _MAX_STEPS = 300
+# A split puts a second centre this share of the way from the first to its farthest profile.
+_SPLIT_STEP = 0.01
 
-Centre = list[float]
+
+def _per_hour(template: str) -> Column:
+    """An array with the SQL expression's value for each ``{hour}`` of the day."""
+    return F.expr(f"array({', '.join(template.format(hour=hour) for hour in HOURS)})")
 
 
 def hourly_profiles(trips: DataFrame, window: DateRange, min_trips: int) -> DataFrame:
     """Each zone with enough pickups: its trips, its busiest hour and its 24 hourly shares."""
-    by_hour = F.expr(f"array({', '.join(f'sum(if(pickup_hour = {hour}, count, 0))' for hour in HOURS)})")
     return (
         reported(trips, window)
         .groupBy("pickup_location_id", "pickup_hour")
         .count()
         .groupBy("pickup_location_id")
-        .agg(F.sum("count").alias("trip_count"), by_hour.alias("by_hour"))
+        .agg(F.sum("count").alias("trip_count"), _per_hour("sum(if(pickup_hour = {hour}, count, 0))").alias("by_hour"))
         .where(F.col("trip_count") >= min_trips)
         .select(
             "pickup_location_id",
@@ -39,41 +43,44 @@ def hourly_profiles(trips: DataFrame, window: DateRange, min_trips: int) -> Data
 def zone_types(trips: DataFrame, window: DateRange, types: int = 4, min_trips: int = 25) -> DataFrame:
     """Group the zones into ``types`` clusters, numbered by their least zone id.
 
-    Only the centres are ever collected. Nothing is random: a missing centre starts at the profile
-    that lies farthest from all others, so a rerun gives the same groups and none stays empty.
+    Each step is one aggregation, of which only a row per cluster is collected. Nothing is random:
+    while a cluster is missing, the widest one is split through its centre. So a rerun gives the
+    same groups, none stays empty, and a single odd zone doesn't claim a type for itself.
     """
     profiles = materialize(hourly_profiles(trips, window, min_trips), "profiles")
-    centres = _group_means(profiles, F.lit(0))
+    centres = [[1 / len(HOURS) for _ in HOURS]]
     for _ in range(_MAX_STEPS):
-        while 0 < len(centres) < types and (outlier := _farthest(profiles, centres)):
-            centres = [*centres, outlier]
-        previous, centres = centres, _group_means(profiles, _nearest(centres)["cluster"])
+        placed = _with_nearest(profiles, centres)
+        clusters = _summaries(placed)
+        previous, centres = centres, [cluster.centre for cluster in clusters]
+        divisible = [cluster for cluster in clusters if cluster.is_divisible]
+        if len(clusters) < types and divisible:
+            widest = max(divisible, key=lambda cluster: cluster.spread)
+            centres.append([mean + _SPLIT_STEP * (far - mean) for mean, far in zip(widest.centre, widest.farthest)])
         if centres == previous:
-            placed = {name: _nearest(centres)[name] for name in ("cluster", "centre_distance")}
-            return profiles.withColumns(placed).drop("profile")
+            return placed.drop("profile")
     raise RuntimeError(f"zone types didn't settle in {_MAX_STEPS} steps")
 
 
-def _nearest(centres: list[Centre]) -> Column:
-    """The ``centre_distance`` to the nearest centre, and that ``cluster``'s number from 1."""
-
-    def distance_to(centre: Column, index: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-        return F.struct(distance.alias("centre_distance"), (index + 1).alias("cluster"))
-
-    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance_to))
-
-
-def _group_means(profiles: DataFrame, cluster: Column) -> list[Centre]:
-    """The mean profile of each cluster, in order of their least zone id."""
-    mean = F.expr(f"array({', '.join(f'round(avg(profile[{hour}]), 12)' for hour in HOURS)})")
-    groups = profiles.groupBy(cluster.alias("cluster")).agg(F.min("pickup_location_id"), mean).drop("cluster")
-    return [centre for _, centre in sorted(groups.collect())]
+def _with_nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the number, from 1, of the ``cluster`` whose centre is nearest, and the ``centre_distance``."""
+    nearest = f"""array_min(transform(
+        from_json('{json.dumps(centres)}', 'array<array<double>>'),
+        (centre, place) -> struct(
+            aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, term) -> sum + term) AS squares,
+            place + 1 AS cluster)))"""
+    return profiles.withColumn("nearest", F.expr(nearest)).selectExpr(
+        *profiles.columns, "nearest.cluster", "sqrt(nearest.squares) AS centre_distance"
+    )
 
 
-def _farthest(profiles: DataFrame, centres: list[Centre]) -> Centre | None:
-    """The profile that its nearest centre fits worst; None if every profile is a centre."""
-    apart = profiles.withColumn("distance", _nearest(centres)["centre_distance"]).where("distance > 1e-10")
-    worst = apart.orderBy(F.desc("distance"), "pickup_location_id").first()
-    return worst and worst["profile"]
+def _summaries(placed: DataFrame) -> list[Row]:
+    """The clusters in order of their least zone id. Sums are rounded, so their order can't matter."""
+    summaries = placed.groupBy("cluster").agg(
+        F.min("pickup_location_id").alias("least_zone"),
+        _per_hour("round(avg(profile[{hour}]), 12)").alias("centre"),
+        F.round(F.sum(F.pow("centre_distance", 2)), 12).alias("spread"),
+        F.max(F.struct("centre_distance", "profile"))["profile"].alias("farthest"),
+        (F.min("profile") != F.max("profile")).alias("is_divisible"),
+    )
+    return sorted(summaries.collect(), key=lambda cluster: cluster.least_zone)

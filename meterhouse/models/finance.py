@@ -16,6 +16,8 @@ from meterhouse.operators.versions import VALID_FROM, VALID_TO, is_current, join
 from meterhouse.settings import Settings
 from meterhouse.sources.raw import FLEETS
 
+_VOLUME = ("trip_count", "total_miles", "total_revenue", "avg_fare")
+
 # Each regulated fare component and the trip column that holds what was charged for it.
 _REGULATED_CHARGES = {
     "improvement_surcharge": "improvement_surcharge",
@@ -31,16 +33,6 @@ def billable(trips: DataFrame, window: DateRange) -> DataFrame:
     return reported.withColumn("trip_date", trip.pickup_date())
 
 
-def volume_measures() -> dict[str, Column]:
-    """Aggregates that every monthly summary shows."""
-    return {
-        "trip_count": F.count("*"),
-        "total_miles": total("trip_distance"),
-        "total_revenue": total("total_amount"),
-        "avg_fare": F.avg("total_amount"),
-    }
-
-
 def _revenue_parts() -> list[Column]:
     return [
         F.count("*").alias("trip_count"),
@@ -51,8 +43,18 @@ def _revenue_parts() -> list[Column]:
     ]
 
 
-def _monthly_volume(trips: DataFrame, window: DateRange, *keys: str) -> DataFrame:
-    return billable(trips, window).groupBy(trip.trip_month(), "service_type", *keys).agg(*named(volume_measures()))
+def monthly_volume(trips: DataFrame, window: DateRange, *keys: str) -> DataFrame:
+    """Billable trips, miles and revenue per month, fleet and further ``keys``."""
+    return (
+        billable(trips, window)
+        .groupBy(trip.trip_month(), "service_type", *keys)
+        .agg(
+            F.count("*").alias("trip_count"),
+            total("trip_distance").alias("total_miles"),
+            total("total_amount").alias("total_revenue"),
+            F.avg("total_amount").alias("avg_fare"),
+        )
+    )
 
 
 def daily_zone_revenue(trips: DataFrame, zone_master: DataFrame, window: DateRange) -> DataFrame:
@@ -89,7 +91,7 @@ def zone_daypart_revenue(trips: DataFrame, zone_master: DataFrame, settings: Set
 def monthly_service_summary(trips: DataFrame, payment_methods: DataFrame, window: DateRange) -> DataFrame:
     """Volume, revenue and estimated processor fees per month, fleet and known payment method."""
     return (
-        _monthly_volume(trips, window, "payment_type")
+        monthly_volume(trips, window, "payment_type")
         .join(payment_methods, "payment_type")
         .select(
             "trip_month",
@@ -97,7 +99,7 @@ def monthly_service_summary(trips: DataFrame, payment_methods: DataFrame, window
             "payment_method_name",
             "settlement_class",
             "counts_as_revenue",
-            *volume_measures(),
+            *_VOLUME,
             (F.col("total_revenue") * F.col("processor_fee_pct")).alias("est_processor_fees"),
         )
     )
@@ -109,10 +111,10 @@ def monthly_rate_plan_summary(
     """The monthly service summary split by rate plan too; unknown rate codes keep their rows."""
     codes = ("payment_type", "rate_code_id")
     return (
-        _monthly_volume(trips, window, *codes)
+        monthly_volume(trips, window, *codes)
         .join(payment_methods, "payment_type")
         .join(rate_plans, "rate_code_id", "left")
-        .select("trip_month", "service_type", *codes, "pricing_model", "is_airport_plan", *volume_measures())
+        .select("trip_month", "service_type", *codes, "pricing_model", "is_airport_plan", *_VOLUME)
     )
 
 

@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions import named
-from meterhouse.functions import trips as trip
 from meterhouse.functions.clock import DateRange
 from meterhouse.functions.numbers import total
-from meterhouse.models.finance import billable, volume_measures
+from meterhouse.models.finance import billable, monthly_volume
 from meterhouse.models.zones import is_unresolved
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.versions import current_versions
@@ -51,10 +49,11 @@ def daily_zone_revenue(trips: DataFrame, zones: DataFrame, window: DateRange) ->
 def monthly_service_summary(trips: DataFrame, payment_types: DataFrame, window: DateRange) -> DataFrame:
     """Billable volume and revenue per month, fleet and payment label."""
     return (
-        billable(trips, window)
-        .join(broadcast_if_small(payment_types), "payment_type", "left")
-        .groupBy(trip.trip_month(), "service_type", "payment_type_desc")
-        .agg(*named(volume_measures()))
+        monthly_volume(trips, window, "payment_type")
+        .join(payment_types, "payment_type", "left")
+        .groupBy("trip_month", "service_type", "payment_type_desc")
+        .agg(*(F.sum(name).alias(name) for name in ("trip_count", "total_miles", "total_revenue")))
+        .withColumn("avg_fare", F.col("total_revenue") / F.col("trip_count"))
     )
 
 

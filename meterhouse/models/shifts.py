@@ -15,6 +15,9 @@ from meterhouse.sources.lookups import REVENUE_TYPES
 # A weekly lease is spread over this many working days.
 WORKING_DAYS_PER_WEEK = 6
 
+# The rest of the time budget, which the stored fact carries for ad hoc use; no report reads it.
+SHIFT_DETAILS = ("effective_end_ts", "available_seconds", "unaccounted_seconds", "idle_rate", "negative_interval_count")
+
 
 def accounted_seconds() -> Column:
     """The part of a shift that its status intervals explain."""
@@ -129,4 +132,5 @@ def shift_fact(economics: DataFrame, occupancy: DataFrame) -> DataFrame:
         ratio("gross_revenue", "paid_miles").alias("revenue_per_paid_mile"),
         "odometer_miles",
         ratio("paid_miles", "odometer_miles").alias("paid_mile_ratio"),
+        *SHIFT_DETAILS,
     )

@@ -10,6 +10,7 @@ from meterhouse.functions.bands import Bands
 from meterhouse.functions.clock import DateRange, day_of, month_start, seconds_between
 from meterhouse.functions.numbers import add_up, hours, or_zero, ratio
 from meterhouse.models.zones import with_current_zone, zone_name
+from meterhouse.operators.joins import spread_join
 from meterhouse.operators.ordered import ordered
 from meterhouse.operators.versions import version_key
 
@@ -155,8 +156,7 @@ def zone_monthly(intervals: DataFrame, zone_master: DataFrame, window: DateRange
 def zone_day_sketches(events: DataFrame, shifts: DataFrame, zone_master: DataFrame, window: DateRange) -> DataFrame:
     """Per current zone and day: the event count and mergeable sketches of who was there."""
     sketches = (
-        events.where(window.holds_time("event_ts"))
-        .join(shifts, "shift_id", "left_semi")
+        spread_join(events.where(window.holds_time("event_ts")), shifts.select("shift_id"), ["shift_id"], "event_id")
         .groupBy(F.col("zone_id").alias("zone_natural_key"), day_of("event_ts").alias("event_date"))
         .agg(
             F.count("*").alias("event_count"),

@@ -14,6 +14,9 @@ from meterhouse.operators.ranking import by_score, with_tile
 from meterhouse.operators.versions import VALID_FROM, VALID_TO, current_versions, is_current, join_as_of, version_key
 from meterhouse.sources.lookups import DEMAND_TIERS, UNRESOLVED_BOROUGHS
 
+# Source attributes that the stored dimension carries for ad hoc use; no report reads them.
+ZONE_DETAILS = ("service_zone", "centroid_lat", "centroid_lon", "area_sq_mi", "resident_population")
+
 
 def is_unresolved(borough: str = "borough_name") -> Column:
     """Whether a zone is a placeholder. Placeholders join cleanly and would pollute borough totals."""
@@ -77,6 +80,7 @@ def zone_dimension(zone_master: DataFrame, zone_poi: DataFrame) -> DataFrame:
         is_unresolved(),
         "poi_count",
         "poi_categories",
+        *ZONE_DETAILS,
     )
 
 

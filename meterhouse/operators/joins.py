@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.ordered import ordered
 from meterhouse.sources.files import Files
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
@@ -44,11 +46,9 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), passes).drop("_word", "_bits")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, copies: int = 32) -> DataFrame:
-    """Left-join a much smaller table, spreading each key's rows over ``copies`` tasks.
+def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """Inner- or left-join a table with one row per key, spreading hot keys over tasks by ``row_id``.
 
-    For lookups that are themselves aggregated by the key, which adaptive execution can't split.
+    Unlike adaptive execution, this also works if the table was just aggregated by the keys.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(copies)))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+    return ordered(rows, keys, [row_id]).join_groups(table, how).rows

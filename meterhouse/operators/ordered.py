@@ -113,12 +113,12 @@ class Ordered:
         """Add the greatest non-null ``value`` of this row and those before it."""
         return self._running(name, value, F.max, F.greatest)
 
-    def join_groups(self, groups: DataFrame) -> Ordered:
-        """Inner-join a table with one row per group. A hot group's row is copied to every slice."""
+    def join_groups(self, groups: DataFrame, how: str = "inner") -> Ordered:
+        """Inner- or left-join a table with one row per group. A hot group's row goes to every slice."""
         if self.is_hot is not None:
             last_slice = F.when(self.is_hot, self.slices - 1).otherwise(0)
             groups = groups.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
-        return replace(self, sliced=self.sliced.join(groups, list(self.slice_keys)))
+        return replace(self, sliced=self.sliced.join(groups, list(self.slice_keys), how))
 
     def reordered(self, derived: DataFrame, order: Sequence[str]) -> Ordered:
         """Order rows derived from these, a few from each. Only hot groups call for a new sample."""

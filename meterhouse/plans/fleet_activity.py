@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.models import activity
 from meterhouse.models.conform import TIMES, ZONES
+from meterhouse.operators.joins import spread_join
 from meterhouse.quality import rules
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
@@ -32,7 +33,7 @@ def fleet_activity_rebuild(
     sessions = materialize(activity.session_spans(trips), "spans")
 
     shifts = warehouse.write("activity.shift", activity.numbered_shifts(sessions))
-    linked = trips.join(shifts, ["vehicle_id", "shift_seq"])
+    linked = spread_join(trips, shifts, ["vehicle_id", "shift_seq"], "trip_key")
     link_columns = ("trip_key", "shift_id", "vehicle_id", *TIMES, *ZONES)
     links = warehouse.write("activity.trip_assignment", linked.select(*link_columns))
     events = warehouse.write("activity.status_event", activity.implied_events(shifts, links))

@@ -15,6 +15,7 @@ from meterhouse.models import (
     rollups,
     scorecards,
     shifts,
+    staging,
     status,
     trip_quality,
     trips,
@@ -36,7 +37,7 @@ HELPER_LAYERS = ("seeds", "lookup", "staging")
 
 def warehouse_models(raw: Inputs, settings: Settings) -> list[Model]:
     """All models, each after those it reads."""
-    groups = (_lookups, _dimensions, _trips, _trip_reports, _shifts, _fleet_reports)
+    groups = (_lookups, _staging, _dimensions, _trips, _trip_reports, _shifts, _fleet_reports)
     return [model for group in groups for model in group(raw, settings)]
 
 
@@ -62,6 +63,20 @@ def _lookups(raw: Inputs, settings: Settings) -> list[Model]:
     ]
 
 
+def _staging(raw: Inputs, settings: Settings) -> list[Model]:
+    return [
+        Model("staging", "trips", lambda _: raw.trips(), key=["trip_key"], accepted={"service_type": FLEETS}),
+        Model(
+            "staging",
+            "shifts",
+            lambda _: staging.staged_shifts(raw["driver_shift"]),
+            key=["shift_id"],
+            required=["shift_start_ts", "effective_end_ts"],
+        ),
+        Model("staging", "assignments", lambda _: raw.assignments(), references={"shift_id": "shifts.shift_id"}),
+    ]
+
+
 def _dimensions(raw: Inputs, settings: Settings) -> list[Model]:
     vehicles, repairs = raw["fleet_vehicle"], raw["maintenance_event"]
     return [
@@ -100,7 +115,6 @@ def _dimensions(raw: Inputs, settings: Settings) -> list[Model]:
 def _trips(raw: Inputs, settings: Settings) -> list[Model]:
     zone_master, vendor_master = raw["zone_master"], raw["vendor_master"]
     return [
-        Model("staging", "trips", lambda _: raw.trips(), key=["trip_key"], accepted={"service_type": FLEETS}),
         Model(
             "intermediate",
             "int_trips_enriched",
@@ -144,7 +158,7 @@ def _trips(raw: Inputs, settings: Settings) -> list[Model]:
         Model(
             "core",
             "fct_trip",
-            lambda table: trips.trip_fact(table("trips"), raw.assignments(), zone_master, vendor_master, settings),
+            lambda table: trips.trip_fact(table("trips"), table("assignments"), zone_master, vendor_master, settings),
             key=["trip_key"],
             required=["is_fleet_attributed"],
             references={

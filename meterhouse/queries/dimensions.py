@@ -13,13 +13,14 @@ from meterhouse.sources.warehouse import Warehouse
 
 def dim_date(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar with holiday and working-day flags, and the trips loaded for each day."""
-    return dimensions.date_dimension(Inputs(spark, source_dir).trip_outlines(settings.calendar), settings.calendar)
+    trips = Inputs(spark, source_dir).trip_outlines(settings.calendar)
+    return dimensions.date_dimension(trips, settings.calendar).drop("holiday_name")
 
 
 def dim_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every zone version under a stable key, with a summary of its points of interest."""
     inputs = Inputs(spark, source_dir)
-    return zones.zone_dimension(inputs["zone_master"], inputs["zone_poi"])
+    return zones.zone_dimension(inputs["zone_master"], inputs["zone_poi"]).drop(*zones.ZONE_DETAILS)
 
 
 def int_zone_attributes(spark: SparkSession, source_dir: str) -> DataFrame:

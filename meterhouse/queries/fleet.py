@@ -20,14 +20,15 @@ def dim_garage(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_driver(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each driver's present state, with tenure, home garage and lease terms."""
     drivers = Inputs(spark, source_dir)["fleet_driver"]
-    return fleet.driver_dimension(drivers, dim_garage(spark, source_dir), settings.as_of)
+    return fleet.driver_dimension(drivers, dim_garage(spark, source_dir), settings.as_of).drop(*fleet.DRIVER_DETAILS)
 
 
 def dim_vehicle(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vehicle's present state, with its garage's size and its maintenance totals."""
     inputs = Inputs(spark, source_dir)
     garages = dim_garage(spark, source_dir)
-    return fleet.vehicle_dimension(inputs["fleet_vehicle"], garages, inputs["maintenance_event"], settings.as_of)
+    vehicles = fleet.vehicle_dimension(inputs["fleet_vehicle"], garages, inputs["maintenance_event"], settings.as_of)
+    return vehicles.drop(*fleet.VEHICLE_DETAILS)
 
 
 def fct_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def fct_shift(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
         rules.references("driver_key", inputs["fleet_driver"], "driver_id").as_report(),
         rules.references("vehicle_key", inputs["fleet_vehicle"], "vehicle_id").as_report(),
     ]
-    return rules.validate(name, Warehouse(spark, warehouse_dir).write(name, _shift_fact(spark, source_dir)), checks)
+    stored = Warehouse(spark, warehouse_dir).write(name, _shift_fact(spark, source_dir))
+    return rules.validate(name, stored, checks).drop(*shifts.SHIFT_DETAILS)
 
 
 def agg_driver_daily(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -117,7 +117,8 @@ class TripAttribution(_TripStream):
         if table.exists:
             touched.update(parts_of(new_trips, period))
         if others := set(table.parts) - touched:
-            touched.update(parts_of(table.read(others).join(new_assignments, "trip_key", "left_semi"), period))
+            assigned_keys = new_assignments.select("trip_key").distinct()
+            touched.update(parts_of(table.read(others).join(assigned_keys, "trip_key", "left_semi"), period))
 
         trips = standing_records(table.read_with(new_trips, touched).where(has_trip), self._TRIP)
         assignments = standing_assignments(table.read_with(new_assignments, touched).where(has_assignment))

@@ -127,19 +127,21 @@ def test_tips_beat_the_mean_on_held_out_trips(spark, medium_dir):
     assert (holdout.recorded_tip - holdout.predicted_tip).abs().mean() < 0.6 * baseline
 
 
-def test_weather_and_calendar_beat_the_borough_mean(spark, large_dir):
+@pytest.mark.parametrize(("tables", "error_limit"), [("large_dir", 0.5), ("small_dir", 1.1)])
+def test_weather_and_calendar_help_once_there_is_history(request, spark, tables, error_limit):
+    source = request.getfixturevalue(tables)
     sql = f"""
         SELECT obs_date, w.borough_name, count(trip_key) AS trips
         FROM weather_daily AS w
         LEFT JOIN ({statement("zoned_trips")}) AS t ON pickup_date = obs_date AND t.borough_name = w.borough_name
         GROUP BY ALL"""
-    predicted = learning.learn_weather_demand(spark, large_dir).toArrow().to_pandas()
-    days = run_sql(large_dir, sql).to_pandas().merge(predicted, how="left")
+    predicted = learning.learn_weather_demand(spark, source).toArrow().to_pandas()
+    days = run_sql(source, sql).to_pandas().merge(predicted, how="left")
     is_june = days.obs_date.map(lambda day: day.month == 6)
     june, means = days[is_june], days[~is_june].groupby("borough_name").trips.mean()
     assert len(june) == len(predicted) and (june.actual_trips == june.trips).all()
     baseline = np.linalg.norm(june.trips - june.borough_name.map(means))
-    assert np.linalg.norm(june.trips - june.predicted_trips) < 0.5 * baseline
+    assert np.linalg.norm(june.trips - june.predicted_trips) < error_limit * baseline
 
 
 @pytest.mark.parametrize(
