@@ -47,8 +47,8 @@ class Bands(NamedTuple):
 
 
 def band_order(value: ColumnOrName, bands: Sequence[Band]) -> Column:
-    """The number of the band that holds the value; null if none does."""
-    value = as_column(value)
-    return F.coalesce(
-        *(F.when((value >= band.lower_edge) & (value < band.upper_edge), band.band_order) for band in bands)
-    )
+    """The number of the band that holds the value; null if none does. Bands don't overlap."""
+    edges = sorted({edge for band in bands for edge in (band.lower_edge, band.upper_edge)})
+    starting_at = {band.lower_edge: band.band_order for band in bands}
+    edges_reached = sum((as_column(value) >= edge).cast("int") for edge in edges)
+    return F.get(F.lit([None, *map(starting_at.get, edges)]), edges_reached)

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType
 
 from meterhouse.functions import ColumnOrName
 from meterhouse.functions.numbers import add_up
+from meterhouse.sources.inline import inline_table
 
 SLICE = "_slice"
 
@@ -130,7 +131,7 @@ class Ordered:
         The table is about as large as the sample. It is fetched once, so that a chain of steps
         doesn't compute it again for each later one.
         """
-        fetched = values.sparkSession.createDataFrame(values.toArrow(), values.schema)
+        fetched = inline_table(values.sparkSession, values.collect(), values.schema.toNullable())
         helpers = {name: f"_of{name}" for name in self.slice_keys}
         same_slice = [F.col(name).eqNullSafe(F.col(helper)) for name, helper in helpers.items()]
         joined = self.sliced.join(F.broadcast(fetched.withColumnsRenamed(helpers)), same_slice, "left")

@@ -70,6 +70,8 @@ def validated_bands(seeds: Mapping[str, DataFrame]) -> Bands:
         raise ValueError("seed daypart must list the hours 0 to 23")
     for seed, listed in rows.items():
         by_edge = sorted(listed, key=lambda band: band.lower_edge)
+        if any(band.upper_edge <= band.lower_edge for band in listed):
+            raise ValueError(f"seed {seed} has an empty band")
         if any(lower.upper_edge > upper.lower_edge for lower, upper in pairwise(by_edge)):
             raise ValueError(f"seed {seed} has overlapping bands")
     return Bands(dayparts, **{seed: tuple(sorted(Band(*row) for row in listed)) for seed, listed in rows.items()})

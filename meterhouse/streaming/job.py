@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterhouse.functions import ColumnOrName
 from meterhouse.functions.clock import day_of
 from meterhouse.settings import DEFAULTS, Settings
+from meterhouse.sources.files import Files
 from meterhouse.sources.inline import inline_table
 from meterhouse.sources.merged_table import MergedTable
 from meterhouse.sources.raw import RawTables
@@ -67,14 +68,11 @@ class StreamJob(ABC):
 
     def start(self, every_seconds: int | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without an interval the query ends once the inbox is taken in."""
+        checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
+        self._check_period(f"{checkpoint}.period")
         trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-        return (
-            self.source()
-            .writeStream.foreachBatch(self.merge)
-            .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.source().writeStream.foreachBatch(self.merge)
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> DataFrame:
         """Take in all files that have arrived, and return the published rows."""
@@ -100,3 +98,11 @@ class StreamJob(ABC):
         """The name of the partition that a date or time falls in."""
         day = day_of(time)
         return day if self.period == "day" else F.trunc(day, self.period)
+
+    def _check_period(self, note: str) -> None:
+        """With another period, a batch would miss the stored rows that it must merge with."""
+        files = Files(self.raw.spark)
+        if not files.exists(note):
+            files.create_text(note, self.period)
+        elif (first := files.read_text(note)) != self.period:
+            raise ValueError(f"live.{self.name} is partitioned by {first} and can't continue by {self.period}")

@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from meterhouse.functions import clock, keys, numbers
-from meterhouse.functions.bands import band_order
+from meterhouse.functions.bands import Band, band_order
 from meterhouse.settings import DEFAULTS
 from meterhouse.sources.inline import inline_table
 
@@ -71,3 +71,8 @@ def test_labels_are_padded_but_never_cut(spark):
 def test_bands_hold_their_lower_edge_only(spark):
     miles = [-0.01, 0.0, 2.99, 3.0, 9999.0, None]
     assert evaluate(spark, band_order("x", DEFAULTS.bands.distance), miles, "double") == [None, 1, 2, 3, None, None]
+
+
+def test_a_value_between_two_bands_has_none(spark):
+    bands = [Band(2, "far", 5.0, 9.0), Band(1, "near", 0.0, 1.0)]
+    assert evaluate(spark, band_order("x", bands), [0.5, 1.0, 4.9, 5.0], "double") == [1, None, None, 2]

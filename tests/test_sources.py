@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import meterhouse.sources
 from meterhouse.functions.clock import DateRange
 from meterhouse.plans.landing import land_trips, land_zone_lookup
+from meterhouse.queries.trips import int_trips_enriched
 from meterhouse.sources import seeds
 from meterhouse.sources.inline import inline_table
 from meterhouse.sources.merged_table import MergedTable
@@ -22,7 +23,7 @@ from meterhouse.sources.schemas import LOAD_STAMPS
 from meterhouse.sources.scratch import materialize, shared_folder
 from meterhouse.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
-from tests.made_up import meter_record, write_rows
+from tests.made_up import key_of, meter_record, write_rows
 
 LOADED_AT = datetime(2024, 7, 2, 3, 14)
 
@@ -53,6 +54,20 @@ def test_landing_keeps_rows_as_delivered_and_can_be_repeated(spark, small_dir, t
     assert raw["zone_master"].count() > 0
 
 
+def test_the_publishers_own_spelling_and_narrow_types_can_be_built_on(spark, small_dir, tmp_path):
+    record = meter_record("2024-01-05 10:00", airport_fee=1.75)
+    path = tmp_path / "drop" / "yellow_tripdata_01.parquet"
+    deliver(path, "yellow", [record])
+    deliver(path.with_name("green_tripdata_01.parquet"), "green", [])
+    table = pq.read_table(path).rename_columns({"airport_fee": "Airport_fee", "pulocationid": "PULocationID"})
+    pq.write_table(table.set_column(0, "VendorID", table["vendorid"].cast("int32")), path)
+
+    land_trips(spark, str(path.parent), "load", LOADED_AT, str(tmp_path))
+    assert Warehouse(spark, str(tmp_path)).read("bronze.yellow_tripdata").dtypes[0] == ("VendorID", "int")
+    trips = int_trips_enriched(spark, f"{tmp_path}/bronze,{small_dir}")
+    assert trips.select("trip_key", "airport_fee").collect() == [(key_of(record), 1.75)]
+
+
 def test_landing_fails_before_writing_if_a_fleet_has_no_files(spark, tmp_path):
     deliver(tmp_path / "drop" / "yellow_tripdata_01.parquet", "yellow", [meter_record("2024-01-05")])
     with pytest.raises(FileNotFoundError, match="green_tripdata"):
@@ -82,7 +97,8 @@ def test_spark_reads_the_packaged_bands_as_python_does(spark):
 
 
 @pytest.mark.parametrize(
-    ("line", "complaint"), [("5,Again,-9,-1", "twice"), ("6,Across,5,15", "overlapping"), ("6,Open,-5,", "complete")]
+    ("line", "complaint"),
+    [("5,Again,-9,-1", "twice"), ("6,Over,5,15", "overlapping"), ("6,Open,-5,", "complete"), ("6,Flat,-5,-5", "empty")],
 )
 def test_faulty_seeds_are_rejected(spark, tmp_path, line, complaint):
     folder = shutil.copytree(Path(meterhouse.sources.__file__).parent / "bands", tmp_path / "seeds")

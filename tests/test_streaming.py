@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -166,3 +167,5 @@ def test_a_batch_rewrites_only_the_periods_it_touches(spark, empty_dir, tmp_path
     trips = stream.catch_up()
     assert [Path(path).parent.name for path in before & set(trips.inputFiles())] == ["part=2024-01-05"]
     assert sorted(trips.select(F.day("pickup_datetime"), "tip_amount").collect()) == [(5, 2.0), (6, 9.0)]
+    with pytest.raises(ValueError, match="partitioned by day"):
+        replace(stream, period="month").catch_up()
