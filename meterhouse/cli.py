@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.catalog import JOBS, STREAMS
 from meterhouse.functions.clock import DateRange
 from meterhouse.models import for_hire
-from meterhouse.plans import landing, nightly, trip_loads
+from meterhouse.plans import landing, nightly
+from meterhouse.plans.stored_fact import StoredTripFact
 from meterhouse.quality import profile
 from meterhouse.quality.assertions import reconcile_zone_months
 from meterhouse.quality.join_evidence import join_evidence
@@ -79,18 +80,30 @@ def _land_zones(spark: SparkSession, args: Namespace) -> DataFrame:
     return landing.land_zone_lookup(spark, args.drop, args.load_name, args.loaded_at, args.warehouse)
 
 
+def _stored_fact(spark: SparkSession, args: Namespace) -> StoredTripFact:
+    table = Warehouse(spark, args.warehouse).merged(args.table)
+    return StoredTripFact(table, Inputs(spark, args.source), _settings(spark, args))
+
+
 def _load_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the trips newer than the newest stored one to the trip fact."""
-    return trip_loads.fct_trip_incremental(
-        spark, args.source, args.warehouse, _settings(spark, args), cutoffs=(), full_refresh=args.full_refresh
-    )
+    fact = _stored_fact(spark, args)
+    fact.load_newer(fact.inputs.records(), args.full_refresh)
+    return fact.table.read()
 
 
 def _merge_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the latest loads into the trip fact by key."""
-    return trip_loads.fct_trip_late_upsert(
-        spark, args.source, args.warehouse, _settings(spark, args), (), args.loaded_since, args.batch
-    )
+    fact = _stored_fact(spark, args)
+    fact.merge(fact.inputs.records_loaded(args.loaded_since), args.batch)
+    return fact.table.read()
+
+
+def _backfill_weather(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the day's weather to all rows of a loaded or merged trip fact."""
+    fact = _stored_fact(spark, args)
+    fact.backfill_weather()
+    return fact.table.read()
 
 
 def _for_hire(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -195,12 +208,16 @@ def _parser() -> ArgumentParser:
         options.add_argument("--load-name", required=True)
         options.add_argument("--loaded-at", type=datetime.fromisoformat, default=datetime.now())
 
-    add(_load_trips, source, target).add_argument("--full-refresh", action="store_true")
+    options = add(_load_trips, source, target)
+    options.add_argument("--table", default="core.fct_trip_incremental")
+    options.add_argument("--full-refresh", action="store_true")
 
     options = add(_merge_trips, source, target)
+    options.add_argument("--table", default="core.fct_trip_merged")
     options.add_argument("--batch", type=int, required=True, help="number to stamp this batch with")
     options.add_argument("--loaded-since", type=datetime.fromisoformat)
 
+    add(_backfill_weather, source, target).add_argument("--table", default="core.fct_trip_merged")
     add(_for_hire, source, target).add_argument("--feed", required=True, help="Parquet files of the feed")
     add(_reconcile, source, target)
 

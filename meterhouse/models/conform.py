@@ -160,8 +160,12 @@ def metered_trips(records: DataFrame) -> DataFrame:
 
 
 def standing_assignments(assignments: DataFrame) -> DataFrame:
-    """One dispatch assignment per trip: a trip that is assigned again takes the greatest id."""
-    return keep_first(assignments, ["trip_key"], [F.desc("assignment_id")])
+    """One dispatch assignment per trip: a trip that is assigned again takes the greatest id.
+
+    As an aggregate, Spark knows it to be unique and skips a left join whose columns nobody uses.
+    """
+    latest = (F.max_by(name, "assignment_id").alias(name) for name in assignments.columns if name != "trip_key")
+    return assignments.groupBy("trip_key").agg(*latest)
 
 
 def assigned_trips(records: DataFrame, assignments: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import DateRange, local_time
+from meterhouse.functions.clock import DateRange
 from meterhouse.models import finance
 from meterhouse.models.conform import unique_trips
 from meterhouse.queries.inputs import Inputs
@@ -36,7 +35,7 @@ def finance_window_restatement(
     inputs, published = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir).merged(PUBLISHED)
     zone_master = inputs["zone_master"]
     if not published.exists:
-        known_then = inputs.records(settings.window).where(F.col("_loaded_at") < local_time(first_published))
+        known_then = inputs.records_loaded(before=first_published).where(settings.window.holds_time("pickup_datetime"))
         published.replace(finance.daily_zone_revenue(unique_trips(known_then), zone_master, settings.window))
     wider = DateRange(restate_from, settings.window.end)
     published.replace(finance.daily_zone_revenue(inputs.trips(wider), zone_master, wider))

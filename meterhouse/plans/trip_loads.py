@@ -1,186 +1,67 @@
-"""Keeping a stored trip fact current without rebuilding it.
+"""The load history replayed into a slim trip fact, to show what each way of loading makes of it.
 
-The fact is partitioned by pickup month. A trip's key fixes its month, so a load reads and rewrites
-only the months it touches, and commits them together.
+Scheduled loads of the whole fact use the same ``StoredTripFact``, one run at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
-from functools import partial
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import local_time
-from meterhouse.functions.trips import trip_month
-from meterhouse.models.conform import PREFERENCE, TRIP_COLUMNS, unique_trips_by_key
-from meterhouse.models.trips import FACT_NAMES, trip_fact
-from meterhouse.models.weather import with_weather
-from meterhouse.operators.dedup import upsert
-from meterhouse.quality import rules
+from meterhouse.plans.stored_fact import StoredTripFact
 from meterhouse.queries.inputs import Inputs
-from meterhouse.settings import DEFAULTS, Settings
-from meterhouse.sources.merged_table import MergedTable, parts_of
-from meterhouse.sources.schemas import LOAD_STAMPS
 from meterhouse.sources.warehouse import Warehouse
 
 # Replays split the load history on these days unless told otherwise.
 REPLAY_CUTOFFS = (date(2024, 3, 15), date(2024, 5, 15))
 
-_MARK_WHILE_EMPTY = datetime(1900, 1, 1)
-
-
-def _fact_rows(trips: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
-    return trip_fact(trips, inputs.assignments(), inputs["zone_master"], inputs["vendor_master"], settings)
-
-
-def _loaded_between(records: DataFrame, since: date | None, before: date | None) -> DataFrame:
-    if since:
-        records = records.where(F.col("_loaded_at") >= local_time(since))
-    return records.where(F.col("_loaded_at") < local_time(before)) if before else records
-
-
-def load_newer_trips(
-    fact: MergedTable, records: DataFrame, inputs: Inputs, settings: Settings = DEFAULTS, full_refresh: bool = False
-) -> None:
-    """Add the trips picked up after the newest stored pickup, stamped with this run's number.
-
-    This is the cheapest load, but trips at or before that mark stay out for good, and one misdated
-    trip moves the mark years ahead. ``full_refresh`` starts over from an empty table.
-    """
-    pickup = F.col("pickup_datetime")
-    last_month = [] if full_refresh else fact.parts[-1:]
-    mark = fact.read(last_month).agg(F.max(pickup)).first()[0] if last_month else _MARK_WHILE_EMPTY
-    mark_second = mark.replace(microsecond=0)
-    run = 1 if full_refresh else (fact.last_batch or 0) + 1
-
-    def newer_trips(candidates: DataFrame) -> DataFrame:
-        return unique_trips_by_key(candidates.where(pickup >= local_time(mark_second))).where(pickup > local_time(mark))
-
-    rows = _fact_rows(newer_trips(records), inputs, settings).withColumn("load_run", F.lit(run))
-    if last_month:
-        # A key fixes the pickup second, so only trips in the mark's own second can be stored already.
-        resent = newer_trips(records.where(pickup < local_time(mark_second + timedelta(seconds=1))))
-        rows = fact.read(last_month).join(resent, "trip_key", "left_anti").unionByName(rows, allowMissingColumns=True)
-    fact.replace_parts(rows, trip_month(), fact.parts if full_refresh else last_month, run)
-
-
-def merge_trip_batch(
-    fact: MergedTable, records: DataFrame, batch: int, inputs: Inputs, settings: Settings = DEFAULTS
-) -> None:
-    """Merge one batch of records by key, however old their pickups.
-
-    Stored rows keep what decided between their records, so earlier batches are never read again
-    and the table always equals a full refresh.
-    """
-    trips = unique_trips_by_key(records, (*TRIP_COLUMNS, *LOAD_STAMPS))
-    rows = _fact_rows(trips, inputs, settings).withColumns({"first_batch": F.lit(batch), "kept_batch": F.lit(batch)})
-    months = parts_of(records, trip_month()) if fact.exists else []
-    if set(months) & set(fact.parts):
-        preference = [FACT_NAMES.get(name, name) for name in PREFERENCE]
-        rows = upsert(fact.read(months), rows, "trip_key", preference, keep_least=["first_batch"])
-    elif fact.exists:
-        rows = fact.read([]).unionByName(rows, allowMissingColumns=True)
-    audit = partial(rules.validate, fact.path, rules=[rules.unique("trip_key")])
-    fact.replace_parts(rows, trip_month(), months, batch, audit)
-
-
-def backfill_weather(fact: MergedTable, zone_master: DataFrame, weather: DataFrame) -> None:
-    """Give every stored row its day's weather. Nothing is committed if the row count would change."""
-    stored = fact.read()
-    audit = partial(rules.validate, fact.path, rules=[rules.row_count(stored.count())])
-    fact.replace_parts(with_weather(stored, zone_master, weather), trip_month(), fact.parts, fact.last_batch, audit)
-
 
 def fct_trip_incremental(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = DEFAULTS,
     cutoffs: Sequence[date] = REPLAY_CUTOFFS,
     full_refresh: bool = False,
 ) -> DataFrame:
     """Keep the trip fact current by loading only trips newer than the newest stored one.
 
-    One run is made on the records loaded before each cutoff, and a last one on all; a scheduled
-    load passes no cutoffs. ``full_refresh`` makes the first run discard the stored trips.
+    One run sees the records loaded before each cutoff, and a last one sees all. ``load_run`` tells
+    which run wrote a row. ``full_refresh`` makes the first run discard the stored trips.
     """
-    inputs, fact = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir).merged("core.fct_trip_incremental")
+    trip = ("trip_key", "service_type_key", "pickup_datetime", "pickup_date", "pickup_zone_key", "dropoff_zone_key")
+    columns = (*trip, "shift_id", "fare_amount", "tip_amount", "total_amount", "is_billable")
+    inputs, table = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir).merged("replay.fct_trip_incremental")
+    fact = StoredTripFact(table, inputs, columns=columns)
     for number, cutoff in enumerate([*cutoffs, None]):
-        seen = _loaded_between(inputs.records(), None, cutoff)
-        load_newer_trips(fact, seen, inputs, settings, full_refresh and number == 0)
-    return fact.read().select(
-        "trip_key",
-        "service_type_key",
-        "pickup_datetime",
-        "pickup_date",
-        "pickup_zone_key",
-        "dropoff_zone_key",
-        "shift_id",
-        "fare_amount",
-        "tip_amount",
-        "total_amount",
-        "is_billable",
-        "load_run",
-    )
+        fact.load_newer(inputs.records_loaded(before=cutoff), full_refresh and number == 0)
+    return table.read().select(*columns, "load_run")
 
 
 def fct_trip_late_upsert(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    cutoffs: Sequence[date] = REPLAY_CUTOFFS,
-    loaded_since: date | None = None,
-    first_batch: int = 1,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[date] = REPLAY_CUTOFFS
 ) -> DataFrame:
     """Merge loads into the trip fact by key, so that late and re-sent trips need no full refresh.
 
-    The records loaded since ``loaded_since``, or ever, are split at the cutoffs into batches
-    numbered from ``first_batch``; a scheduled load passes no cutoffs.
+    The records are split at the cutoffs into batches numbered from 1. Each row tells the first
+    batch that held its trip, and the batch and file of the record that stands.
     """
-    inputs, fact = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir).merged("core.fct_trip_merged")
-    for batch, (since, before) in enumerate(pairwise([loaded_since, *cutoffs, None]), first_batch):
-        merge_trip_batch(fact, _loaded_between(inputs.records(), since, before), batch, inputs, settings)
-    return fact.read().selectExpr(
-        "trip_key",
-        "service_type_key",
-        "pickup_date",
-        "pickup_zone_key",
-        "passenger_count",
-        "fare_amount",
-        "tip_amount",
-        "airport_fee",
-        "total_amount",
-        "_source_file AS source_file",
-        "first_batch",
-        "kept_batch",
-    )
-
-
-def fct_trip_weather_backfill(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    table: str = "core.fct_trip_weather",
-) -> DataFrame:
-    """Add the day's weather to a stored trip fact, storing the fact first if ``table`` is new."""
-    inputs, fact = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir).merged(table)
-    if not fact.exists:
-        fact.replace_parts(_fact_rows(unique_trips_by_key(inputs.records()), inputs, settings), trip_month(), [])
-    backfill_weather(fact, inputs["zone_master"], inputs["weather_daily"])
-    return fact.read().select(
-        "trip_key",
-        "pickup_date",
-        "total_amount",
-        "pickup_borough",
-        "observation_id",
-        "temp_avg_f",
-        "precip_inches",
-        "snow_inches",
-        "weather_class",
-    )
+    trip = ("trip_key", "service_type_key", "pickup_date", "pickup_zone_key")
+    columns = (*trip, "passenger_count", "fare_amount", "tip_amount", "airport_fee", "total_amount")
+    inputs, table = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir).merged("replay.fct_trip_merged")
+    fact = StoredTripFact(table, inputs, columns=columns)
+    for batch, (since, before) in enumerate(pairwise([None, *cutoffs, None]), 1):
+        fact.merge(inputs.records_loaded(since, before), batch)
+    return table.read().selectExpr(*columns, "_source_file AS source_file", "first_batch", "kept_batch")
+
+
+def fct_trip_weather_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add the day's weather to a stored trip fact, first storing the fact if there is none."""
+    inputs, table = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir).merged("replay.fct_trip_weather")
+    fact = StoredTripFact(table, inputs, columns=("trip_key", "pickup_date", "total_amount"))
+    if not table.exists:
+        fact.create(inputs.records())
+    fact.backfill_weather()
+    return table.read().drop("pickup_datetime", "pickup_location_id")

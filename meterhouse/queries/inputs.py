@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import DateRange
+from meterhouse.functions.clock import DateRange, local_time
 from meterhouse.models import activity, conform, status
 from meterhouse.models.conform import TIMES, TRIP_COLUMNS
 from meterhouse.sources.raw import DISPATCHED_FLEETS, FLEETS, RawTables, trip_table
@@ -25,6 +27,13 @@ class Inputs(RawTables):
         records = conform.conform({fleet: self[trip_table(fleet)] for fleet in fleets})
         return records.where(window.holds_time("pickup_datetime")) if window else records
 
+    def records_loaded(self, since: date | None = None, before: date | None = None) -> DataFrame:
+        """The conformed records of the loads made from ``since`` to before ``before``."""
+        records, loaded_at = self.records(), F.col("_loaded_at")
+        if since:
+            records = records.where(loaded_at >= local_time(since))
+        return records.where(loaded_at < local_time(before)) if before else records
+
     def trips(self, window: DateRange | None = None) -> DataFrame:
         """One row per trip with all its columns."""
         return conform.unique_trips(self.records(window))

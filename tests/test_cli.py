@@ -47,6 +47,13 @@ def test_plausibility_limits_are_options(run, source):
     assert [(row.is_implausibly_fast, row.is_implausibly_short) for row in flags] == [(True, True)] * 2
 
 
+def test_the_whole_fact_is_loaded_and_given_its_weather(run, source, tmp_path):
+    places = ("--source", source, "--warehouse", tmp_path / "warehouse", "--table", "core.trips")
+    assert [row.load_run for row in run("load-trips", *places)] == [1, 1]
+    backfilled = run("backfill-weather", *places)
+    assert {(row.avg_mph, row.pickup_borough) for row in backfilled} == {(12, "North"), (12, None)}
+
+
 def test_any_table_is_profiled_by_column_and_filter(run, source):
     table = f"{source}/yellow_tripdata.parquet"
     (column,) = run("profile", table, "--columns", "pulocationid", "--where", "pulocationid > 1")

@@ -12,6 +12,7 @@ from meterhouse.plans import nightly, trip_loads
 from meterhouse.plans.build import Model, build_models
 from meterhouse.plans.domain import domain_rebuild
 from meterhouse.plans.restatement import finance_window_restatement
+from meterhouse.plans.stored_fact import StoredTripFact
 from meterhouse.plans.zone_tiers import zone_master_scd2_merge
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS
@@ -95,18 +96,18 @@ def test_the_incremental_load_skips_late_trips_until_a_full_refresh(spark, tmp_p
 
 
 def test_merged_batches_equal_a_full_refresh_in_any_order_and_repeated(spark, messy_dir):
-    inputs, fact = Inputs(spark, messy_dir), Warehouse(spark).merged("core.fact")
-    batches = {1: "_loaded_at < '2024-05-01'", 2: "_loaded_at >= '2024-05-01'"}
-    for batch in (2, 1):
-        trip_loads.merge_trip_batch(fact, inputs.records().where(batches[batch]), batch, inputs)
+    inputs, table = Inputs(spark, messy_dir), Warehouse(spark).merged("core.fact")
+    fact, cutoff = StoredTripFact(table, inputs), datetime(2024, 5, 1)
+    fact.merge(inputs.records_loaded(since=cutoff), 2)
+    fact.merge(inputs.records_loaded(before=cutoff), 1)
     full_refresh = stated(messy_dir, "fct_trip")
-    assert_same_rows(fact.read().select(full_refresh.column_names), full_refresh)
+    assert_same_rows(table.read().select(full_refresh.column_names), full_refresh)
 
-    trip_loads.backfill_weather(fact, inputs["zone_master"], inputs["weather_daily"])
-    before = fact.read()
-    trip_loads.merge_trip_batch(fact, inputs.records().where(batches[2]), 2, inputs)
-    trip_loads.backfill_weather(fact, inputs["zone_master"], inputs["weather_daily"])
-    assert_same_rows(fact.read(), before)
+    fact.backfill_weather()
+    before = table.read()
+    fact.merge(inputs.records_loaded(since=cutoff), 2)
+    fact.backfill_weather()
+    assert_same_rows(table.read(), before)
 
 
 def test_a_rebuild_refuses_to_overwrite_its_own_input(spark, small_dir, tmp_path):
