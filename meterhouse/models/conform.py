@@ -123,12 +123,6 @@ def unique_trips(records: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> D
     return keep_first(_with_identity(records), _IDENTITY, _preference(columns)).select(trip_key(), *columns)
 
 
-def unique_trips_by_key(records: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-    """The same rows partitioned by ``trip_key``, so that a join on it shares the shuffle."""
-    keyed = records.withColumn("trip_key", trip_key())
-    return standing_records(keyed, columns)
-
-
 def standing_records(keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``trip_key`` and the given columns of the standing one among records that have their key."""
     return keep_first(keyed, ["trip_key"], _preference(columns)).select("trip_key", *columns)
@@ -168,8 +162,17 @@ def standing_assignments(assignments: DataFrame) -> DataFrame:
     return assignments.groupBy("trip_key").agg(*latest)
 
 
+def attributed_trips(records: DataFrame, assignments: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """All trips with the given columns, and those of their standing assignment if they have one.
+
+    Repeats are dropped by the key itself here, so that the join shares that shuffle.
+    """
+    trips = standing_records(records.withColumn("trip_key", trip_key()), columns)
+    return trips.join(standing_assignments(assignments), "trip_key", "left")
+
+
 def assigned_trips(records: DataFrame, assignments: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-    """The trips that have an assignment, with the given columns and those of the standing one.
+    """The same for only the trips that have an assignment.
 
     Most trips belong to other operators, and their records are let go before the shuffle.
     """

@@ -17,7 +17,7 @@ def staged_trips(trips: DataFrame) -> DataFrame:
 
 
 def staged_shifts(shifts: DataFrame) -> DataFrame:
-    """Shifts with an end even if the driver never signed off, and their length in time and miles."""
+    """Shifts with an end even without a sign-off, and their length in time and miles."""
     return shifts.withColumn("effective_end_ts", effective_end()).withColumns(
         {
             "shift_date": day_of("shift_start_ts"),

@@ -1,4 +1,4 @@
-"""From the driver status stream to intervals, and from intervals to the time spent in each zone."""
+"""From drivers' status events to intervals, and from intervals to the time spent in each zone."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ _SKETCH_BITS = 14
 
 
 def effective_end() -> Column:
-    """When a shift ended: the sign-off, or dispatch's estimate if the driver never signed off."""
+    """When a shift ended: the sign-off, or dispatch's estimate if there was none."""
     return F.coalesce("shift_end_ts", "derived_end_ts").alias("effective_end_ts")
 
 

@@ -64,16 +64,13 @@ def fare_components(trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_fact(
-    trips: DataFrame, assignments: DataFrame, zone_master: DataFrame, vendor_master: DataFrame, settings: Settings
-) -> DataFrame:
+def trip_fact(trips: DataFrame, zone_master: DataFrame, vendor_master: DataFrame, settings: Settings) -> DataFrame:
     """The central fact: every trip with its dimension keys as of the pickup date, and its measures.
 
-    ``assignments`` has one row per trip. Most trips are other operators' and have no shift.
-    Everything but that join is computed in the same pass over the trips. Load stamps that the
-    trips carry are kept.
+    The trips come from ``attributed_trips``; most are other operators' and have no shift. All
+    columns are computed in one pass, and load stamps that the trips carry are kept.
     """
-    dated = trips.join(assignments, "trip_key", "left").select("*", trip.pickup_date(), trip.pickup_hour())
+    dated = trips.select("*", trip.pickup_date(), trip.pickup_hour())
     keyed = with_quality_flags(dated, zone_master, settings)
     for role in ("pickup", "dropoff"):
         zone_key = version_key("location_id").alias(f"{role}_zone_key")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.numbers import or_zero
-from meterhouse.models import conform, shifts, status, trips
+from meterhouse.models import shifts, status, trips
 from meterhouse.operators.stacking import union_all
 from meterhouse.plans.build import side_by_side
 from meterhouse.quality import assertions
@@ -26,8 +26,7 @@ def warehouse_assertions(
     """
     inputs, warehouse = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir)
     zone_master, window = inputs["zone_master"], settings.window
-    conformed = conform.unique_trips_by_key(inputs.records())
-    fact = trips.trip_fact(conformed, inputs.assignments(), zone_master, inputs["vendor_master"], settings)
+    fact = trips.trip_fact(inputs.attributed_trips(), zone_master, inputs["vendor_master"], settings)
     interval_columns = ("shift_id", "is_negative_interval", *status.ZONE_TABLE_INPUTS)
     intervals = materialize(inputs.intervals().select(*interval_columns), "intervals")
     monthly = status.zone_monthly(intervals, zone_master, window)

@@ -65,7 +65,13 @@ def _lookups(raw: Inputs, settings: Settings) -> list[Model]:
 
 def _staging(raw: Inputs, settings: Settings) -> list[Model]:
     return [
-        Model("staging", "trips", lambda _: raw.trips(), key=["trip_key"], accepted={"service_type": FLEETS}),
+        Model(
+            "staging",
+            "trips",
+            lambda _: raw.attributed_trips(),
+            key=["trip_key"],
+            accepted={"service_type": FLEETS},
+        ),
         Model(
             "staging",
             "shifts",
@@ -73,7 +79,6 @@ def _staging(raw: Inputs, settings: Settings) -> list[Model]:
             key=["shift_id"],
             required=["shift_start_ts", "effective_end_ts"],
         ),
-        Model("staging", "assignments", lambda _: raw.assignments(), references={"shift_id": "shifts.shift_id"}),
     ]
 
 
@@ -158,7 +163,7 @@ def _trips(raw: Inputs, settings: Settings) -> list[Model]:
         Model(
             "core",
             "fct_trip",
-            lambda table: trips.trip_fact(table("trips"), table("assignments"), zone_master, vendor_master, settings),
+            lambda table: trips.trip_fact(table("trips"), zone_master, vendor_master, settings),
             key=["trip_key"],
             required=["is_fleet_attributed"],
             references={
@@ -166,6 +171,7 @@ def _trips(raw: Inputs, settings: Settings) -> list[Model]:
                 "dropoff_zone_key": "dim_zone.zone_key",
                 "vendor_key": "dim_vendor.vendor_key",
                 "trip_quality_key": "dim_trip_quality.trip_quality_key",
+                "shift_id": "shifts.shift_id",
                 "payment_method_key": "payment_methods.payment_type",
             },
             assertions=lambda table: [assertions.trip_rowcount(table("trips"))],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import local_time
 from meterhouse.functions.trips import trip_month
-from meterhouse.models.conform import PREFERENCE, TRIP_COLUMNS, unique_trips_by_key
+from meterhouse.models.conform import PREFERENCE, TRIP_COLUMNS, attributed_trips
 from meterhouse.models.trips import FACT_NAMES, trip_fact
 from meterhouse.models.weather import with_weather
 from meterhouse.operators.dedup import upsert
@@ -46,7 +46,7 @@ class StoredTripFact:
 
     def create(self, records: DataFrame) -> None:
         """Store all trips of the records in a new table."""
-        self.table.replace_parts(self._fact_rows(unique_trips_by_key(records)), trip_month(), [])
+        self.table.replace_parts(self._fact_rows(self._trips(records)), trip_month(), [])
 
     def load_newer(self, records: DataFrame, full_refresh: bool = False) -> None:
         """Add the trips picked up after the newest stored pickup, stamped with this run's number.
@@ -61,8 +61,7 @@ class StoredTripFact:
         run = 1 if full_refresh else (table.last_batch or 0) + 1
 
         def newer_trips(candidates: DataFrame) -> DataFrame:
-            trips = unique_trips_by_key(candidates.where(pickup >= local_time(mark_second)))
-            return trips.where(pickup > local_time(mark))
+            return self._trips(candidates.where(pickup >= local_time(mark_second))).where(pickup > local_time(mark))
 
         rows = self._fact_rows(newer_trips(records)).withColumn("load_run", F.lit(run))
         if last_month:
@@ -78,7 +77,7 @@ class StoredTripFact:
         Stored rows keep what decided between their records, so earlier batches are never read
         again and the table always holds the trips of a full refresh.
         """
-        table, trips = self.table, unique_trips_by_key(records, (*TRIP_COLUMNS, *LOAD_STAMPS))
+        table, trips = self.table, self._trips(records, *LOAD_STAMPS)
         stamps = {"first_batch": F.lit(batch), "kept_batch": F.lit(batch)}
         rows, months = self._fact_rows(trips, *_FACT_PREFERENCE).withColumns(stamps), []
         if table.exists:
@@ -94,7 +93,9 @@ class StoredTripFact:
         rows = with_weather(stored, self.inputs["zone_master"], self.inputs["weather_daily"])
         table.replace_parts(rows, trip_month(), table.parts, table.last_batch, audit)
 
+    def _trips(self, records: DataFrame, *stamps: str) -> DataFrame:
+        return attributed_trips(records, self.inputs["trip_assignment"], (*TRIP_COLUMNS, *stamps))
+
     def _fact_rows(self, trips: DataFrame, *needed: str) -> DataFrame:
-        inputs = self.inputs
-        fact = trip_fact(trips, inputs.assignments(), inputs["zone_master"], inputs["vendor_master"], self.settings)
+        fact = trip_fact(trips, self.inputs["zone_master"], self.inputs["vendor_master"], self.settings)
         return fact if self.columns is None else fact.select(*dict.fromkeys([*self.columns, *_ALWAYS_STORED, *needed]))

@@ -46,9 +46,9 @@ class Inputs(RawTables):
         """One row per trip, for queries that also need its distance or total."""
         return conform.metered_trips(self.records(window))
 
-    def assignments(self) -> DataFrame:
-        """The standing assignment of each assigned trip."""
-        return conform.standing_assignments(self["trip_assignment"])
+    def attributed_trips(self) -> DataFrame:
+        """One row per trip with all its columns, and those of its assignment if it has one."""
+        return conform.attributed_trips(self.records(), self["trip_assignment"])
 
     def assigned_trips(self, window: DateRange | None = None, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
         """The trips that dispatch assigned, with the given columns and those of their assignment."""

@@ -103,7 +103,7 @@ def dq_scd2_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_time_budget(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shifts whose status intervals add up to more time than the driver was signed on."""
+    """Shifts whose status intervals add up to more time than they lasted."""
     return assertions.overdrawn_shifts(int_shift_occupancy(spark, source_dir))
 
 
