@@ -10,6 +10,7 @@ from meterhouse.functions import trips as trip
 from meterhouse.functions.numbers import add_up, hours, ratio, total
 from meterhouse.models.staging import staged_shifts
 from meterhouse.models.status import WAITING_STATUSES, seconds_in
+from meterhouse.operators.joins import spread_join
 from meterhouse.sources.lookups import REVENUE_TYPES
 
 # A weekly lease is spread over this many working days.
@@ -95,7 +96,7 @@ def shift_economics(shifts: DataFrame, trips: DataFrame, drivers: DataFrame) ->
         .agg(*named(measures))
     )
     return (
-        shifts.join(drivers, "driver_id", "left")
+        spread_join(shifts, drivers, ["driver_id"], "shift_id", "left")
         .join(takings, "shift_id", "left")
         .fillna(0, list(measures))
         .select(
@@ -134,3 +135,12 @@ def shift_fact(economics: DataFrame, occupancy: DataFrame) -> DataFrame:
         ratio("paid_miles", "odometer_miles").alias("paid_mile_ratio"),
         *SHIFT_DETAILS,
     )
+
+
+def unlisted_shifts(shifts: DataFrame, drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The shifts whose driver or vehicle isn't on the books, and which its roll-ups therefore miss."""
+    for who, listed in (("driver", drivers), ("vehicle", vehicles)):
+        known = listed.select(f"{who}_id", F.lit(True).alias(f"is_known_{who}"))
+        shifts = spread_join(shifts, known, [f"{who}_id"], "shift_id", "left")
+    flagged = shifts.select("shift_id", "driver_id", "vehicle_id", "is_known_driver", "is_known_vehicle").fillna(False)
+    return flagged.where("NOT (is_known_driver AND is_known_vehicle)")

@@ -37,7 +37,8 @@ def fleet_activity_rebuild(
     link_columns = ("trip_key", "shift_id", "vehicle_id", *TIMES, *ZONES)
     links = warehouse.write("activity.trip_assignment", linked.select(*link_columns))
     events = warehouse.write("activity.status_event", activity.implied_events(shifts, links))
-    rules.validate("activity.trip_assignment", links.join(shifts, "shift_id", "left"), [TRIP_INSIDE_SHIFT])
+    with_shifts = spread_join(links, shifts, ["shift_id"], "trip_key", "left")
+    rules.validate("activity.trip_assignment", with_shifts, [TRIP_INSIDE_SHIFT])
 
     counts = events.groupBy("shift_id").agg(
         F.count_if(F.col("status_code") == "BREAK").alias("break_count"), F.count("*").alias("event_count")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.models import fleet, rollups, scorecards, shifts
@@ -11,6 +13,8 @@ from meterhouse.queries.status import int_shift_occupancy
 from meterhouse.settings import DEFAULTS, Settings
 from meterhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def dim_garage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each garage with its bays and the number of vehicles based there."""
@@ -53,15 +57,17 @@ def _shift_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_shift(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish each shift's money beside its time, and report shifts of unknown drivers or vehicles."""
-    name, inputs = "core.fct_shift", Inputs(spark, source_dir)
-    checks = [
-        rules.unique("shift_id"),
-        rules.references("driver_key", inputs["fleet_driver"], "driver_id").as_report(),
-        rules.references("vehicle_key", inputs["fleet_vehicle"], "vehicle_id").as_report(),
-    ]
-    stored = Warehouse(spark, warehouse_dir).write(name, _shift_fact(spark, source_dir))
-    return rules.validate(name, stored, checks).drop(*shifts.SHIFT_DETAILS)
+    """Publish each shift's money beside its time.
+
+    Shifts of unknown drivers or vehicles stay in the fact, and are reported in the log and in the
+    table ``violations.unlisted_shifts``.
+    """
+    name, inputs, warehouse = "core.fct_shift", Inputs(spark, source_dir), Warehouse(spark, warehouse_dir)
+    stored = rules.validate(name, warehouse.write(name, _shift_fact(spark, source_dir)), [rules.unique("shift_id")])
+    unlisted = shifts.unlisted_shifts(inputs["driver_shift"], inputs["fleet_driver"], inputs["fleet_vehicle"])
+    if count := warehouse.write("violations.unlisted_shifts", unlisted).count():
+        log.warning("%s has %d shifts with an unknown driver or vehicle", name, count)
+    return stored.drop(*shifts.SHIFT_DETAILS)
 
 
 def agg_driver_daily(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import day_of
 from meterhouse.models.status import skew_seconds
+from meterhouse.operators.joins import likely_matches
 from meterhouse.operators.ordered import ordered
 from meterhouse.streaming.job import StreamJob
 
@@ -69,7 +70,8 @@ class EventLateness(StreamJob):
             # Shift ids grow with time, so their range lets Parquet statistics skip most of the log.
             in_range = F.col("shift_id").between(*events.agg(F.min("shift_id"), F.max("shift_id")).first())
             earlier = logged.where((F.col("batch") < batch) & in_range)
-            events = events.unionByName(earlier.join(events.select("shift_id").distinct(), "shift_id", "left_semi"))
+            # A shift without new events adds nothing, so the few that slip through do no harm.
+            events = events.unionByName(likely_matches(earlier, events.select("shift_id").distinct(), "shift_id"))
         totals = (
             table.read_with(lateness_increments(events))
             .groupBy(*_GROUP)

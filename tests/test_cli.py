@@ -54,6 +54,26 @@ def test_the_whole_fact_is_loaded_and_given_its_weather(run, source, tmp_path):
     assert {(row.avg_mph, row.pickup_borough) for row in backfilled} == {(12, "North"), (12, None)}
 
 
+def test_a_second_merge_supersedes_the_first_ones_folders(run, source, tmp_path):
+    target = ("--warehouse", tmp_path / "warehouse")
+    run("merge-trips", "--source", source, *target, "--batch", 1)
+    merged = run("merge-trips", "--source", source, *target, "--batch", 2, "--loaded-since", "2024-07-01")
+    assert [(row.first_batch, row.kept_batch) for row in merged] == [(1, 1)] * 2
+    assert sorted(row.folder[-10:] for row in run("superseded", *target)) == ["2023-05-01", "2024-05-01"]
+
+
+def test_a_published_zone_table_reconciles_with_its_source(run, small_dir, tmp_path):
+    places = ("--source", small_dir, "--warehouse", tmp_path / "warehouse")
+    run("run", "agg_zone_monthly", *places)
+    assert {row.status for row in run("reconcile", *places)} == {"match"}
+
+
+def test_the_zone_lookup_is_landed(run, tmp_path):
+    (tmp_path / "taxi_zone_lookup.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Dock,Inner\n")
+    places = ("--drop", tmp_path, "--warehouse", tmp_path / "warehouse")
+    assert run("land-zones", *places, "--load-name", "first") == [(1, "North", "Dock", "Inner", False)]
+
+
 def test_any_table_is_profiled_by_column_and_filter(run, source):
     table = f"{source}/yellow_tripdata.parquet"
     (column,) = run("profile", table, "--columns", "pulocationid", "--where", "pulocationid > 1")

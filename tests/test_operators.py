@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators import ranking, spans, versions
 from meterhouse.operators.dedup import upsert
 from meterhouse.operators.first_come import first_come_blockers
-from meterhouse.operators.joins import broadcast_if_small, likely_matches
+from meterhouse.operators.joins import broadcast_if_small, likely_matches, spread_join
 from meterhouse.operators.median import middle_value
 from meterhouse.operators.ordered import ordered
 from meterhouse.operators.random_walk import stationary_shares
@@ -73,6 +73,13 @@ def test_a_hot_group_is_spread_even_if_its_times_are_equal(spark):
     assert largest < 20_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_equals_a_plain_one(spark, scores, tiny_slices, how):
+    teams = inline_table(spark, [("hot", 1), ("a", 2), ("absent", 3), (None, 4)], "team string, league int")
+    plain = scores.join(teams, "team", how)
+    assert_same_rows(spread_join(scores, teams, ["team"], "id", how), plain)
+
+
 def test_even_groups_are_left_whole(spark):
     assert ordered(spark.range(100_000).selectExpr("id", "id DIV 20 AS key"), ["key"], ["id"]).is_hot is None
 

@@ -11,9 +11,10 @@ import pytest
 
 from meterhouse.quality import assertions, profile, rules
 from meterhouse.quality.source_checks import freshness
-from meterhouse.queries import quality
+from meterhouse.queries import fleet, quality
 from meterhouse.settings import DEFAULTS
 from meterhouse.sources.inline import inline_table
+from meterhouse.sources.warehouse import Warehouse
 
 
 def column_values(source_dir: str, table: str) -> dict[str, list]:
@@ -41,6 +42,20 @@ def test_only_fatal_rules_stop_a_job(spark, caplog):
         rules.validate("numbers", table, [negative])
 
 
+def test_shifts_of_unknown_drivers_or_vehicles_are_reported(spark, messy_dir, messy_rows, tmp_path, caplog):
+    drivers = {row["driver_id"] for row in messy_rows["fleet_driver"]}
+    vehicles = {row["vehicle_id"] for row in messy_rows["fleet_vehicle"]}
+    expected = {
+        row["shift_id"]
+        for row in messy_rows["driver_shift"]
+        if row["driver_id"] not in drivers or row["vehicle_id"] not in vehicles
+    }
+    fleet.fct_shift(spark, messy_dir, str(tmp_path))
+    reported = Warehouse(spark, str(tmp_path)).read("violations.unlisted_shifts").collect()
+    assert {row.shift_id for row in reported} == expected
+    assert f"has {len(expected)} shifts" in caplog.text
+
+
 def test_assertions_notice_broken_models(spark):
     fees = [("green", 0.0), ("green", None), ("yellow", 1.75)]
     trips = inline_table(spark, fees, "service_type string, airport_fee double")

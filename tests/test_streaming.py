@@ -155,6 +155,21 @@ def test_a_stream_has_its_columns_before_anything_arrives(spark, empty_dir, tmp_
     assert stream.catch_up().select("event_count").collect() == [(1,)]
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, empty_dir, tmp_path, messy_rows):
+    inbox = tmp_path / "driver_status_event"
+    inbox.mkdir()
+    stream = EventLateness(RawTables(spark, empty_dir), str(tmp_path), Warehouse(spark))
+    query = stream.start(every_seconds=1)
+    try:
+        for number, event in enumerate(messy_rows["driver_status_event"][:2], 1):
+            write_rows(tmp_path / "in transit", "driver_status_event", [event])
+            (tmp_path / "in transit").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            assert stream.result().agg(F.sum("event_count")).first()[0] == number
+    finally:
+        query.stop()
+
+
 def test_a_batch_rewrites_only_the_periods_it_touches(spark, empty_dir, tmp_path: Path):
     stream = TripUpsert(RawTables(spark, empty_dir), str(tmp_path), Warehouse(spark), period="day")
     first = [meter_record(day, _source_file="b.parquet") for day in ("2024-01-05", "2024-01-06")]
