@@ -10,6 +10,7 @@ plain window.
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -46,14 +47,14 @@ class Ordered:
     Attributes:
         sliced: the rows with their slice number, which ascends within a group.
         is_hot: selects the groups that were cut; None if there are none.
-        slices: the number of slices.
+        cuts: the keys and order of the rows at which slices begin, as JSON.
     """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_hot: Column | None = None
-    slices: int = 1
+    cuts: tuple[str, ...] = ()
 
     @property
     def rows(self) -> DataFrame:
@@ -115,10 +116,11 @@ class Ordered:
         return self._running(name, value, F.max, F.greatest)
 
     def join_groups(self, groups: DataFrame, how: str = "inner") -> Ordered:
-        """Inner- or left-join a table with one row per group. A hot group's row goes to every slice."""
+        """Inner- or left-join a table with one row per group. A hot group's row goes to each of its slices."""
         if self.is_hot is not None:
-            last_slice = F.when(self.is_hot, self.slices - 1).otherwise(0)
-            groups = groups.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
+            keys = self.sliced.select(*self.keys)
+            own = F.sequence(_count_cuts(self.cuts, keys, operator.lt), _count_cuts(self.cuts, keys, operator.le))
+            groups = groups.withColumn(SLICE, F.explode(F.when(self.is_hot, own).otherwise(F.lit([0]))))
         return replace(self, sliced=self.sliced.join(groups, list(self.slice_keys), how))
 
     def reordered(self, derived: DataFrame, order: Sequence[str]) -> Ordered:
@@ -174,11 +176,10 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_coun
     if not cuts_by_group:
         return Ordered(rows.withColumn(SLICE, F.lit(0)), keys, order)
 
-    texts, place_type = [text for cuts in cuts_by_group.values() for text in cuts], places.schema.toNullable()
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(place_type), _JSON_OPTIONS))
+    cuts = tuple(text for texts in cuts_by_group.values() for text in texts)
     is_hot = group.isin(sorted(cuts_by_group))
-    reached = _cuts_reached(F.struct(*keys, *order).cast(place_type), cuts, len(texts))
-    return Ordered(rows.withColumn(SLICE, F.when(is_hot, reached).otherwise(0)), keys, order, is_hot, len(texts) + 1)
+    slice_number = F.when(is_hot, _count_cuts(cuts, places, operator.le)).otherwise(0)
+    return Ordered(rows.withColumn(SLICE, slice_number), keys, order, is_hot, cuts)
 
 
 def _hot_group_cuts(places: DataFrame, group: Column, row_count: int) -> dict[int, list[str]]:
@@ -204,14 +205,16 @@ def _slice_rows(rows: DataFrame, row_count: int) -> float:
     return max(row_count / slices, int(conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))))
 
 
-def _cuts_reached(place: Column, cuts: Column, count: int) -> Column:
-    """How many of the ``count`` sorted cuts lie at or before ``place``, by binary search."""
+def _count_cuts(cuts: Sequence[str], places: DataFrame, precedes: Callable[[Column, Column], Column]) -> Column:
+    """How many cuts precede a row, by binary search on the columns that ``places`` has."""
+    place_type = places.schema.toNullable()
+    in_order = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(place_type), _JSON_OPTIONS))
 
     def search(sought: Column) -> Column:
         def advance(reached: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, reached + step - 1) <= sought, reached + step).otherwise(reached)
+            return F.when(precedes(F.get(in_order, reached + step - 1), sought), reached + step).otherwise(reached)
 
-        return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length()))]), F.lit(0), advance)
+        return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))]), F.lit(0), advance)
 
     # Passing the place through an array builds it once, not at every step.
-    return F.transform(F.array(place), search)[0]
+    return F.transform(F.array(F.struct(*places.columns).cast(place_type)), search)[0]

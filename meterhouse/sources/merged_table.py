@@ -34,10 +34,9 @@ class MergedTable:
         self.spark = spark
         self.path = path
         self._files = Files(spark)
-        commits = self._files.names(f"{path}/_commits", "*.json")[:as_of]
         self._commit = {"number": 0, "batch": None, "schema": None, "folders": {}}
-        if commits:
-            self._commit = json.loads(self._files.read_text(f"{path}/_commits/{commits[-1]}"))
+        if number := as_of or self._count_commits():
+            self._commit = json.loads(self._files.read_text(self._commit_file(number)))
 
     @property
     def exists(self) -> bool:
@@ -97,7 +96,7 @@ class MergedTable:
             "schema": rows.schema.jsonValue(),
             "folders": kept | dict.fromkeys(written, folder),
         }
-        self._files.create_text(f"{self.path}/_commits/{commit['number']:012d}.json", json.dumps(commit))
+        self._files.create_text(self._commit_file(commit["number"]), json.dumps(commit))
         self._commit = commit
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -113,6 +112,17 @@ class MergedTable:
         ]
         return sorted(set(stored) - set(map(self._folder, self.parts)))
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
+
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without listing them all."""
+        count, step = 0, 1
+        while step:
+            found = self._files.exists(self._commit_file(count + step))
+            count, step = (count + step, step * 2) if found else (count, step // 2)
+        return count
+
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return inline_table(self.spark, [], schema)

@@ -39,7 +39,7 @@ def scores(spark):
 
 def test_sliced_windows_equal_plain_ones(scores, tiny_slices):
     groups = ordered(scores, ["team"], ["at", "id"])
-    assert groups.slices > 50
+    assert len(groups.cuts) >= 50
     keep = F.col("id") % 5 > 1
     sliced = (
         groups.where(keep)
