@@ -84,7 +84,7 @@ def near_duplicate_groups(documents: DataFrame, settings: JoinSettings = JoinSet
     stars = connected_components(edges)
     sliced = members.where(F.col("slices") > 1)
     if not sliced.isEmpty():
-        stars = connected_components(stars.union(_join_tiles(_slice_pairs(sliced, stars), linkable, settings)))
+        stars = connected_components(stars.union(_join_tiles(slice_pairs(sliced, stars), linkable, settings)))
 
     return sets.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
@@ -199,7 +199,7 @@ def _own_slices(members: DataFrame) -> DataFrame:
     return members.select("pivot", F.explode(slices).alias("low"), "doc_id").withColumn("high", F.col("low"))
 
 
-def _slice_pairs(members: DataFrame, stars: DataFrame) -> DataFrame:
+def slice_pairs(members: DataFrame, stars: DataFrame) -> DataFrame:
     """Tiles in which any two members of a canopy meet that aren't connected yet.
 
     A component that fills half a slice gets slices of its own, which skip each other. The other members
