@@ -43,6 +43,20 @@ def fit_linear(training: DataFrame, label: Column, features: Sequence[Column], w
     return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
 
 
+def fit_huber(
+    training: DataFrame, label: Column, features: Sequence[Column], usual_error: Column, passes: int = 2
+) -> Column:
+    """Like ``fit_linear``, with errors in units of each row's ``usual_error`` and linear beyond one unit.
+
+    Each pass weighs the rows by their errors in the pass before, starting from a prediction of 0.
+    """
+    prediction = F.lit(0.0)
+    for _ in range(passes):
+        weight = 1 / (usual_error * F.greatest(usual_error, F.abs(label - prediction)))
+        prediction = fit_linear(training, label, features, weight)
+    return prediction
+
+
 def level_effects(training: DataFrame, residual: Column, factor: str, name: str, prior_rows: int = 20) -> DataFrame:
     """The mean residual per value of ``factor``, pulled towards 0 for values with few rows."""
     effect = F.sum(residual) / (F.count("*") + prior_rows)

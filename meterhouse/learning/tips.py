@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions import trips as trip
 from meterhouse.functions.clock import DateRange, local_time
-from meterhouse.learning.regression import clipped, fit_linear
+from meterhouse.functions.numbers import add_up
+from meterhouse.learning.regression import fit_huber
 from meterhouse.models.finance import billable
 from meterhouse.sources.lookups import CASH, TIP_CAPTURING_TYPES
 from meterhouse.sources.scratch import materialize
 
-# Amounts are capped here, so that a few faulty meters can't tilt the fit.
-MAX_DOLLARS = 200.0
+# A tip is taken to scatter by this share of the bill and of these dollars; one further off loses weight.
+_USUAL_ERROR_SHARE, _USUAL_ERROR_DOLLARS = 0.3, 10.0
 
 
 def predict_tips(trips: DataFrame, holdout_start: date, window: DateRange) -> DataFrame:
@@ -23,6 +24,7 @@ def predict_tips(trips: DataFrame, holdout_start: date, window: DateRange) -> Da
 
     Riders tip on the bill they see, so the tip is regressed on its parts over the earlier measured
     trips. Predictions are expected values, which add up to a fair estimate of a driver's cash tips.
+    Errors count in proportion to the bill and outliers lose weight, so faulty meters can't tilt the fit.
     """
     is_cash = F.col("payment_type") == CASH
     is_measured = F.col("payment_type").isin(TIP_CAPTURING_TYPES) & F.col("tip_amount").isNotNull()
@@ -44,7 +46,8 @@ def predict_tips(trips: DataFrame, holdout_start: date, window: DateRange) -> Da
     )
 
     is_training = F.col("role") == "training"
-    features = [*(clipped(part, 0, MAX_DOLLARS) for part in bill), F.col("service_type") == "green"]
-    prediction = fit_linear(examples.where(is_training), clipped("recorded_tip", 0, MAX_DOLLARS), features)
-    predicted = clipped(prediction, 0, MAX_DOLLARS).alias("predicted_tip")
+    features = [*map(F.col, bill), F.col("service_type") == "green"]
+    usual_error = _USUAL_ERROR_SHARE * (_USUAL_ERROR_DOLLARS + add_up(*map(F.abs, bill)))
+    prediction = fit_huber(examples.where(is_training), F.col("recorded_tip"), features, usual_error)
+    predicted = F.greatest(prediction, F.lit(0.0)).alias("predicted_tip")
     return examples.where(~is_training).select("trip_key", "role", "recorded_tip", predicted)

@@ -30,8 +30,10 @@ MIN_SLICE_ROWS_SETTING = "spark.meterhouse.minSliceRows"
 _MIN_SLICE_ROWS = 5000
 # Several slices per shuffle partition spread evenly over the tasks.
 _SLICES_PER_PARTITION = 16
-# Bounds the sample and the slice summaries, whatever the size of the table.
-_MAX_SLICES = 16_384
+# The session setting that says into how many slices a table is cut at most. It bounds the sample and the
+# slice summaries, whatever the size of the table. Keep it above the number of shuffle partitions.
+MAX_SLICES_SETTING = "spark.meterhouse.maxSlices"
+_MAX_SLICES = 65_536
 # Cutting only at every few sampled rows keeps slices close to their mean size.
 _SAMPLES_PER_SLICE = 4
 # A group is hot if it fills this many slices.
@@ -116,7 +118,7 @@ class Ordered:
         return self._running(name, value, F.max, F.greatest)
 
     def join_groups(self, groups: DataFrame, how: str = "inner") -> Ordered:
-        """Inner- or left-join a table with one row per group. A hot group's row goes to each of its slices."""
+        """Inner- or left-join a table with few rows per group. A hot group's rows go to each of its slices."""
         if self.is_hot is not None:
             keys = self.sliced.select(*self.keys)
             own = F.sequence(_count_cuts(self.cuts, keys, operator.lt), _count_cuts(self.cuts, keys, operator.le))
@@ -201,7 +203,8 @@ def _hot_group_cuts(places: DataFrame, group: Column, row_count: int) -> dict[in
 def _slice_rows(rows: DataFrame, row_count: int) -> float:
     """The mean number of rows that a slice should hold."""
     conf = rows.sparkSession.conf
-    slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    wanted = int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    slices = min(wanted, int(conf.get(MAX_SLICES_SETTING, str(_MAX_SLICES))))
     return max(row_count / slices, int(conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))))
 
 

@@ -1,4 +1,4 @@
-"""Where a random walk over weighted edges spends its time (PageRank), for many graphs at once."""
+"""Where a random walk over weighted edges spends its time (PageRank), for many small graphs at once."""
 
 from __future__ import annotations
 
@@ -8,52 +8,30 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from meterhouse.functions.numbers import or_zero
-from meterhouse.sources.scratch import materialize
-
-# Graphs up to this many edges are solved in a task each; that takes a few dozen megabytes.
-TASK_EDGE_LIMIT = 500_000
 
 
 def stationary_shares(
-    edges: DataFrame,
-    graph: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    task_edge_limit: int = TASK_EDGE_LIMIT,
+    edges: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """Per graph and ``node``: ``weight_out``, ``weight_in`` and its long-run ``share`` of steps.
 
     ``edges`` has one row per value of the non-null ``graph`` columns, ``source`` and ``target``,
     with a whole ``weight``. The walk follows an edge with probability ``damping``; otherwise, and
-    from nodes without edges, it jumps to any node of its graph. If every graph is within
-    ``task_edge_limit``, they are solved side by side in memory, else all are iterated with joins.
+    from nodes without edges, it jumps to any node of its graph.
+
+    Each graph is solved in one task, so nodes must come from a fixed list such as a city's zones.
+    More trips then only raise the weights.
     """
-    edges = materialize(edges, "edges")
     steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    if edges.groupBy(*graph).count().where(F.col("count") > task_edge_limit).isEmpty():
-        return _solve_in_tasks(edges, list(graph), damping, steps)
-    return _solve_by_joins(edges, list(graph), damping, steps)
-
-
-def _nodes(edges: DataFrame, graph: list[str]) -> DataFrame:
-    ends = edges.selectExpr(*graph, "stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, arriving)")
-    return ends.groupBy(*graph, "node").agg(F.sum("leaving").alias("weight_out"), F.sum("arriving").alias("weight_in"))
 
-
-# Both solvers count the visits that walks starting once from every node make before they jump.
-# Jumps land anywhere alike, so those visits are proportional to the long-run shares.
-
-
-def _solve_in_tasks(edges: DataFrame, graph: list[str], damping: float, steps: int) -> DataFrame:
     def solve(table: pa.Table) -> pa.Table:
         nodes, ends = np.unique([table["source"].to_numpy(), table["target"].to_numpy()], return_inverse=True)
         source, target = ends.reshape(2, -1)
         weight, size = table["weight"].to_numpy(), len(nodes)
         leaving, arriving = (np.bincount(end, weight, size).astype(np.int64) for end in (source, target))
         chance = damping * weight / leaving[source]
+        # Count the visits that walks starting once from every node make before they jump. Jumps land
+        # anywhere alike, so those visits are proportional to the long-run shares.
         visits = np.ones(size)
         for _ in range(steps):
             visits = 1 + np.bincount(target, chance * visits[source], size)
@@ -61,22 +39,5 @@ def _solve_in_tasks(edges: DataFrame, graph: list[str], damping: float, steps: i
         share = visits / visits.sum()
         return pa.table({**names, "node": nodes, "weight_out": leaving, "weight_in": arriving, "share": share})
 
-    schema = _nodes(edges, graph).withColumn("share", F.lit(None).cast("double")).schema
-    return edges.groupBy(*graph).applyInArrow(solve, schema)
-
-
-def _solve_by_joins(edges: DataFrame, graph: list[str], damping: float, steps: int) -> DataFrame:
-    place = [*graph, "node"]
-    nodes = materialize(_nodes(edges, graph), "nodes")
-    chance = (damping * F.col("weight") / F.col("weight_out")).alias("chance")
-    moves = edges.withColumnRenamed("source", "node").join(nodes, place).select(*place, "target", chance)
-    moves = materialize(moves, "moves")
-    visits = starts = nodes.select(*place, F.lit(1.0).alias("visits"))
-    for step in range(1, steps + 1):
-        onward = moves.join(visits, place).selectExpr(*graph, "target AS node", "chance * visits AS visits")
-        visits = starts.unionByName(onward).groupBy(*place).agg(F.sum("visits").alias("visits"))
-        if step % 8 == 0 or step == steps:
-            visits = materialize(visits, "visits")
-    totals = visits.groupBy(*graph).agg(F.sum("visits").alias("all_visits"))
-    share = (or_zero("visits") / F.col("all_visits")).alias("share")
-    return nodes.join(visits, place).join(totals, graph).select(*nodes.columns, share)
+    schema = edges.selectExpr(*graph, "source AS node", "0L AS weight_out", "0L AS weight_in", "0D AS share").schema
+    return edges.groupBy(*graph).applyInArrow(solve, schema.toNullable())

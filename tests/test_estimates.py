@@ -127,6 +127,18 @@ def test_tips_beat_the_mean_on_held_out_trips(spark, medium_dir):
     assert (holdout.recorded_tip - holdout.predicted_tip).abs().mean() < 0.6 * baseline
 
 
+def test_tips_grow_with_the_fare_and_ignore_faulty_meters(spark, tmp_path):
+    def ride(minutes: int, fare: float, tip: float, payment_type: int = 1) -> dict:
+        amounts = {"fare_amount": fare, "tip_amount": tip, "total_amount": fare + tip}
+        return meter_record("2024-02-01", minutes, payment_type=payment_type, **amounts)
+
+    # Made-up riders who tip a fifth, and two deliberately absurd meter readings.
+    measured = [*(ride(n, 5.0 + n % 60, 1 + n % 60 / 5) for n in range(600)), ride(1, 20.0, 9e4), ride(2, 4e5, 0.0)]
+    source = write_tables(tmp_path, yellow_tripdata=[*measured, ride(5, 200.0, 0.0, 2), ride(5, 1000.0, 0.0, 2)])
+    predicted = sorted(row.predicted_tip for row in learning.learn_unrecorded_tips(spark, source).collect())
+    assert predicted == pytest.approx([40, 200], rel=0.05)
+
+
 @pytest.mark.parametrize(("tables", "error_limit"), [("large_dir", 0.5), ("small_dir", 1.1)])
 def test_weather_and_calendar_help_once_there_is_history(request, spark, tables, error_limit):
     source = request.getfixturevalue(tables)
