@@ -1,7 +1,9 @@
 """First come, first served: keep each span that starts once the last kept one has ended.
 
-Whether a span is kept depends on every decision before it, which no window function can express.
-Each slice of a group is therefore walked in order inside its task. A slice only needs to know
+A span that starts after all earlier ones have ended opens a *cluster*, and clusters don't affect each
+other. Most hold one span, which is kept, or two, of which the first blocks the second. Window
+functions settle those. In a larger cluster each decision depends on all before it, so only these
+spans go to Python, where each slice of a group is walked inside its task. A slice only needs to know
 which span was last kept before it. For hot groups that is found first: every slice reports where
 the walk leaves it for each place where it can enter, and these short reports are chained.
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.operators.ordered import SLICE, Ordered, ordered
+from meterhouse.sources.scratch import materialize
 
 
 def first_come_blockers(spans: DataFrame, key: str, start: str, end: str, label: str) -> DataFrame:
@@ -27,29 +30,73 @@ def first_come_blockers(spans: DataFrame, key: str, start: str, end: str, label:
     A key's spans are taken in order of start, end and label. Keys are never null, labels are
     unique, and every span ends after it starts. The input is read several times.
     """
-    groups = ordered(spans.select(key, start, end, label), [key], [start, end, label])
-    if groups.is_hot is not None:
+    clustered = materialize(settle_small_clusters(spans, key, start, end, label), "clusters")
+    walked = _walk(clustered.where("NOT is_settled").select(key, start, end, label), key, start, end, label)
+    return clustered.where("is_settled").select(key, label, "blocked_by").union(walked)
+
+
+def settle_small_clusters(spans: DataFrame, key: str, start: str, end: str, label: str) -> DataFrame:
+    """The spans with ``is_settled`` if their cluster holds one or two, and then with their ``blocked_by``."""
+    opens, closes = F.col("_opens"), F.col("_closes")
+    is_settled = F.when(opens, closes | F.col("_next_closes")).otherwise(closes & F.col("_previous_opens"))
+    return (
+        ordered(spans.select(key, start, end, label), [key], [start, end, label])
+        .with_running_max("_reach", end)
+        .with_next("_next_start", start)
+        .with_previous("_previous", F.struct("_reach", label))
+        .with_column("_opens", F.isnull("_previous") | (F.col(start) >= F.col("_previous._reach")))
+        .with_column("_closes", F.isnull("_next_start") | (F.col("_next_start") >= F.col("_reach")))
+        .with_previous("_previous_opens", "_opens")
+        .with_next("_next_closes", "_closes")
+        .with_column("blocked_by", F.when(~opens, F.col("_previous")[label]))
+        .rows.select(key, start, end, label, is_settled.alias("is_settled"), "blocked_by")
+    )
+
+
+def _walk(spans: DataFrame, key: str, start: str, end: str, label: str) -> DataFrame:
+    groups = ordered(spans, [key], [start, end, label])
+    if groups.is_hot is None:
+        for name, like in (("held_until", end), ("holder", label)):
+            groups = groups.with_column(name, F.lit(None).cast(spans.schema[like].dataType))
+    else:
         groups = groups.with_slice_values(_holders_on_entry(groups))
     slice_keys = groups.slice_keys
-    is_cut = groups.is_hot is not None
+
+    def kept_rows(slice_of: np.ndarray, begins: np.ndarray, ends: np.ndarray, held_until: np.ndarray) -> np.ndarray:
+        """Whether each row is kept, given until when each slice is held on entry."""
+        rows, slices = len(begins), np.concatenate([slice_of, slice_of, np.arange(len(held_until))])
+        times, ranks = np.unique(np.concatenate([begins, ends, held_until]), return_inverse=True)
+        moments = slices * len(times) + ranks
+        # After each row and each entry, the first row of the same slice that is free to start, or else ``rows``.
+        following = np.searchsorted(moments[:rows], moments[rows:])
+        following[np.append(slice_of, -1)[following] != slices[rows:]] = rows
+        jump, is_kept = np.append(following[:rows], rows), np.zeros(rows + 1, bool)
+        is_kept[following[rows:]] = True
+        while (jump < rows).any():
+            is_kept[jump[is_kept]] = True
+            jump = jump[jump]
+        return is_kept[:rows]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_slice = held_until = holder = None
-        for batch in batches:
-            begins, ends = (batch[name].cast(pa.int64()).to_numpy().tolist() for name in (start, end))
-            slices = zip(*(batch[name].to_pylist() for name in slice_keys))
-            blockers = []
-            for row, (own_slice, name) in enumerate(zip(slices, batch[label].to_pylist())):
-                if own_slice != current_slice:
-                    current_slice, holder = own_slice, None
-                    if is_cut:
-                        held_until, holder = batch["held_until"][row].value, batch["holder"][row].as_py()
-                if holder is None or begins[row] >= held_until:
-                    held_until, holder = ends[row], name
-                    blockers.append(None)
-                else:
-                    blockers.append(holder)
-            yield batch.select([key, label]).append_column("blocked_by", pa.array(blockers, batch[label].type))
+        last_slice = last_until = last_holder = None
+        for batch in filter(len, batches):
+            names = [batch[name].to_numpy(zero_copy_only=False) for name in slice_keys]
+            is_first = np.append(True, np.any([values[1:] != values[:-1] for values in names], axis=0))
+            slice_of, firsts = np.cumsum(is_first) - 1, np.flatnonzero(is_first)
+            begins, ends, held_until = (
+                batch[name].cast(pa.int64()).fill_null(-(2**63)).to_numpy() for name in (start, end, "held_until")
+            )
+            held_until, holders = held_until[firsts], batch["holder"].take(firsts)
+            if [values[0] for values in names] == last_slice:
+                held_until[0], holders = last_until, pa.concat_arrays([last_holder, holders[1:]])
+
+            is_kept = kept_rows(slice_of, begins, ends, held_until)
+            latest = np.maximum.accumulate(np.where(is_kept, np.arange(len(batch)), -1))
+            in_the_way = np.where(latest >= firsts[slice_of], latest, len(batch) + slice_of)
+            labels = pa.concat_arrays([batch[label], holders])
+            last_slice, last_holder = [values[-1] for values in names], labels.take(in_the_way[-1:])
+            last_until = np.append(ends, held_until)[in_the_way[-1]]
+            yield batch.select([key, label]).append_column("blocked_by", labels.take(pa.array(in_the_way, mask=is_kept)))
 
     schema = StructType([spans.schema[key], spans.schema[label]]).add("blocked_by", spans.schema[label].dataType)
     in_order = groups.sliced.repartition(*slice_keys).sortWithinPartitions(*slice_keys, *groups.order)

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import interval, month_start, seconds_between, whole_second
+from meterhouse.operators.joins import spread_join
+from meterhouse.operators.stacking import union_all
 
 # Each level of time bins is this many times wider than the one below.
 _LEVEL_FACTOR = 64
@@ -24,39 +26,54 @@ def join_contained(
 ) -> DataFrame:
     """The pairs with equal ``key`` whose outer span starts no later and ends no earlier than the inner.
 
-    Rows meet only in time bins that both touch, so a busy key is spread over many tasks and its
-    rows aren't all compared with each other. A pair is matched once: at the bin width that suits
-    the longer of its spans, in the first bin they share. A span of years therefore costs no more
-    rows than one of days. Spans may run backwards. Both inputs are read twice.
+    Spans may run backwards. Both inputs are read several times.
+    """
+    return (
+        meet_in_bins(inner, outer, key, inner_span, outer_span, bin_width)
+        .where(F.col("_bin") == F.greatest("_long_first_bin", "_short_first_bin"))
+        .where((F.col(outer_span[0]) <= F.col(inner_span[0])) & (F.col(outer_span[1]) >= F.col(inner_span[1])))
+        .select(*inner.columns, *(name for name in outer.columns if name != key))
+    )
+
+
+def meet_in_bins(
+    inner: DataFrame,
+    outer: DataFrame,
+    key: str,
+    inner_span: tuple[str, str],
+    outer_span: tuple[str, str],
+    bin_width: timedelta,
+) -> DataFrame:
+    """All pairs that a containment join compares: those that share a time bin as wide as the longer span needs.
+
+    A span of years thus costs no more rows than one of days. Short spans visit the wide bins only to
+    meet the long spans there, never each other. Crowded bins are spread over tasks.
     """
     width = bin_width.total_seconds()
 
-    def own_level(span: tuple[str, str]) -> Column:
+    def level_of(span: tuple[str, str]) -> Column:
         bins = F.greatest(F.abs(seconds_between(*span)) / width, F.lit(1.0))
         return F.floor(F.log(float(_LEVEL_FACTOR), bins))
 
-    in_use = inner.select(own_level(inner_span)).union(outer.select(own_level(outer_span))).distinct()
-    levels = sorted({0, *(row[0] for row in in_use.collect())})
-
     def binned(rows: DataFrame, span: tuple[str, str], side: str) -> DataFrame:
-        level_width = F.pow(F.lit(_LEVEL_FACTOR), "_level") * width
-        ends = [F.floor(whole_second(time) / level_width) for time in span]
-        return (
-            rows.withColumn(f"{side}_level", own_level(span))
-            .withColumn("_level", F.explode(F.lit(levels)))
-            .where(F.col("_level") >= F.col(f"{side}_level"))
-            .withColumn(f"{side}_first_bin", F.least(*ends))
-            .withColumn("_bin", F.explode(F.sequence(F.least(*ends), F.greatest(*ends))))
-        )
-
-    return (
-        binned(inner, inner_span, "_inner")
-        .join(binned(outer, outer_span, "_outer"), [key, "_level", "_bin"])
-        .where(F.col("_level") == F.greatest("_inner_level", "_outer_level"))
-        .where(F.col("_bin") == F.greatest("_inner_first_bin", "_outer_first_bin"))
-        .where((F.col(outer_span[0]) <= F.col(inner_span[0])) & (F.col(outer_span[1]) >= F.col(inner_span[1])))
-        .select(*inner.columns, *(name for name in outer.columns if name != key))
-    )
+        ends = [F.floor(whole_second(time) / (F.pow(F.lit(_LEVEL_FACTOR), "_level") * width)) for time in span]
+        bins = F.sequence(F.least(*ends), F.greatest(*ends))
+        return rows.withColumns({f"_{side}_first_bin": F.least(*ends), "_bin": F.explode(bins)})
+
+    # Only a span that runs backwards can be contained in a much shorter one.
+    backwards = inner.where((F.col(inner_span[1]) < F.col(inner_span[0])) & (level_of(inner_span) > 0))
+    in_use = outer.select(F.lit(0), level_of(outer_span)).union(backwards.select(F.lit(1), level_of(inner_span)))
+    levels = {(0, 0), *map(tuple, in_use.distinct().collect())}
+
+    joins = []
+    sides = [(outer, outer_span, inner, inner_span), (backwards, inner_span, outer, outer_span)]
+    for levels_apart, (long, long_span, short, short_span) in enumerate(sides):
+        if visited := sorted(level for side, level in levels if side == levels_apart):
+            visitors = short.withColumns({"_row": F.xxhash64(*short.columns), "_level": F.explode(F.lit(visited))})
+            visitors = binned(visitors.where(F.col("_level") >= level_of(short_span) + levels_apart), short_span, "short")
+            hosts = binned(long.withColumn("_level", level_of(long_span).cast("int")), long_span, "long")
+            joins.append(spread_join(visitors, hosts, [key, "_level", "_bin"], "_row"))
+    return union_all(joins)
 
 
 def merge_into_sessions(

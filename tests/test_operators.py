@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators import ranking, spans, versions
 from meterhouse.operators.dedup import upsert
-from meterhouse.operators.first_come import first_come_blockers
-from meterhouse.operators.joins import broadcast_if_small, likely_matches, spread_join
+from meterhouse.operators.first_come import first_come_blockers, settle_small_clusters
+from meterhouse.operators.joins import broadcast_if_small, spread_join
 from meterhouse.operators.median import middle_value
-from meterhouse.operators.ordered import ordered
+from meterhouse.operators.ordered import MIN_SLICE_ROWS_SETTING, ordered
 from meterhouse.operators.random_walk import stationary_shares
 from meterhouse.sources.inline import inline_table
 from meterhouse.sources.raw import RawTables
@@ -95,7 +95,11 @@ def test_standings_equal_sparks_own(scores, tiny_slices, groups):
 
 
 @pytest.mark.parametrize("lengths", [(1, 2, 5, 40, 300), (7,)], ids=["mixed", "chains that never merge"])
-def test_first_come_equals_a_walk_in_order(spark, tiny_slices, lengths):
+@pytest.mark.parametrize("slice_rows", [2, 5000])
+def test_first_come_equals_a_walk_in_order(spark, lengths, slice_rows):
+    spark = spark.newSession()
+    spark.conf.set(MIN_SLICE_ROWS_SETTING, slice_rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     draw = random.Random(2)
     starts = [(draw.choice([1, 1, 2, draw.randrange(3, 60)]), draw.randrange(400)) for _ in range(900)]
     rows = [(key, minute(at), minute(at + draw.choice(lengths)), f"T{n}") for n, (key, at) in enumerate(starts)]
@@ -112,6 +116,14 @@ def test_first_come_equals_a_walk_in_order(spark, tiny_slices, lengths):
     assert {row.label: row.blocked_by for row in judged} == expected
 
 
+def test_only_clusters_of_three_or_more_are_left_for_python(spark):
+    times = {"alone": (0, 10), "first": (10, 30), "second": (20, 40), "a": (40, 90), "b": (50, 60), "c": (70, 80)}
+    rows = [(1, minute(start), minute(end), label) for label, (start, end) in times.items()]
+    table = inline_table(spark, rows, "cab bigint, begins timestamp_ntz, ends timestamp_ntz, label string")
+    settled = settle_small_clusters(table, "cab", "begins", "ends", "label").where("is_settled")
+    assert dict(settled.select("label", "blocked_by").collect()) == {"alone": None, "first": None, "second": "first"}
+
+
 def test_containment_finds_each_pair_once_whatever_the_lengths(spark):
     draw = random.Random(3)
 
@@ -132,6 +144,22 @@ def test_containment_finds_each_pair_once_whatever_the_lengths(spark):
     assert sorted(pairs.select("trip", "shift").collect()) == expected
 
 
+def test_spans_of_years_leave_a_hot_vehicles_comparisons_linear(spark):
+    def compared_pairs(shift_count: int) -> int:
+        years = 3 * 365 * 24 * 60
+        trips = [(1, minute(60 * n), minute(60 * n + 20)) for n in range(10 * shift_count)]
+        trips += [(2, minute(0), minute(years)), (1, minute(years), minute(0))]
+        shifts = [(1, minute(600 * n), minute(600 * n + 590)) for n in range(shift_count)]
+        inner = inline_table(spark, trips, "cab int, pickup timestamp_ntz, dropoff timestamp_ntz")
+        outer = inline_table(spark, [*shifts, trips[-2]], "cab int, sign_on timestamp_ntz, sign_off timestamp_ntz")
+        times = ("pickup", "dropoff"), ("sign_on", "sign_off")
+        return spans.meet_in_bins(inner, outer, "cab", *times, timedelta(hours=4)).count()
+
+    few, many = compared_pairs(100), compared_pairs(400)
+    assert few < 2 * 1000
+    assert many <= 4 * few
+
+
 def test_a_session_survives_exactly_its_gap(spark):
     rows = [(1, minute(start), minute(end), 1) for start, end in [(0, 350), (10, 20), (650, 660), (960.001, 970)]]
     table = inline_table(spark, rows, "cab int, begins timestamp_ntz, ends timestamp_ntz, trips bigint")
@@ -185,25 +213,12 @@ def test_only_small_files_are_marked_for_broadcast(spark, small_dir):
     assert broadcast_if_small(generated) is generated
 
 
-def test_the_bloom_filter_keeps_every_match_once_and_few_others(spark):
-    rows = spark.range(50_000).selectExpr("id", "md5(CAST(id AS string)) AS key")
-    kept = likely_matches(rows, rows.where("id < 5000").union(rows.where("id < 10")), "key")
-    assert kept.columns == rows.columns
-    assert kept.where("id < 5000").count() == 5000
-    assert kept.where("id >= 5000").count() < 4500
-
-
-def test_too_many_keys_for_the_bloom_filter_leave_the_rows_alone(spark):
-    rows = spark.range(10)
-    assert likely_matches(rows, spark.range(40_000_000), "id") is rows
-
-
-@pytest.mark.parametrize(("task_edge_limit", "damping"), [(1000, 0.85), (1, 0.2)], ids=["in tasks", "by joins"])
-def test_walk_shares_solve_the_balance_equations(spark, task_edge_limit, damping):
+@pytest.mark.parametrize("damping", [0.85, 0.2])
+def test_walk_shares_solve_the_balance_equations(spark, damping):
     edges = [(0, 1, 5), (1, 0, 1), (1, 1, 2), (1, 2, 7), (3, 2, 1)]
     rows = [("day", *edge) for edge in edges] + [("night", 9, 9, 4)]
     table = inline_table(spark, rows, "graph string, source bigint, target bigint, weight bigint")
-    shares = sorted(stationary_shares(table, ["graph"], damping, 1e-7, task_edge_limit).collect())
+    shares = sorted(stationary_shares(table, ["graph"], damping, 1e-7).collect())
 
     weights = np.zeros((4, 4))
     for source, target, weight in edges:
