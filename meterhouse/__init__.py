@@ -1,3 +1,3 @@
 """A Spark warehouse for taxi meter records and fleet operations."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meterhouse.plans import audit, domain, fleet_activity, nightly, restatement, trip_loads, zone_tiers
+from meterhouse.plans import (
+    audit,
+    domain,
+    fleet_activity,
+    nightly,
+    refresh,
+    restatement,
+    source_audit,
+    trip_loads,
+    zone_tiers,
+)
 from meterhouse.queries import activity, demand, dimensions, finance, fleet, learning, quality, staging, status, trips
 from meterhouse.streaming.job import StreamJob
 from meterhouse.streaming.lateness import EventLateness
@@ -15,7 +25,7 @@ from meterhouse.streaming.status import StatusIntervals, ZoneOccupancy
 from meterhouse.streaming.trips import DailyZoneRevenue, ShiftSessions, TripAttribution, TripUpsert
 
 _QUERIES = (staging, trips, dimensions, finance, demand, status, fleet, activity, quality, learning)
-_PLANS = (domain, nightly, audit, trip_loads, restatement, zone_tiers, fleet_activity)
+_PLANS = (domain, nightly, refresh, source_audit, audit, trip_loads, restatement, zone_tiers, fleet_activity)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

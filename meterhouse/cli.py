@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.catalog import JOBS, STREAMS
 from meterhouse.functions.clock import DateRange
-from meterhouse.models import for_hire
-from meterhouse.plans import landing, nightly
+from meterhouse.plans import landing, nightly, refresh
 from meterhouse.plans.stored_fact import StoredTripFact
 from meterhouse.quality import profile
 from meterhouse.quality.assertions import reconcile_zone_months
@@ -23,16 +22,19 @@ from meterhouse.queries.inputs import Inputs
 from meterhouse.queries.status import agg_zone_occupancy_hourly
 from meterhouse.session import create_session
 from meterhouse.settings import DEFAULTS, Settings
+from meterhouse.sources.files import Files
 from meterhouse.sources.inline import inline_table
 from meterhouse.sources.merged_table import MergedTable
-from meterhouse.sources.seeds import read_seeds, validated_bands
+from meterhouse.sources.seeds import parse_boroughs, parse_holidays, read_seeds, validated_bands
 from meterhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 
 def _settings(spark: SparkSession, args: Namespace) -> Settings:
-    return replace(
+    settings = replace(
         DEFAULTS,
         window=DateRange(*args.window),
         calendar=DateRange(*args.calendar),
@@ -40,7 +42,12 @@ def _settings(spark: SparkSession, args: Namespace) -> Settings:
         min_plausible_seconds=args.min_seconds,
         max_plausible_mph=args.max_mph,
         bands=validated_bands(read_seeds(spark, args.seeds)) if args.seeds else DEFAULTS.bands,
+        holidays=parse_holidays(Files(spark).read_text(args.holidays)) if args.holidays else DEFAULTS.holidays,
+        boroughs=parse_boroughs(Files(spark).read_text(args.boroughs)) if args.boroughs else DEFAULTS.boroughs,
     )
+    if years := settings.years_without_holidays():
+        log.warning("no holidays are listed for %s; give yours with --holidays", years)
+    return settings
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
@@ -56,6 +63,7 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
         "settings": _settings(spark, args),
         "seeds_dir": args.seeds,
         "checked_at": args.checked_at,
+        "run_times": args.checked_at and [args.checked_at],
         "restate_from": args.restate_from,
     }
     accepted = inspect.signature(job).parameters
@@ -66,10 +74,18 @@ def _nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build and test every model, resuming a stopped run."""
     settings = _settings(spark, args)
     return nightly.warehouse_nightly_build(
-        spark, args.source, args.warehouse, settings, args.skip_dependants, resume=not args.rebuild
+        spark, args.source, args.warehouse, settings, args.skip_dependants, not args.rebuild, args.run_at
     )
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the latest loads into the warehouse, and update only the models that they affect."""
+    inputs, warehouse = Inputs(spark, args.source), Warehouse(spark, args.warehouse)
+    loads = args.loaded_since, args.loaded_before
+    results = refresh.run_night(inputs, warehouse, args.run_at, *loads, _settings(spark, args), args.full_refresh)
+    return refresh.control_figures(spark, results)
+
+
 def _land_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the publisher's trip files in bronze."""
     return landing.land_trips(spark, args.drop, args.load_name, args.loaded_at, args.warehouse)
@@ -106,14 +122,6 @@ def _backfill_weather(spark: SparkSession, args: Namespace) -> DataFrame:
     return fact.table.read()
 
 
-def _for_hire(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Stage a for-hire feed and put its daily zone volume beside the taxi fleets'."""
-    inputs, window = Inputs(spark, args.source), DateRange(*args.window)
-    staged = for_hire.staged_trips(_read(spark, args.feed))
-    stored = Warehouse(spark, args.warehouse).write("staging.for_hire_trips", staged, monthly_by="pickup_datetime")
-    return for_hire.daily_zone_volume(inputs.trip_outlines(window), stored, inputs["zone_master"], window)
-
-
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the published monthly zone table with fresh hourly figures."""
     published = Warehouse(spark, args.warehouse).read("agg.agg_zone_monthly")
@@ -148,7 +156,7 @@ def _row_counts(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the folders that merged and live tables no longer use, for a retention job to expire."""
+    """List the folders that the tables no longer use, for a retention job to expire."""
     warehouse = Warehouse(spark, args.warehouse)
     unused = [(name, folder) for name in warehouse.tables() for folder in warehouse.merged(name).superseded_folders()]
     return inline_table(spark, unused, "table_name string, folder string")
@@ -173,6 +181,8 @@ def _source_options() -> ArgumentParser:
     options.add_argument("--min-seconds", type=int, default=DEFAULTS.min_plausible_seconds, help="of a plausible trip")
     options.add_argument("--max-mph", type=float, default=DEFAULTS.max_plausible_mph, help="of a plausible trip")
     options.add_argument("--seeds", help="folder with your own four band lists")
+    options.add_argument("--holidays", help="CSV file of holiday_date,holiday_name,holiday_class")
+    options.add_argument("--boroughs", help="CSV file of borough_name,borough_code,is_core_market")
     return options
 
 
@@ -195,12 +205,20 @@ def _parser() -> ArgumentParser:
     options = add(_run, source)
     options.add_argument("job", choices=JOBS, metavar="JOB")
     options.add_argument("--warehouse", help="where published tables go; without it they aren't kept")
-    options.add_argument("--checked-at", type=datetime.fromisoformat, help="time of the freshness check")
+    options.add_argument("--checked-at", type=datetime.fromisoformat, help="time of a freshness check or audit")
     options.add_argument("--restate-from", type=date.fromisoformat, help="start of a restatement's window")
 
-    options = add(_nightly, source, target)
+    timed = ArgumentParser(add_help=False)
+    timed.add_argument("--run-at", type=datetime.fromisoformat, default=datetime.now(), help="time to log tests under")
+
+    options = add(_nightly, source, target, timed)
     options.add_argument("--skip-dependants", action="store_true", help="of models that fail a test")
-    options.add_argument("--rebuild", action="store_true", help="also the models that are up to date")
+    options.add_argument("--rebuild", action="store_true", help="also the models that a stopped run finished")
+
+    options = add(_refresh, source, target, timed)
+    options.add_argument("--loaded-since", type=datetime.fromisoformat, help="by default all loads are merged again")
+    options.add_argument("--loaded-before", type=datetime.fromisoformat)
+    options.add_argument("--full-refresh", action="store_true")
 
     for command in (_land_trips, _land_zones):
         options = add(command, target)
@@ -218,7 +236,6 @@ def _parser() -> ArgumentParser:
     options.add_argument("--loaded-since", type=datetime.fromisoformat)
 
     add(_backfill_weather, source, target).add_argument("--table", default="core.fct_trip_merged")
-    add(_for_hire, source, target).add_argument("--feed", required=True, help="Parquet files of the feed")
     add(_reconcile, source, target)
 
     options = add(_stream, source, target)

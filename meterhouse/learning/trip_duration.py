@@ -22,13 +22,13 @@ from meterhouse.sources.scratch import materialize
 MAX_MILES = 9999
 
 
-def _features() -> list[Column]:
+def _features(settings: Settings) -> list[Column]:
     """Longer trips run faster, and traffic follows a daily wave."""
     log_miles = F.log("trip_distance")
     time_of_day = trip.pickup_hour() * (2 * math.pi / 24)
     waves = [wave(time_of_day * cycles) for cycles in (1, 2, 3) for wave in (F.sin, F.cos)]
     is_green = F.col("service_type") == "green"
-    return [log_miles, log_miles * log_miles, *waves, is_non_working_day("pickup_date"), is_green]
+    return [log_miles, log_miles * log_miles, *waves, is_non_working_day("pickup_date", settings.holidays), is_green]
 
 
 def predict_durations(trips: DataFrame, holdout_start: date, settings: Settings) -> DataFrame:
@@ -57,7 +57,7 @@ def predict_durations(trips: DataFrame, holdout_start: date, settings: Settings)
     )
 
     is_training, label = F.col("role") == "training", F.log(clipped("trip_seconds", 1, longest))
-    prediction = fit_linear(examples.where(is_training), label, _features())
+    prediction = fit_linear(examples.where(is_training), label, _features(settings))
     for zone in ZONES:
         effect = f"{zone}_effect"
         effects = materialize(level_effects(examples.where(is_training), label - prediction, zone, effect), "effects")

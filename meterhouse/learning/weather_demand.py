@@ -7,24 +7,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import DateRange, day_of_week, local_date
+from meterhouse.functions.clock import day_of_week, local_date
 from meterhouse.functions.numbers import or_zero
 from meterhouse.learning.regression import fit_linear
 from meterhouse.models import weather as conditions
 from meterhouse.models.demand import reported
 from meterhouse.models.dimensions import is_holiday
 from meterhouse.models.zones import with_zone_as_of
+from meterhouse.settings import Settings
 from meterhouse.sources.scratch import materialize
 
 # Effects learned from this many trips are taken at half their size, and from far more in full.
 _HALF_TRUST_TRIPS = 3000
 
 
-def _features() -> list[Column]:
+def _features(settings: Settings) -> list[Column]:
     temperature = F.col("temp_avg_f")
     return [
         *(day_of_week("obs_date") == day for day in range(1, 7)),
-        is_holiday("obs_date"),
+        is_holiday("obs_date", settings.holidays),
         conditions.is_snow_day(),
         conditions.weather_class() == "wet",
         temperature > conditions.HOT_FAHRENHEIT,
@@ -33,7 +34,7 @@ def _features() -> list[Column]:
 
 
 def predict_demand(
-    weather: DataFrame, trips: DataFrame, zone_master: DataFrame, holdout_start: date, window: DateRange
+    weather: DataFrame, trips: DataFrame, zone_master: DataFrame, holdout_start: date, settings: Settings
 ) -> DataFrame:
     """Predict the trips of each observed borough and day from ``holdout_start`` to the window's end.
 
@@ -41,7 +42,7 @@ def predict_demand(
     its borough's earlier mean. Busy boroughs weigh more, since their ratios are less noisy, and
     with little history predictions stay close to that mean.
     """
-    day = ["obs_date", "borough_name"]
+    day, window = ["obs_date", "borough_name"], settings.window
     demand = (
         with_zone_as_of(reported(trips, window), zone_master, "borough_name")
         .groupBy(F.col("pickup_date").alias("obs_date"), "borough_name")
@@ -56,7 +57,7 @@ def predict_demand(
         "demand",
     )
     training = days.where(is_training & (usual > 0))
-    effect = fit_linear(training, actual / usual - 1, _features(), weight=usual)
+    effect = fit_linear(training, actual / usual - 1, _features(settings), weight=usual)
     seen = training.agg(or_zero(F.sum(actual))).first()[0]
     relative = 1 + effect * seen / (seen + _HALF_TRUST_TRIPS)
     predicted = (usual * F.greatest(relative, F.lit(0.0))).alias("predicted_trips")

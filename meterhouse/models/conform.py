@@ -16,9 +16,11 @@ from meterhouse.functions.clock import whole_second
 from meterhouse.functions.numbers import two_decimals
 from meterhouse.functions.trips import trip_key
 from meterhouse.operators.dedup import keep_first
-from meterhouse.operators.joins import likely_matches
+from meterhouse.operators.ordered import ordered
 from meterhouse.operators.stacking import union_all
 from meterhouse.sources.raw import TIME_PREFIXES
+from meterhouse.sources.schemas import LOAD_STAMPS
+from meterhouse.sources.scratch import materialize
 
 TIMES = ("pickup_datetime", "dropoff_datetime")
 ZONES = ("pickup_location_id", "dropoff_location_id")
@@ -47,6 +49,8 @@ SHARED_COLUMNS = (
 FLEET_COLUMNS = {"airport_fee": "double", "ehail_fee": "double", "trip_type": "bigint"}
 TRIP_COLUMNS = (*SHARED_COLUMNS, *FLEET_COLUMNS)
 SILVER_COLUMNS = (*SHARED_COLUMNS, "_load_id", "_source_file")
+# With its load stamps, a stored trip can still compete with records that come later.
+MERGEABLE_COLUMNS = (*TRIP_COLUMNS, *LOAD_STAMPS)
 
 # What decides between the records of one trip, in order; the least wins and nulls come last.
 PREFERENCE = (
@@ -72,6 +76,8 @@ PREFERENCE = (
 
 _KEYED_EXACTLY = (*ZONES, "vendor_id", "service_type")
 _KEYED_IN_HUNDREDTHS = ("trip_distance", "total_amount")
+# The columns that a trip's key is made from.
+METERED_COLUMNS = (*_KEYED_EXACTLY, *TIMES, *_KEYED_IN_HUNDREDTHS)
 # Columns that are equal exactly when trip keys are, and far cheaper to compute than the digest.
 _IDENTITY = ("_pickup_datetime", "_dropoff_datetime", *_KEYED_EXACTLY, "_trip_distance", "_total_amount")
 
@@ -123,6 +129,18 @@ def unique_trips(records: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> D
     return keep_first(_with_identity(records), _IDENTITY, _preference(columns)).select(trip_key(), *columns)
 
 
+def judged_records(records: DataFrame) -> DataFrame:
+    """Every distinct record with its ``trip_key``, its number of ``copies``, and whether one of them ``stands``."""
+    distinct = records.groupBy(*records.columns).agg(F.count("*").alias("copies")).select(trip_key(), "*")
+    order = {
+        f"_{part}_{name}": value
+        for name in PREFERENCE
+        for part, value in (("no", F.isnull(name)), ("by", F.col(name)))
+    }
+    ranked = ordered(materialize(distinct, "records").withColumns(order), ["trip_key"], order).with_position("stands")
+    return ranked.rows.drop(*order).withColumn("stands", F.col("stands") == 1)
+
+
 def standing_records(keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``trip_key`` and the given columns of the standing one among records that have their key."""
     return keep_first(keyed, ["trip_key"], _preference(columns)).select("trip_key", *columns)
@@ -142,17 +160,6 @@ def trip_outlines(records: DataFrame) -> DataFrame:
     )
 
 
-def metered_trips(records: DataFrame) -> DataFrame:
-    """Trip outlines whose distance and total are exactly those of the standing record.
-
-    Meters record both in hundredths. If a two-column scan confirms that, the outlines will do.
-    """
-    columns = (*_KEYED_EXACTLY, *TIMES, *_KEYED_IN_HUNDREDTHS)
-    distance, total = (F.col(name) != two_decimals(name) for name in _KEYED_IN_HUNDREDTHS)
-    is_finer = records.where(distance | total).count() > 0
-    return (unique_trips(records, columns) if is_finer else trip_outlines(records)).select(*columns)
-
-
 def standing_assignments(assignments: DataFrame) -> DataFrame:
     """One dispatch assignment per trip: a trip that is assigned again takes the greatest id.
 
@@ -172,9 +179,6 @@ def attributed_trips(records: DataFrame, assignments: DataFrame, columns: Sequen
 
 
 def assigned_trips(records: DataFrame, assignments: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-    """The same for only the trips that have an assignment.
-
-    Most trips belong to other operators, and their records are let go before the shuffle.
-    """
-    likely = likely_matches(records.withColumn("trip_key", trip_key()), assignments, "trip_key")
-    return standing_records(likely, columns).join(standing_assignments(assignments), "trip_key")
+    """The same for only the trips that have an assignment."""
+    trips = standing_records(records.withColumn("trip_key", trip_key()), columns)
+    return trips.join(standing_assignments(assignments), "trip_key")

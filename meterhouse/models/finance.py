@@ -16,6 +16,9 @@ from meterhouse.operators.versions import VALID_FROM, VALID_TO, is_current, join
 from meterhouse.settings import Settings
 from meterhouse.sources.raw import FLEETS
 
+# The disposition of a record that reaches finance's revenue table.
+REPORTED = "reported"
+
 _VOLUME = ("trip_count", "total_miles", "total_revenue", "avg_fare")
 
 # Each regulated fare component and the trip column that holds what was charged for it.
@@ -155,26 +158,41 @@ def revenue_component_bridge(trips: DataFrame, zone_master: DataFrame, window: D
     )
 
 
-def fare_regime_variance(trips: DataFrame, fare_regimes: DataFrame) -> DataFrame:
-    """Charged surcharges against the rate in force for the fleet on the pickup date, per month.
-
-    A rate that changes within a month gives that month one row per rate.
-    """
-    fleets = F.when(F.col("applies_to_fleet") == "all", F.lit(list(FLEETS))).otherwise(F.array("applies_to_fleet"))
-    until = F.when(is_current(), local_date(date.max)).otherwise(F.col(VALID_TO)).alias(VALID_TO)
-    rates = fare_regimes.select(
-        F.explode(fleets).alias("service_type"), "fare_component", VALID_FROM, until, "rate_amount"
-    )
+def _charges(trips: DataFrame) -> DataFrame:
+    """The ``count`` of trips per day, fleet, regulated component and positive ``amount`` charged for it."""
     # Few combinations of surcharges occur, so trips are counted by them before being unpivoted.
-    charges = (
+    return (
         trips.groupBy(trip.pickup_date(), "service_type", *named(_REGULATED_CHARGES))
         .count()
         .unpivot(["pickup_date", "service_type", "count"], list(_REGULATED_CHARGES), "fare_component", "amount")
         .where("amount > 0")
     )
+
+
+def _regime_fleets() -> Column:
+    fleets = F.when(F.col("applies_to_fleet") == "all", F.lit(list(FLEETS))).otherwise(F.array("applies_to_fleet"))
+    return F.explode(fleets).alias("service_type")
+
+
+def fare_regime_dimension(trips: DataFrame, fare_regimes: DataFrame) -> DataFrame:
+    """Each surcharge rate, whether it is current, and the trips charged any amount under it."""
+    regimes = fare_regimes.withColumnRenamed("regime_code", "fare_regime_key")
+    periods = regimes.select(_regime_fleets(), "fare_component", VALID_FROM, VALID_TO, "fare_regime_key")
+    charged = join_as_of(_charges(trips), periods, ["service_type", "fare_component"], "pickup_date")
+    counts = charged.groupBy("fare_regime_key").agg(F.sum("count").alias("trip_count"))
+    return regimes.withColumn("is_current_regime", is_current()).join(counts, "fare_regime_key", "left").fillna(0, "trip_count")
+
+
+def fare_regime_variance(trips: DataFrame, fare_regimes: DataFrame) -> DataFrame:
+    """Charged surcharges against the rate in force for the fleet on the pickup date, per month.
+
+    A rate that changes within a month gives that month one row per rate.
+    """
+    until = F.when(is_current(), local_date(date.max)).otherwise(F.col(VALID_TO)).alias(VALID_TO)
+    rates = fare_regimes.select(_regime_fleets(), "fare_component", VALID_FROM, until, "rate_amount")
     count, amount, rate = F.col("count"), F.col("amount"), F.col("rate_amount")
     return (
-        join_as_of(charges, rates, ["service_type", "fare_component"], "pickup_date")
+        join_as_of(_charges(trips), rates, ["service_type", "fare_component"], "pickup_date")
         .groupBy(F.trunc("pickup_date", "month").alias("trip_month"), "service_type", "fare_component", rate)
         .agg(
             F.sum(count).alias("charge_count"),
@@ -186,6 +204,24 @@ def fare_regime_variance(trips: DataFrame, fare_regimes: DataFrame) -> DataFrame
     )
 
 
+def dispositions(judged: DataFrame, zone_master: DataFrame, window: DateRange) -> DataFrame:
+    """What becomes of the records from ``judged_records``: one row per record and fate, for ``row_count`` copies."""
+    amount = F.col("total_amount")
+    fate_if_standing = (
+        F.when(~window.holds_time("pickup_datetime"), "outside_window")
+        .when(amount.isNull(), "missing_total")
+        .when(amount < 0, "refund")
+        .when(amount == 0, "zero_total")
+        .when(F.isnull("has_zone"), "no_zone")
+        .otherwise(REPORTED)
+    )
+    standing = F.col("stands").cast("long")
+    fates = ((fate_if_standing, standing), (F.lit("repeat"), F.col("copies") - standing))
+    listed = F.array(*(F.struct(fate.alias("disposition"), count.alias("row_count")) for fate, count in fates))
+    zoned = with_zone_as_of(judged.select("*", trip.pickup_date()), zone_master, F.lit(True).alias("has_zone"), how="left")
+    return zoned.select(*judged.drop("stands", "copies").columns, F.inline(listed)).where("row_count > 0")
+
+
 def restatement_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """What moved between two editions of the daily zone revenue table."""
     keys = ["trip_date", "pickup_location_id"]

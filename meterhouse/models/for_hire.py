@@ -36,17 +36,21 @@ FEED_COLUMNS = {
 
 
 def staged_trips(feed: DataFrame) -> DataFrame:
-    """One keyed row per for-hire trip. Of re-sent records the first file's stands, as for taxis."""
-    records = feed.select(*(F.col(old).alias(new) for old, new in FEED_COLUMNS.items()))
-    key = digest_key(
-        F.lit(FOR_HIRE),
-        "operator_licence",
-        *map(second_text, TIMES),
-        *ZONES,
-        *map(two_decimals_text, ("trip_distance", "fare_amount")),
+    """One keyed row per for-hire trip. Of re-sent records the first file's stands, as for taxis.
+
+    Platforms correct fares and tips when they re-send a trip, so no amount is part of its key. A refund
+    repeats a trip with negated amounts, and is a trip of its own as it is for taxis.
+    """
+    records = feed.select(*(F.col(old).alias(new) for old, new in FEED_COLUMNS.items())).withColumns(
+        {
+            "operator_licence": F.upper(F.trim("operator_licence")),
+            "is_refund": F.coalesce(F.nullif("fare_amount", F.lit(0.0)), "tip_amount", F.lit(0.0)) < 0,
+        }
     )
+    identity = ("operator_licence", *map(second_text, TIMES), *ZONES, two_decimals_text("trip_distance"), "is_refund")
     preference = ("_source_file", *TIMES, "trip_distance", "fare_amount", "tip_amount")
-    keyed = records.select(key.alias("trip_key"), F.lit(FOR_HIRE).alias("service_type"), "*")
+    service = F.lit(FOR_HIRE)
+    keyed = records.select(digest_key(service, *identity).alias("trip_key"), service.alias("service_type"), "*")
     return keep_first(keyed, ["trip_key"], [F.asc_nulls_last(name) for name in preference])
 
 

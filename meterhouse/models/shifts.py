@@ -16,6 +16,12 @@ from meterhouse.sources.lookups import REVENUE_TYPES
 # A weekly lease is spread over this many working days.
 WORKING_DAYS_PER_WEEK = 6
 
+# All that a shift's takings read of a trip.
+TAKINGS_INPUTS = (
+    *("pickup_datetime", "dropoff_datetime", "trip_distance", "payment_type"),
+    *("fare_amount", "tip_amount", *trip.SURCHARGES, "airport_fee", "total_amount"),
+)
+
 # The rest of the time budget, which the stored fact carries for ad hoc use; no report reads it.
 SHIFT_DETAILS = ("effective_end_ts", "available_seconds", "unaccounted_seconds", "idle_rate", "negative_interval_count")
 

@@ -24,6 +24,8 @@ FACT_NAMES = {
     "driver_id": "driver_key",
     "vehicle_id": "vehicle_key",
 }
+# What the fact takes from a trip's assignment.
+ATTRIBUTION = ("shift_id", "driver_id", "vehicle_id", "assignment_method")
 
 
 def enriched_trips(trips: DataFrame) -> DataFrame:
@@ -64,19 +66,24 @@ def fare_components(trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_fact(trips: DataFrame, zone_master: DataFrame, vendor_master: DataFrame, settings: Settings) -> DataFrame:
+def trip_fact(
+    trips: DataFrame, zone_master: DataFrame, vendor_master: DataFrame | None, settings: Settings
+) -> DataFrame:
     """The central fact: every trip with its dimension keys as of the pickup date, and its measures.
 
     The trips come from ``attributed_trips``; most are other operators' and have no shift. All
-    columns are computed in one pass, and load stamps that the trips carry are kept.
+    columns are computed in one pass, and load stamps that the trips carry are kept. Trips without
+    assignment columns give a fact without them, and without a vendor master it has no vendor key.
     """
     dated = trips.select("*", trip.pickup_date(), trip.pickup_hour())
     keyed = with_quality_flags(dated, zone_master, settings)
     for role in ("pickup", "dropoff"):
         zone_key = version_key("location_id").alias(f"{role}_zone_key")
         keyed = with_zone_as_of(keyed, zone_master, zone_key, zone=f"{role}_location_id", how="left")
-    vendors = vendor_master.select("vendor_id", VALID_FROM, VALID_TO, version_key("vendor_id").alias("vendor_key"))
-    keyed = join_as_of(keyed, vendors, ["vendor_id"], "pickup_date")
+    if vendor_master is not None:
+        vendors = vendor_master.select("vendor_id", VALID_FROM, VALID_TO, version_key("vendor_id").alias("vendor_key"))
+        keyed = join_as_of(keyed, vendors, ["vendor_id"], "pickup_date")
+    attribution = (*ATTRIBUTION, F.col("shift_id").isNotNull().alias("is_fleet_attributed"))
     return keyed.select(
         "trip_key",
         F.when(settings.calendar.holds_date("pickup_date"), date_key("pickup_date")).alias("pickup_date_key"),
@@ -86,15 +93,11 @@ def trip_fact(trips: DataFrame, zone_master: DataFrame, vendor_master: DataFrame
         "service_type",
         "pickup_zone_key",
         "dropoff_zone_key",
-        "vendor_key",
+        *([] if vendor_master is None else ["vendor_key"]),
         "payment_type",
         "rate_code_id",
         trip_quality_key(),
-        "shift_id",
-        "driver_id",
-        "vehicle_id",
-        "assignment_method",
-        F.col("shift_id").isNotNull().alias("is_fleet_attributed"),
+        *(attribution if "shift_id" in trips.columns else []),
         *TIMES,
         *ZONES,
         "passenger_count",

@@ -84,6 +84,13 @@ def zone_dimension(zone_master: DataFrame, zone_poi: DataFrame) -> DataFrame:
     )
 
 
+def dimension_as_master(dimension: DataFrame) -> DataFrame:
+    """The stored dimension under the master's names, which the other models read."""
+    names = {"zone_natural_key": "location_id", "zone_version": "source_version", "zone_name": "zone_label"}
+    derived = ("zone_key", "is_current_version", "is_unresolved_zone", "poi_count", "poi_categories")
+    return dimension.drop(*derived).withColumnsRenamed(names)
+
+
 def zone_attributes(zone_master: DataFrame, zone_poi: DataFrame) -> DataFrame:
     """Each zone as it stands today."""
     return _with_places(current_versions(zone_master, "location_id"), zone_poi).select(

@@ -13,11 +13,6 @@ from meterhouse.sources.files import Files
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
-# A Bloom filter has at most this many 64-bit words. It aims at the first number of keys per word,
-# and beyond the second it lets so much through that it isn't worth building.
-_MAX_FILTER_WORDS = 2**20
-_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 8, 32
-
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark master data for broadcast if the files it is made from are small.
@@ -29,25 +24,8 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(table) if files and Files(table.sparkSession).fit_in(files, limit) else table
 
 
-def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` occurs in ``wanted``, and few of the others, found without a shuffle.
-
-    This thins out the large side of an inner join that most of its rows would miss. The keys are
-    broadcast as a Bloom filter of bounded size; if they are too many for it, all rows are returned.
-    """
-    keys = wanted.count()
-    if keys > _MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
-        return rows
-    word = F.expr(f"pmod(hash({key}), {min(keys // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)})")
-    bits = F.expr(f"shiftleft(1L, hash({key}, 1) & 63) | shiftleft(1L, hash({key}, 2) & 63)")
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    # A semi-join would be pushed below a computed key and compute it again.
-    passes = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
-    return rows.join(F.broadcast(words), passes).drop("_word", "_bits")
-
-
 def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
-    """Inner- or left-join a table with one row per key, spreading hot keys over tasks by ``row_id``.
+    """Inner- or left-join a table with few rows per key, spreading hot keys over tasks by ``row_id``.
 
     Unlike adaptive execution, this also works if the table was just aggregated by the keys.
     """

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.quality import rules
-from meterhouse.quality.rules import Outcome, Rule
-from meterhouse.sources.files import Files
-from meterhouse.sources.warehouse import Warehouse
+from meterhouse.quality.rules import Outcome, Rule, ValidationError
+from meterhouse.sources.merged_table import MergedTable, keys_of, parts_of
+from meterhouse.sources.warehouse import Warehouse, laid_out
 
 log = logging.getLogger(__name__)
 
 Item = TypeVar("Item")
 Answer = TypeVar("Answer")
 
-# Gives the stored table of an earlier model by its name, waiting until it is built.
+# Gives a source or the stored table of an earlier model by its name, waiting until it is built.
 Tables = Callable[[str], DataFrame]
 
 
@@ -37,6 +37,9 @@ class Model:
         references: for a column, the ``model.column`` in which its values must occur.
         assertions: further rules, which may read other models.
         monthly_by: the date or time by whose month a large table is partitioned.
+        row_by_row_from: the table with the same key from whose rows this one's are made, one from each.
+            If nothing else has changed, only that table's changed rows are made again and merged.
+        vetoes: the names of the rules whose failure keeps the table from being published.
     """
 
     layer: str
@@ -48,6 +51,8 @@ class Model:
     references: Mapping[str, str] = field(default_factory=dict)
     assertions: Callable[[Tables], Sequence[Rule]] | None = None
     monthly_by: str | None = None
+    row_by_row_from: str | None = None
+    vetoes: Sequence[str] = ()
 
     @property
     def table(self) -> str:
@@ -67,16 +72,35 @@ class Model:
         ]
 
 
+@dataclass(frozen=True)
+class Source:
+    """Rows that models read. The ``version`` changes whenever they do; ``table`` holds them if they are stored."""
+
+    rows: DataFrame
+    version: str
+    table: MergedTable | None = None
+
+    @classmethod
+    def of(cls, table: MergedTable) -> Source:
+        """The present rows of a stored table."""
+        return cls(table.read(), table.version, table)
+
+
 @dataclass(frozen=True)
 class Built:
-    """What became of a model: 'built', 'reused' from an earlier attempt, or 'skipped'."""
+    """What became of a model: 'built' in full, 'merged', 'reused' as it was, or 'skipped'."""
 
     model: Model
     status: str
-    rows: DataFrame | None = None
+    stored: Source | None = None
     row_count: int | None = None
     outcomes: Sequence[Outcome] = ()
 
+    @property
+    def rows(self) -> DataFrame | None:
+        """The model's stored rows."""
+        return self.stored and self.stored.rows
+
 
 class _UpstreamFailed(Exception):
     """A model reads one that failed a test or was skipped."""
@@ -90,42 +114,80 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Answer], items: Ite
 
 
 def build_models(
-    warehouse: Warehouse, models: Sequence[Model], run_id: str | None = None, skip_dependants: bool = False
+    warehouse: Warehouse,
+    models: Sequence[Model],
+    recipe: str | None = None,
+    skip_dependants: bool = False,
+    sources: Mapping[str, Source] | None = None,
 ) -> list[Built]:
     """Write and test the models, each as soon as those it reads, which are listed before it, are done.
 
-    A finished table gets a receipt in its folder. A later call with the same ``run_id`` reuses the
-    tables that have one; without an id everything is rebuilt. Failed tests are recorded, and with
-    ``skip_dependants`` also keep the models that depend on the failing one from being built.
+    A table is committed together with a receipt that names the ``recipe`` and the versions of all that it
+    read. It is reused while these are the same; without a recipe everything is rebuilt. Failed tests are
+    recorded, and with ``skip_dependants`` also keep the models that read the failing one from being built.
     """
-    files = Files(warehouse.spark)
 
     def build(model: Model, earlier: Mapping[str, Future[Built]]) -> Built:
-        def tables(name: str) -> DataFrame:
+        def find(name: str) -> Source:
+            if name not in earlier:
+                return (sources or {})[name]
             parent = earlier[name].result()
-            if parent.rows is None or (skip_dependants and not all(outcome.passed for outcome in parent.outcomes)):
+            if parent.stored is None or (skip_dependants and not all(outcome.passed for outcome in parent.outcomes)):
                 raise _UpstreamFailed(name)
-            return parent.rows
+            return parent.stored
 
-        receipt = f"{warehouse.path(model.table)}/_built-{run_id}.json"
-        if run_id and files.exists(receipt):
-            row_count, outcomes = json.loads(files.read_text(receipt))
-            return Built(model, "reused", warehouse.read(model.table), row_count, [Outcome(*row) for row in outcomes])
+        table = warehouse.merged(model.table)
         try:
-            rows, tests = model.make(tables), model.tests(tables)
+            status = _bring_up_to_date(model, table, find, recipe)
         except _UpstreamFailed as cause:
             log.warning("%s skipped because of %s", model.table, cause)
             return Built(model, "skipped")
-        stored = warehouse.write(model.table, rows, model.monthly_by)
-        # The rows are counted in the same job as the tests, as if every row broke one more rule.
-        every_row, *outcomes = rules.evaluate(stored, [Rule("every_row", lambda table: table), *tests])
-        if run_id:
-            files.create_text(receipt, json.dumps([every_row.violations, outcomes]))
-        log.info("%s built with %d rows", model.table, every_row.violations)
-        return Built(model, "built", stored, every_row.violations, outcomes)
+        row_count, outcomes = table.note["row_count"], [Outcome(*row) for row in table.note["outcomes"]]
+        log.info("%s %s with %d rows", model.table, status, row_count)
+        return Built(model, status, Source.of(table), row_count, outcomes)
 
     started: dict[str, Future[Built]] = {}
     with ThreadPoolExecutor(len(models)) as pool:
         for model in models:
             started[model.name] = pool.submit(inheritable_thread_target(warehouse.spark)(build), model, dict(started))
     return [job.result() for job in started.values()]
+
+
+def _bring_up_to_date(model: Model, table: MergedTable, find: Callable[[str], Source], recipe: str | None) -> str:
+    receipt = {"recipe": recipe, "made_from": {}, "tested_with": {}}
+    last = table.note if recipe and table.note and table.note["recipe"] == recipe else None
+
+    def changed(use: str) -> set[str]:
+        return {name for name, version in last[use].items() if find(name).version != version}
+
+    def read(use: str, name: str) -> DataFrame:
+        source = find(name)
+        receipt[use][name] = source.version
+        return source.rows
+
+    if last and not changed("made_from") and not changed("tested_with"):
+        return "reused"
+    parent, fresh = model.row_by_row_from, None
+    if last and parent and changed("made_from") <= {parent}:
+        fresh = find(parent).table.written_since(last["made_from"][parent])
+
+    def ingredient(name: str) -> DataFrame:
+        rows = read("made_from", name)
+        return fresh if name == parent and fresh is not None else rows
+
+    rows, tests = model.make(ingredient), model.tests(partial(read, "tested_with"))
+
+    def audit(draft: MergedTable) -> dict:
+        # The rows are counted in the same job as the tests, as if every row broke one more rule.
+        every_row, *outcomes = rules.evaluate(draft.read(), [Rule("every_row", lambda stored: stored), *tests])
+        if vetoes := [outcome.rule for outcome in outcomes if outcome.rule in model.vetoes and not outcome.passed]:
+            raise ValidationError(f"{model.table} failed {'; '.join(vetoes)}")
+        return receipt | {"row_count": every_row.violations, "outcomes": outcomes}
+
+    arranged, part = laid_out(rows, model.monthly_by)
+    if fresh is None:
+        table.replace(arranged, part, audit=audit)
+        return "built"
+    touched = None if part is None else parts_of(rows, part)
+    table.excerpt(partial(keys_of, fresh, *model.key), touched).replace(rows, model.key, part, audit=audit)
+    return "merged"

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.models import (
+    conform,
     demand,
     dimensions,
     finance,
@@ -22,123 +23,132 @@ from meterhouse.models import (
     weather,
     zones,
 )
+from meterhouse.operators.versions import VALID_FROM
 from meterhouse.plans.build import Model, Tables
 from meterhouse.quality import assertions
-from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import Settings
 from meterhouse.sources import lookups
 from meterhouse.sources.inline import inline_table
-from meterhouse.sources.raw import FLEETS
+from meterhouse.sources.raw import FLEETS, trip_table
+from meterhouse.sources.schemas import LOAD_STAMPS
 from meterhouse.sources.seeds import SEED_SCHEMAS
 
 # Layers whose tables serve other models and aren't listed in the run's summary.
 HELPER_LAYERS = ("seeds", "lookup", "staging")
 
 
-def warehouse_models(raw: Inputs, settings: Settings) -> list[Model]:
-    """All models, each after those it reads."""
-    groups = (_lookups, _staging, _dimensions, _trips, _trip_reports, _shifts, _fleet_reports)
-    return [model for group in groups for model in group(raw, settings)]
+def warehouse_models(spark: SparkSession, settings: Settings) -> list[Model]:
+    """All models, each after those it reads. They find raw tables by name, just like each other."""
+    groups = (_staging, _dimensions, _trips, _trip_reports, _shifts, _fleet_reports)
+    return [*_lookups(spark, settings), *(model for group in groups for model in group(settings))]
 
 
-def _trip_fact(table: Tables) -> DataFrame:
+def _fact(table: Tables) -> DataFrame:
     return trips.fact_as_trips(table("fct_trip"))
 
 
-def _lookups(raw: Inputs, settings: Settings) -> list[Model]:
-    def seed(name: str, table: Tables) -> DataFrame:
-        return inline_table(raw.spark, getattr(settings.bands, name), SEED_SCHEMAS[name])
+def _zones(table: Tables) -> DataFrame:
+    return zones.dimension_as_master(table("dim_zone"))
+
+
+def _lookups(spark: SparkSession, settings: Settings) -> list[Model]:
+    def seed(name: str, _: Tables) -> DataFrame:
+        return inline_table(spark, getattr(settings.bands, name), SEED_SCHEMAS[name])
+
+    def boroughs(_: Tables) -> DataFrame:
+        return inline_table(spark, settings.boroughs, "borough_name string, borough_code string, is_core_market boolean")
 
     return [
         Model("seeds", "daypart_bands", partial(seed, "daypart"), key=["hour_of_day"]),
         Model("seeds", "distance_bands", partial(seed, "distance"), key=["band_order"]),
         Model("seeds", "duration_bands", partial(seed, "duration"), key=["band_order"]),
         Model("seeds", "fare_bands", partial(seed, "fare"), key=["band_order"]),
-        Model("lookup", "payment_methods", lambda _: lookups.payment_methods(raw.spark), key=["payment_type"]),
-        Model("lookup", "rate_plans", lambda _: lookups.rate_plans(raw.spark), key=["rate_code_id"]),
-        Model("lookup", "service_types", lambda _: lookups.service_types(raw.spark), key=["service_type"]),
-        Model("lookup", "fare_regimes", lambda _: lookups.fare_regimes(raw.spark), key=["regime_code"]),
-        Model("lookup", "garages", lambda _: fleet.garage_dimension(raw["fleet_vehicle"]), key=["garage_key"]),
-        Model("lookup", "zone_poi_bridge", lambda _: zones.poi_bridge(raw["zone_poi"]), key=["poi_id"]),
+        Model("seeds", "boroughs", boroughs, key=["borough_name"]),
+        Model("lookup", "payment_methods", lambda _: lookups.payment_methods(spark), key=["payment_type"]),
+        Model("lookup", "rate_plans", lambda _: lookups.rate_plans(spark), key=["rate_code_id"]),
+        Model("lookup", "service_types", lambda _: lookups.service_types(spark), key=["service_type"]),
+        Model("lookup", "fare_regimes", lambda _: lookups.fare_regimes(spark), key=["regime_code"]),
+        Model("lookup", "garages", lambda table: fleet.garage_dimension(table("fleet_vehicle")), key=["garage_key"]),
+        Model("lookup", "zone_poi_bridge", lambda table: zones.poi_bridge(table("zone_poi")), key=["poi_id"]),
     ]
 
 
-def _staging(raw: Inputs, settings: Settings) -> list[Model]:
+def _staging(_: Settings) -> list[Model]:
+    def conformed_trips(table: Tables) -> DataFrame:
+        records = conform.conform({name: table(trip_table(name)) for name in FLEETS})
+        return conform.attributed_trips(records, table("trip_assignment"), conform.MERGEABLE_COLUMNS)
+
     return [
-        Model(
-            "staging",
-            "trips",
-            lambda _: raw.attributed_trips(),
-            key=["trip_key"],
-            accepted={"service_type": FLEETS},
-        ),
+        Model("staging", "trips", conformed_trips, key=["trip_key"], accepted={"service_type": FLEETS}),
         Model(
             "staging",
             "shifts",
-            lambda _: staging.staged_shifts(raw["driver_shift"]),
+            lambda table: staging.staged_shifts(table("driver_shift")),
             key=["shift_id"],
             required=["shift_start_ts", "effective_end_ts"],
         ),
+        # Trips resolve their vendors here, as the vendor dimension counts trips and so changes with every load.
+        Model("staging", "vendors", lambda table: table("vendor_master"), key=["vendor_id", VALID_FROM]),
     ]
 
 
-def _dimensions(raw: Inputs, settings: Settings) -> list[Model]:
-    vehicles, repairs = raw["fleet_vehicle"], raw["maintenance_event"]
+def _dimensions(settings: Settings) -> list[Model]:
+    def zone_dimension(table: Tables) -> DataFrame:
+        versions = zones.zone_dimension(table("zone_master"), table("zone_poi"))
+        labelled = versions.join(table("boroughs"), "borough_name", "left")
+        return labelled.select(*versions.columns, "borough_code", "is_core_market")
+
+    def vehicle_dimension(table: Tables) -> DataFrame:
+        return fleet.vehicle_dimension(table("fleet_vehicle"), table("garages"), table("maintenance_event"), settings.as_of)
+
     return [
         Model(
             "core",
             "dim_zone",
-            lambda _: zones.zone_dimension(raw["zone_master"], raw["zone_poi"]),
+            zone_dimension,
             key=["zone_key"],
             required=["zone_natural_key", "is_current_version"],
+            accepted={"borough_name": [borough.borough_name for borough in settings.boroughs]},
             assertions=lambda _: [assertions.zone_version_overlap("zone_natural_key")],
         ),
         Model(
             "intermediate",
             "int_zone_attributes",
-            lambda _: zones.zone_attributes(raw["zone_master"], raw["zone_poi"]),
+            lambda table: zones.zone_attributes(_zones(table), table("zone_poi")),
             key=["location_id"],
         ),
         Model(
             "core",
             "dim_driver",
-            lambda table: fleet.driver_dimension(raw["fleet_driver"], table("garages"), settings.as_of),
+            lambda table: fleet.driver_dimension(table("fleet_driver"), table("garages"), settings.as_of),
             key=["driver_key"],
             references={"garage_key": "garages.garage_key"},
         ),
+        Model("core", "dim_vehicle", vehicle_dimension, key=["vehicle_key"], required=["medallion_number"]),
         Model(
             "core",
-            "dim_vehicle",
-            lambda table: fleet.vehicle_dimension(vehicles, table("garages"), repairs, settings.as_of),
-            key=["vehicle_key"],
-            required=["medallion_number"],
+            "fct_maintenance",
+            lambda table: fleet.maintenance_fact(table("maintenance_event"), table("fleet_vehicle")),
+            key=["maintenance_id"],
         ),
-        Model("core", "fct_maintenance", lambda _: fleet.maintenance_fact(repairs, vehicles), key=["maintenance_id"]),
     ]
 
 
-def _trips(raw: Inputs, settings: Settings) -> list[Model]:
-    zone_master, vendor_master = raw["zone_master"], raw["vendor_master"]
+def _trips(settings: Settings) -> list[Model]:
+    per_trip = partial(Model, key=["trip_key"], row_by_row_from="trips")
     return [
-        Model(
+        per_trip(
             "intermediate",
             "int_trips_enriched",
             lambda table: trips.enriched_trips(table("trips")),
-            key=["trip_key"],
             accepted={"airport_fee_status": ["present", "missing", "not_applicable"]},
             assertions=lambda _: [assertions.AIRPORT_FEE_ONLY_ON_YELLOW],
         ),
-        Model(
-            "intermediate",
-            "int_trip_fare_components",
-            lambda table: trips.fare_components(table("trips")),
-            key=["trip_key"],
-        ),
-        Model(
+        per_trip("intermediate", "int_trip_fare_components", lambda table: trips.fare_components(table("trips"))),
+        per_trip(
             "intermediate",
             "int_trip_quality_flags",
-            lambda table: trip_quality.quality_flags(table("trips"), zone_master, settings),
-            key=["trip_key"],
+            lambda table: trip_quality.quality_flags(table("trips"), _zones(table), settings),
         ),
         Model(
             "core",
@@ -149,22 +159,21 @@ def _trips(raw: Inputs, settings: Settings) -> list[Model]:
         Model(
             "core",
             "dim_date",
-            lambda table: dimensions.date_dimension(table("trips"), settings.calendar),
+            lambda table: dimensions.date_dimension(table("trips"), settings.calendar, settings.holidays),
             key=["date_key"],
             required=["calendar_date"],
         ),
         Model(
             "core",
             "dim_vendor",
-            lambda table: dimensions.vendor_dimension(vendor_master, table("trips")),
+            lambda table: dimensions.vendor_dimension(table("vendors"), table("trips")),
             key=["vendor_key"],
             required=["vendor_natural_key"],
         ),
-        Model(
+        per_trip(
             "core",
             "fct_trip",
-            lambda table: trips.trip_fact(table("trips"), zone_master, vendor_master, settings),
-            key=["trip_key"],
+            lambda table: trips.trip_fact(table("trips").drop(*LOAD_STAMPS), _zones(table), table("vendors"), settings),
             required=["is_fleet_attributed"],
             references={
                 "pickup_zone_key": "dim_zone.zone_key",
@@ -180,73 +189,96 @@ def _trips(raw: Inputs, settings: Settings) -> list[Model]:
     ]
 
 
-def _trip_reports(raw: Inputs, settings: Settings) -> list[Model]:
-    zone_master, observations, window = raw["zone_master"], raw["weather_daily"], settings.window
+def _trip_reports(settings: Settings) -> list[Model]:
+    window = settings.window
+
+    def band_profile(table: Tables) -> DataFrame:
+        return demand.with_band_names(demand.band_profile(_fact(table), _zones(table), settings), settings.bands)
+
     return [
         Model(
             "agg",
             "agg_trip_zone_daily",
-            lambda table: demand.zone_daily(_trip_fact(table), _trip_fact(table), zone_master, window),
+            lambda table: demand.zone_daily(_fact(table), _zones(table), window),
             key=["pickup_date", "pickup_location_id"],
         ),
         Model(
             "agg",
             "agg_trip_zone_daypart_dow",
-            lambda table: demand.demand_cube(_trip_fact(table), zone_master, settings),
+            lambda table: demand.demand_cube(_fact(table), _zones(table), settings),
+            key=[
+                *("pickup_location_id", "zone_name", "borough_name", "reporting_region", "zone_class", "is_airport_zone"),
+                *("day_of_week", "is_non_working_day", "daypart_code", "is_peak", "service_type_key"),
+            ],
             required=["trip_count"],
         ),
         Model(
             "agg",
             "agg_trip_band_profile",
-            lambda table: demand.band_profile(_trip_fact(table), zone_master, settings),
+            band_profile,
+            key=[
+                *("distance_band_order", "duration_band_order", "fare_band_order"),
+                *("service_type_key", "pickup_borough", "daypart_code"),
+            ],
+        ),
+        Model(
+            "agg",
+            "agg_od_flow_matrix",
+            lambda table: flows.zone_flows(_fact(table), _zones(table), window),
+            key=[f"{end}_{name}" for end in ("origin", "dest") for name in ("location_id", "zone", "borough", "is_airport")],
         ),
-        Model("agg", "agg_od_flow_matrix", lambda table: flows.zone_flows(_trip_fact(table), zone_master, window)),
         Model(
             "agg",
             "agg_weather_demand_daily",
-            lambda table: weather.weather_demand(observations, _trip_fact(table), zone_master, settings.calendar),
+            lambda table: weather.weather_demand(table("weather_daily"), _fact(table), _zones(table), settings),
             key=["obs_date", "borough_name"],
         ),
         Model(
             "finance",
             "mart_daily_zone_revenue",
-            lambda table: finance.daily_zone_revenue(_trip_fact(table), zone_master, window),
+            lambda table: finance.daily_zone_revenue(_fact(table), _zones(table), window),
+            key=["trip_date", "pickup_location_id"],
             required=["trip_date", "total_revenue"],
             references={"pickup_location_id": "dim_zone.zone_natural_key"},
         ),
         Model(
             "finance",
             "mart_monthly_service_summary",
-            lambda table: finance.monthly_service_summary(_trip_fact(table), table("payment_methods"), window),
+            lambda table: finance.monthly_service_summary(_fact(table), table("payment_methods"), window),
+            key=["trip_month", "service_type", "payment_method_name"],
             required=["trip_month"],
             accepted={"service_type": FLEETS},
         ),
         Model(
             "finance",
             "mart_revenue_component_bridge",
-            lambda table: finance.revenue_component_bridge(_trip_fact(table), zone_master, window),
+            lambda table: finance.revenue_component_bridge(_fact(table), _zones(table), window),
+            key=["trip_month", "service_type_key", "borough_name", "component_name"],
             required=["component_name"],
         ),
         Model(
             "ops",
             "mart_trip_quality_scorecard",
-            lambda table: trip_quality.quality_scorecard(table("trips"), zone_master, raw["vendor_master"], settings),
+            lambda table: trip_quality.quality_scorecard(table("trips"), _zones(table), table("vendors"), settings),
+            key=["trip_month", "vendor_id", "vendor_legal_name", "service_type_key"],
         ),
     ]
 
 
-def _shifts(raw: Inputs, settings: Settings) -> list[Model]:
-    zone_master, sign_ons = raw["zone_master"], raw["driver_shift"]
+def _shifts(settings: Settings) -> list[Model]:
+    def interval_fact(table: Tables) -> DataFrame:
+        intervals = status.close_intervals(status.open_intervals(table("driver_status_event")), table("driver_shift"))
+        return status.interval_fact(intervals, _zones(table), settings.bands)
 
     def shift_fact(table: Tables) -> DataFrame:
-        economics = shifts.shift_economics(sign_ons, _trip_fact(table), raw["fleet_driver"])
+        economics = shifts.shift_economics(table("driver_shift"), _fact(table), table("fleet_driver"))
         return shifts.shift_fact(economics, table("int_shift_occupancy"))
 
     return [
         Model(
             "core",
             "fct_status_interval",
-            lambda _: status.interval_fact(raw.intervals(), zone_master, settings.bands),
+            interval_fact,
             key=["interval_id"],
             accepted={"status_code": lookups.STATUS_CODES},
             assertions=lambda _: [assertions.NEGATIVE_INTERVALS],
@@ -255,7 +287,7 @@ def _shifts(raw: Inputs, settings: Settings) -> list[Model]:
         Model(
             "intermediate",
             "int_shift_occupancy",
-            lambda table: shifts.shift_occupancy(sign_ons, table("fct_status_interval")),
+            lambda table: shifts.shift_occupancy(table("driver_shift"), table("fct_status_interval")),
             key=["shift_id"],
             required=["online_seconds"],
             assertions=lambda _: [assertions.SHIFT_TIME_BUDGET],
@@ -270,12 +302,13 @@ def _shifts(raw: Inputs, settings: Settings) -> list[Model]:
         Model(
             "agg",
             "agg_zone_occupancy_hourly",
-            lambda table: status.zone_hourly(table("fct_status_interval"), zone_master),
+            lambda table: status.zone_hourly(table("fct_status_interval"), _zones(table)),
+            key=["interval_date", "interval_hour", "location_id"],
         ),
         Model(
             "agg",
             "agg_zone_monthly",
-            lambda table: status.zone_monthly(table("fct_status_interval"), zone_master, settings.window),
+            lambda table: status.zone_monthly(table("fct_status_interval"), _zones(table), settings.window),
             key=["month_start_date", "zone_natural_key"],
             required=["month_start_date", "zone_natural_key"],
             assertions=lambda table: [
@@ -286,24 +319,37 @@ def _shifts(raw: Inputs, settings: Settings) -> list[Model]:
     ]
 
 
-def _fleet_reports(raw: Inputs, settings: Settings) -> list[Model]:
+def _fleet_reports(settings: Settings) -> list[Model]:
     return [
-        Model("agg", "agg_driver_daily", lambda table: rollups.driver_daily(table("fct_shift"), raw["fleet_driver"])),
-        Model("agg", "agg_driver_monthly", lambda table: rollups.driver_monthly(table("agg_driver_daily"))),
+        Model(
+            "agg",
+            "agg_driver_daily",
+            lambda table: rollups.driver_daily(table("fct_shift"), table("fleet_driver")),
+            key=["shift_date", "driver_key"],
+        ),
+        Model(
+            "agg",
+            "agg_driver_monthly",
+            lambda table: rollups.driver_monthly(table("agg_driver_daily")),
+            key=["month_start_date", "driver_key"],
+        ),
         Model(
             "agg",
             "agg_vehicle_daily",
-            lambda table: rollups.vehicle_daily(table("fct_shift"), raw["fleet_vehicle"]),
+            lambda table: rollups.vehicle_daily(table("fct_shift"), table("fleet_vehicle")),
+            key=["shift_date", "vehicle_key"],
         ),
         Model(
             "agg",
             "agg_vehicle_monthly",
-            lambda table: rollups.vehicle_monthly(table("agg_vehicle_daily"), raw["maintenance_event"]),
+            lambda table: rollups.vehicle_monthly(table("agg_vehicle_daily"), table("maintenance_event")),
+            key=["month_start_date", "vehicle_key"],
         ),
         Model(
             "agg",
             "agg_garage_monthly",
             lambda table: rollups.garage_monthly(table("agg_vehicle_monthly"), table("garages")),
+            key=["month_start_date", "garage_key"],
         ),
         Model(
             "ops",

@@ -11,10 +11,10 @@ from meterhouse.models import finance
 from meterhouse.models.conform import unique_trips
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
-from meterhouse.sources.merged_table import MergedTable
 from meterhouse.sources.warehouse import Warehouse
 
 PUBLISHED = "finance.published_daily_zone_revenue"
+FIRST_EDITION = "finance.first_daily_zone_revenue"
 
 
 def finance_window_restatement(
@@ -30,13 +30,15 @@ def finance_window_restatement(
     If nothing is published yet, the first edition is made from the records loaded before
     ``first_published``, with the usual window. The restated edition's window starts at
     ``restate_from``. It replaces the published one in a single commit, and the result compares it
-    with the first edition, so restating again gives the same table and the same account.
+    with the first edition. That is kept as a table of its own, so restating again gives the same account.
     """
-    inputs, published = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir).merged(PUBLISHED)
-    zone_master = inputs["zone_master"]
-    if not published.exists:
-        known_then = inputs.records_loaded(before=first_published).where(settings.window.holds_time("pickup_datetime"))
-        published.replace(finance.daily_zone_revenue(unique_trips(known_then), zone_master, settings.window))
-    wider = DateRange(restate_from, settings.window.end)
-    published.replace(finance.daily_zone_revenue(inputs.trips(wider), zone_master, wider))
-    return finance.restatement_changes(MergedTable(spark, published.path, as_of=1).read(), published.read())
+    inputs, warehouse = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir)
+    zone_master, window = inputs["zone_master"], settings.window
+    if not warehouse.merged(PUBLISHED).exists:
+        known_then = inputs.records_loaded(before=first_published).where(window.holds_time("pickup_datetime"))
+        warehouse.write(PUBLISHED, finance.daily_zone_revenue(unique_trips(known_then), zone_master, window))
+    if not warehouse.merged(FIRST_EDITION).exists:
+        warehouse.write(FIRST_EDITION, warehouse.read(PUBLISHED))
+    wider = DateRange(restate_from, window.end)
+    restated = warehouse.write(PUBLISHED, finance.daily_zone_revenue(inputs.trips(wider), zone_master, wider))
+    return finance.restatement_changes(warehouse.read(FIRST_EDITION), restated)

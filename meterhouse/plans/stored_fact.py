@@ -5,34 +5,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import local_time
-from meterhouse.functions.trips import trip_month
-from meterhouse.models.conform import PREFERENCE, TRIP_COLUMNS, attributed_trips
+from meterhouse.functions.trips import trip_key, trip_month
+from meterhouse.models.conform import MERGEABLE_COLUMNS, PREFERENCE, TIMES, attributed_trips, unique_trips
 from meterhouse.models.trips import FACT_NAMES, trip_fact
 from meterhouse.models.weather import with_weather
 from meterhouse.operators.dedup import upsert
 from meterhouse.quality import rules
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
-from meterhouse.sources.merged_table import MergedTable, parts_of
-from meterhouse.sources.schemas import LOAD_STAMPS
+from meterhouse.sources.merged_table import MergedTable, keys_of, parts_of
+from meterhouse.sources.warehouse import laid_out
 
 _MARK_WHILE_EMPTY = datetime(1900, 1, 1)
 _ALWAYS_STORED = ("trip_key", "pickup_datetime", "pickup_date", "pickup_location_id")
 _FACT_PREFERENCE = tuple(FACT_NAMES.get(name, name) for name in PREFERENCE)
+_BATCH_STAMPS = ("first_batch", "kept_batch")
 
 
 @dataclass(frozen=True)
 class StoredTripFact:
     """The trip fact, partitioned by pickup month and maintained by ``load_newer`` or by ``merge``.
 
-    A trip's key fixes its month, so a load reads and rewrites only the months it touches, and
-    commits them together. A stopped load can simply be repeated.
+    A trip's key fixes its month, so a load looks for stored trips only in the months it touches. It
+    writes just the trips that are new or replaced, in one commit. A stopped load can simply be repeated.
 
     Attributes:
         inputs: supplies the assignments and master data.
@@ -44,10 +45,6 @@ class StoredTripFact:
     settings: Settings = DEFAULTS
     columns: Sequence[str] | None = None
 
-    def create(self, records: DataFrame) -> None:
-        """Store all trips of the records in a new table."""
-        self.table.replace_parts(self._fact_rows(self._trips(records)), trip_month(), [])
-
     def load_newer(self, records: DataFrame, full_refresh: bool = False) -> None:
         """Add the trips picked up after the newest stored pickup, stamped with this run's number.
 
@@ -60,16 +57,17 @@ class StoredTripFact:
         mark_second = mark.replace(microsecond=0)
         run = 1 if full_refresh else (table.last_batch or 0) + 1
 
-        def newer_trips(candidates: DataFrame) -> DataFrame:
-            return self._trips(candidates.where(pickup >= local_time(mark_second))).where(pickup > local_time(mark))
-
-        rows = self._fact_rows(newer_trips(records)).withColumn("load_run", F.lit(run))
-        if last_month:
-            # A key fixes the pickup second, so only trips in the mark's own second can be stored already.
-            resent = newer_trips(records.where(pickup < local_time(mark_second + timedelta(seconds=1))))
-            kept = table.read(last_month).join(resent, "trip_key", "left_anti")
-            rows = kept.unionByName(rows, allowMissingColumns=True)
-        table.replace_parts(rows, trip_month(), table.parts if full_refresh else last_month, run)
+        candidates = records.where(pickup >= local_time(mark_second))
+        assignments = self.inputs.assignments(keys_of(candidates, trip_key()) if last_month else None)
+        trips = attributed_trips(candidates, assignments).where(pickup > local_time(mark))
+        rows = self._fact_rows(trips).withColumn("load_run", F.lit(run))
+        if not last_month:
+            table.replace(*laid_out(rows, "pickup_datetime"), run)
+            return
+        # A key fixes the pickup second, so only trips in the mark's own second can be stored already.
+        same_second = unique_trips(candidates.where(pickup < local_time(mark_second + timedelta(seconds=1))), TIMES)
+        resent = partial(keys_of, same_second.where(pickup > local_time(mark)), "trip_key")
+        table.excerpt(resent, last_month).replace(rows, ["trip_key"], trip_month(), run)
 
     def merge(self, records: DataFrame, batch: int) -> None:
         """Merge one batch of records by key, however old their pickups.
@@ -77,24 +75,28 @@ class StoredTripFact:
         Stored rows keep what decided between their records, so earlier batches are never read
         again and the table always holds the trips of a full refresh.
         """
-        table, trips = self.table, self._trips(records, *LOAD_STAMPS)
-        stamps = {"first_batch": F.lit(batch), "kept_batch": F.lit(batch)}
-        rows, months = self._fact_rows(trips, *_FACT_PREFERENCE).withColumns(stamps), []
-        if table.exists:
-            months = parts_of(records, trip_month())
-            rows = upsert(table.read(months), rows, "trip_key", _FACT_PREFERENCE, keep_least=["first_batch"])
-        audit = partial(rules.validate, table.path, rules=[rules.unique("trip_key")])
-        table.replace_parts(rows, trip_month(), months, batch, audit)
+        table, keys = self.table, cache(partial(keys_of, records, trip_key()))
+        months, touched = (parts_of(records, trip_month()), keys()) if table.exists else (None, None)
+        trips = attributed_trips(records, self.inputs.assignments(touched), MERGEABLE_COLUMNS)
+        rows = self._fact_rows(trips, *_FACT_PREFERENCE).withColumns(dict.fromkeys(_BATCH_STAMPS, F.lit(batch)))
+        rivals = table.excerpt(keys, months)
+        if rivals.stored is not None:
+            rows = upsert(rivals.stored, rows, "trip_key", _FACT_PREFERENCE, keep_least=["first_batch"])
+
+        def audit(draft: MergedTable) -> None:
+            rules.validate(table.path, draft.read(months, touched), [rules.unique("trip_key")])
+
+        rivals.replace(rows, ["trip_key"], trip_month(), batch, audit)
 
     def backfill_weather(self) -> None:
         """Give every stored row its day's weather. Nothing is committed if the row count would change."""
         table, stored = self.table, self.table.read()
-        audit = partial(rules.validate, table.path, rules=[rules.row_count(stored.count())])
-        rows = with_weather(stored, self.inputs["zone_master"], self.inputs["weather_daily"])
-        table.replace_parts(rows, trip_month(), table.parts, table.last_batch, audit)
 
-    def _trips(self, records: DataFrame, *stamps: str) -> DataFrame:
-        return attributed_trips(records, self.inputs["trip_assignment"], (*TRIP_COLUMNS, *stamps))
+        def audit(draft: MergedTable) -> None:
+            rules.validate(table.path, draft.read(), [rules.row_count(stored.count())])
+
+        rows = with_weather(stored, self.inputs["zone_master"], self.inputs["weather_daily"])
+        table.replace(rows, trip_month(), table.last_batch, audit)
 
     def _fact_rows(self, trips: DataFrame, *needed: str) -> DataFrame:
         fact = trip_fact(trips, self.inputs["zone_master"], self.inputs["vendor_master"], self.settings)

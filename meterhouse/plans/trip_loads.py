@@ -11,8 +11,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.models.trips import trip_fact
+from meterhouse.models.weather import WEATHER_COLUMNS
 from meterhouse.plans.stored_fact import StoredTripFact
 from meterhouse.queries.inputs import Inputs
+from meterhouse.settings import DEFAULTS, Settings
 from meterhouse.sources.warehouse import Warehouse
 
 # Replays split the load history on these days unless told otherwise.
@@ -57,11 +60,16 @@ def fct_trip_late_upsert(
     return table.read().selectExpr(*columns, "_source_file AS source_file", "first_batch", "kept_batch")
 
 
-def fct_trip_weather_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add the day's weather to a stored trip fact, first storing the fact if there is none."""
-    inputs, table = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir).merged("replay.fct_trip_weather")
-    fact = StoredTripFact(table, inputs, columns=("trip_key", "pickup_date", "total_amount"))
-    if not table.exists:
-        fact.create(inputs.records())
+def fct_trip_weather_backfill(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add the day's weather to a stored trip fact, first storing the fact if there is none.
+
+    That fact has every column that needs neither dispatch nor the vendor master.
+    """
+    name, inputs, warehouse = "replay.fct_trip_weather", Inputs(spark, source_dir), Warehouse(spark, warehouse_dir)
+    if not warehouse.merged(name).exists:
+        warehouse.write(name, trip_fact(inputs.trips(), inputs["zone_master"], None, settings), "pickup_date")
+    fact = StoredTripFact(warehouse.merged(name), inputs, settings)
     fact.backfill_weather()
-    return table.read().drop("pickup_datetime", "pickup_location_id")
+    return fact.table.read().select("trip_key", "pickup_date", "total_amount", *WEATHER_COLUMNS)

@@ -37,6 +37,10 @@ class Rule:
         """The same rule, logged when it is broken but not stopping the job."""
         return replace(self, is_fatal=False)
 
+    def on(self, view: Callable[[DataFrame], DataFrame]) -> Rule:
+        """The same rule for a table that ``view`` brings into the expected shape."""
+        return replace(self, violations=lambda table: self.violations(view(table)))
+
 
 class Outcome(NamedTuple):
     """How often a rule was broken."""
@@ -85,6 +89,15 @@ def unique(*columns: str) -> Rule:
     return Rule(f"unique({', '.join(columns)})", lambda table: repeated_keys(table, *columns))
 
 
+def unique_values(column: str) -> Rule:
+    """No value of the column occurs twice. Nulls are ignored, and every row that shares a value counts."""
+
+    def violations(table: DataFrame) -> DataFrame:
+        return repeated_keys(table.dropna(subset=column), column)
+
+    return Rule(f"unique_values({column})", violations, counted_by="row_count")
+
+
 def primary_key(column: str) -> list[Rule]:
     """The column is unique and always filled."""
     return [unique(column), not_null(column)]

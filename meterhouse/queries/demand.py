@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.models import demand, flows, weather
+from meterhouse.models import demand, flows, for_hire, weather
+from meterhouse.models.conform import METERED_COLUMNS
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
+from meterhouse.sources.warehouse import Warehouse
 
 
 def agg_trip_zone_daily(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily demand per pickup zone, with earlier values, rolling figures and the day's revenue rank."""
     inputs, window = Inputs(spark, source_dir), settings.window
-    assigned = inputs.assigned_trips(window, ["pickup_datetime", "pickup_location_id"])
-    return demand.zone_daily(inputs.metered_trips(window), assigned, inputs["zone_master"], window)
+    return demand.zone_daily(inputs.attributed_trips(window, METERED_COLUMNS), inputs["zone_master"], window)
 
 
 def agg_trip_zone_daily_dense(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,7 +49,7 @@ def agg_weather_demand_daily(spark: SparkSession, source_dir: str, settings: Set
     """Demand against weather per borough and day, keeping days without trips."""
     inputs = Inputs(spark, source_dir)
     trips = inputs.metered_trips(settings.calendar)
-    return weather.weather_demand(inputs["weather_daily"], trips, inputs["zone_master"], settings.calendar)
+    return weather.weather_demand(inputs["weather_daily"], trips, inputs["zone_master"], settings)
 
 
 def agg_od_flow_matrix(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,3 +67,13 @@ def agg_borough_od_monthly(spark: SparkSession, source_dir: str, settings: Setti
 def zone_flow_rank(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where cabs drift in the long run if they follow fares from zone to zone."""
     return flows.flow_rank(Inputs(spark, source_dir).metered_trips(settings.window), settings)
+
+
+def for_hire_feed_onboarding(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Stage the booking platforms' trips, and put their daily zone volume beside the taxi fleets'."""
+    inputs, window = Inputs(spark, source_dir), settings.window
+    staged = for_hire.staged_trips(inputs["for_hire_tripdata"])
+    stored = Warehouse(spark, warehouse_dir).write("staging.for_hire_trips", staged, "pickup_datetime")
+    return for_hire.daily_zone_volume(inputs.trip_outlines(window), stored, inputs["zone_master"], window)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.models import dimensions, zones
+from meterhouse.models import dimensions, finance, zones
+from meterhouse.quality import rules
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
 from meterhouse.sources import lookups, seeds
@@ -14,7 +15,7 @@ from meterhouse.sources.warehouse import Warehouse
 def dim_date(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar with holiday and working-day flags, and the trips loaded for each day."""
     trips = Inputs(spark, source_dir).trip_outlines(settings.calendar)
-    return dimensions.date_dimension(trips, settings.calendar).drop("holiday_name")
+    return dimensions.date_dimension(trips, settings.calendar, settings.holidays).drop(*dimensions.HOLIDAY_LABELS)
 
 
 def dim_zone(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,6 +59,13 @@ def dim_service_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimensions.with_trip_count(lookups.service_types(spark), trips, "service_type")
 
 
+def dim_fare_regime(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the surcharge rates with the days they apply, and the trips charged under each."""
+    regimes = finance.fare_regime_dimension(Inputs(spark, source_dir).trips(), lookups.fare_regimes(spark))
+    checks = rules.primary_key("fare_regime_key")
+    return Warehouse(spark, warehouse_dir).write("core.dim_fare_regime", regimes, checks=checks)
+
+
 def load_seed_bands(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, seeds_dir: str | None = None
 ) -> DataFrame:

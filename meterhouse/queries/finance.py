@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterhouse.functions.numbers import total_cents
+from meterhouse.functions.trips import trip_month
 from meterhouse.models import finance, legacy
-from meterhouse.quality import rules
+from meterhouse.models.conform import judged_records
+from meterhouse.quality import assertions, rules
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
 from meterhouse.sources import lookups
@@ -24,7 +28,7 @@ def mart_daily_zone_revenue(
         rules.not_null("total_revenue"),
         rules.references("pickup_location_id", zone_master, "location_id"),
     ]
-    return rules.validate(name, Warehouse(spark, warehouse_dir).write(name, revenue), checks)
+    return Warehouse(spark, warehouse_dir).write(name, revenue, checks=checks)
 
 
 def mart_zone_daypart_revenue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,6 +63,25 @@ def mart_revenue_component_bridge(
     return Warehouse(spark, warehouse_dir).write("finance.mart_revenue_component_bridge", bridge)
 
 
+def finance_trip_reconciliation(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish what becomes of every landed record on its way to finance's revenue table.
+
+    This explains why operations and finance count different trips for a month. The records that
+    aren't reported are kept in ``finance.excluded_records``, identical ones as one row with their count.
+    """
+    inputs, warehouse, window = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir), settings.window
+    fates = finance.dispositions(judged_records(inputs.records()), inputs["zone_master"], window)
+    warehouse.write("finance.excluded_records", fates.where(F.col("disposition") != finance.REPORTED))
+    account = fates.groupBy(trip_month(), "service_type", "disposition").agg(
+        F.sum("row_count").alias("row_count"),
+        total_cents(F.col("total_amount") * F.col("row_count")).alias("total_amount"),
+    )
+    agrees = assertions.reported_revenue(finance.daily_zone_revenue(inputs.trips(window), inputs["zone_master"], window))
+    return warehouse.write("finance.trip_reconciliation", account, checks=[agrees])
+
+
 def fare_regime_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Charged surcharges against the regulated rate in force, to find meters with outdated rates."""
     return finance.fare_regime_variance(Inputs(spark, source_dir).trips(), lookups.fare_regimes(spark))

@@ -49,7 +49,8 @@ def downtime_daily_expand(spark: SparkSession, source_dir: str) -> DataFrame:
 def int_shift_economics(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each shift earned and cost; unlike the shift fact it needs no status stream."""
     inputs = Inputs(spark, source_dir)
-    return shifts.shift_economics(inputs["driver_shift"], inputs.assigned_trips(), inputs["fleet_driver"])
+    trips = inputs.assigned_trips(columns=shifts.TAKINGS_INPUTS)
+    return shifts.shift_economics(inputs["driver_shift"], trips, inputs["fleet_driver"])
 
 
 def _shift_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def fct_shift(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     table ``violations.unlisted_shifts``.
     """
     name, inputs, warehouse = "core.fct_shift", Inputs(spark, source_dir), Warehouse(spark, warehouse_dir)
-    stored = rules.validate(name, warehouse.write(name, _shift_fact(spark, source_dir)), [rules.unique("shift_id")])
+    stored = warehouse.write(name, _shift_fact(spark, source_dir), checks=[rules.unique("shift_id")])
     unlisted = shifts.unlisted_shifts(inputs["driver_shift"], inputs["fleet_driver"], inputs["fleet_vehicle"])
     if count := warehouse.write("violations.unlisted_shifts", unlisted).count():
         log.warning("%s has %d shifts with an unknown driver or vehicle", name, count)
@@ -113,7 +114,7 @@ def mart_driver_scorecard(
     """Publish drivers ranked by revenue per online hour, fleet-wide and within their garage."""
     name = "ops.mart_driver_scorecard"
     scorecard = scorecards.driver_scorecard(agg_driver_monthly(spark, source_dir), settings.ranking_floor_hours)
-    return rules.validate(name, Warehouse(spark, warehouse_dir).write(name, scorecard), [rules.unique("driver_key")])
+    return Warehouse(spark, warehouse_dir).write(name, scorecard, checks=[rules.unique("driver_key")])
 
 
 def mart_vehicle_scorecard_monthly(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -125,4 +126,4 @@ def mart_vehicle_utilisation(spark: SparkSession, source_dir: str, warehouse_dir
     """Publish each vehicle's use and net earnings over the whole period."""
     name = "ops.mart_vehicle_utilisation"
     totals = scorecards.vehicle_utilisation(agg_vehicle_monthly(spark, source_dir), dim_vehicle(spark, source_dir))
-    return rules.validate(name, Warehouse(spark, warehouse_dir).write(name, totals), [rules.unique("vehicle_key")])
+    return Warehouse(spark, warehouse_dir).write(name, totals, checks=[rules.unique("vehicle_key")])

@@ -44,11 +44,16 @@ class Inputs(RawTables):
 
     def metered_trips(self, window: DateRange | None = None) -> DataFrame:
         """One row per trip, for queries that also need its distance or total."""
-        return conform.metered_trips(self.records(window))
+        return conform.unique_trips(self.records(window), conform.METERED_COLUMNS)
 
-    def attributed_trips(self) -> DataFrame:
-        """One row per trip with all its columns, and those of its assignment if it has one."""
-        return conform.attributed_trips(self.records(), self["trip_assignment"])
+    def assignments(self, trip_keys: DataFrame | None = None) -> DataFrame:
+        """Dispatch's assignments, or only those of the given trips."""
+        assignments = self["trip_assignment"]
+        return assignments if trip_keys is None else assignments.join(trip_keys, "trip_key", "semi")
+
+    def attributed_trips(self, window: DateRange | None = None, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+        """One row per trip with the given columns, and those of its assignment if it has one."""
+        return conform.attributed_trips(self.records(window), self["trip_assignment"], columns)
 
     def assigned_trips(self, window: DateRange | None = None, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
         """The trips that dispatch assigned, with the given columns and those of their assignment."""

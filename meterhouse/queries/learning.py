@@ -35,7 +35,7 @@ def learn_weather_demand(spark: SparkSession, source_dir: str, settings: Setting
     """Each borough's daily trips in the held-out month, predicted from calendar and weather."""
     inputs = Inputs(spark, source_dir)
     trips = inputs.trip_outlines(settings.window)
-    return predict_demand(inputs["weather_daily"], trips, inputs["zone_master"], _last_month(settings), settings.window)
+    return predict_demand(inputs["weather_daily"], trips, inputs["zone_master"], _last_month(settings), settings)
 
 
 def cluster_zone_demand_profiles(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,11 +4,11 @@ SELECT pickup_date, pickup_location_id, zone_label AS zone_name, borough_name,
 FROM (
     SELECT service_type AS service, pickup_date, pickup_location_id FROM trip_details
     UNION ALL
-    SELECT 'for_hire', min(dropoff_datetime)::DATE, dropoff_location_id
-    FROM trip_records
-    GROUP BY service_type || vendor_id, date_trunc('second', dropoff_datetime),
-        date_trunc('second', dropoff_datetime + (dropoff_datetime - pickup_datetime)), dropoff_location_id,
-        pickup_location_id, trip_distance::VARCHAR::DECIMAL(38, 2), fare_amount::VARCHAR::DECIMAL(38, 2)
+    SELECT 'for_hire', min(pickup_datetime)::DATE, pulocationid
+    FROM for_hire_tripdata
+    GROUP BY upper(trim(ifnull(hvfhs_license_num, ''))), date_trunc('second', pickup_datetime),
+        date_trunc('second', dropoff_datetime), pulocationid, dolocationid, trip_miles::VARCHAR::DECIMAL(38, 2),
+        CASE WHEN base_passenger_fare != 0 THEN base_passenger_fare < 0 ELSE ifnull(tips, 0) < 0 END
 )
 LEFT JOIN LATERAL (
     SELECT * FROM zone_master

@@ -18,8 +18,8 @@ def fct_status_interval(
     """Publish the status stream as intervals, and report how many of them are negative."""
     name, inputs = "core.fct_status_interval", Inputs(spark, source_dir)
     fact = status.interval_fact(inputs.intervals(), inputs["zone_master"], settings.bands)
-    stored = Warehouse(spark, warehouse_dir).write(name, fact, monthly_by="interval_date")
-    return rules.validate(name, stored, [rules.forbid("negative_intervals", "is_negative_interval").as_report()])
+    checks = [rules.forbid("negative_intervals", "is_negative_interval").as_report()]
+    return Warehouse(spark, warehouse_dir).write(name, fact, "interval_date", checks)
 
 
 def int_shift_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,9 +41,12 @@ def agg_zone_monthly(
     name, inputs = "agg.agg_zone_monthly", Inputs(spark, source_dir)
     zone_master = inputs["zone_master"]
     intervals = materialize(inputs.intervals().select(*status.ZONE_TABLE_INPUTS), "intervals")
-    stored = Warehouse(spark, warehouse_dir).write(name, status.zone_monthly(intervals, zone_master, settings.window))
-    reconciles = assertions.zone_monthly_hours(status.zone_hourly(intervals, zone_master), settings.window)
-    return rules.validate(name, stored, [rules.unique("month_start_date", "zone_natural_key"), reconciles])
+    monthly = status.zone_monthly(intervals, zone_master, settings.window)
+    checks = [
+        rules.unique("month_start_date", "zone_natural_key"),
+        assertions.zone_monthly_hours(status.zone_hourly(intervals, zone_master), settings.window),
+    ]
+    return Warehouse(spark, warehouse_dir).write(name, monthly, checks=checks)
 
 
 def approx_zone_monthly_distincts(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from meterhouse.functions.bands import Bands
 from meterhouse.functions.clock import DateRange
-from meterhouse.sources.seeds import packaged_bands
+from meterhouse.sources.lookups import BOROUGHS
+from meterhouse.sources.seeds import Borough, Holiday, packaged_bands, packaged_holidays
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,8 @@ class Settings:
         max_plausible_mph: faster trips are flagged.
         ranking_floor_hours: scorecards flag drivers and vehicles with fewer online hours.
         bands: the analysts' dayparts and distance, duration and fare bands.
+        holidays: the days besides weekends on which demand follows no working day.
+        boroughs: the boroughs that zones may name.
     """
 
     window: DateRange = DateRange(date(2024, 1, 1), date(2024, 7, 1))
@@ -31,6 +34,13 @@ class Settings:
     max_plausible_mph: float = 80.0
     ranking_floor_hours: float = 40.0
     bands: Bands = field(default_factory=packaged_bands)
+    holidays: tuple[Holiday, ...] = field(default_factory=packaged_holidays)
+    boroughs: tuple[Borough, ...] = tuple(map(Borough, BOROUGHS))
+
+    def years_without_holidays(self) -> list[int]:
+        """The years of the report window for which no holiday is listed."""
+        years = range(self.window.start.year, (self.window.end - timedelta(days=1)).year + 1)
+        return sorted(set(years) - {holiday.holiday_date.year for holiday in self.holidays})
 
 
 DEFAULTS = Settings()

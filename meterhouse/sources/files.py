@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Files:
     """The few Hadoop file system calls that the jobs need."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsc.hadoopConfiguration()
 
@@ -26,9 +29,10 @@ class Files:
         return system.exists(location)
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
-        """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
+        """The sorted paths within a folder that match a glob pattern; none if the folder is missing."""
         system, location = self._locate(f"{folder}/{pattern}")
-        return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+        paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
     def absolute(self, path: str) -> str:
         """The path with its file system and from its root."""
@@ -49,11 +53,10 @@ class Files:
                 return False
         return True
 
-    def signature(self, path: str) -> tuple[int, int, int]:
-        """File count, bytes and modification time of a file or folder; a new load changes them."""
-        system, location = self._locate(path)
-        content = system.getContentSummary(location)
-        return content.getFileCount(), content.getLength(), system.getFileStatus(location).getModificationTime()
+    def signature(self, path: str) -> str:
+        """A digest of the name, size and time of every file at ``path``; any load or correction changes it."""
+        listing = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -84,10 +87,13 @@ class Files:
         if not system.rename(self._path(path), target):
             raise OSError(f"could not rename {path} to {new_path}")
 
-    def create_temporary_folder(self, parent: str, label: str) -> str:
-        """Make a new, uniquely named folder in ``parent`` that lasts as long as the application."""
+    def create_temporary_folder(self, parent: str, label: str, until: ExitStack | None = None) -> str:
+        """Make a new, uniquely named folder in ``parent``. It lasts until the stack closes or the application ends."""
         folder = f"{parent}/{label}-{uuid4().hex}"
         system, location = self._locate(folder)
         system.mkdirs(location)
-        system.deleteOnExit(location)
+        if until is None:
+            system.deleteOnExit(location)
+        else:
+            until.callback(system.delete, location, True)
         return folder

@@ -14,6 +14,7 @@ OPEN_END = date(2099, 12, 31)
 
 AIRPORT_ZONES = (1, 132, 138)
 UNRESOLVED_BOROUGHS = ("Unknown", "N/A")
+BOROUGHS = ("Corvane", "Eldermoor", "Quillhaven", "Brask Heights", "Tessim Island", "Ouvré Field", *UNRESOLVED_BOROUGHS)
 DEMAND_TIERS = ("very_high", "high", "moderate", "low")
 STATUS_CODES = ("LOGIN", "AVAILABLE", "DISPATCHED", "ON_TRIP", "BREAK", "LOGOUT")
 LEASE_TYPES = ("lease_daily", "lease_weekly", "owner_operator")
@@ -85,21 +86,6 @@ FARE_REGIMES = (
     ("APT-2023", "airport_access_fee", 1.75, "yellow", date(2023, 12, 1), OPEN_END),
 )
 
-# Public holidays, and city events that move demand as much.
-HOLIDAYS = {
-    date(2024, 1, 1): "New Year's Day",
-    date(2024, 1, 15): "Martin Luther King Jr. Day",
-    date(2024, 2, 19): "Presidents' Day",
-    date(2024, 3, 17): "St Patrick's Day Parade",
-    date(2024, 4, 8): "Solar eclipse",
-    date(2024, 5, 27): "Memorial Day",
-    date(2024, 6, 19): "Juneteenth",
-    date(2024, 7, 4): "Independence Day",
-    date(2024, 9, 2): "Labor Day",
-    date(2024, 11, 28): "Thanksgiving Day",
-    date(2024, 12, 25): "Christmas Day",
-}
-
 
 def payment_methods(spark: SparkSession) -> DataFrame:
     """One row per payment code."""

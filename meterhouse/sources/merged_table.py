@@ -1,25 +1,38 @@
-"""A Parquet table whose partitions are replaced together or not at all.
+"""A Parquet table that changes completely or not at all.
 
-Overwriting partitions in place loses rows if a job dies between dropping the old files and moving
-in the new ones. Here each change writes its partitions to a new folder and then adds one small
-commit file that says which folder holds each partition. Until that file exists, readers and
-restarted jobs see the table as it was. There is one writer at a time.
+Overwriting files in place loses the table if a job dies or its result fails a test. Here each change
+is written to a new folder and checked, and then one small commit file lists the folders that count.
+Until that file exists, readers and restarted jobs see the table as it was. There is one writer at a time.
+
+A batch writes only the rows that it adds and those that it retires, and readers leave the retired
+ones out. So its cost follows its own size and not the table's.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from copy import copy
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.sources.files import Files
 from meterhouse.sources.inline import inline_table
+from meterhouse.sources.scratch import materialize
+
+# A partition that batches have spread over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_PART = 64
+
+_PART, _RETIRED, _COMMIT = "part", "retired", "_commit"
 
-_PART = "part"
+# Sees the table as it will be. If it raises, nothing changes; what it returns is kept as the table's note.
+Audit = Callable[["MergedTable"], dict | None]
 
 
 def parts_of(rows: DataFrame, part: Column) -> list[str]:
@@ -27,30 +40,51 @@ def parts_of(rows: DataFrame, part: Column) -> list[str]:
     return sorted(row[0] for row in rows.select(part.cast("string")).distinct().collect())
 
 
+def keys_of(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The distinct values of the columns, stored, so that a small batch finds its rows without shuffling a table."""
+    return broadcast_if_small(materialize(rows.select(*columns).distinct(), "keys"))
+
+
 class MergedTable:
-    """The table at ``path``, as of its latest commit or of the numbered one, counted from 1."""
+    """The table at ``path``, as of its latest commit."""
 
-    def __init__(self, spark: SparkSession, path: str, as_of: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self._files = Files(spark)
-        self._commit = {"number": 0, "batch": None, "schema": None, "folders": {}}
-        if number := as_of or self._count_commits():
+        self._commit = {"number": 0, "batch": None, "note": None, "created": "", "version": "", "folders": []}
+        self._all_rows: DataFrame | None = None
+        if number := self._count_commits():
             self._commit = json.loads(self._files.read_text(self._commit_file(number)))
 
+    @property
+    def commits(self) -> int:
+        """The number of commits so far."""
+        return self._commit["number"]
+
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._commit["number"] > 0
+        return self.commits > 0
 
     @property
     def parts(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._commit["folders"])
+        return sorted(set(map(_part_of, self._commit["folders"])))
+
+    @property
+    def version(self) -> str:
+        """A name for the present rows, which sorts after those of all earlier ones."""
+        return self._commit["version"]
+
+    @property
+    def note(self) -> dict | None:
+        """What the audit of the latest change returned."""
+        return self._commit["note"]
 
     @property
     def last_batch(self) -> int | None:
-        """The batch number given with the latest commit."""
+        """The batch number given with the latest change."""
         return self._commit["batch"]
 
     def holds(self, batch: int) -> bool:
@@ -59,58 +93,105 @@ class MergedTable:
             raise RuntimeError(f"{self.path} is ahead of the stream's checkpoint, which must have been replaced")
         return batch == self.last_batch
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all."""
+    def read(self, parts: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. With ``keys``, only those that match one of its rows."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        paths = [self._folder(part) for part in self.parts if parts is None or part in parts]
-        return self._scan(paths, StructType.fromJson(self._commit["schema"]))
-
-    def read_with(self, rows: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
-        """The given rows, and the same columns of the stored rows of these partitions if there are any."""
-        return self.read(parts).select(*rows.columns).union(rows) if self.exists else rows
+        folders = [folder for folder in self._commit["folders"] if parts is None or _part_of(folder) in parts]
+        if parts is not None or keys is not None:
+            return self._standing_rows(folders, keys)
+        if self._all_rows is None:
+            self._all_rows = self._standing_rows(folders)
+        return self._all_rows
+
+    def written_since(self, version: str) -> DataFrame | None:
+        """The rows that were written after ``version``; None if the whole table has been replaced since."""
+        if self._commit["created"] > version:
+            return None
+        return self._standing_rows([name for name in self._commit["folders"] if name.partition("/")[0] > version])
+
+    def excerpt(self, keys: Callable[[], DataFrame], parts: Collection[str] | None = None) -> Excerpt:
+        """The rows of these partitions that a batch affects. Its ``keys`` aren't computed for a new table."""
+        return Excerpt(self, materialize(self.read(parts, keys()), "excerpt") if self.exists else None)
+
+    def replace(
+        self, rows: DataFrame, part: Column | None = None, batch: int | None = None, audit: Audit | None = None
+    ) -> None:
+        """Replace all rows. They may be computed from the table itself."""
+        version = self._new_version()
+        folders = self._write(version, rows, part)
+        self._publish(rows, batch, audit, folders=folders, created=version, version=version)
 
     def replace_parts(
-        self,
-        rows: DataFrame,
-        part: Column,
-        parts: Collection[str],
-        batch: int | None = None,
-        audit: Callable[[DataFrame], object] | None = None,
+        self, rows: DataFrame, part: Column | None, parts: Collection[str], batch: int | None = None, audit: Audit | None = None
     ) -> None:
-        """Replace the partitions ``parts`` by ``rows``, which may be computed from the table itself.
-
-        ``audit`` sees the written rows before they are committed; if it raises, nothing changes.
-        """
-        folder = uuid4().hex
-        rows.withColumn(_PART, part).write.parquet(f"{self.path}/{folder}", partitionBy=_PART)
-        written = self._parts_in(folder)
-        kept = {name: place for name, place in self._commit["folders"].items() if name not in parts}
-        if clashes := kept.keys() & written:
+        """Replace the partitions ``parts`` by ``rows`` and keep the others."""
+        version = self._new_version()
+        written = self._write(version, rows, part)
+        kept = [folder for folder in self._commit["folders"] if _part_of(folder) not in parts]
+        if clashes := set(map(_part_of, kept)) & set(map(_part_of, written)):
             raise ValueError(f"rows fall in partitions that aren't being replaced: {sorted(clashes)}")
-        if audit:
-            audit(self._scan([f"{self.path}/{folder}"], rows.schema))
-        commit = {
-            "number": self._commit["number"] + 1,
-            "batch": batch,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept | dict.fromkeys(written, folder),
-        }
-        self._files.create_text(self._commit_file(commit["number"]), json.dumps(commit))
-        self._commit = commit
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Replace all rows of a table that is too small to partition."""
-        self.replace_parts(rows, F.lit("all"), self.parts, batch)
+        self._publish(rows, batch, audit, folders=kept + written, version=version)
+
+    def amend(
+        self, changes: DataFrame, key: Sequence[str], part: Column | None, batch: int | None, audit: Audit | None
+    ) -> None:
+        """Add the rows whose ``retired`` is 0, and retire the stored rows with the ``key`` of those where it is 1."""
+        version = self._new_version()
+        written = self._write(version, changes.withColumn(_COMMIT, F.lit(self.commits + 1)), part, _RETIRED)
+        folders, version = self._commit["folders"] + written, version if written else self.version
+        self._publish(changes.drop(_RETIRED), batch, audit, folders=folders, version=version, key=list(key))
+        if scattered := [name for name, count in Counter(map(_part_of, folders)).items() if count > MAX_FOLDERS_PER_PART]:
+            self.replace_parts(self.read(scattered), part, scattered, batch, lambda _: self.note)
+
+    def append(self, rows: DataFrame, part: Column | None = None, batch: int | None = None) -> None:
+        """Add rows to a table that never retires any."""
+        Excerpt(self, None).replace(rows, [], part, batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest commit doesn't use. A retention job may expire them between runs."""
-        stored = [
-            f"{self.path}/{folder}/{_PART}={part}"
-            for folder in self._files.names(self.path, "[0-9a-f]*")
-            for part in self._parts_in(folder)
-        ]
-        return sorted(set(stored) - set(map(self._folder, self.parts)))
+        used = {"/".join(folder.split("/")[:2]) for folder in self._commit["folders"]}
+        return [f"{self.path}/{name}" for name in self._files.names(self.path, f"[0-9]*/{_PART}=*") if name not in used]
+
+    def _new_version(self) -> str:
+        return f"{self.commits + 1:012d}-{uuid4().hex[:12]}"
+
+    def _write(self, version: str, rows: DataFrame, part: Column | None, *more_levels: str) -> list[str]:
+        """Write the rows to a new folder, and return the innermost folders that hold them."""
+        folder, levels = f"{version}/{_PART}=all", list(more_levels)
+        if part is not None:
+            folder, levels, rows = version, [_PART, *levels], rows.withColumn(_PART, part)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=levels)
+        return self._files.names(self.path, "/".join([folder, *(f"{level}=*" for level in levels)]))
+
+    def _publish(self, rows: DataFrame, batch: int | None, audit: Audit | None, **changes: object) -> None:
+        draft = copy(self)
+        draft._commit = self._commit | changes | {"number": self.commits + 1, "batch": batch}
+        draft._commit["schema"], draft._all_rows = rows.schema.jsonValue(), None
+        draft._commit["note"] = audit(draft) if audit else None
+        self._files.create_text(self._commit_file(draft.commits), json.dumps(draft._commit))
+        self._commit, self._all_rows = draft._commit, draft._all_rows
+
+    def _standing_rows(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._commit["schema"])
+        columns = [f"`{name}`" for name in schema.names]
+        schema.add(_COMMIT, "integer")
+
+        def scan(chosen: Collection[str]) -> DataFrame:
+            if not chosen:
+                return inline_table(self.spark, [], schema)
+            paths = [f"{self.path}/{folder}" for folder in sorted(chosen)]
+            rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            return rows if keys is None else rows.join(keys, keys.columns, "semi")
+
+        retirements = {folder for folder in folders if folder.endswith(f"/{_RETIRED}=1")}
+        rows = scan(set(folders) - retirements)
+        if retirements:
+            key = F.struct(*self._commit["key"])
+            retired = scan(retirements).select(key.alias("_retired_key"), F.col(_COMMIT).alias("_retired_by"))
+            is_retired = (key == F.col("_retired_key")) & (F.coalesce(_COMMIT, F.lit(0)) < F.col("_retired_by"))
+            rows = rows.join(broadcast_if_small(retired), is_retired, "anti")
+        return rows.selectExpr(*columns)
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:012d}.json"
@@ -123,13 +204,43 @@ class MergedTable:
             count, step = (count + step, step * 2) if found else (count, step // 2)
         return count
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return inline_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _folder(self, part: str) -> str:
-        return f"{self.path}/{self._commit['folders'][part]}/{_PART}={part}"
+@dataclass(frozen=True)
+class Excerpt:
+    """Some ``stored`` rows of a table, or None of a new one, that a batch is about to revise."""
 
-    def _parts_in(self, folder: str) -> list[str]:
-        return [name.partition("=")[2] for name in self._files.names(f"{self.path}/{folder}", f"{_PART}=*")]
+    table: MergedTable
+    stored: DataFrame | None
+
+    def plus(self, rows: DataFrame) -> DataFrame:
+        """The given rows, and the same columns of the stored ones."""
+        return rows if self.stored is None else self.stored.select(*rows.columns).union(rows)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        part: Column | None = None,
+        batch: int | None = None,
+        audit: Audit | None = None,
+    ) -> None:
+        """Put ``rows`` in the place of the stored ones, writing only the differences. Both hold a ``key`` once."""
+        changes = rows.withColumn(_RETIRED, F.lit(0))
+        if self.stored is not None:
+            old, new = F.col("_old"), F.col("_new")
+            stored = self.stored.unionByName(rows.limit(0), allowMissingColumns=True)
+            rows = rows.unionByName(stored.limit(0), allowMissingColumns=True)
+            whole_row = F.struct(*stored.columns)
+            changes = (
+                rows.select(*key, whole_row.alias("_new"))
+                .join(stored.select(*key, whole_row.alias("_old")), list(key), "full")
+                .where(~new.eqNullSafe(old))
+                .select(F.posexplode(F.array(new, old)).alias(_RETIRED, "_row"))
+                .where(F.col("_row").isNotNull())
+                .select("_row.*", _RETIRED)
+            )
+        self.table.amend(changes, key, part, batch, audit)
+
+
+def _part_of(folder: str) -> str:
+    return folder.split("/")[1].partition("=")[2]

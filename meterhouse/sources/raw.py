@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterhouse.sources.files import Files
+from meterhouse.sources.merged_table import MergedTable
 from meterhouse.sources.schemas import RAW_SCHEMAS
 
 # Each fleet and the prefix of its two time columns.
@@ -36,5 +38,12 @@ class RawTables:
         places = [f"{folder}/{name}{ending}" for folder in self.source_dir.split(",") for ending in (".parquet", "")]
         return next(filter(self._files.exists, places), f"{self.source_dir}/{name}.parquet")
 
+    def version(self, name: str) -> str:
+        """A name for the table's present files."""
+        return self._files.signature(self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
+        path = self.path(name)
+        if path.endswith(".parquet") or not (table := MergedTable(self.spark, path)).exists:
+            return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+        return table.read().to(StructType.fromDDL(RAW_SCHEMAS[name]))

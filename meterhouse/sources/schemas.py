@@ -13,6 +13,10 @@ _METER_RECORD = """
 RAW_SCHEMAS = {
     "yellow_tripdata": _METER_RECORD.format(prefix="tpep", own_columns="airport_fee double"),
     "green_tripdata": _METER_RECORD.format(prefix="lpep", own_columns="ehail_fee double, trip_type bigint"),
+    "for_hire_tripdata": """
+        hvfhs_license_num string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz,
+        pulocationid bigint, dolocationid bigint, trip_miles double, base_passenger_fare double, tips double,
+        _load_id string, _source_file string, _loaded_at timestamp_ntz""",
     "trip_assignment": """
         assignment_id string, trip_key string, shift_id string, driver_id bigint, vehicle_id bigint,
         assigned_ts timestamp_ntz, assignment_method string""",

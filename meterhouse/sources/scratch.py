@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from meterhouse.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -24,8 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared one, removed when the application ends."""
-    return Files(spark).create_temporary_folder(shared_folder(spark), label)
+    """A new folder in the shared one, removed when the application or the enclosing ``short_lived`` block ends."""
+    return Files(spark).create_temporary_folder(shared_folder(spark), label, _cleanup.get())
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block at its end, as an endless stream must."""
+    with ExitStack() as stack:
+        stack.callback(_cleanup.reset, _cleanup.set(stack))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

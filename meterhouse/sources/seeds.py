@@ -1,15 +1,17 @@
-"""Seeds: the four CSV band lists that analysts own.
+"""Seeds: the small CSV lists that analysts own.
 
-The lists in ``bands/`` ship with the package: dayparts by hour, distance in miles, duration in
-minutes and fare in dollars. A team that keeps its own passes their folder instead.
+The four band lists in ``bands/`` ship with the package: dayparts by hour, distance in miles, duration
+in minutes and fare in dollars. So do the holidays of 2024. A team that keeps its own passes those instead.
 """
 
 from __future__ import annotations
 
 import csv
 from collections.abc import Mapping
+from datetime import date
 from importlib import resources
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,47 @@ SEED_SCHEMAS = {
 MAX_BANDS = 200
 
 
+class Holiday(NamedTuple):
+    """A public holiday, or a city event that moves demand as much."""
+
+    holiday_date: date
+    holiday_name: str
+    holiday_class: str
+
+
+class Borough(NamedTuple):
+    """A borough that zones may name, with attributes that no source system supplies."""
+
+    borough_name: str
+    borough_code: str | None = None
+    is_core_market: bool | None = None
+
+
+def parse_holidays(text: str) -> tuple[Holiday, ...]:
+    """The holidays in a CSV text whose header names their fields."""
+    return tuple(Holiday(date.fromisoformat(day), name, kind) for day, name, kind in _rows(text, Holiday._fields))
+
+
+def parse_boroughs(text: str) -> tuple[Borough, ...]:
+    """The boroughs in a CSV text whose header names their fields."""
+    flags = {"true": True, "false": False, "": None}
+    return tuple(Borough(name, code or None, flags[core.lower()]) for name, code, core in _rows(text, Borough._fields))
+
+
+def packaged_holidays() -> tuple[Holiday, ...]:
+    """The holidays that ship with the package."""
+    return parse_holidays((resources.files(__package__) / "holidays.csv").read_text(encoding="utf-8"))
+
+
+def _rows(text: str, header: tuple[str, ...]) -> list[list[str]]:
+    first, *rows = filter(None, csv.reader(text.splitlines()))
+    if tuple(first) != header:
+        raise ValueError(f"expected the header {','.join(header)}")
+    if len({row[0] for row in rows}) < len(rows):
+        raise ValueError(f"a {header[0]} is listed twice")
+    return rows
+
+
 def _packaged_text(seed: str) -> str:
     return (resources.files(__package__) / "bands" / f"{seed}.csv").read_text(encoding="utf-8")
 

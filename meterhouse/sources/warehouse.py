@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from meterhouse.functions.clock import DateRange, local_date, month_start
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from meterhouse.functions.clock import DateRange, day_of, month_start
+from meterhouse.quality.rules import Rule, validate
 from meterhouse.sources.files import Files
 from meterhouse.sources.inline import inline_table
 from meterhouse.sources.merged_table import MergedTable
 from meterhouse.sources.scratch import scratch_folder
 
-PARTITION = "partition_month"
+
+def laid_out(rows: DataFrame, monthly_by: str | None) -> tuple[DataFrame, Column | None]:
+    """The rows as they should be written, and their partition: the month of ``monthly_by``, if that is given.
+
+    Each task gets a few days, or a share of a busy one. So it writes few files, and a reader of one day
+    skips the others by their statistics.
+    """
+    if monthly_by is None:
+        return rows, None
+    return rows.withColumn("_day", day_of(monthly_by)).hint("rebalance", "_day").drop("_day"), month_start(monthly_by)
 
 
 class Warehouse:
@@ -31,32 +42,32 @@ class Warehouse:
             raise ValueError(f"expected a table name like 'core.fct_trip', got {name!r}")
         return f"{self.root}/{layer}/{table}"
 
-    def write(self, name: str, rows: DataFrame, monthly_by: str | None = None) -> DataFrame:
-        """Replace a table and return its stored rows.
+    def write(self, name: str, rows: DataFrame, monthly_by: str | None = None, checks: Sequence[Rule] = ()) -> DataFrame:
+        """Replace a table and return its stored rows. If the write or a fatal check fails, the old table stays.
 
-        Large facts name their date or time in ``monthly_by`` and are partitioned by its month.
+        Large facts name their date or time in ``monthly_by``.
         """
-        if monthly_by:
-            rows = rows.withColumn(PARTITION, month_start(monthly_by))
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=PARTITION if monthly_by else None)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).drop(PARTITION)
+
+        def audit(draft: MergedTable) -> None:
+            validate(name, draft.read(), checks)
+
+        table = self.merged(name)
+        table.replace(*laid_out(rows, monthly_by), audit=audit)
+        return table.read()
 
     def check_apart(self, name: str, source_path: str) -> None:
-        """Refuse to make a table from files that replacing it would destroy."""
+        """Refuse to make a table from the one that it would supersede."""
         files = Files(self.spark)
         if files.absolute(self.path(name)) == files.absolute(source_path):
             raise ValueError(f"{name} would replace its own input; write to another warehouse")
 
     def read(self, name: str, months: DateRange | None = None) -> DataFrame:
-        """A stored table. Of a partitioned one, ``months`` reads only the months that it touches."""
-        merged = self.merged(name)
-        if merged.exists:
-            return merged.read()
-        rows = self.spark.read.parquet(self.path(name))
-        if months and PARTITION in rows.columns:
-            month = F.col(PARTITION)
-            rows = rows.where((month >= local_date(months.start.replace(day=1))) & (month < local_date(months.end)))
-        return rows.drop(PARTITION)
+        """A stored table. Of a monthly one, ``months`` reads only the months that it touches."""
+        table = self.merged(name)
+        if months is None:
+            return table.read()
+        first, end = months.start.replace(day=1).isoformat(), months.end.isoformat()
+        return table.read([part for part in table.parts if first <= part < end or not part[0].isdigit()])
 
     def merged(self, name: str) -> MergedTable:
         """A table that is maintained batch by batch instead of being replaced."""
@@ -69,6 +80,7 @@ class Warehouse:
             f"{layer}.{table}"
             for layer in files.names(self.root, "[a-z]*")
             for table in files.names(f"{self.root}/{layer}", "[a-z]*")
+            if self.merged(f"{layer}.{table}").exists
         ]
 
     def row_counts(self) -> DataFrame:

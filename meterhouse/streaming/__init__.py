@@ -2,6 +2,7 @@
 
 Trips come months late and status events days late, and none may be dropped. No watermark could
 then expire state, so state lives in partitioned tables instead of Spark's state store. Each batch
-merges into the periods it touches. The tables end up the same for any batching, arrival order or
-restart, and equal their batch models.
+looks up the stored rows that it affects in the periods it touches, works them out again and writes
+the differences. The tables end up the same for any batching, arrival order or restart, and equal
+their batch models.
 """

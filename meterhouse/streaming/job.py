@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions import ColumnOrName
-from meterhouse.functions.clock import day_of
+from meterhouse.functions.clock import DateRange, day_of
 from meterhouse.settings import DEFAULTS, Settings
 from meterhouse.sources.files import Files
 from meterhouse.sources.inline import inline_table
 from meterhouse.sources.merged_table import MergedTable
 from meterhouse.sources.raw import RawTables
 from meterhouse.sources.schemas import RAW_SCHEMAS
+from meterhouse.sources.scratch import short_lived
 from meterhouse.sources.warehouse import Warehouse
 
-PERIODS = ("day", "week", "month")
+# The lengths that a partition may have, each with the most days in it.
+PERIODS = {"day": 1, "week": 7, "month": 31}
 
 
 @dataclass(frozen=True)
@@ -32,7 +38,7 @@ class StreamJob(ABC):
         inbox_dir: holds one folder per streamed table, named like it, where Parquet files arrive.
         warehouse: holds the table, the job's state and its checkpoint.
         files_per_batch: the most files of each table that one batch takes; all if None.
-        period: the length of a partition. A batch rewrites the periods it touches, so frequent
+        period: the length of a partition. A batch searches the periods it touches, so frequent
             small batches want short ones.
     """
 
@@ -47,7 +53,7 @@ class StreamJob(ABC):
 
     def __post_init__(self) -> None:
         if self.period not in PERIODS:
-            raise ValueError(f"period must be one of {PERIODS}, got {self.period!r}")
+            raise ValueError(f"period must be one of {list(PERIODS)}, got {self.period!r}")
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -71,7 +77,7 @@ class StreamJob(ABC):
         checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
         self._check_period(f"{checkpoint}.period")
         trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-        writer = self.source().writeStream.foreachBatch(self.merge)
+        writer = self.source().writeStream.foreachBatch(short_lived()(self.merge))
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> DataFrame:
@@ -99,6 +105,14 @@ class StreamJob(ABC):
         day = day_of(time)
         return day if self.period == "day" else F.trunc(day, self.period)
 
+    def is_within(self, periods: Sequence[str], time: str) -> Column:
+        """Whether a time may lie in one of the sorted periods, as ranges that reach the scan."""
+        longest, spans = timedelta(days=PERIODS[self.period]), []
+        for start in map(date.fromisoformat, periods):
+            first = spans.pop().start if spans and start <= spans[-1].end else start
+            spans.append(DateRange(first, min(start, date.max - longest) + longest))
+        return reduce(or_, (span.holds_time(time) for span in spans), F.lit(False))
+
     def _check_period(self, note: str) -> None:
         """With another period, a batch would miss the stored rows that it must merge with."""
         files = Files(self.raw.spark)

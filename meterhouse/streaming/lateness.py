@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import day_of
 from meterhouse.models.status import skew_seconds
-from meterhouse.operators.joins import likely_matches
 from meterhouse.operators.ordered import ordered
+from meterhouse.sources.merged_table import keys_of, parts_of
+from meterhouse.sources.scratch import materialize
 from meterhouse.streaming.job import StreamJob
 
 LATE_LIMIT_SECONDS = 120
@@ -50,6 +51,7 @@ class EventLateness(StreamJob):
     """Counts of late, early and out-of-order events per day and device type.
 
     Each batch's events are appended to a log, from which later batches read the shifts they touch.
+    A small index tells in which periods of the log a shift has events.
     """
 
     name = "event_lateness"
@@ -62,25 +64,29 @@ class EventLateness(StreamJob):
         table = self.table
         if table.holds(batch):
             return
-        log = self.warehouse.path(f"state.{self.name}_events")
-        rows.write.parquet(f"{log}/batch={batch}", mode="overwrite")
-        logged = self.raw.spark.read.schema(rows.schema).parquet(log).withColumn("is_new", F.col("batch") == batch)
-        events = logged.where("is_new")
-        if table.exists:
-            # Shift ids grow with time, so their range lets Parquet statistics skip most of the log.
-            in_range = F.col("shift_id").between(*events.agg(F.min("shift_id"), F.max("shift_id")).first())
-            earlier = logged.where((F.col("batch") < batch) & in_range)
-            # A shift without new events adds nothing, so the few that slip through do no harm.
-            events = events.unionByName(likely_matches(earlier, events.select("shift_id").distinct(), "shift_id"))
+        increments = lateness_increments(self._log_and_recall(rows, batch))
         totals = (
-            table.read_with(lateness_increments(events))
+            (increments.unionByName(table.read().select(*increments.columns)) if table.exists else increments)
             .groupBy(*_GROUP)
             .agg(
                 *(F.sum(name).alias(name) for name in (*_COUNTS, "total_skew_seconds")),
                 F.max("max_skew_seconds").alias("max_skew_seconds"),
             )
         )
-        table.replace(totals.withColumn("avg_skew_seconds", F.col("total_skew_seconds") / F.col("event_count")), batch)
+        mean = F.col("total_skew_seconds") / F.col("event_count")
+        table.replace(totals.withColumn("avg_skew_seconds", mean), batch=batch)
+
+    def _log_and_recall(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Log the batch, and return all events of its shifts with whether each ``is_new``."""
+        log, index, period = self.state("events"), self.state("periods"), self.period_of("event_ts")
+        shifts = keys_of(rows, "shift_id")
+        known = index.excerpt(lambda: shifts)
+        periods = known.plus(rows.select("shift_id", period.alias("period"))).distinct()
+        known.replace(periods, periods.columns, batch=batch)
+        if not log.holds(batch):
+            log.append(rows.withColumn("batch", F.lit(batch)), period, batch)
+        events = log.read(parts_of(periods, F.col("period")), shifts)
+        return materialize(events.withColumn("is_new", F.col("batch") == batch), "events")
 
     def result(self) -> DataFrame:
         return self.table.read().drop("total_skew_seconds")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.clock import hour_start
 from meterhouse.models.status import ZONE_STATUSES, close_intervals, open_intervals, seconds_in
 from meterhouse.models.zones import with_current_zone
-from meterhouse.sources.merged_table import MergedTable, parts_of
+from meterhouse.sources.merged_table import MergedTable, keys_of, parts_of
 from meterhouse.streaming.job import StreamJob
 
 
@@ -16,18 +16,20 @@ class _IntervalStream(StreamJob):
     def source(self) -> DataFrame:
         return open_intervals(self.arrivals("driver_status_event"))
 
-    def merge_intervals(self, intervals: MergedTable, opened: DataFrame, batch: int) -> list[str]:
-        """Add events to a table of intervals, and return the periods that were rewritten.
+    def merge_intervals(self, intervals: MergedTable, opened: DataFrame, batch: int) -> DataFrame:
+        """Add events to a table of intervals, and return all intervals of the shifts that got any.
 
         All intervals of a shift lie in the period in which it starts, so a late event meets the
         interval that it cuts short, whenever either happened.
         """
-        shifts, period = self.raw["driver_shift"], self.period_of("shift_start_ts")
-        touched = parts_of(shifts.join(opened.select("shift_id").distinct(), "shift_id"), period)
+        keys, period = keys_of(opened, "shift_id"), self.period_of("shift_start_ts")
+        shifts = self.raw["driver_shift"].join(keys, "shift_id", "semi")
+        touched = parts_of(shifts, period) if intervals.exists else None
         if not intervals.holds(batch):
-            closed = close_intervals(intervals.read_with(opened, touched), shifts)
-            intervals.replace_parts(closed, period, touched, batch)
-        return touched
+            earlier = intervals.excerpt(lambda: keys, touched)
+            closed = close_intervals(earlier.plus(opened), shifts)
+            earlier.replace(closed.withColumn("hour_start", hour_start("interval_start_ts")), ["interval_id"], period, batch)
+        return intervals.read(touched, keys)
 
 
 class StatusIntervals(_IntervalStream):
@@ -55,27 +57,24 @@ class StatusIntervals(_IntervalStream):
 class ZoneOccupancy(_IntervalStream):
     """Seconds per status and exact distinct vehicles for each zone and hour.
 
-    A late event takes seconds away from an earlier hour, so the periods in which rewritten
-    intervals start are summed again instead of being added to.
+    A late event takes seconds away from an earlier hour, so the hours and zones in which a batch's
+    shifts have intervals are summed again instead of being added to.
     """
 
     name = "zone_occupancy_hourly"
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        intervals, start = self.state("intervals"), F.col("interval_start_ts")
-        rewritten = self.merge_intervals(intervals, rows, batch)
-        touched = parts_of(intervals.read(rewritten), self.period_of(start))
-        affected = intervals.read().where(self.period_of(start).isin(touched))
-        if touched:
-            # The bare column lets Parquet statistics skip the files of earlier periods.
-            affected = affected.where(start >= F.lit(touched[0]).cast("timestamp_ntz"))
-        hourly = affected.groupBy(
-            hour_start(start).alias("hour_start"), F.col("zone_natural_key").alias("location_id")
-        ).agg(
+        intervals, period = self.state("intervals"), self.period_of("hour_start")
+        cells = keys_of(self.merge_intervals(intervals, rows, batch), "hour_start", "zone_natural_key")
+        touched = parts_of(cells, period)
+        # Other shifts in these hours may have started at any time, so their files are chosen by statistics.
+        affected = intervals.read(keys=cells).where(self.is_within(touched, "hour_start"))
+        hourly = affected.groupBy("hour_start", F.col("zone_natural_key").alias("location_id")).agg(
             F.count("*").alias("interval_count"),
             F.count_distinct("vehicle_key").alias("distinct_vehicles"),
             F.sum("interval_seconds").alias("total_seconds"),
             *(seconds_in(code).alias(f"{name}_seconds") for name, code in ZONE_STATUSES.items()),
         )
         known = with_current_zone(hourly, self.raw["zone_master"], zone="location_id")
-        self.table.replace_parts(known, self.period_of("hour_start"), touched, batch)
+        published = self.table.excerpt(lambda: cells.withColumnRenamed("zone_natural_key", "location_id"), touched)
+        published.replace(known, ["hour_start", "location_id"], period, batch)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import interval
 from meterhouse.functions.numbers import settled
-from meterhouse.functions.trips import LONGEST_TRIP, has_usable_times, trip_key
+from meterhouse.functions.trips import LONGEST_TRIP, has_usable_times, pickup_date, trip_key
 from meterhouse.models.activity import SESSION_GAP
 from meterhouse.models.conform import (
     TIMES,
@@ -18,13 +19,12 @@ from meterhouse.models.conform import (
     deciding_columns,
     standing_assignments,
     standing_records,
-    unique_trips,
 )
 from meterhouse.models.finance import daily_zone_revenue
-from meterhouse.operators.joins import likely_matches
 from meterhouse.operators.spans import merge_into_sessions
-from meterhouse.sources.merged_table import parts_of
+from meterhouse.sources.merged_table import MergedTable, keys_of, parts_of
 from meterhouse.sources.raw import DISPATCHED_FLEETS, FLEETS, trip_table
+from meterhouse.sources.scratch import materialize
 from meterhouse.streaming.job import StreamJob
 
 # A stored trip keeps its file's name, so that it can still compete with records that come later.
@@ -40,6 +40,15 @@ class _TripStream(StreamJob):
         """The records picked up in the report window."""
         return records.where(self.settings.window.holds_time("pickup_datetime"))
 
+    def merge_trips(self, trips: MergedTable, keyed: DataFrame, batch: int) -> list[str]:
+        """Merge records that have their key into a table of trips, and return the periods that they touch."""
+        period = self.period_of("pickup_datetime")
+        touched = parts_of(keyed, period)
+        rivals = trips.excerpt(partial(keys_of, keyed, "trip_key"), touched)
+        standing = standing_records(rivals.plus(keyed), keyed.drop("trip_key").columns)
+        rivals.replace(standing, ["trip_key"], period, batch)
+        return touched
+
 
 class TripUpsert(_TripStream):
     """Holds each trip of both fleets once; the preferred record stands even if it arrives last."""
@@ -50,10 +59,7 @@ class TripUpsert(_TripStream):
         return self.records(FLEETS)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        trips, period = self.table, self.period_of("pickup_datetime")
-        touched = parts_of(rows, period) if trips.exists else []
-        rivals = trips.read_with(rows.select(trip_key(), "*"), touched)
-        trips.replace_parts(standing_records(rivals, _STORED_COLUMNS), period, touched, batch)
+        self.merge_trips(self.table, rows.select(trip_key(), "*"), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -70,7 +76,7 @@ class TripUpsert(_TripStream):
 
 
 class DailyZoneRevenue(_TripStream):
-    """Finance's daily zone revenue, summed again for the periods whose trips a batch touches."""
+    """Finance's daily zone revenue, summed again for the days and zones in which a batch has trips."""
 
     name = "daily_zone_revenue"
 
@@ -78,12 +84,10 @@ class DailyZoneRevenue(_TripStream):
         return self.reported(self.records(FLEETS))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        trips, period = self.state("trips"), self.period_of("pickup_datetime")
-        touched = parts_of(rows, period)
-        standing = unique_trips(trips.read_with(rows, touched), _STORED_COLUMNS)
-        trips.replace_parts(standing.drop("trip_key"), period, touched, batch)
-        revenue = daily_zone_revenue(trips.read(touched), self.raw["zone_master"], self.settings.window)
-        self.table.replace_parts(revenue, self.period_of("trip_date"), touched, batch)
+        trips, keyed = self.state("trips"), rows.select(trip_key(), pickup_date().alias("trip_date"), "*")
+        touched, cells = self.merge_trips(trips, keyed, batch), keys_of(keyed, "trip_date", "pickup_location_id")
+        revenue = daily_zone_revenue(trips.read(touched, cells), self.raw["zone_master"], self.settings.window)
+        self.table.excerpt(lambda: cells, touched).replace(revenue, cells.columns, self.period_of("trip_date"), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().select("trip_date", "pickup_location_id", "borough", "trip_count", "total_revenue")
@@ -116,15 +120,16 @@ class TripAttribution(_TripStream):
         touched = {self._WAITING}
         if table.exists:
             touched.update(parts_of(new_trips, period))
-        if others := set(table.parts) - touched:
-            assigned_keys = new_assignments.select("trip_key").distinct()
-            touched.update(parts_of(table.read(others).join(assigned_keys, "trip_key", "left_semi"), period))
+        if (others := set(table.parts) - touched) and not new_assignments.isEmpty():
+            touched.update(parts_of(table.read(others, keys_of(new_assignments, "trip_key")), period))
 
-        trips = standing_records(table.read_with(new_trips, touched).where(has_trip), self._TRIP)
-        assignments = standing_assignments(table.read_with(new_assignments, touched).where(has_assignment))
+        arrived = new_trips.select("trip_key").union(new_assignments.select("trip_key"))
+        earlier = table.excerpt(partial(keys_of, arrived, "trip_key"), touched)
+        trips = standing_records(earlier.plus(new_trips).where(has_trip), self._TRIP)
+        assignments = standing_assignments(earlier.plus(new_assignments).where(has_assignment))
         status = F.when(~has_trip, "trip_missing").when(has_assignment, "attributed").otherwise("other_operator")
         matched = trips.join(assignments, "trip_key", "full").withColumn("status", status)
-        table.replace_parts(matched, F.coalesce(period.cast("string"), F.lit(self._WAITING)), touched, batch)
+        earlier.replace(matched, ["trip_key"], F.coalesce(period.cast("string"), F.lit(self._WAITING)), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().select("trip_key", "status", "pickup_datetime", "total_amount", *self._ASSIGNMENT[1:])
@@ -133,21 +138,23 @@ class TripAttribution(_TripStream):
 class ShiftSessions(_TripStream):
     """Vehicles' working sessions; a late trip may extend one or bridge two.
 
-    Sessions are formed within each touched period. Those near a period's edge may continue in the
-    next, so they are kept as fragments and stitched into a partition of their own.
+    Sessions are formed again for the vehicles and periods that a batch touches. Those near a period's
+    edge may continue in the next, so they are kept as fragments and stitched into a partition of their own.
     """
 
     name = "shift_sessions"
 
     _STITCHED = "stitched"
+    _SESSION = ("vehicle_id", "first_pickup_ts")
     _TRIP = deciding_columns([*TIMES, "trip_distance"])
 
     def source(self) -> DataFrame:
         return self.reported(self.records(DISPATCHED_FLEETS))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        touched = parts_of(rows, self.period_of("pickup_datetime"))
-        fares = self._merge_assigned_trips(rows, touched, batch).where(has_usable_times())
+        trips, arrived = self.state("trips"), self._assigned(rows.select(trip_key(), *self._TRIP))
+        touched, vehicles = self.merge_trips(trips, arrived, batch), keys_of(arrived, "vehicle_id")
+        fares = trips.read(touched, vehicles).where(has_usable_times())
         spans = fares.selectExpr(
             "vehicle_id",
             "pickup_datetime AS first_pickup_ts",
@@ -157,24 +164,21 @@ class ShiftSessions(_TripStream):
         )
         fragments, period = self.state("fragments"), self.period_of("first_pickup_ts")
         within_periods = self._sessions(spans.withColumn("period", period), "period").drop("period")
-        fragments.replace_parts(within_periods, period, touched, batch)
+        fragments.excerpt(lambda: vehicles, touched).replace(within_periods, self._SESSION, period, batch)
 
         earliest_rival = F.col("first_pickup_ts") - interval(SESSION_GAP + LONGEST_TRIP)
         latest_rival = F.col("last_dropoff_ts") + interval(SESSION_GAP)
         is_near_edge = self.period_of(earliest_rival) != self.period_of(latest_rival)
-        stitched = self._sessions(fragments.read().where(is_near_edge))
-        sessions = fragments.read(touched).where(~is_near_edge).union(stitched)
+        stitched = self._sessions(fragments.read(keys=vehicles).where(is_near_edge))
+        sessions = fragments.read(touched, vehicles).where(~is_near_edge).union(stitched)
         part = F.when(is_near_edge, self._STITCHED).otherwise(period.cast("string"))
-        self.table.replace_parts(sessions, part, [*touched, self._STITCHED], batch)
+        self.table.excerpt(lambda: vehicles, [*touched, self._STITCHED]).replace(sessions, self._SESSION, part, batch)
 
-    def _merge_assigned_trips(self, records: DataFrame, touched: Sequence[str], batch: int) -> DataFrame:
-        """Merge the records into the stored trips, and return those of the touched periods."""
-        trips, assignments = self.state("trips"), self.raw["trip_assignment"]
-        arrived = likely_matches(records.select(trip_key(), *self._TRIP), assignments, "trip_key")
-        standing = standing_records(trips.read_with(arrived, touched), self._TRIP)
+    def _assigned(self, keyed: DataFrame) -> DataFrame:
+        """The records that dispatch assigned, with their vehicles. Only their own assignments are compared."""
+        assignments = self.raw["trip_assignment"].join(keys_of(keyed, "trip_key"), "trip_key", "semi")
         vehicles = standing_assignments(assignments).select("trip_key", "vehicle_id")
-        trips.replace_parts(standing.join(vehicles, "trip_key"), self.period_of("pickup_datetime"), touched, batch)
-        return trips.read(touched)
+        return materialize(keyed.join(vehicles, "trip_key"), "assigned")
 
     @staticmethod
     def _sessions(spans: DataFrame, *within: str) -> DataFrame:

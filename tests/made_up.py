@@ -64,6 +64,23 @@ def meter_record(pickup: str | datetime, minutes: float = 10, fleet: str = "yell
     }
 
 
+def booking_record(pickup: str, **columns: object) -> dict:
+    """An ordinary record of the for-hire feed, changed by ``columns``."""
+    start = datetime.fromisoformat(pickup)
+    return {
+        "hvfhs_license_num": "HV1",
+        "pickup_datetime": start,
+        "dropoff_datetime": start + timedelta(minutes=20),
+        "pulocationid": 1,
+        "dolocationid": 2,
+        "trip_miles": 3.0,
+        "base_passenger_fare": 20.0,
+        "tips": 0.0,
+        "_source_file": "a.parquet",
+        **columns,
+    }
+
+
 def key_of(record: Mapping, fleet: str = "yellow") -> str:
     """A record's trip key, computed without Spark."""
 
@@ -110,7 +127,7 @@ class MessyTables:
         self.pick = self.random.choice
 
     def tables(self) -> dict[str, list[dict]]:
-        """All twelve tables."""
+        """All raw tables."""
         yellow, green = self.records("yellow", 1200), self.records("green", 300)
         keys = [key_of(record) for record in yellow] + [key_of(record, "green") for record in green[:20]]
         return {
@@ -126,8 +143,21 @@ class MessyTables:
             "vendor_master": [row for vendor in (1, 2, 6) for row in self.vendor_history(vendor)],
             "zone_poi": [self.place(number) for number in range(25)],
             "weather_daily": [self.weather(day, borough) for day in self.DAYS[::2] for borough in ("North", "Süd", "")],
+            "for_hire_tripdata": [self.booking() for _ in range(600)],
         }
 
+    def booking(self) -> dict:
+        return booking_record(
+            f"{self.pick(self.DAYS[3:7])} 09:00:00.{self.pick([0, 5])}",
+            hvfhs_license_num=self.pick(["HV1", "hv1", "HV1 ", "HV2", None]),
+            pulocationid=self.pick([1, 1, 99]),
+            dolocationid=self.pick([2, None]),
+            trip_miles=self.pick([3.0, 3.004, None]),
+            base_passenger_fare=self.pick([20.0, 22.0, -20.0, 0.0, None]),
+            tips=self.pick([0.0, 2.0, -2.0, None]),
+            _source_file=self.pick(["a.parquet", "b.parquet"]),
+        )
+
     def hot(self, count: int) -> int:
         return 1 if self.random.random() < 1 / 3 else self.random.randint(2, count)
 

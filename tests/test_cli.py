@@ -54,11 +54,18 @@ def test_the_whole_fact_is_loaded_and_given_its_weather(run, source, tmp_path):
     assert {(row.avg_mph, row.pickup_borough) for row in backfilled} == {(12, "North"), (12, None)}
 
 
-def test_a_second_merge_supersedes_the_first_ones_folders(run, source, tmp_path):
+def test_a_repeated_merge_changes_nothing(run, source, tmp_path):
     target = ("--warehouse", tmp_path / "warehouse")
     run("merge-trips", "--source", source, *target, "--batch", 1)
     merged = run("merge-trips", "--source", source, *target, "--batch", 2, "--loaded-since", "2024-07-01")
     assert [(row.first_batch, row.kept_batch) for row in merged] == [(1, 1)] * 2
+    assert run("superseded", *target) == []
+
+
+def test_publishing_again_supersedes_the_earlier_folders(run, source, tmp_path):
+    target = ("--warehouse", tmp_path / "warehouse")
+    for _ in range(2):
+        run("run", "silver_trips", "--source", source, *target)
     assert sorted(row.folder[-10:] for row in run("superseded", *target)) == ["2023-05-01", "2024-05-01"]
 
 
@@ -94,12 +101,11 @@ def test_a_stream_catches_up_and_stops(run, source, tmp_path):
     assert [row[2:] for row in run("stream", "daily_zone_revenue", *places)] == [("North", 1, 12.0)]
 
 
-def test_a_for_hire_feed_is_counted_once_beside_the_taxis(spark, run, source, tmp_path):
-    # A made-up feed that sends its only trip twice.
-    spark.sql(
-        """SELECT 'HV1' AS hvfhs_license_num, TIMESTAMP_NTZ '2024-05-05 09:00' AS pickup_datetime,
-            TIMESTAMP_NTZ '2024-05-05 09:20' AS dropoff_datetime, 9 AS PULocationID, 1 AS DOLocationID,
-            3D AS trip_miles, 20D AS base_passenger_fare, 0D AS tips, explode(array('a', 'b')) AS _source_file"""
-    ).write.parquet(str(tmp_path / "feed"))
-    (volume,) = run("for-hire", "--source", source, "--warehouse", tmp_path / "warehouse", "--feed", tmp_path / "feed")
-    assert volume[1:] == (9, None, None, 1, 0, 1, 0.5)
+def test_holidays_and_boroughs_come_from_seeds(run, source, tmp_path):
+    (tmp_path / "holidays.csv").write_text("holiday_date,holiday_name,holiday_class\n2023-12-05,Dock Day,city_event\n")
+    (tmp_path / "boroughs.csv").write_text("borough_name,borough_code,is_core_market\nNorth,N,true\n")
+    days = run("run", "dim_date", "--source", source, "--holidays", tmp_path / "holidays.csv")
+    assert [row.date_key for row in days if row.is_holiday] == [20231205]
+    audit = ("run", "warehouse_source_audit", "--source", source, "--checked-at", "2024-07-02")
+    for options, status in (((), "error"), (("--boroughs", tmp_path / "boroughs.csv"), "pass")):
+        assert [row.status for row in run(*audit, *options) if row.column_name == "borough_name"] == [status]

@@ -3,65 +3,151 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from meterhouse.plans import nightly, trip_loads
-from meterhouse.plans.build import Model, build_models
+from meterhouse.plans import nightly, refresh, trip_loads
+from meterhouse.plans.build import Model, Source, build_models, side_by_side
 from meterhouse.plans.domain import domain_rebuild
-from meterhouse.plans.restatement import finance_window_restatement
+from meterhouse.plans.nightly_models import warehouse_models
+from meterhouse.plans.restatement import FIRST_EDITION, finance_window_restatement
+from meterhouse.plans.source_audit import RUN_TIMES, TEST_RESULTS, warehouse_source_audit
 from meterhouse.plans.stored_fact import StoredTripFact
 from meterhouse.plans.zone_tiers import zone_master_scd2_merge
+from meterhouse.quality.rules import ValidationError
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS
+from meterhouse.sources.files import Files
 from meterhouse.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, stated
-from tests.made_up import meter_record, write_rows, write_tables
+from tests.made_up import meter_record, write_rows, write_tables, zone_version
 
 
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def test_a_stopped_nightly_build_resumes_and_leaves_every_model_right(spark, messy_dir, tmp_path, monkeypatch):
-    write = Warehouse.write
+def stop_before_commit(patch: pytest.MonkeyPatch, table: str) -> None:
+    create_text = Files.create_text
 
-    def stop_at_shifts(warehouse, name, *args):
-        stored = write(warehouse, name, *args)
-        if name == "core.fct_shift":
+    def create_or_stop(files: Files, path: str, text: str) -> None:
+        if f"/{table}/_commits/" in path:
             raise OSError("made-up stop")
-        return stored
+        create_text(files, path, text)
+
+    patch.setattr(Files, "create_text", create_or_stop)
+
+
+def assert_models_are_right(warehouse: Warehouse, source_dir: str, names: list[str]) -> None:
+    stored = side_by_side(warehouse.spark, lambda name: warehouse.read(name).toArrow(), names)
+    assert len(names) == 33
+    for name, rows in zip(names, stored):
+        expected = stated(source_dir, name.partition(".")[2])
+        assert_same_rows(rows.select(expected.column_names), expected)
+
 
+def test_a_stopped_nightly_build_resumes_and_leaves_every_model_right(spark, messy_dir, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
-        patch.setattr(Warehouse, "write", stop_at_shifts)
+        stop_before_commit(patch, "fct_shift")
         nightly.warehouse_nightly_build(spark, messy_dir, str(tmp_path))
-    unfinished = data_files(tmp_path / "core" / "fct_shift")
-    finished = data_files(tmp_path) - unfinished
+    assert "core.fct_trip" in warehouse.tables() and "core.fct_shift" not in warehouse.tables()
 
     summary = nightly.warehouse_nightly_build(spark, messy_dir, str(tmp_path)).collect()
-    assert finished <= data_files(tmp_path) and not unfinished & data_files(tmp_path)
-    assert len(summary) == 33
-    warehouse = Warehouse(spark, str(tmp_path))
-    for layer, model, row_count in summary:
-        expected = stated(messy_dir, model)
-        assert row_count == expected.num_rows, model
-        assert_same_rows(warehouse.read(f"{layer}.{model}").select(expected.column_names), expected)
+    assert {warehouse.merged(name).commits for name in warehouse.tables()} == {1}
+    assert all(row_count == stated(messy_dir, model).num_rows for _, model, row_count in summary)
+    assert_models_are_right(warehouse, messy_dir, [f"{layer}.{model}" for layer, model, _ in summary])
+    assert warehouse.read("agg.agg_trip_band_profile").where("fare_band_order = 2").first().fare_band == "$10 - $25"
+    assert warehouse.read("core.dim_date").where("date_key = 20240408").first().holiday_class == "city_event"
 
-    failed = warehouse.read(nightly.TEST_RESULTS).where("NOT passed").select("model", "rule").collect()
+    failed = warehouse.read(TEST_RESULTS).where("NOT passed").select("table_name", "rule").collect()
     assert ("core.fct_status_interval", "accepted_values(status_code)") in failed
     assert ("core.fct_shift", "references(driver_key)") in failed
+    assert {("zone_master", "freshness"), ("trip_assignment", "relationships")} <= set(failed)
     assert not [rule for _, rule in failed if rule.startswith(("unique", "not_null"))]
 
 
-def test_new_loads_or_settings_make_a_new_run(spark, tmp_path):
-    inputs = Inputs(spark, write_tables(tmp_path))
-    first = nightly.run_fingerprint(inputs, DEFAULTS)
-    assert nightly.run_fingerprint(inputs, DEFAULTS) == first
-    assert nightly.run_fingerprint(inputs, replace(DEFAULTS, max_plausible_mph=60)) != first
-    write_rows(tmp_path / "yellow_tripdata.parquet", "yellow_tripdata", [meter_record("2024-01-05")])
-    assert nightly.run_fingerprint(inputs, DEFAULTS) != first
+def test_flawed_zones_stop_all_that_use_them_and_a_finished_build_is_never_reused(spark, tmp_path):
+    overlapping = [zone_version(1, borough_name="Corvane"), zone_version(1, "2022-01-01", borough_name="Corvane")]
+    source = write_tables(tmp_path / "raw", yellow_tripdata=[meter_record("2024-01-05")], zone_master=overlapping)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    unguarded = nightly.warehouse_nightly_build(spark, source, warehouse.root)
+    assert unguarded.where("row_count IS NULL").isEmpty() and warehouse.read("core.fct_status_interval").isEmpty()
+
+    guarded = nightly.warehouse_nightly_build(spark, source, warehouse.root, skip_dependants=True)
+    built = {row.model for row in guarded.where("row_count IS NOT NULL").collect()}
+    assert not built & {"fct_trip", "fct_status_interval", "mart_trip_quality_scorecard", "int_zone_attributes"}
+    assert {"dim_zone", "dim_driver"} <= built and warehouse.merged("core.dim_driver").commits == 2
+
+
+def test_every_model_tests_its_key(spark):
+    assert all(model.key for model in warehouse_models(spark, DEFAULTS))
+
+
+def test_a_correction_of_equal_size_or_another_setting_ends_reuse(spark, tmp_path):
+    inputs, warehouse = Inputs(spark, str(tmp_path / "raw")), Warehouse(spark)
+    part = tmp_path / "raw" / "fleet_driver.parquet" / "part-0.parquet"
+    models = [Model("core", "rates", lambda table: table("fleet_driver").select("lease_rate"))]
+
+    def build(settings=DEFAULTS) -> tuple:
+        sources = {"fleet_driver": Source(inputs["fleet_driver"], inputs.version("fleet_driver"))}
+        (built,) = build_models(warehouse, models, nightly.recipe_of(settings), sources=sources)
+        return built.status, built.rows.first().lease_rate, part.stat().st_size
+
+    write_rows(part, "fleet_driver", [{"lease_rate": 101.25}])
+    size = part.stat().st_size
+    assert [build(), build()] == [("built", 101.25, size), ("reused", 101.25, size)]
+    write_rows(part, "fleet_driver", [{"lease_rate": 102.25}])
+    assert build() == ("built", 102.25, size)
+    assert build(replace(DEFAULTS, max_plausible_mph=60))[0] == "built"
+
+
+def test_nights_end_in_the_tables_of_a_full_build_despite_a_stop(spark, messy_dir, messy_rows, tmp_path, monkeypatch):
+    source = write_tables(tmp_path / "raw", **messy_rows | {"trip_assignment": messy_rows["trip_assignment"][:700]})
+    inputs, warehouse, cutoff = Inputs(spark, source), Warehouse(spark, str(tmp_path / "warehouse")), date(2024, 5, 15)
+    refresh.run_night(inputs, warehouse, RUN_TIMES[0], loaded_before=cutoff)
+
+    write_rows(tmp_path / "raw" / "trip_assignment.parquet", "trip_assignment", messy_rows["trip_assignment"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        stop_before_commit(patch, "fct_trip")
+        refresh.run_night(inputs, warehouse, RUN_TIMES[1], loaded_since=cutoff)
+    results = nightly.published(refresh.run_night(inputs, warehouse, RUN_TIMES[1], loaded_since=cutoff))
+    assert_models_are_right(warehouse, messy_dir, [built.model.table for built in results])
+
+    figures = {row.model: row for row in refresh.control_figures(spark, results).collect()}
+    statuses = [figures[name].status for name in ("fct_trip", "mart_daily_zone_revenue", "fct_status_interval")]
+    assert statuses == ["merged", "built", "reused"]
+    revenue = stated(messy_dir, "mart_daily_zone_revenue")
+    trips, amount = (pc.sum(revenue[name]).as_py() for name in ("trip_count", "total_revenue"))
+    assert figures["mart_daily_zone_revenue"][2:] == (len(revenue), trips, pytest.approx(amount, abs=0.0051))
+    assert figures["dim_zone"][3:] == (None, None)
+
+    repeated = refresh.run_night(inputs, warehouse, RUN_TIMES[1], loaded_since=cutoff)
+    assert {built.status for built in repeated} == {"reused"}
+    assert {row.run_at for row in warehouse.read(TEST_RESULTS).collect()} == set(RUN_TIMES[:2])
+
+
+def test_a_vetoed_model_is_not_published(spark):
+    warehouse = Warehouse(spark)
+    doubled = Model("core", "doubled", lambda _: spark.range(2).union(spark.range(1)), key=["id"], vetoes=["unique(id)"])
+    with pytest.raises(ValidationError, match="unique"):
+        build_models(warehouse, [doubled])
+    assert warehouse.tables() == []
+
+
+def test_repeating_an_audit_replaces_only_its_own_results(spark, tmp_path):
+    def audit(records: list[dict], *run_times: datetime) -> list[tuple]:
+        source = write_tables(tmp_path / "raw", yellow_tripdata=records)
+        log = warehouse_source_audit(spark, source, str(tmp_path / "warehouse"), run_times=run_times)
+        return log.where("table_name = 'yellow_tripdata'").orderBy("run_at").select("checked_rows", "status").collect()
+
+    record = meter_record("2024-01-05")
+    assert audit([record], RUN_TIMES[0], RUN_TIMES[2]) == [(1, "pass"), (1, "warn")]
+    assert audit([record] * 2, RUN_TIMES[2]) == [(1, "pass"), (2, "warn")]
 
 
 def test_dependants_of_a_failing_model_are_skipped_on_request(spark):
@@ -110,6 +196,29 @@ def test_merged_batches_equal_a_full_refresh_in_any_order_and_repeated(spark, me
     assert_same_rows(table.read(), before)
 
 
+def test_a_load_writes_only_its_new_trips(spark, tmp_path):
+    def trips(count: int, minutes: int) -> list[dict]:
+        return [meter_record(datetime(2024, 1, 1) + timedelta(days=180 * n / count), minutes) for n in range(count)]
+
+    def rows_written(records: list[dict], load) -> int:
+        inputs, before = Inputs(spark, write_tables(tmp_path / "raw", yellow_tripdata=records)), data_files(tmp_path)
+        load(StoredTripFact(Warehouse(spark, str(tmp_path)).merged("core.fact"), inputs), inputs.records())
+        return sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before)
+
+    history = trips(3000, 10)
+    assert rows_written(history, lambda fact, records: fact.merge(records, 1)) == 3000
+    assert rows_written(history[::30], lambda fact, records: fact.merge(records, 2)) == 0
+    assert rows_written(trips(100, 11), lambda fact, records: fact.merge(records, 3)) == 100
+    assert rows_written([*history, meter_record("2024-06-30")], StoredTripFact.load_newer) == 1
+
+
+def test_weather_is_backfilled_on_a_fact_with_all_its_measures(spark, tmp_path):
+    source = write_tables(tmp_path / "raw", yellow_tripdata=[meter_record("2024-01-05")], zone_master=[zone_version(1)])
+    trip_loads.fct_trip_weather_backfill(spark, source, str(tmp_path))
+    stored = Warehouse(spark, str(tmp_path)).read("replay.fct_trip_weather").first()
+    assert (stored.service_type_key, stored.fare_amount, stored.avg_mph, stored.pickup_borough) == ("yellow", 10, 12, "North")
+
+
 def test_a_rebuild_refuses_to_overwrite_its_own_input(spark, small_dir, tmp_path):
     write_rows(tmp_path / "bronze/yellow_tripdata/0.parquet", "yellow_tripdata", [meter_record("2024-01-05")])
     with pytest.raises(ValueError, match="own input"):
@@ -121,6 +230,7 @@ def test_restating_again_changes_nothing(spark, messy_dir, tmp_path):
     first, again = (finance_window_restatement(spark, messy_dir, str(tmp_path)).toArrow() for _ in range(2))
     assert set(first["change"].to_pylist()) == {"added", "restated", "unchanged"}
     assert_same_rows(again, first)
+    assert Warehouse(spark, str(tmp_path)).merged(FIRST_EDITION).superseded_folders() == []
 
 
 def test_merging_tiers_again_adds_no_version(spark, messy_dir, tmp_path):

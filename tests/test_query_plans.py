@@ -52,6 +52,10 @@ def test_dropping_repeats_and_joining_assignments_share_a_shuffle(plan):
     assert plan("int_shift_economics").count("Exchange hashpartitioning(trip_key") == 2
 
 
+def test_daily_zone_demand_scans_each_fleet_once(plan):
+    assert re.findall(r"(\w+)_tripdata\.parquet", plan("agg_trip_zone_daily")) == ["yellow", "green"]
+
+
 def test_trips_are_never_shuffled_by_zone_to_look_one_up(plan):
     assert re.findall(r"\w+Join", plan("agg_borough_od_monthly")) == ["BroadcastHashJoin"] * 2
 

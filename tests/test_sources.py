@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 import meterhouse.sources
 from meterhouse.functions.clock import DateRange
 from meterhouse.plans.landing import land_trips, land_zone_lookup
-from meterhouse.queries.trips import int_trips_enriched
-from meterhouse.sources import seeds
+from meterhouse.quality import rules
+from meterhouse.queries.trips import int_trips_enriched, sample_trips_bernoulli
+from meterhouse.sources import merged_table, seeds
 from meterhouse.sources.inline import inline_table
 from meterhouse.sources.merged_table import MergedTable
 from meterhouse.sources.raw import RawTables
 from meterhouse.sources.schemas import LOAD_STAMPS
-from meterhouse.sources.scratch import materialize, shared_folder
+from meterhouse.sources.scratch import materialize, shared_folder, short_lived
 from meterhouse.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.made_up import key_of, meter_record, write_rows
@@ -66,6 +67,7 @@ def test_the_publishers_own_spelling_and_narrow_types_can_be_built_on(spark, sma
     assert Warehouse(spark, str(tmp_path)).read("bronze.yellow_tripdata").dtypes[0] == ("VendorID", "int")
     trips = int_trips_enriched(spark, f"{tmp_path}/bronze,{small_dir}")
     assert trips.select("trip_key", "airport_fee").collect() == [(key_of(record), 1.75)]
+    assert sample_trips_bernoulli(spark, f"{tmp_path}/bronze,{small_dir}", fraction=1).count() == 1
 
 
 def test_landing_fails_before_writing_if_a_fleet_has_no_files(spark, tmp_path):
@@ -130,15 +132,15 @@ def numbers(spark, tmp_path) -> MergedTable:
     return table
 
 
-def ids(table: MergedTable, as_of: int | None = None) -> list[int]:
-    return sorted(row.id for row in MergedTable(table.spark, table.path, as_of).read().collect())
+def ids(table: MergedTable) -> list[int]:
+    return sorted(row.id for row in MergedTable(table.spark, table.path).read().collect())
 
 
 def test_a_commit_replaces_only_the_named_partitions(numbers):
-    odd_files = set(numbers.read(["1"]).inputFiles())
+    odd_files, earlier = set(numbers.read(["1"]).inputFiles()), numbers.read()
     numbers.replace_parts(numbers.read(["0"]).selectExpr("id + 10 AS id"), F.col("id") % 2, ["0"], batch=1)
     assert ids(numbers) == [1, 3, 5, 10, 12, 14]
-    assert ids(numbers, as_of=1) == [0, 1, 2, 3, 4, 5]
+    assert sorted(row.id for row in earlier.collect()) == [0, 1, 2, 3, 4, 5]
     assert set(numbers.read(["1"]).inputFiles()) == odd_files
     assert [Path(folder).name for folder in numbers.superseded_folders()] == ["part=0"]
     assert numbers.holds(1) and not numbers.holds(2)
@@ -147,8 +149,8 @@ def test_a_commit_replaces_only_the_named_partitions(numbers):
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, numbers):
-    def reject(rows):
-        raise RuntimeError(f"{rows.count()} rows")
+    def reject(draft):
+        raise RuntimeError(f"{draft.read().count()} rows")
 
     with pytest.raises(RuntimeError, match="2 rows"):
         numbers.replace_parts(spark.range(2), F.col("id") % 2, numbers.parts, audit=reject)
@@ -157,6 +159,48 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, numbers):
     assert ids(numbers) == [0, 1, 2, 3, 4, 5]
 
 
+def test_revisions_retire_rows_and_are_folded_once_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_FOLDERS_PER_PART", 4)
+    table, keys = MergedTable(spark, str(tmp_path / "names")), spark.range(1, 4)
+    table.replace(inline_table(spark, [(0, "untouched"), (1, "a"), (2, "b")], "id long, name string"))
+    first = table.version
+    for revised in ([(1, None), (3, "c")], [(1, "a"), (2, "b"), (3, "c")], [(2, "b")]):
+        table.excerpt(lambda: keys).replace(inline_table(spark, revised, "id long, name string"), ["id"])
+        assert sorted(MergedTable(spark, table.path).read().collect()) == [(0, "untouched"), *revised]
+        assert set(revised) <= set(table.written_since(first).collect())
+    assert len(table.superseded_folders()) == 3
+    table.replace(table.read())
+    assert table.written_since(first) is None
+
+
+def test_a_failed_write_or_check_leaves_the_earlier_table_readable(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write("core.numbers", spark.range(3))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.write("core.numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id"))
+    with pytest.raises(rules.ValidationError, match="unique"):
+        warehouse.write("core.numbers", spark.range(9).selectExpr("id % 2 AS id"), checks=[rules.unique("id")])
+    assert sorted(warehouse.read("core.numbers").collect()) == [(0,), (1,), (2,)]
+
+
+def test_a_read_of_one_day_can_skip_most_of_its_months_row_groups(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(3100).selectExpr("id", "date_add(DATE '2024-03-01', int(id % 31)) AS day")
+    Warehouse(session, str(tmp_path)).write("core.days", rows, monthly_by="day")
+    days = [pq.read_metadata(path).row_group(0).column(1).statistics for path in tmp_path.rglob("*.parquet")]
+    assert sum(group.min <= date(2024, 3, 15) <= group.max for group in days) < len(days) / 4
+
+
+def test_short_lived_results_are_removed_at_the_end_of_their_block(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with short_lived():
+        (file, *_) = materialize(spark.range(3), "numbers").inputFiles()
+    assert not Path(file.removeprefix("file:")).exists()
+    assert lasting.count() == 3
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, numbers):
     MergedTable(spark, numbers.path).replace(spark.range(1))
     with pytest.raises(FileExistsError):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from meterhouse.sources.files import Files
 from meterhouse.sources.raw import RawTables
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.lateness import EventLateness
-from meterhouse.streaming.status import ZoneOccupancy
+from meterhouse.streaming.status import StatusIntervals
 from meterhouse.streaming.trips import ShiftSessions, TripUpsert
 from tests.compare import assert_same_rows, stated
 from tests.made_up import key_of, meter_record, write_rows, write_tables
@@ -115,24 +117,27 @@ def test_lateness_equals_a_comparison_of_all_pairs(streamed, messy_rows):
     assert {row[:2]: row[2:] for row in streamed["event_lateness"].collect()} == expected
 
 
-@pytest.mark.parametrize(("job", "after_commit"), [(ZoneOccupancy, False), (EventLateness, True)])
-def test_a_crash_around_a_commit_loses_and_doubles_nothing(
-    spark, messy_dir, shuffled_inbox, streamed, monkeypatch, job, after_commit
-):
-    create_text = Files.create_text
+def test_crashes_around_commits_lose_and_double_nothing(spark, messy_dir, shuffled_inbox, streamed, monkeypatch):
+    """Every stream's second batch crashes just before its live table commits, and on the next try just after."""
+    create_text, tries = Files.create_text, Counter()
 
-    def crash_in_second_batch(files: Files, path: str, text: str) -> None:
-        crashes = "/live/" in path and path.endswith("2.json")
-        if after_commit or not crashes:
+    def create_or_crash(files: Files, path: str, text: str) -> None:
+        tries[path] += "/live/" in path and path.endswith("2.json")
+        if tries[path] != 1:
             create_text(files, path, text)
-        if crashes:
+        if tries[path]:
             raise OSError("made-up crash")
 
-    stream = job(RawTables(spark, messy_dir), shuffled_inbox, Warehouse(spark), files_per_batch=2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(Files, "create_text", crash_in_second_batch)
-        stream.catch_up()
-    assert_same_rows(stream.catch_up(), streamed[job.name])
+    def run(job):
+        stream = job(RawTables(spark, messy_dir), shuffled_inbox, Warehouse(spark), files_per_batch=2)
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                stream.catch_up()
+        return stream.catch_up()
+
+    monkeypatch.setattr(Files, "create_text", create_or_crash)
+    for name, resumed in zip(STREAMS, side_by_side(spark, run, STREAMS.values())):
+        assert_same_rows(resumed, streamed[name])
 
 
 def test_a_late_trip_bridges_sessions_of_two_months(spark, tmp_path):
@@ -170,17 +175,35 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, empty_dir, tmp_pa
         query.stop()
 
 
-def test_a_batch_rewrites_only_the_periods_it_touches(spark, empty_dir, tmp_path: Path):
-    stream = TripUpsert(RawTables(spark, empty_dir), str(tmp_path), Warehouse(spark), period="day")
-    first = [meter_record(day, _source_file="b.parquet") for day in ("2024-01-05", "2024-01-06")]
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def test_a_batch_writes_only_the_trips_that_it_changes(spark, empty_dir, tmp_path: Path):
+    stream = TripUpsert(RawTables(spark, empty_dir), str(tmp_path), Warehouse(spark, str(tmp_path / "warehouse")))
+    first = [meter_record(datetime(2024, 1, day), _source_file="b.parquet") for day in range(1, 31)]
     write_rows(tmp_path / "green_tripdata" / "1.parquet", "green_tripdata", [])
     write_rows(tmp_path / "yellow_tripdata" / "1.parquet", "yellow_tripdata", first)
-    before = set(stream.catch_up().inputFiles())
+    stream.catch_up()
 
     correction = meter_record("2024-01-06", _source_file="a.parquet", tip_amount=9.0)
-    write_rows(tmp_path / "yellow_tripdata" / "2.parquet", "yellow_tripdata", [correction])
-    trips = stream.catch_up()
-    assert [Path(path).parent.name for path in before & set(trips.inputFiles())] == ["part=2024-01-05"]
-    assert sorted(trips.select(F.day("pickup_datetime"), "tip_amount").collect()) == [(5, 2.0), (6, 9.0)]
-    with pytest.raises(ValueError, match="partitioned by day"):
-        replace(stream, period="month").catch_up()
+    write_rows(tmp_path / "yellow_tripdata" / "2.parquet", "yellow_tripdata", [*first, correction])
+    tips = stream.catch_up().select(F.day("pickup_datetime"), "tip_amount").collect()
+    assert sorted(tips) == [(day, 9.0 if day == 6 else 2.0) for day in range(1, 31)]
+    assert rows_on_disk(tmp_path / "warehouse") == 30 + 2
+    with pytest.raises(ValueError, match="partitioned by month"):
+        replace(stream, period="day").catch_up()
+
+
+def test_a_late_event_rewrites_only_the_interval_that_it_cuts_short(spark, tmp_path: Path):
+    def event(minute: int) -> dict:
+        return {"event_id": f"E{minute}", "shift_id": "S", "event_ts": datetime(2024, 1, 5, 8, minute)}
+
+    shift = {"shift_id": "S", "shift_start_ts": datetime(2024, 1, 5, 8), "shift_end_ts": datetime(2024, 1, 5, 9)}
+    raw = RawTables(spark, write_tables(tmp_path / "raw", driver_shift=[shift]))
+    stream = StatusIntervals(raw, str(tmp_path), Warehouse(spark, str(tmp_path / "warehouse")))
+    for number, minutes in enumerate((range(0, 60, 10), [25])):
+        write_rows(tmp_path / "driver_status_event" / f"{number}.parquet", "driver_status_event", map(event, minutes))
+        intervals = stream.catch_up()
+    assert sorted(row.interval_seconds for row in intervals.collect()) == [300] * 2 + [600] * 5
+    assert rows_on_disk(tmp_path / "warehouse") == 6 + 3
