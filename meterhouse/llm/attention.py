@@ -1,7 +1,9 @@
 """A small causal self-attention language model in NumPy, as one task trains and applies it.
 
-One attention layer with a learned bias per distance reads the subwords before each position. A
-softmax over the whole vocabulary would cost a thousand times more than that layer, so the output is
+One attention layer with a learned bias per distance reads the subwords before each position. It has
+a single head, so the key projection is folded into the query's, and the embeddings serve as values.
+
+A softmax over the whole vocabulary would cost a thousand times more than that layer, so the output is
 factored: the network predicts the next subword's frequency class, and the subword's share of its
 class comes from the corpus counts. The probabilities of all subwords add up to 1 at every position.
 """
@@ -20,7 +22,7 @@ Weights = dict[str, np.ndarray]
 # Exponents are kept within this range, which is cheaper than subtracting each row's maximum.
 _MAX_EXPONENT = 30.0
 # Added to every subword's count, so that none is impossible.
-_PSEUDO_COUNT = 0.1
+_PSEUDO_COUNT = 0.01
 # The decay of Adam's two moment estimates.
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 
@@ -41,10 +43,10 @@ class ModelSettings:
     width: int = 16
     context: int = 16
     stride: int = 12
-    classes: int = 32
+    classes: int = 16
     embeddings: int = 1024
     batch_windows: int = 256
-    learning_rate: float = 0.01
+    learning_rate: float = 0.02
     seed: int = 0
 
 
@@ -82,8 +84,6 @@ class AttentionModel:
         weights = {
             "embedding": random.normal(0, 0.3, (settings.embeddings + len(class_shares), width)),
             "query": random.normal(0, 0.3 / np.sqrt(width), (width, width)),
-            "key": random.normal(0, 1 / np.sqrt(width), (width, width)),
-            "value": random.normal(0, 1 / np.sqrt(width), (width, width)),
             "distance_bias": -0.3 * np.arange(settings.context),
             "output": np.zeros((width, len(class_shares))),
             "output_bias": np.log(class_shares),
@@ -107,56 +107,66 @@ class AttentionModel:
         of_classes = [np.zeros(0)]
         for batch in cut_windows(ids, offsets, self, self.settings.stride):
             odds = self._forward(batch.inputs)["odds"]
-            hit = odds[np.arange(len(odds)), self.classes[batch.targets.ravel()]]
-            of_classes.append(np.log(hit / _row_sums(odds))[batch.is_scored.ravel()])
-        return np.concatenate(of_classes) + self.log_shares[ids]
+            of_classes.append(np.log(odds.take(self._cells(batch)) / odds.sum(axis=0))[batch.is_scored.ravel()])
+        return np.concatenate(of_classes) + self.log_shares.take(ids)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the batch's mean negative log probability, laid out like ``flat_weights``."""
         weights, layers = self.weights, self._forward(batch.inputs)
         embedded, attention, (windows, context) = layers["embedded"], layers["attention"], batch.inputs.shape
-        share = (batch.is_scored / batch.is_scored.sum()).ravel().astype(np.float32)
+        share = batch.is_scored.ravel() * np.float32(1 / np.count_nonzero(batch.is_scored))
 
         by_logit = layers["odds"]
-        by_logit *= (share / _row_sums(by_logit))[:, None]
-        by_logit[np.arange(len(share)), self.classes[batch.targets.ravel()]] -= share
-        by_hidden = (by_logit @ weights["output"].T).reshape(windows, context, -1)
-        by_score = by_hidden @ layers["value"].transpose(0, 2, 1)
+        by_logit *= share / by_logit.sum(axis=0)
+        by_logit.ravel()[self._cells(batch)] -= share
+        by_hidden = (by_logit.T @ weights["output"].T).reshape(windows, context, -1)
+        by_score = by_hidden @ layers["transposed"]
         by_score -= _row_sums(by_score * attention)[..., None]
         by_score *= attention
-        by_projection = {
-            "query": by_score @ layers["key"],
-            "key": by_score.transpose(0, 2, 1) @ layers["query"],
-            "value": attention.transpose(0, 2, 1) @ by_hidden,
-        }
-
+        by_query = (by_score @ embedded).reshape(len(share), -1)
         gradients = {
-            "output": layers["hidden"].T @ by_logit,
-            "output_bias": np.ones_like(share) @ by_logit,
+            "query": embedded.reshape(by_query.shape).T @ by_query,
             "distance_bias": np.bincount(np.abs(_distances(context)).ravel(), by_score.sum(axis=0).ravel()),
+            "output": layers["hidden"].T @ by_logit.T,
+            "output_bias": by_logit.sum(axis=1),
         }
-        by_embedded = by_hidden.reshape(embedded.shape)
-        for name, values in by_projection.items():
-            gradients[name] = embedded.T @ values.reshape(embedded.shape)
-            by_embedded += values.reshape(embedded.shape) @ weights[name].T
-        rows, row_count = self.rows[batch.inputs.ravel()], len(weights["embedding"])
+
+        # An embedding acts in four ways: as it is, as a value, as a key and through its query.
+        by_embedded = attention.transpose(0, 2, 1) @ by_hidden
+        by_embedded += by_hidden
+        by_embedded += by_score.transpose(0, 2, 1) @ layers["query"]
+        by_embedded = by_embedded.reshape(by_query.shape) + by_query @ weights["query"].T
+        rows, row_count = layers["rows"].ravel(), len(weights["embedding"])
         gradients["embedding"] = np.stack([np.bincount(rows, column, row_count) for column in by_embedded.T], axis=1)
         return np.concatenate([gradients[name].ravel() for name in weights], dtype=np.float32)
 
     def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        weights, (windows, context) = self.weights, inputs.shape
-        embedded = weights["embedding"].take(self.rows[inputs.ravel()], axis=0)
-        layers = {name: (embedded @ weights[name]).reshape(windows, context, -1) for name in ("query", "key", "value")}
-        distances = _distances(context)
-        attention = _exponentiate(layers["query"] @ layers["key"].transpose(0, 2, 1))
+        """Each layer's values. The ``odds`` have a row per class and a column per position."""
+        weights, rows, distances = self.weights, self.rows.take(inputs), _distances(inputs.shape[1])
+        embedded = weights["embedding"].take(rows, axis=0)
+        transposed = np.ascontiguousarray(embedded.transpose(0, 2, 1))
+        query = (embedded.reshape(rows.size, -1) @ weights["query"]).reshape(embedded.shape)
+        attention = _exponentiate(query @ transposed)
         # The causal mask: later positions get no attention at all.
         attention *= np.exp(weights["distance_bias"])[np.abs(distances)] * (distances >= 0)
         attention *= (1 / _row_sums(attention))[..., None]
-        hidden = (attention @ layers["value"]).reshape(embedded.shape)
-        hidden += embedded
-        logits = hidden @ weights["output"]
-        logits += weights["output_bias"]
-        return layers | {"embedded": embedded, "attention": attention, "hidden": hidden, "odds": _exponentiate(logits)}
+        hidden = (attention @ embedded).reshape(rows.size, -1)
+        hidden += embedded.reshape(hidden.shape)
+        logits = weights["output"].T @ hidden.T
+        logits += weights["output_bias"][:, None]
+        return {
+            "rows": rows,
+            "embedded": embedded,
+            "transposed": transposed,
+            "query": query,
+            "attention": attention,
+            "hidden": hidden,
+            "odds": _exponentiate(logits),
+        }
+
+    def _cells(self, batch: Windows) -> np.ndarray:
+        """Where the flattened odds hold each position's true class."""
+        return self.classes.take(batch.targets.ravel()) * batch.targets.size + np.arange(batch.targets.size)
 
 
 class Trainer:
@@ -197,13 +207,13 @@ def cut_windows(
     texts, numbers = arrays.owners(window_offsets), arrays.places(window_offsets)
     order = np.arange(len(texts)) if shuffle is None else shuffle.permutation(len(texts))
     # Every text ends with the end id, which thus also stands before the next.
-    padded = np.concatenate([[end_id], ids, np.full(context, end_id)], dtype=np.int32, casting="unsafe")
+    padded = np.concatenate([[end_id], ids, np.full(context, end_id)], dtype=np.intp)
     for first in range(0, len(order), model.settings.batch_windows):
         chosen = order[first : first + model.settings.batch_windows]
         text, number = texts[chosen, None], numbers[chosen, None]
         positions = offsets[text] + number * stride + steps
         is_scored = (positions < offsets[text + 1]) & ((number == 0) | (steps >= overlap))
-        yield Windows(padded[positions], padded[positions + 1], is_scored)
+        yield Windows(padded.take(positions), padded[1:].take(positions), is_scored)
 
 
 def _frequency_classes(descending_shares: np.ndarray, count: int) -> np.ndarray:

@@ -33,8 +33,8 @@ def one_by_one(model: AttentionModel, ids: list[int]) -> list[float]:
     for at, target in enumerate(ids):
         first = 0 if at < TINY.context else ((at - TINY.context) // TINY.stride + 1) * TINY.stride
         seen = weights["embedding"][model.rows[inputs[first : at + 1]]]
-        scores = np.exp(seen @ weights["key"] @ (seen[-1] @ weights["query"]) + weights["distance_bias"][: len(seen)][::-1])
-        hidden = seen[-1] + scores / scores.sum() @ seen @ weights["value"]
+        scores = np.exp(seen @ (seen[-1] @ weights["query"]) + weights["distance_bias"][: len(seen)][::-1])
+        hidden = seen[-1] + scores / scores.sum() @ seen
         odds = np.exp(hidden @ weights["output"] + weights["output_bias"])
         found.append(math.log(odds[model.classes[target]] / odds.sum()) + model.log_shares[target])
     return found
