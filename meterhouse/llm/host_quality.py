@@ -20,6 +20,7 @@ from meterhouse.sources.scratch import materialize
 # The prior weighs at least and at most as much as so many documents of a host.
 _PRIOR_WEIGHTS = 2.0, 1000.0
 _REPEAT_WINDOW = 3
+_START_MASK = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -138,31 +139,44 @@ def measure(documents: DataFrame, host: Column) -> DataFrame:
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": let(F.col("words"), _count_repeat_words),
+        "n_repeat_words": _count_repeat_words(F.col("words"), F.col("window_keys")),
         "n_lines": F.size("lines"),
         "n_shouted_words": F.regexp_count(text, F.lit(r"\p{Lu}\p{Lu}\S*")),
     }
     return (
         documents.select(identity().alias("document"), host.cast("string").alias("host"), whole_text())
         .withColumns({"words": words_of(text), "lines": lines})
+        .withColumn("window_keys", _sorted_window_keys(F.col("words")))
         .select("document.doc_id", *(count.cast("long").alias(name) for name, count in counts.items()), "host", "document")
     )
 
 
-def _count_repeat_words(words: Column) -> Column:
-    """The number of words in windows that occur twice or more. Most texts have none, which hashes show cheaply."""
+def _window_at(words: Column, start: Column) -> list[Column]:
+    return [words[start + shift if shift else start] for shift in range(_REPEAT_WINDOW)]
 
-    def window_at(start: Column) -> list[Column]:
-        return [words[start + shift] for shift in range(_REPEAT_WINDOW)]
 
-    def count(hashes: Column) -> Column:
-        def describe(window_hash: Column, start: Column) -> Column:
-            return F.struct(window_hash, F.concat_ws(" ", *window_at(start)).alias("text"), start.alias("start"))
+def _sorted_window_keys(words: Column) -> Column:
+    """Per window of words, a number with a hash in its high bits and the start in the others, ascending."""
 
-        starts = let(F.sort_array(F.transform(hashes, describe)), _starts_of_equal_neighbours)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, _covered_words)).otherwise(0)
+    def key(_: Column, start: Column) -> Column:
+        return F.xxhash64(*_window_at(words, start)).bitwiseAND(~_START_MASK).bitwiseOR(start)
 
-    return let(F.transform(indexes(F.size(words) - _REPEAT_WINDOW + 1), lambda at: F.xxhash64(*window_at(at))), count)
+    return F.sort_array(F.transform(indexes(F.size(words) - _REPEAT_WINDOW + 1), key))
+
+
+def _count_repeat_words(words: Column, keys: Column) -> Column:
+    """The number of words in windows that occur twice or more. Only windows with equal hashes are compared."""
+
+    def has_twin_hash(key: Column, at: Column) -> Column:
+        before, after = (F.get(keys, at + step).bitwiseXOR(key).bitwiseAND(~_START_MASK) for step in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    def describe(key: Column) -> Column:
+        start = key.bitwiseAND(_START_MASK).cast("int")
+        return F.struct(F.concat_ws(" ", *_window_at(words, start)).alias("text"), start.alias("start"))
+
+    suspects = F.sort_array(F.transform(F.filter(keys, has_twin_hash), describe))
+    return let(let(suspects, _starts_of_equal_neighbours), _covered_words)
 
 
 def _starts_of_equal_neighbours(windows: Column) -> Column:
