@@ -4,17 +4,22 @@ Questions and documents are both reduced to templates, in which such words becom
 Windows of the templates are joined by hash. Windows that match at the same displacement form one
 alignment of a question with a document, and the words that fill its slots are then compared: a
 re-parameterised question renames each value consistently, and a chance resemblance doesn't.
+
+The corpus is never shuffled. The hashes of the questions' windows are broadcast, in blocks of bounded
+size with one pass over the texts each, and only the windows that hit go on to meet their questions.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.expressions import identity, indexes, split_at_spaces, whole_text
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import broadcast_if_small, spread_join
+from meterhouse.operators.stacking import union_all
 from meterhouse.sources.scratch import materialize
 
 # Words that are units if they follow a number. Each may also end in "s" or "es".
@@ -38,8 +43,8 @@ SENTENCE_OPENERS = """
 # Tokens consist of letters and digits, so none can be mistaken for a slot.
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
-# A benchmark whose stored windows take at most so many bytes is broadcast; a larger one is joined by a shuffle.
-_BROADCAST_BYTES = 32 * 1024 * 1024
+# The most window hashes that are broadcast at once: 40 MB, which is five million tokens of questions.
+HASHES_PER_PASS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -72,11 +77,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
     texts match nothing on either side. Questions with equal texts are reported under their least id.
     Ids may be null, and repeated rows are reported once. Other columns are ignored.
     """
-    texts = documents.select(identity().alias("document"), _spaced_tokens(whole_text()).alias("spaced"))
-    windows = _windows(texts.select("document", "spaced", _template(F.col("spaced"), mask_names=True)), rules)
-    matches = windows.select("document", "start", "window_hash", "own_tokens").join(
-        broadcast_if_small(_question_windows(benchmark, rules), _BROADCAST_BYTES), "window_hash"
-    )
+    question_windows = _question_windows(benchmark, rules)
+    hits = _windows_among(documents, question_windows.select("window_hash").distinct(), rules)
+    matches = spread_join(hits, question_windows, ["window_hash"], "place_hash")
     question = ("document", "item_id", "item_hash", "item_tokens")
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
     return (
@@ -135,6 +138,17 @@ def _windows(rows: DataFrame, rules: MatchRules) -> DataFrame:
     )
 
 
+def _windows_among(documents: DataFrame, hashes: DataFrame, rules: MatchRules) -> DataFrame:
+    """The documents' windows that have one of the distinct ``hashes``."""
+    texts = documents.select(identity().alias("document"), _spaced_tokens(whole_text()).alias("spaced"))
+    windows = _windows(texts.select("document", "spaced", _template(F.col("spaced"), mask_names=True)), rules)
+    passes = max(math.ceil(hashes.count() / HASHES_PER_PASS), 1)
+    blocks = (F.broadcast(hashes.where(F.pmod("window_hash", F.lit(passes)) == number)) for number in range(passes))
+    hits = union_all(windows.join(block, "window_hash") for block in blocks)
+    place_hash = F.xxhash64("document", "start").alias("place_hash")
+    return materialize(hits.select("document", "start", "window_hash", "own_tokens", place_hash), "window-hits")
+
+
 def _question_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The telling windows of each distinct question, both with its names as slots and with them as words."""
     spaced, shape = F.col("spaced"), F.slice("template", F.col("start") + 1, rules.window)

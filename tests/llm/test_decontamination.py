@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from meterhouse.llm import decontamination
 from meterhouse.llm.decontamination import drop_contaminated, find_leaks
 from meterhouse.llm.queries import benchmark_decontamination, read_table
 from meterhouse.sources.inline import inline_table
@@ -19,7 +22,9 @@ def benchmark(spark, *rows):
     return inline_table(spark, rows or [(1, ORIGINAL)], "item_id long, text string")
 
 
-def test_kinds_of_leaks_and_look_alikes(spark):
+@pytest.mark.parametrize("hashes_per_pass", [20, decontamination.HASHES_PER_PASS])
+def test_kinds_of_leaks_and_look_alikes(spark, monkeypatch, hashes_per_pass):
+    monkeypatch.setattr(decontamination, "HASHES_PER_PASS", hashes_per_pass)
     writer = Writer()
     renamed = {"a": "Élodie", "b": "Quill", "c": "Élodie", "d": "Quill", "e": "Quill"}
     values = {"n": "1,250.5", "m": "seven", "unit": "pounds"}
@@ -47,7 +52,8 @@ def test_kinds_of_leaks_and_look_alikes(spark):
 
 def test_odd_questions(spark):
     short, numbers = "what colour is the sky on other planets", "1 2 3 4 5 6 7 8 9 10 11 12 13 14"
-    questions = benchmark(spark, (5, ORIGINAL), (4, ORIGINAL), (6, None), (7, ""), (8, "too short"), (9, numbers), (None, short))
+    unusable = (6, None), (7, ""), (8, "too short"), (9, numbers)
+    questions = benchmark(spark, (5, ORIGINAL), (4, ORIGINAL), *unusable, (None, short))
     found = find_leaks(numbered(spark, [ORIGINAL, "far too short", numbers, f"so {short}?"]), questions)
     assert {(row.doc_id, row.item_id) for row in found.collect()} == {(0, 4), (3, None)}
 
