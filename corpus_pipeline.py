@@ -6,6 +6,7 @@ they were given, whatever their names. A table without rows passes through every
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from meterhouse.llm.jaccard_join import drop_near_duplicates
 from meterhouse.llm.line_dedup import remove_repeated_chunks
 from meterhouse.llm.queries import packing_manifest, read_table
 from meterhouse.llm.staging import store
+from meterhouse.session import create_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(create_session(), args.source).write.parquet(args.output)

@@ -222,7 +222,8 @@ def _frequency_classes(descending_shares: np.ndarray, count: int) -> np.ndarray:
     for number in range(count):
         classes[first:] = number
         before = reached[first - 1] if first else 0.0
-        first = min(max(int(np.searchsorted(reached, before + (1 - before) / (count - number))), first + 1), len(classes))
+        end = int(np.searchsorted(reached, before + (1 - before) / (count - number)))
+        first = min(max(end, first + 1), len(classes))
     return classes
 
 

@@ -111,7 +111,8 @@ def judge_hosts(checked: DataFrame, rules: QualityRules) -> DataFrame:
     )
     prior = fit_beta_prior(counts)
     rate = prior.shrink(F.col("failures"), F.col("documents"))
-    is_blocked = (rate > max(rules.max_host_failure_rate, prior.mean)) & (F.col("documents") >= rules.min_host_documents)
+    is_large_enough = F.col("documents") >= rules.min_host_documents
+    is_blocked = is_large_enough & (rate > max(rules.max_host_failure_rate, prior.mean))
     return counts.withColumns({"host_failure_rate": rate, "host_blocked": is_blocked})
 
 
@@ -147,7 +148,7 @@ def measure(documents: DataFrame, host: Column) -> DataFrame:
         documents.select(identity().alias("document"), host.cast("string").alias("host"), whole_text())
         .withColumns({"words": words_of(text), "lines": lines})
         .withColumn("window_keys", _sorted_window_keys(F.col("words")))
-        .select("document.doc_id", *(count.cast("long").alias(name) for name, count in counts.items()), "host", "document")
+        .select("document.doc_id", *(n.cast("long").alias(name) for name, n in counts.items()), "host", "document")
     )
 
 

@@ -142,7 +142,8 @@ def _describe_sets(documents: pa.RecordBatch, answers: Answers, settings: JoinSe
     can_link = (sizes > 0) & (100 * n_shared >= settings.percent * sizes)
 
     is_listed = (commonness > 0) & np.repeat(can_link, sizes)
-    sort_keys = arrays.owners(offsets)[is_listed].astype(np.int64) << 40 | commonness[is_listed] << 32 | places[is_listed]
+    owners = arrays.owners(offsets)[is_listed].astype(np.int64)
+    sort_keys = owners << 40 | commonness[is_listed] << 32 | places[is_listed]
     sets = Sets(keys[np.sort(sort_keys) & 0xFFFFFFFF], arrays.offsets_of(n_shared * can_link), sizes)
     elements, prefixes = sets.elements.view(np.int64), sets.prefix_lengths(settings.percent, 1)
     in_prefix = arrays.places(sets.offsets) < np.repeat(prefixes, np.diff(sets.offsets))
@@ -195,7 +196,8 @@ def _slice_among(count: Column | str) -> Column:
 
 def _own_slices(members: DataFrame) -> DataFrame:
     """Tiles of one slice each. The pivot is in all slices of its canopy."""
-    slices = F.when(F.col("doc_id") == F.col("pivot"), indexes(F.col("slices"))).otherwise(F.array(_slice_among("slices")))
+    is_pivot = F.col("doc_id") == F.col("pivot")
+    slices = F.when(is_pivot, indexes(F.col("slices"))).otherwise(F.array(_slice_among("slices")))
     return members.select("pivot", F.explode(slices).alias("low"), "doc_id").withColumn("high", F.col("low"))
 
 
@@ -208,7 +210,8 @@ def slice_pairs(members: DataFrame, stars: DataFrame) -> DataFrame:
     roots = members.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     roots = materialize(roots.select("pivot", "doc_id", "load", F.coalesce("root", "doc_id").alias("root")), "roots")
     components = roots.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
-    components = components.withColumn("part", F.when(F.col("load") > 0.5, F.col("root").cast("string")).otherwise("mixed"))
+    part = F.when(F.col("load") > 0.5, F.col("root").cast("string")).otherwise("mixed")
+    components = components.withColumn("part", part)
     in_canopy = Window.partitionBy("pivot")
     parts = (
         components.groupBy("pivot", "part")

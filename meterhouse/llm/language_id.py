@@ -17,7 +17,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterhouse.llm import arrays
 from meterhouse.llm.expressions import doc_id, whole_text
@@ -113,20 +112,16 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     letter is ``und`` with score 0, and so is every text if no language was learned. Ids are only
     carried along and may be null or repeated. Other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(filters) | {"settings": None})
-    settings = filters.settings
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = LanguageFilters(**shared.value | {"settings": settings})
-        names = pa.array([*model.languages, UNDETERMINED])
+        names = pa.array([*filters.languages, UNDETERMINED])
         for batch in arrays.bounded_batches(batches, "text", _BATCH_BYTES):
-            grams, offsets = _grams(batch["text"], settings.gram_length)
-            shares = model.contained_shares(grams, offsets) if model.languages else np.zeros((len(batch), 1))
-            best = np.where(np.diff(offsets) > 0, shares.argmax(axis=1), len(model.languages))
+            grams, offsets = _grams(batch["text"], filters.settings.gram_length)
+            shares = filters.contained_shares(grams, offsets) if filters.languages else np.zeros((len(batch), 1))
+            best = np.where(np.diff(offsets) > 0, shares.argmax(axis=1), len(filters.languages))
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": shares.max(1)})
 
-    schema = StructType.fromDDL("doc_id long, lang_pred string, score double")
-    return documents.select(doc_id(), whole_text()).mapInArrow(predict, schema)
+    return documents.select(doc_id(), whole_text()).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
 def _set_slots(counts: DataFrame, sizes: dict[str, int], settings: FilterSettings) -> Iterator[tuple[int, np.ndarray]]:

@@ -74,7 +74,8 @@ def find_licenses(
     together. Other columns are ignored.
     """
     catalogue = _catalogue(documents.sparkSession, templates, settings)
-    fewest, most, total = catalogue.agg(F.min(F.size("shingles")), F.max(F.size("words")), F.sum(F.size("words"))).first()
+    n_words = F.size("words")
+    fewest, most, total = catalogue.agg(F.min(F.size("shingles")), F.max(n_words), F.sum(n_words)).first()
     if not fewest or total > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates need {settings.shingle_words} words each, and {MAX_TEMPLATE_WORDS} at most in all")
     bands = settings.bands(fewest)
@@ -104,13 +105,17 @@ def find_licenses(
         .withColumn("best", F.max("containment").over(at_window))
         .where(F.col("containment") == F.col("best"))
         .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"), F.min_by("start", F.struct(-F.col("best"), "start")).alias("near_word"))
+        .agg(
+            F.max("containment").alias("containment"),
+            F.min_by("start", F.struct(-F.col("best"), "start")).alias("near_word"),
+        )
     )
 
 
 def _catalogue(spark: SparkSession, templates: Mapping[str, Sequence[str]], settings: BandSettings) -> DataFrame:
     wordings = [(name, text) for name, texts in templates.items() for text in texts]
-    rows = inline_table(spark, [(n, *wording) for n, wording in enumerate(wordings)], "template int, license string, text string")
+    numbered = [(number, *wording) for number, wording in enumerate(wordings)]
+    rows = inline_table(spark, numbered, "template int, license string, text string")
     words = _words(F.col("text"))
     return rows.select("template", "license", words.alias("words"), _shingles(words, settings).alias("shingles"))
 

@@ -101,14 +101,21 @@ def _chunks(lines: Column, mean_lines: int, rolling_lines: int, min_lines: int)
 
 def _others(chunks: Column) -> Column:
     """The chunks whose starts aren't among ``kept_starts``, in order."""
-    marks = F.transform(F.coalesce("kept_starts", F.array()), lambda start: F.struct(start.alias("at"), F.lit(-1).alias("n")))
+
+    def item(start: Column, number: Column) -> Column:
+        return F.struct(start.alias("start"), number.alias("n"))
+
+    marks = F.transform(F.coalesce("kept_starts", F.array()), lambda start: item(start, F.lit(-1)))
 
     def select(all_chunks: Column) -> Column:
         # Sorted together, each kept start comes right before its chunk. That avoids a search per chunk.
-        numbered = F.transform(all_chunks, lambda chunk, number: F.struct(chunk["start"].alias("at"), number.alias("n")))
+        numbered = F.transform(all_chunks["start"], item)
 
         def unmarked(merged: Column) -> Column:
-            return F.filter(merged, lambda item, at: (item["n"] >= 0) & ~item["at"].eqNullSafe(F.get(merged, at - 1)["at"]))
+            def is_unmarked_chunk(own: Column, at: Column) -> Column:
+                return (own["n"] >= 0) & ~own["start"].eqNullSafe(F.get(merged, at - 1)["start"])
+
+            return F.filter(merged, is_unmarked_chunk)
 
         return F.transform(let(F.sort_array(F.concat(marks, numbered)), unmarked), lambda item: all_chunks[item["n"]])
 

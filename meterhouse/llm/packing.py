@@ -52,7 +52,8 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int,
                 }
             )
 
-    return documents.select(doc_id(), whole_text()).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return documents.select(doc_id(), whole_text()).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -63,7 +64,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     that those named like the two new ones are replaced. A length outside 1 to ``capacity`` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = materialize(pieces.select(F.struct("*").alias("row")), "pieces").select("row.length", "row.doc_id", "row.piece", "row")
+    stored = materialize(pieces.select(F.struct("*").alias("row")), "pieces")
+    rows = stored.select("row.length", "row.doc_id", "row.piece", "row")
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {capacity}")

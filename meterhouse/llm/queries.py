@@ -60,7 +60,9 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licenses that each document states, in order of their names."""
     documents = read_table(spark, source_dir)
     stated = find_licenses(documents).groupBy(F.col("doc_id").alias("licensed_id"))
-    stated = stated.agg(_listed("license").alias("licenses"), F.count("*").alias("n"), F.min("containment").alias("low"))
+    stated = stated.agg(
+        _listed("license").alias("licenses"), F.count("*").alias("n"), F.min("containment").alias("low")
+    )
     return (
         documents.select(doc_id())
         .join(stated, F.col("doc_id").eqNullSafe(F.col("licensed_id")), "left")
@@ -136,3 +138,17 @@ def packing_manifest(documents: DataFrame, tokenizer_path: str | None = None) ->
 
 def _listed(name: str) -> Column:
     return F.array_join(F.sort_array(F.collect_set(name)).cast("array<string>"), ",")
+
+
+JOBS = (
+    language_id,
+    quality_rules,
+    substring_dedup,
+    license_scan,
+    sharding,
+    lm_scoring,
+    ngram_jaccard_join,
+    benchmark_decontamination,
+    line_dedup,
+    best_fit_packing,
+)

@@ -109,7 +109,8 @@ def similar_groups(sets: Sets, percent: int, boundary: int | None = None) -> np.
     if is_small.any():
         subset_lists = InvertedLists(*_subsets(sets, sets.prefix_lengths(percent, SUBSET_SIZE) * is_small))
         for number in np.flatnonzero(is_small):
-            candidates = np.flatnonzero((subset_lists.scan(number) > 0) & (roots != roots[number]) & (everyone > number))
+            is_open = (roots != roots[number]) & (everyone > number)
+            candidates = np.flatnonzero(is_open & (subset_lists.scan(number) > 0))
             link(number, candidates, lists.overlaps(number, candidates))
     return roots
 

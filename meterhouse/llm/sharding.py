@@ -148,7 +148,10 @@ def _last_not_after(ascending: list[str], position: Column) -> Column:
     steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
 
     def search(sought: Column) -> Column:
-        return F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.get(values, at + by) <= sought, at + by).otherwise(at))
+        def advance(reached: Column, step: Column) -> Column:
+            return F.when(F.get(values, reached + step) <= sought, reached + step).otherwise(reached)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
     return let(position, search)
 

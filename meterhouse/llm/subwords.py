@@ -87,7 +87,9 @@ class Encoder:
         if "<" in word or not (word.isascii() or max(word) < _END_OF_LATIN):
             return self._encode_any(word)
         word = word.lower()
-        return self._encode_piece(word) if word.isalpha() else b"".join(map(self._encode_piece, self._find_pieces(word)))
+        if word.isalpha():
+            return self._encode_piece(word)
+        return b"".join(map(self._encode_piece, self._find_pieces(word)))
 
     def _encode_any(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -102,6 +104,7 @@ def _piece_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     tokenize = tokenizer.model.tokenize
 
     def encode(piece: str) -> bytes:
-        return array("I", [token.id for token in tokenize(piece.encode().decode("latin-1").translate(stand_ins))]).tobytes()
+        tokens = tokenize(piece.encode().decode("latin-1").translate(stand_ins))
+        return array("I", [token.id for token in tokens]).tobytes()
 
     return encode

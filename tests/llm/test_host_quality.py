@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,9 +79,9 @@ def test_a_host_that_mostly_fails_loses_its_good_documents_too(spark, tiny_slice
 
 
 def test_the_prior_recovers_the_spread_of_hosts(spark):
-    draw = random.Random(0)
-    sizes = [draw.randint(2, 60) for _ in range(4000)]
-    counts = [(size, round(sum(draw.random() < rate for _ in range(size)))) for size in sizes for rate in [draw.betavariate(2, 8)]]
+    draw = np.random.default_rng(0)
+    sizes = draw.integers(2, 60, 4000).tolist()
+    counts = [(size, draw.binomial(size, draw.beta(2, 8))) for size in sizes]
     prior = fit_beta_prior(inline_table(spark, counts, "documents long, failures long"))
     assert prior.mean == pytest.approx(0.2, abs=0.01)
     assert prior.weight == pytest.approx(10, rel=0.15)

@@ -33,7 +33,8 @@ def least_reachable(count: int, links: list[tuple[int, int]]) -> list[int]:
 
 def brute_force(sets: list[set], percent: int = 80) -> list[int]:
     pairs = combinations(enumerate(sets), 2)
-    return least_reachable(len(sets), [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)])
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
+    return least_reachable(len(sets), links)
 
 
 def corpus() -> list[str | None]:
@@ -60,7 +61,8 @@ def corpus() -> list[str | None]:
 
 
 @pytest.mark.parametrize(
-    "settings", [JoinSettings(), JoinSettings(slice_sets=12, block_bytes=30_000), JoinSettings(percent=60, slice_sets=30)]
+    "settings",
+    [JoinSettings(), JoinSettings(slice_sets=12, block_bytes=30_000), JoinSettings(percent=60, slice_sets=30)],
 )
 def test_matches_brute_force(spark, settings):
     texts = corpus()
@@ -98,7 +100,8 @@ def ordered_sets(plain: list[set[int]]) -> Sets:
 def test_every_boundary_finds_all_links(boundary, percent):
     for seed in range(10):
         draw = random.Random(seed)
-        plain = [set(draw.sample(range(20), draw.randint(1, 16))) | set(range(100 * n, 100 * n + n % 3)) for n in range(1, 60)]
+        own_elements = [set(range(100 * n, 100 * n + n % 3)) for n in range(1, 60)]
+        plain = [own | set(draw.sample(range(20), draw.randint(1, 16))) for own in own_elements]
         assert similar_groups(ordered_sets(plain), percent, boundary).tolist() == brute_force(plain, percent)
 
 

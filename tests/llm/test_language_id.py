@@ -24,7 +24,8 @@ def writers(count: int) -> dict[str, Writer]:
 
 def training_table(spark, languages: dict[str, Writer]):
     rows = [(0, writer.text(500 if name == "l1" else 400), name) for name, writer in languages.items()]
-    return table(spark, [*rows, (1, languages["l0"].text(900), None), (2, None, "silent"), (3, "123", "silent")], "lang string")
+    unusable = (1, languages["l0"].text(900), None), (2, None, "silent"), (3, "123", "silent")
+    return table(spark, [*rows, *unusable], "lang string")
 
 
 def test_more_languages_than_a_byte_has_bits(spark):

@@ -44,7 +44,8 @@ def test_layout_and_small_edits_do_not_matter_but_other_words_do(spark):
 
 def test_own_templates_with_two_rows_per_band(spark):
     options = {"templates": {"House": ["for use inside this house only"]}, "settings": BandSettings(piece=4, rows=2)}
-    assert licenses(spark, [f"{Writer().text(33)} For use inside this house only!", "for use inside"], **options) == [{"House"}, set()]
+    texts = [f"{Writer().text(33)} For use inside this house only!", "for use inside"]
+    assert licenses(spark, texts, **options) == [{"House"}, set()]
 
 
 def test_repeated_rows_are_reported_once(spark):

@@ -61,7 +61,8 @@ def test_matches_brute_force(spark, mean_lines, rolling_lines):
 def test_a_shifted_passage_is_cut_in_the_same_places(spark):
     writer = Writer()
     passage = writer.lines(200)
-    found = by_id(remove_repeated_chunks(numbered(spark, ["\n".join(writer.lines(shift) + passage) for shift in range(8)])))
+    texts = ["\n".join(writer.lines(shift) + passage) for shift in range(8)]
+    found = by_id(remove_repeated_chunks(numbered(spark, texts)))
     assert found[0]["n_removed_lines"] == 0
     assert all(found[shift]["n_removed_lines"] > 160 for shift in range(1, 8))
 
@@ -72,4 +73,5 @@ def test_null_ids_come_first_and_repeated_rows_are_one_document(spark):
     result = remove_repeated_chunks(table(spark, rows, "row int, removed int"))
     assert result.columns == ["doc_id", "text", "row", "n_lines", "n_removed_lines", "removed"]
     found = result.orderBy("doc_id").collect()
-    assert [(row.doc_id, row.n_removed_lines > 0, row.row) for row in found] == [(None, False, None), (1, False, 7), (1, False, 7), (2, True, 7)]
+    assert [(row.doc_id, row.row) for row in found] == [(None, None), (1, 7), (1, 7), (2, 7)]
+    assert [row.n_removed_lines > 0 for row in found] == [False, False, False, True]

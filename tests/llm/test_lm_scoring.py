@@ -48,7 +48,8 @@ def test_windows_score_each_subword_once_from_those_before_it(model):
 
 
 def test_probabilities_add_up_to_one(model):
-    scores = [model.log_probabilities(np.array([3, 9, 0, 10, 7, 7, 2, n, END]), np.array([0, 9]))[7] for n in range(END + 1)]
+    texts = (np.array([3, 9, 0, 10, 7, 7, 2, candidate, END]) for candidate in range(END + 1))
+    scores = [model.log_probabilities(ids, np.array([0, 9]))[7] for ids in texts]
     assert np.exp(scores).sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -70,18 +71,20 @@ def test_base_scores_match_brute_force(spark):
     tokens = [[*lower_words_of(text), None] for text in texts]
     counts = Counter(token for number, own in enumerate(tokens) if number % 4 for token in own)
     total = counts.total() + 0.1 * (len(counts) + 1)
-    found = by_id(score_documents(numbered(spark, texts), F.col("doc_id") % 4 == 0, Vocabulary.load(), block_bytes=80_000))
+    held_out = F.col("doc_id") % 4 == 0
+    found = by_id(score_documents(numbered(spark, texts), held_out, Vocabulary.load(), block_bytes=80_000))
     for number, own in enumerate(tokens):
         row = found[number]
         assert (row["held_out"], row["train_tokens"]) == (number % 4 == 0, counts.total())
         assert (row["n_tokens"], row["n_known"]) == (len(own), sum(token in counts for token in own))
-        assert row["base_score"] == pytest.approx(sum(math.log10((counts[token] + 0.1) / total) for token in own), rel=1e-10)
+        base_score = sum(math.log10((counts[token] + 0.1) / total) for token in own)
+        assert row["base_score"] == pytest.approx(base_score, rel=1e-10)
         assert -math.inf < row["score"] < 0
 
 
 def test_the_model_learns_word_order_and_nothing_from_held_out_texts(spark):
     draw = Writer().random
-    phrases = ["the red fox runs", "a green frog jumps", "my old dog sleeps", "our small cat eats", "his big horse drinks"]
+    phrases = "the red fox runs,a green frog jumps,my old dog sleeps,our small cat eats,his big horse drinks".split(",")
     texts = [" ".join(draw.choices(phrases, k=30)) for _ in range(60)]
     shuffled = " ".join(draw.sample(texts[0].split(), 120))
     documents = numbered(spark, [shuffled, "zebra " * 5000, *texts])

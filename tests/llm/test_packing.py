@@ -60,8 +60,9 @@ def test_sequences_unpack_to_the_documents(spark, tiny_slices):
 
 def test_repeated_pieces_get_places_of_their_own_and_keep_their_columns(spark):
     rows = [(None, 0, 5, "old", "mine")] * 4
-    packed = pack_pieces(inline_table(spark, rows, "doc_id long, piece int, length long, offset string, position string"), 10)
-    assert sorted(row[3:] for row in packed.collect()) == [("mine", 0, 0), ("mine", 0, 5), ("mine", 1, 0), ("mine", 1, 5)]
+    schema = "doc_id long, piece int, length long, offset string, position string"
+    packed = pack_pieces(inline_table(spark, rows, schema), 10).collect()
+    assert sorted(row[3:] for row in packed) == [("mine", 0, 0), ("mine", 0, 5), ("mine", 1, 0), ("mine", 1, 5)]
 
 
 @pytest.mark.parametrize("length", [None, 0, 11])

@@ -13,18 +13,6 @@ from meterhouse.llm import queries
 from meterhouse.sources.inline import inline_table
 from tests.llm.made_up import ODD_TEXTS, Writer, by_id, table
 
-JOBS = (
-    queries.language_id,
-    queries.quality_rules,
-    queries.substring_dedup,
-    queries.license_scan,
-    queries.sharding,
-    queries.lm_scoring,
-    queries.ngram_jaccard_join,
-    queries.benchmark_decontamination,
-    queries.line_dedup,
-    queries.best_fit_packing,
-)
 NATIVE_JOBS = (queries.quality_rules, queries.license_scan, queries.benchmark_decontamination, queries.line_dedup)
 
 # Names that the operators use for columns of their own.
@@ -36,7 +24,8 @@ QUESTION = Writer(99).text(30)
 
 def write_corpus(spark, folder: Path, rows: list[tuple], extra_columns: list[str] = ()) -> str:
     documents = table(spark, rows, "lang string, source string").withColumn("n_chars", F.length("text").cast("long"))
-    documents.withColumns({name: F.lit(name) for name in extra_columns}).write.parquet(str(folder / "documents.parquet"))
+    documents = documents.withColumns({name: F.lit(name) for name in extra_columns})
+    documents.write.parquet(str(folder / "documents.parquet"))
     inline_table(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
@@ -44,7 +33,8 @@ def write_corpus(spark, folder: Path, rows: list[tuple], extra_columns: list[str
 def odd_rows() -> list[tuple]:
     prose = "\n".join(Writer().lines(20))
     rows = [(number, text, "en", "a") for number, text in enumerate(ODD_TEXTS)]
-    return [*rows, *[(-5, prose, "de", "b")] * 2, (2**62, prose, None, None), (None, prose, "de", "b"), (None, None, None, None)]
+    with_nulls = (2**62, prose, None, None), (None, prose, "de", "b"), (None, None, None, None)
+    return [*rows, *[(-5, prose, "de", "b")] * 2, *with_nulls]
 
 
 def in_parallel(function, cases) -> list:
@@ -89,7 +79,7 @@ def test_every_job_answers_for_every_row(spark, tmp_path, rows):
         result = result.where("piece = 0") if "piece" in result.columns else result
         return sorted(str(row.doc_id) for row in result.collect())
 
-    assert in_parallel(ids, JOBS) == [sorted(str(row[0]) for row in rows)] * len(JOBS)
+    assert in_parallel(ids, queries.JOBS) == [sorted(str(row[0]) for row in rows)] * len(queries.JOBS)
 
 
 @pytest.mark.parametrize(("rows", "counts"), [([], [0, 0, 0, 0]), (odd_rows(), [4, 14, 12, 14])], ids=["empty", "odd"])

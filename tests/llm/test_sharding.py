@@ -59,7 +59,8 @@ def test_odd_and_repeated_rows_each_get_a_slot_and_keep_their_columns(spark):
 def test_written_shards_read_back(spark, tmp_path):
     sharded = shard_by_bytes(numbered(spark, Writer().lines(200)), 4)
     write_shards(sharded, str(tmp_path / "shards"))
-    assert sorted(spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns).collect()) == sorted(sharded.collect())
+    written = spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns)
+    assert sorted(written.collect()) == sorted(sharded.collect())
 
 
 def test_the_job_reports_sizes_and_checksums(spark, medium_dir):

@@ -12,7 +12,7 @@ from tests.llm.made_up import ODD_TEXTS, Writer, by_id, numbered, table, words_o
 
 def brute_force(texts: list[str | None], window: int) -> list[set[int]]:
     """Each text's removed word positions."""
-    windows = [[tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in map(words_of, texts)]
+    windows = [list(zip(*(words[shift:] for shift in range(window)))) for words in map(words_of, texts)]
     counts = Counter(found for own in windows for found in own)
     return [{at + n for at, found in enumerate(own) if counts[found] > 1 for n in range(window)} for own in windows]
 
