@@ -180,7 +180,8 @@ def fare_regime_dimension(trips: DataFrame, fare_regimes: DataFrame) -> DataFram
     periods = regimes.select(_regime_fleets(), "fare_component", VALID_FROM, VALID_TO, "fare_regime_key")
     charged = join_as_of(_charges(trips), periods, ["service_type", "fare_component"], "pickup_date")
     counts = charged.groupBy("fare_regime_key").agg(F.sum("count").alias("trip_count"))
-    return regimes.withColumn("is_current_regime", is_current()).join(counts, "fare_regime_key", "left").fillna(0, "trip_count")
+    flagged = regimes.withColumn("is_current_regime", is_current())
+    return flagged.join(counts, "fare_regime_key", "left").fillna(0, "trip_count")
 
 
 def fare_regime_variance(trips: DataFrame, fare_regimes: DataFrame) -> DataFrame:
@@ -218,7 +219,8 @@ def dispositions(judged: DataFrame, zone_master: DataFrame, window: DateRange) -
     standing = F.col("stands").cast("long")
     fates = ((fate_if_standing, standing), (F.lit("repeat"), F.col("copies") - standing))
     listed = F.array(*(F.struct(fate.alias("disposition"), count.alias("row_count")) for fate, count in fates))
-    zoned = with_zone_as_of(judged.select("*", trip.pickup_date()), zone_master, F.lit(True).alias("has_zone"), how="left")
+    dated = judged.select("*", trip.pickup_date())
+    zoned = with_zone_as_of(dated, zone_master, F.lit(True).alias("has_zone"), how="left")
     return zoned.select(*judged.drop("stands", "copies").columns, F.inline(listed)).where("row_count > 0")
 
 

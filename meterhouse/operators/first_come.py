@@ -96,7 +96,8 @@ def _walk(spans: DataFrame, key: str, start: str, end: str, label: str) -> DataF
             labels = pa.concat_arrays([batch[label], holders])
             last_slice, last_holder = [values[-1] for values in names], labels.take(in_the_way[-1:])
             last_until = np.append(ends, held_until)[in_the_way[-1]]
-            yield batch.select([key, label]).append_column("blocked_by", labels.take(pa.array(in_the_way, mask=is_kept)))
+            blockers = labels.take(pa.array(in_the_way, mask=is_kept))
+            yield batch.select([key, label]).append_column("blocked_by", blockers)
 
     schema = StructType([spans.schema[key], spans.schema[label]]).add("blocked_by", spans.schema[label].dataType)
     in_order = groups.sliced.repartition(*slice_keys).sortWithinPartitions(*slice_keys, *groups.order)

@@ -70,7 +70,8 @@ def meet_in_bins(
     for levels_apart, (long, long_span, short, short_span) in enumerate(sides):
         if visited := sorted(level for side, level in levels if side == levels_apart):
             visitors = short.withColumns({"_row": F.xxhash64(*short.columns), "_level": F.explode(F.lit(visited))})
-            visitors = binned(visitors.where(F.col("_level") >= level_of(short_span) + levels_apart), short_span, "short")
+            is_wide_enough = F.col("_level") >= level_of(short_span) + levels_apart
+            visitors = binned(visitors.where(is_wide_enough), short_span, "short")
             hosts = binned(long.withColumn("_level", level_of(long_span).cast("int")), long_span, "long")
             joins.append(spread_join(visitors, hosts, [key, "_level", "_bin"], "_row"))
     return union_all(joins)

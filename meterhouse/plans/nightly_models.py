@@ -56,7 +56,8 @@ def _lookups(spark: SparkSession, settings: Settings) -> list[Model]:
         return inline_table(spark, getattr(settings.bands, name), SEED_SCHEMAS[name])
 
     def boroughs(_: Tables) -> DataFrame:
-        return inline_table(spark, settings.boroughs, "borough_name string, borough_code string, is_core_market boolean")
+        schema = "borough_name string, borough_code string, is_core_market boolean"
+        return inline_table(spark, settings.boroughs, schema)
 
     return [
         Model("seeds", "daypart_bands", partial(seed, "daypart"), key=["hour_of_day"]),
@@ -99,7 +100,8 @@ def _dimensions(settings: Settings) -> list[Model]:
         return labelled.select(*versions.columns, "borough_code", "is_core_market")
 
     def vehicle_dimension(table: Tables) -> DataFrame:
-        return fleet.vehicle_dimension(table("fleet_vehicle"), table("garages"), table("maintenance_event"), settings.as_of)
+        vehicles, repairs = table("fleet_vehicle"), table("maintenance_event")
+        return fleet.vehicle_dimension(vehicles, table("garages"), repairs, settings.as_of)
 
     return [
         Model(
@@ -207,7 +209,8 @@ def _trip_reports(settings: Settings) -> list[Model]:
             "agg_trip_zone_daypart_dow",
             lambda table: demand.demand_cube(_fact(table), _zones(table), settings),
             key=[
-                *("pickup_location_id", "zone_name", "borough_name", "reporting_region", "zone_class", "is_airport_zone"),
+                *("pickup_location_id", "zone_name", "borough_name"),
+                *("reporting_region", "zone_class", "is_airport_zone"),
                 *("day_of_week", "is_non_working_day", "daypart_code", "is_peak", "service_type_key"),
             ],
             required=["trip_count"],
@@ -225,7 +228,10 @@ def _trip_reports(settings: Settings) -> list[Model]:
             "agg",
             "agg_od_flow_matrix",
             lambda table: flows.zone_flows(_fact(table), _zones(table), window),
-            key=[f"{end}_{name}" for end in ("origin", "dest") for name in ("location_id", "zone", "borough", "is_airport")],
+            key=[
+                *("origin_location_id", "origin_zone", "origin_borough", "origin_is_airport"),
+                *("dest_location_id", "dest_zone", "dest_borough", "dest_is_airport"),
+            ],
         ),
         Model(
             "agg",

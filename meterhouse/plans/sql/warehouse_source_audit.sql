@@ -1,5 +1,5 @@
 WITH runs AS (
-    SELECT unnest(generate_series(TIMESTAMP '2024-07-02 03:00:00', TIMESTAMP '2024-07-04 03:00:00', INTERVAL 1 DAY)) AS run_at
+    SELECT TIMESTAMP '2024-07-02 03:00:00' + to_days(unnest([0, 1, 2])) AS run_at
 ), loads AS (
     SELECT 'yellow_tripdata' AS loaded_table, _loaded_at FROM yellow_tripdata
     UNION ALL SELECT 'green_tripdata', _loaded_at FROM green_tripdata

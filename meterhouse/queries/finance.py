@@ -78,7 +78,8 @@ def finance_trip_reconciliation(
         F.sum("row_count").alias("row_count"),
         total_cents(F.col("total_amount") * F.col("row_count")).alias("total_amount"),
     )
-    agrees = assertions.reported_revenue(finance.daily_zone_revenue(inputs.trips(window), inputs["zone_master"], window))
+    revenue = finance.daily_zone_revenue(inputs.trips(window), inputs["zone_master"], window)
+    agrees = assertions.reported_revenue(revenue)
     return warehouse.write("finance.trip_reconciliation", account, checks=[agrees])
 
 

@@ -2,7 +2,8 @@ SELECT fare_regime_key, fare_component, rate::DOUBLE AS rate_amount, applies_to_
     valid_to_date = DATE '2099-12-31' AS is_current_regime,
     (
         SELECT count(*) FROM trip_details
-        WHERE applies_to_fleet IN ('all', service_type) AND valid_from_date <= pickup_date AND pickup_date < valid_to_date
+        WHERE applies_to_fleet IN ('all', service_type)
+            AND valid_from_date <= pickup_date AND pickup_date < valid_to_date
             AND CASE fare_component
                 WHEN 'improvement_surcharge' THEN improvement_surcharge WHEN 'mta_tax' THEN mta_tax
                 WHEN 'congestion_surcharge' THEN congestion_surcharge ELSE airport_fee

@@ -123,7 +123,12 @@ class MergedTable:
         self._publish(rows, batch, audit, folders=folders, created=version, version=version)
 
     def replace_parts(
-        self, rows: DataFrame, part: Column | None, parts: Collection[str], batch: int | None = None, audit: Audit | None = None
+        self,
+        rows: DataFrame,
+        part: Column | None,
+        parts: Collection[str],
+        batch: int | None = None,
+        audit: Audit | None = None,
     ) -> None:
         """Replace the partitions ``parts`` by ``rows`` and keep the others."""
         version = self._new_version()
@@ -141,7 +146,8 @@ class MergedTable:
         written = self._write(version, changes.withColumn(_COMMIT, F.lit(self.commits + 1)), part, _RETIRED)
         folders, version = self._commit["folders"] + written, version if written else self.version
         self._publish(changes.drop(_RETIRED), batch, audit, folders=folders, version=version, key=list(key))
-        if scattered := [name for name, count in Counter(map(_part_of, folders)).items() if count > MAX_FOLDERS_PER_PART]:
+        folder_counts = Counter(map(_part_of, folders))
+        if scattered := [name for name, count in folder_counts.items() if count > MAX_FOLDERS_PER_PART]:
             self.replace_parts(self.read(scattered), part, scattered, batch, lambda _: self.note)
 
     def append(self, rows: DataFrame, part: Column | None = None, batch: int | None = None) -> None:

@@ -42,7 +42,9 @@ class Warehouse:
             raise ValueError(f"expected a table name like 'core.fct_trip', got {name!r}")
         return f"{self.root}/{layer}/{table}"
 
-    def write(self, name: str, rows: DataFrame, monthly_by: str | None = None, checks: Sequence[Rule] = ()) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, monthly_by: str | None = None, checks: Sequence[Rule] = ()
+    ) -> DataFrame:
         """Replace a table and return its stored rows. If the write or a fatal check fails, the old table stays.
 
         Large facts name their date or time in ``monthly_by``.

@@ -28,7 +28,8 @@ class _IntervalStream(StreamJob):
         if not intervals.holds(batch):
             earlier = intervals.excerpt(lambda: keys, touched)
             closed = close_intervals(earlier.plus(opened), shifts)
-            earlier.replace(closed.withColumn("hour_start", hour_start("interval_start_ts")), ["interval_id"], period, batch)
+            closed = closed.withColumn("hour_start", hour_start("interval_start_ts"))
+            earlier.replace(closed, ["interval_id"], period, batch)
         return intervals.read(touched, keys)
 
 

@@ -133,7 +133,8 @@ def test_nights_end_in_the_tables_of_a_full_build_despite_a_stop(spark, messy_di
 
 def test_a_vetoed_model_is_not_published(spark):
     warehouse = Warehouse(spark)
-    doubled = Model("core", "doubled", lambda _: spark.range(2).union(spark.range(1)), key=["id"], vetoes=["unique(id)"])
+    rows = spark.range(2).union(spark.range(1))
+    doubled = Model("core", "doubled", lambda _: rows, key=["id"], vetoes=["unique(id)"])
     with pytest.raises(ValidationError, match="unique"):
         build_models(warehouse, [doubled])
     assert warehouse.tables() == []
@@ -216,7 +217,8 @@ def test_weather_is_backfilled_on_a_fact_with_all_its_measures(spark, tmp_path):
     source = write_tables(tmp_path / "raw", yellow_tripdata=[meter_record("2024-01-05")], zone_master=[zone_version(1)])
     trip_loads.fct_trip_weather_backfill(spark, source, str(tmp_path))
     stored = Warehouse(spark, str(tmp_path)).read("replay.fct_trip_weather").first()
-    assert (stored.service_type_key, stored.fare_amount, stored.avg_mph, stored.pickup_borough) == ("yellow", 10, 12, "North")
+    assert (stored.service_type_key, stored.fare_amount, stored.avg_mph) == ("yellow", 10, 12)
+    assert stored.pickup_borough == "North"
 
 
 def test_a_rebuild_refuses_to_overwrite_its_own_input(spark, small_dir, tmp_path):

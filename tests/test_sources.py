@@ -177,7 +177,7 @@ def test_a_failed_write_or_check_leaves_the_earlier_table_readable(spark, tmp_pa
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write("core.numbers", spark.range(3))
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.write("core.numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id"))
+        warehouse.write("core.numbers", spark.range(9).where("id < 8 OR raise_error('made-up failure')"))
     with pytest.raises(rules.ValidationError, match="unique"):
         warehouse.write("core.numbers", spark.range(9).selectExpr("id % 2 AS id"), checks=[rules.unique("id")])
     assert sorted(warehouse.read("core.numbers").collect()) == [(0,), (1,), (2,)]

@@ -46,7 +46,7 @@ def test_the_three_leases_cost_a_rate_a_sixth_of_it_and_a_share(spark, tmp_path)
 
 def test_a_shift_may_be_exactly_a_minute_over_its_time_budget(spark, tmp_path):
     starts = {f"S{seconds}": SIGN_ON - timedelta(seconds=seconds) for seconds in (60, 61)}
-    events = [{"event_id": name, "shift_id": name, "event_ts": at, "status_code": "BREAK"} for name, at in starts.items()]
+    events = [{"event_id": key, "shift_id": key, "event_ts": at, "status_code": "BREAK"} for key, at in starts.items()]
     source = write_tables(tmp_path, driver_shift=map(shift, starts), driver_status_event=events)
     overdrawn = quality.dq_time_budget(spark, source).select("shift_id", "accounted_seconds", "excess_seconds")
     assert overdrawn.collect() == [("S61", 7261, 61)]
@@ -82,10 +82,11 @@ def test_revenue_components_add_up_to_the_total(spark, tmp_path):
 
 
 def test_a_trip_counts_under_the_regime_of_its_pickup_day(spark, tmp_path):
-    charged = {"2023-11-30 23:59": 1.0, "2023-12-01 00:00": 0.3, "2024-01-01": 1.0, "2024-01-02": 0.0, "2014-12-31": 0.3}
+    charged = {"2023-11-30 23:59": 1.0, "2023-12-01": 0.3, "2024-01-01": 1.0, "2024-01-02": 0.0, "2014-12-31": 0.3}
     records = [meter_record(pickup, improvement_surcharge=amount) for pickup, amount in charged.items()]
     green = meter_record("2024-01-05", fleet="green", congestion_surcharge=2.5)
-    regimes = dimensions.dim_fare_regime(spark, write_tables(tmp_path, yellow_tripdata=records * 2, green_tripdata=[green]))
+    source = write_tables(tmp_path, yellow_tripdata=records * 2, green_tripdata=[green])
+    regimes = dimensions.dim_fare_regime(spark, source)
     used = regimes.where("trip_count > 0").select("fare_regime_key", "is_current_regime", "trip_count")
     assert sorted(used.collect()) == [("CON-2019G", True, 1), ("IMP-2015", False, 1), ("IMP-2023", True, 2)]
     assert regimes.count() == 7
