@@ -38,6 +38,9 @@ class ModelSettings:
         classes: output classes of about equal frequency.
         embeddings: the most frequent subwords have an embedding each, and the others one per class.
         batch_windows: windows per step, few enough to stay in the processor's cache.
+        warm_up_steps: weights can only be averaged once they have left their random start in a common
+            direction, so one task first takes at least so many steps
+        warm_up_subwords: on a sample of about so many subwords. The training proper covers all.
     """
 
     width: int = 16
@@ -46,6 +49,8 @@ class ModelSettings:
     classes: int = 16
     embeddings: int = 1024
     batch_windows: int = 256
+    warm_up_steps: int = 250
+    warm_up_subwords: int = 1_000_000
     learning_rate: float = 0.02
     seed: int = 0
 

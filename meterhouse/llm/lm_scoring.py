@@ -29,9 +29,6 @@ from meterhouse.llm.subwords import Encoder, Vocabulary
 # Added to each word's count, and given to all unknown words together.
 SMOOTHING = 0.1
 
-# Weights can only be averaged once they have left their random start in a common direction. So one
-# task first takes so many steps on a sample of about so many subwords.
-_WARM_UP_STEPS, _WARM_UP_SUBWORDS = 250, 1_000_000
 _BATCH_BYTES = 4 * 1024 * 1024
 _ENCODED = """
     doc_id long, held_out boolean, n_words long, n_known_words long, n_credited long, log_counts double,
@@ -156,10 +153,10 @@ def _id_type(id_count: int) -> type[np.unsignedinteger]:
 def _train(training: DataFrame, subwords: int, id_count: int, settings: ModelSettings) -> AttentionModel:
     """Count all subwords, warm up on a sample, and then learn from every subword once."""
     model = AttentionModel.from_counts(_count_subwords(training, id_count), settings)
-    one_in = max(subwords // _WARM_UP_SUBWORDS, 1)
+    one_in = max(subwords // settings.warm_up_subwords, 1)
     sample = training.where(F.xxhash64("doc_id", "n_subwords") % one_in == 0).select("ids").repartition(1)
     sample = sample.sortWithinPartitions(F.xxhash64("ids"))
-    model = _train_and_average(sample, model, settings.learning_rate, _WARM_UP_STEPS)
+    model = _train_and_average(sample, model, settings.learning_rate, settings.warm_up_steps)
     return _train_and_average(training, model, settings.learning_rate / 2)
 
 
