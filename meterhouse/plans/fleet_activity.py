@@ -35,10 +35,9 @@ def fleet_activity_rebuild(
     shifts = warehouse.write("activity.shift", activity.numbered_shifts(sessions))
     linked = spread_join(trips, shifts, ["vehicle_id", "shift_seq"], "trip_key")
     link_columns = ("trip_key", "shift_id", "vehicle_id", *TIMES, *ZONES)
-    links = warehouse.write("activity.trip_assignment", linked.select(*link_columns))
+    fits = TRIP_INSIDE_SHIFT.on(lambda stored: spread_join(stored, shifts, ["shift_id"], "trip_key", "left"))
+    links = warehouse.write("activity.trip_assignment", linked.select(*link_columns), checks=[fits])
     events = warehouse.write("activity.status_event", activity.implied_events(shifts, links))
-    with_shifts = spread_join(links, shifts, ["shift_id"], "trip_key", "left")
-    rules.validate("activity.trip_assignment", with_shifts, [TRIP_INSIDE_SHIFT])
 
     counts = events.groupBy("shift_id").agg(
         F.count_if(F.col("status_code") == "BREAK").alias("break_count"), F.count("*").alias("event_count")
