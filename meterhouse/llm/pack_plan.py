@@ -39,11 +39,16 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, classes: int = 64,
         np.add.at(uses[:, column], list(pattern), 1)
     repeats = np.rint(nonnegative_least_squares(uses, wanted)).astype(np.int64)
 
-    stock, layouts = _Stock(histogram), []
-    for column in np.flatnonzero(repeats):
-        limits = [int((length_class + 0.5) * width) for length_class in patterns[column][:-1]]
-        layouts += stock.fill(capacity, limits, int(repeats[column]), max_gap=int(width / 16))
-    return layouts + stock.fill(capacity, [], sum(histogram.values()), max_gap=capacity)
+    def realise(max_gap: int) -> list[Layout]:
+        stock, layouts = _Stock(histogram), []
+        for column in np.flatnonzero(repeats):
+            limits = [int((length_class + 0.5) * width) for length_class in patterns[column][:-1]]
+            layouts += stock.fill(capacity, limits, int(repeats[column]), max_gap)
+        return layouts + stock.fill(capacity, [], sum(histogram.values()), max_gap=capacity)
+
+    # With many distinct lengths, patterns can be filled exactly. With few, they must be allowed a gap.
+    plans = (realise(int(gap)) for gap in (0, width / 8, 2 * width))
+    return min(plans, key=lambda layouts: sum(layout.repeats for layout in layouts))
 
 
 def enumerate_patterns(total: int, parts: Sequence[int], max_pieces: int) -> Iterator[tuple[int, ...]]:

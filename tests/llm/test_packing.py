@@ -89,6 +89,8 @@ def test_patterns_beat_packing_longest_first():
     """Longest first pairs 51 with 27 and needs 1,100 sequences."""
     layouts = plan_packing({51: 600, 27: 600, 26: 600, 23: 1200}, 100, classes=100)
     assert sum(layout.repeats for layout in layouts) == 900
+    inexact = plan_packing({2110: 600, 1150: 600, 1215: 600, 829: 1200}, 4096)
+    assert sum(layout.repeats for layout in inexact) <= 901
 
 
 def test_patterns_are_all_sums_of_few_parts():
