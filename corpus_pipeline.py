@@ -32,9 +32,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the runs of lines that occur earlier, and the documents that this leaves without a word.
 
-    ``n_chars`` follows a changed text. Null and empty texts lose nothing and stay, and so do repeated rows.
+    Copies of a whole text, repeated rows among them, all lose the same lines, so that the next stage still
+    recognises them. ``n_chars`` follows a changed text. Null and empty texts lose nothing and stay.
     """
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("original")), copies_alike=True)
     is_changed = F.col("n_removed_lines") > 0
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -17,16 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.expressions import identity, indexes, let, whole_text
+from meterhouse.operators.joins import spread_join
 
 _ADDED = ("n_lines", "n_removed_lines", "removed")
 
 
 def remove_repeated_chunks(
-    documents: DataFrame, mean_lines: int = 3, rolling_lines: int = 2, min_lines: int = 2
+    documents: DataFrame, mean_lines: int = 3, rolling_lines: int = 2, min_lines: int = 2, copies_alike: bool = False
 ) -> DataFrame:
     """The documents without the chunks that already occur earlier in the corpus, by id and then by line.
 
     Lines end at ``\\n``. Only chunks with at least ``min_lines`` lines that hold a word are removed.
+    With ``copies_alike``, all documents with one text keep what the first of them keeps. They then stay
+    copies for a later step to drop, instead of leaving scraps that no longer resemble anything.
 
     Returns every input row with its new ``text``, ``n_lines`` (before), ``n_removed_lines`` and
     ``removed`` (half-open spans of line numbers). Columns with these names are replaced and all
@@ -55,15 +58,19 @@ def remove_repeated_chunks(
         .agg(F.min(F.struct("document", "start")).alias("first"))
         .select("first.document", F.array("first.start").alias("kept_starts"))
     )
-    kept = unique.union(firsts).groupBy("document").agg(F.flatten(F.collect_list("kept_starts")).alias("kept_starts"))
+    kept, kept_starts = unique.union(firsts), F.flatten(F.collect_list("kept_starts")).alias("kept_starts")
+    if copies_alike:
+        by_text = kept.groupBy("document.text_hash").agg(kept_starts)
+        judged = spread_join(rows.select("document.*", "row"), by_text, ["text_hash"], "doc_id", "left")
+    else:
+        judged = rows.join(kept.groupBy("document").agg(kept_starts), "document", "left")
 
     spans = F.transform(_others(chunks_of(stored_lines)), lambda chunk: chunk.dropFields("content"))
     removed_lines = F.flatten(F.transform("removed", lambda span: F.sequence(span["start"], span["end"] - 1)))
     remainder = let(stored_lines, lambda bound: _without_lines(bound, removed_lines))
     text = F.when(F.size("removed") > 0, remainder).otherwise(F.col("row.text"))
     return (
-        rows.join(kept, "document", "left")
-        .select("row", F.coalesce(spans, F.array()).alias("removed"))
+        judged.select("row", F.coalesce(spans, F.array()).alias("removed"))
         .select(
             F.col("row").withField("text", text).alias("row"),
             F.coalesce(F.array_size(stored_lines), F.lit(0)).cast("long").alias("n_lines"),
@@ -117,7 +124,7 @@ def _others(chunks: Column) -> Column:
 
             return F.filter(merged, is_unmarked_chunk)
 
-        return F.transform(let(F.sort_array(F.concat(marks, numbered)), unmarked), lambda item: all_chunks[item["n"]])
+        return F.transform(let(F.sort_array(F.concat(marks, numbered)), unmarked), lambda own: all_chunks[own["n"]])
 
     return let(chunks, select)
 

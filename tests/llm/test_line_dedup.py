@@ -67,6 +67,16 @@ def test_a_shifted_passage_is_cut_in_the_same_places(spark):
     assert all(found[shift]["n_removed_lines"] > 160 for shift in range(1, 8))
 
 
+def test_copies_can_be_treated_alike(spark, tiny_slices):
+    writer = Writer()
+    footer = writer.lines(30)
+    first, copied = ("\n".join(writer.lines(20) + footer) for _ in range(2))
+    found = by_id(remove_repeated_chunks(numbered(spark, [first, *[copied] * 60]), copies_alike=True))
+    _, without_footer = brute_force([first, copied], 3, 2)
+    assert without_footer != copied
+    assert [found[number]["text"] for number in range(61)] == [first, *[without_footer] * 60]
+
+
 def test_null_ids_come_first_and_repeated_rows_are_one_document(spark):
     text, other = ("\n".join(Writer(seed).lines(30)) for seed in (1, 2))
     rows = [(1, text, 7, 8), (1, text, 7, 8), (2, other, 7, 8), (None, other, None, None)]

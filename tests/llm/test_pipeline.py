@@ -56,6 +56,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, tmp_
         7: f"{writer.text(100)} {QUESTION} {writer.text(100)}",
         **{number: "\n".join(writer.lines(12)) for number in range(10, 30)},
     }
+    texts[30] = texts[29]
     source = write_corpus(spark, tmp_path, [(number, text, "en", "a") for number, text in texts.items()])
     docs, before, dropped = queries.read_table(spark, source), set(texts), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -64,7 +65,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, tmp_
         kept = by_id(docs)
         dropped.append(before - set(kept))
         before = set(kept)
-    assert dropped == [{6}, set(), {4, 5}, {7}]
+    assert dropped == [{6}, set(), {4, 5, 30}, {7}]
     assert {number for number, row in kept.items() if row["text"] != texts[number]} == {2}
     assert all(row["n_chars"] == len(row["text"]) for row in kept.values())
     assert sorted(corpus_pipeline.run(spark, source).collect()) == sorted(queries.packing_manifest(docs).collect())
