@@ -221,7 +221,8 @@ def slice_pairs(members: DataFrame, stars: DataFrame) -> DataFrame:
     )
     named = materialize(spread_join(roots, components.drop("load"), ["pivot", "root"], "doc_id"), "canopy-parts")
     start, end = F.col("end") - F.col("slices"), F.col("end")
-    partners = F.filter(indexes(F.col("all_slices")), lambda n: (n < start) | (n >= end) | (F.col("part") == "mixed"))
+    of_other_parts = F.concat(indexes(start), F.transform(indexes(F.col("all_slices") - end), lambda n: end + n))
+    partners = F.when(F.col("part") == "mixed", indexes(F.col("all_slices"))).otherwise(of_other_parts)
     return (
         spread_join(named, parts, ["pivot", "part"], "doc_id")
         .select("pivot", "doc_id", (start + _slice_among("slices")).alias("own"), F.explode(partners).alias("other"))
