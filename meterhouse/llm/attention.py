@@ -10,17 +10,21 @@ class comes from the corpus counts. The probabilities of all subwords add up to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from meterhouse.llm import arrays
 
 Weights = dict[str, np.ndarray]
 
-# Exponents are kept within this range, which is cheaper than subtracting each row's maximum.
-_MAX_EXPONENT = 30.0
+# Powers of two are kept within this range, which is cheaper than subtracting each row's maximum.
+_MAX_EXPONENT = 40.0
+_TO_BASE_2 = math.log2(math.e)
 # Added to every subword's count, so that none is impossible.
 _PSEUDO_COUNT = 0.01
 # The decay of Adam's two moment estimates.
@@ -37,7 +41,7 @@ class ModelSettings:
         stride: subwords that each window scores. The rest overlap with the window before, as context.
         classes: output classes of about equal frequency.
         embeddings: the most frequent subwords have an embedding each, and the others one per class.
-        batch_windows: windows per step, few enough to stay in the processor's cache.
+        batch_windows: windows per training step.
         warm_up_steps: weights can only be averaged once they have left their random start in a common
             direction, so one task first takes at least so many steps
         warm_up_subwords: on a sample of about so many subwords. The training proper covers all.
@@ -55,14 +59,17 @@ class ModelSettings:
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class Windows:
-    """A batch of windows. Each position holds a subword to predict and has the one before it as input."""
+class Windows(NamedTuple):
+    """Per window and position, the embedding's row of the subword before it and the class of its own."""
 
     inputs: np.ndarray
     targets: np.ndarray
     is_scored: np.ndarray
 
+    def target_cells(self, classes: int) -> np.ndarray:
+        """Where a flattened array with a value per position and class holds the true classes."""
+        return np.arange(0, self.targets.size * classes, classes) + self.targets.ravel()
+
 
 @dataclass(frozen=True)
 class AttentionModel:
@@ -109,69 +116,81 @@ class AttentionModel:
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each subword's probability, given those before it in its window."""
-        of_classes = [np.zeros(0)]
-        for batch in cut_windows(ids, offsets, self, self.settings.stride):
-            odds = self._forward(batch.inputs)["odds"]
-            of_classes.append(np.log(odds.take(self._cells(batch)) / odds.sum(axis=0))[batch.is_scored.ravel()])
-        return np.concatenate(of_classes) + self.log_shares.take(ids)
+        batches = cut_windows(ids, offsets, self, self.settings.stride)
+        of_classes = map(_Network(self.weights).target_probabilities, batches)
+        return np.log(np.concatenate([np.zeros(0, np.float32), *of_classes])) + self.log_shares.take(ids)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the batch's mean negative log probability, laid out like ``flat_weights``."""
-        weights, layers = self.weights, self._forward(batch.inputs)
-        embedded, attention, (windows, context) = layers["embedded"], layers["attention"], batch.inputs.shape
-        share = batch.is_scored.ravel() * np.float32(1 / np.count_nonzero(batch.is_scored))
-
-        by_logit = layers["odds"]
-        by_logit *= share / by_logit.sum(axis=0)
-        by_logit.ravel()[self._cells(batch)] -= share
-        by_hidden = (by_logit.T @ weights["output"].T).reshape(windows, context, -1)
-        by_score = by_hidden @ layers["transposed"]
-        by_score -= _row_sums(by_score * attention)[..., None]
-        by_score *= attention
-        by_query = (by_score @ embedded).reshape(len(share), -1)
-        gradients = {
-            "query": embedded.reshape(by_query.shape).T @ by_query,
-            "distance_bias": np.bincount(np.abs(_distances(context)).ravel(), by_score.sum(axis=0).ravel()),
-            "output": layers["hidden"].T @ by_logit.T,
-            "output_bias": by_logit.sum(axis=1),
-        }
+        gradients = _Network(self.weights).gradients(batch)
+        return np.concatenate([gradients[name].ravel() for name in self.weights], dtype=np.float32)
+
+
+class _Network:
+    """The passes through the network for one set of weights.
+
+    There are fewer embeddings than positions in a batch, so projections are applied to the embeddings
+    beforehand. The output layer is linear and thus applied before the attention that it follows.
+    Exponentials are taken to base 2, which is faster.
+    """
 
-        # An embedding acts in four ways: as it is, as a value, as a key and through its query.
-        by_embedded = attention.transpose(0, 2, 1) @ by_hidden
-        by_embedded += by_hidden
-        by_embedded += by_score.transpose(0, 2, 1) @ layers["query"]
-        by_embedded = by_embedded.reshape(by_query.shape) + by_query @ weights["query"].T
-        rows, row_count = layers["rows"].ravel(), len(weights["embedding"])
-        gradients["embedding"] = np.stack([np.bincount(rows, column, row_count) for column in by_embedded.T], axis=1)
-        return np.concatenate([gradients[name].ravel() for name in weights], dtype=np.float32)
-
-    def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        """Each layer's values. The ``odds`` have a row per class and a column per position."""
-        weights, rows, distances = self.weights, self.rows.take(inputs), _distances(inputs.shape[1])
-        embedded = weights["embedding"].take(rows, axis=0)
-        transposed = np.ascontiguousarray(embedded.transpose(0, 2, 1))
-        query = (embedded.reshape(rows.size, -1) @ weights["query"]).reshape(embedded.shape)
-        attention = _exponentiate(query @ transposed)
+    def __init__(self, weights: Weights) -> None:
+        positions = np.arange(len(weights["distance_bias"]))
+        self._weights, self._distances = weights, positions[:, None] - positions
+        self._queries = weights["embedding"] @ (weights["query"] * _TO_BASE_2)
+        # Attention and the residual connection each contribute half of the bias.
+        logits = (weights["embedding"] @ weights["output"] + weights["output_bias"] / 2) * _TO_BASE_2
+        self._logits = logits.clip(-_MAX_EXPONENT / 2, _MAX_EXPONENT / 2)
         # The causal mask: later positions get no attention at all.
-        attention *= np.exp(weights["distance_bias"])[np.abs(distances)] * (distances >= 0)
-        attention *= (1 / _row_sums(attention))[..., None]
-        hidden = (attention @ embedded).reshape(rows.size, -1)
-        hidden += embedded.reshape(hidden.shape)
-        logits = weights["output"].T @ hidden.T
-        logits += weights["output_bias"][:, None]
+        self._mask = np.exp(weights["distance_bias"])[self._distances] * (self._distances >= 0)
+
+    def target_probabilities(self, batch: Windows) -> np.ndarray:
+        """The probability of the true class at each scored position."""
+        *_, odds = self._forward(batch.inputs)
+        return (odds.take(batch.target_cells(odds.shape[-1])) / _row_sums(odds).ravel())[batch.is_scored.ravel()]
+
+    def gradients(self, batch: Windows) -> Weights:
+        """The gradient of the mean loss by each weight."""
+        weights, (embedded, query, attention, own_logits, by_logit) = self._weights, self._forward(batch.inputs)
+        share = batch.is_scored[..., None] * np.float32(1 / np.count_nonzero(batch.is_scored))
+        by_logit *= share / _row_sums(by_logit)
+        by_logit.ravel()[batch.target_cells(by_logit.shape[-1])] -= share.ravel()
+
+        by_score = by_logit @ _transposed(own_logits)
+        by_score -= _row_sums(by_score * attention)
+        by_score *= attention
+        by_own_logit = attention.transpose(0, 2, 1) @ by_logit
+        by_own_logit += by_logit
+        # A stack of a few products is faster than one tall one, whose operands BLAS would first rearrange.
+        inputs, by_own_logit, by_query, by_input = (
+            values.reshape(len(self._mask), -1, values.shape[-1])
+            for values in (embedded, by_own_logit, by_score @ embedded, by_score.transpose(0, 2, 1) @ query)
+        )
+
+        # An embedding acts as a key, through its query and through its logits. The last two were scaled to base 2.
+        by_input *= _TO_BASE_2**-2
+        by_input += by_query @ np.ascontiguousarray(weights["query"].T / _TO_BASE_2)
+        by_input += by_own_logit @ np.ascontiguousarray(weights["output"].T)
+        by_cell = _column_sums(by_score.reshape(len(by_score), -1)) / _TO_BASE_2
         return {
-            "rows": rows,
-            "embedded": embedded,
-            "transposed": transposed,
-            "query": query,
-            "attention": attention,
-            "hidden": hidden,
-            "odds": _exponentiate(logits),
+            "embedding": _sums_by_row(by_input.reshape(share.size, -1), batch.inputs.ravel(), len(self._queries)),
+            "query": (inputs.transpose(0, 2, 1) @ by_query).sum(axis=0) / _TO_BASE_2,
+            "distance_bias": np.bincount(np.abs(self._distances).ravel(), by_cell),
+            "output": (inputs.transpose(0, 2, 1) @ by_own_logit).sum(axis=0),
+            "output_bias": _column_sums(by_own_logit) / 2,
         }
 
-    def _cells(self, batch: Windows) -> np.ndarray:
-        """Where the flattened odds hold each position's true class."""
-        return self.classes.take(batch.targets.ravel()) * batch.targets.size + np.arange(batch.targets.size)
+    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each layer's values, the last being the odds of each class."""
+        rows, tables = inputs.astype(np.intp), (self._weights["embedding"], self._queries, self._logits)
+        embedded, query, own_logits = (table.take(rows, axis=0) for table in tables)
+        scores = query @ _transposed(embedded)
+        attention = np.exp2(scores.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=scores), out=scores)
+        attention *= self._mask
+        attention *= 1 / _row_sums(attention)
+        logits = attention @ own_logits
+        logits += own_logits
+        return embedded, query, attention, own_logits, np.exp2(logits, out=logits)
 
 
 class Trainer:
@@ -211,14 +230,18 @@ def cut_windows(
     window_offsets = arrays.offsets_of(np.maximum((np.diff(offsets) - overlap + stride - 1) // stride, 1))
     texts, numbers = arrays.owners(window_offsets), arrays.places(window_offsets)
     order = np.arange(len(texts)) if shuffle is None else shuffle.permutation(len(texts))
+    row_count = len(model.weights["embedding"])
+    rows, class_of_row = model.rows.astype(np.min_scalar_type(row_count)), np.zeros(row_count, np.intp)
+    class_of_row[rows] = model.classes
     # Every text ends with the end id, which thus also stands before the next.
-    padded = np.concatenate([[end_id], ids, np.full(context, end_id)], dtype=np.intp)
+    spans = sliding_window_view(np.pad(rows.take(ids), (1, context), constant_values=rows[end_id]), context + 1)
+    starts, room = offsets[texts] + numbers * stride, np.minimum(np.diff(offsets)[texts] - numbers * stride, context)
+    scored_by_room = steps < np.arange(context + 1)[:, None]
+    masks = np.stack([scored_by_room, scored_by_room & (steps >= overlap)])
     for first in range(0, len(order), model.settings.batch_windows):
         chosen = order[first : first + model.settings.batch_windows]
-        text, number = texts[chosen, None], numbers[chosen, None]
-        positions = offsets[text] + number * stride + steps
-        is_scored = (positions < offsets[text + 1]) & ((number == 0) | (steps >= overlap))
-        yield Windows(padded.take(positions), padded[1:].take(positions), is_scored)
+        span = spans[starts[chosen]]
+        yield Windows(span[:, :-1], class_of_row.take(span[:, 1:]), masks[np.minimum(numbers[chosen], 1), room[chosen]])
 
 
 def _frequency_classes(descending_shares: np.ndarray, count: int) -> np.ndarray:
@@ -232,15 +255,27 @@ def _frequency_classes(descending_shares: np.ndarray, count: int) -> np.ndarray:
     return classes
 
 
-def _distances(context: int) -> np.ndarray:
-    return np.subtract.outer(np.arange(context), np.arange(context))
-
-
-def _exponentiate(values: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(matrices.transpose(0, 2, 1))
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis. For short rows a product with ones is several times faster than ``sum``."""
+    """Sums over the last axis, which stays. For short rows a product with ones is several times faster than ``sum``."""
     columns = values.shape[-1]
-    return (values.reshape(-1, columns) @ np.ones(columns, values.dtype)).reshape(values.shape[:-1])
+    return (values.reshape(-1, columns) @ np.ones(columns, values.dtype)).reshape(*values.shape[:-1], 1)
+
+
+def _column_sums(values: np.ndarray) -> np.ndarray:
+    matrix = values.reshape(-1, values.shape[-1])
+    return np.ones(len(matrix), values.dtype) @ matrix
+
+
+def _sums_by_row(values: np.ndarray, rows: np.ndarray, row_count: int) -> np.ndarray:
+    """A matrix with the sum of the ``values`` that belong to each of its rows."""
+    order = np.argsort(rows, kind="stable")
+    rows, sums = rows.take(order), np.zeros((row_count, values.shape[1]), values.dtype)
+    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    # Adding pairs of columns as complex numbers halves the work.
+    lanes = values.dtype if values.shape[1] % 2 else np.result_type(values, np.complex64)
+    sums[rows[starts]] = np.add.reduceat(values.take(order, axis=0).view(lanes), starts).view(values.dtype)
+    return sums

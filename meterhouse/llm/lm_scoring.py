@@ -24,7 +24,7 @@ from meterhouse.llm.attention import AttentionModel, ModelSettings, Trainer
 from meterhouse.llm.blocks import BLOCK_BYTES, Answers, Columns, Questions, deal_into_blocks
 from meterhouse.llm.expressions import doc_id, whole_text
 from meterhouse.llm.staging import store
-from meterhouse.llm.subwords import Encoder, Vocabulary
+from meterhouse.llm.subwords import Vocabulary
 
 # Added to each word's count, and given to all unknown words together.
 SMOOTHING = 0.1
@@ -119,7 +119,7 @@ def _describe_words(questions: Mapping[str, pa.Array], vocabulary: Vocabulary) -
     word = coded.indices.to_numpy()
     trained, is_credited = np.flatnonzero(counts), np.zeros(len(word), bool)
     is_credited[trained[np.unique(word[trained], return_index=True)[1]]] = True
-    ids, offsets = arrays.from_binary(Encoder(vocabulary).encode_words(coded.dictionary), np.uint32)
+    ids, offsets = arrays.from_binary(vocabulary.encoder.encode_words(coded.dictionary), np.uint32)
     return {
         "count": np.bincount(word, counts).astype(np.int64)[word],
         "is_credited": is_credited,

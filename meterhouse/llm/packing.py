@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm import arrays
 from meterhouse.llm.expressions import doc_id, whole_text
 from meterhouse.llm.pack_plan import Layout, plan_packing
-from meterhouse.llm.subwords import Encoder, Vocabulary
+from meterhouse.llm.subwords import Vocabulary
 from meterhouse.operators.ordered import ordered
 from meterhouse.sources.inline import inline_table
 from meterhouse.sources.scratch import materialize
@@ -35,9 +35,8 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
         for batch in arrays.bounded_batches(batches, "text", _BATCH_BYTES):
-            ids, offsets = encoder.encode_texts(batch["text"])
+            ids, offsets = vocabulary.encoder.encode_texts(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             piece_offsets = arrays.offsets_of((sizes + capacity - 1) // capacity)
             document, piece = arrays.owners(piece_offsets), arrays.places(piece_offsets)
@@ -96,7 +95,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _places(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
-    """Per layout and length in it, the run of that length's pieces that it takes, numbered from 1."""
+    """Per layout and length in it, the run of that length's pieces that it takes, numbered from 1.
+
+    Each layout uses up a pattern or nearly all of a length, so the capacity bounds their number.
+    """
     rows, used, sequence = [], Counter(), 0
     for layout in layouts:
         offset = 0

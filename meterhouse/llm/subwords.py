@@ -6,8 +6,8 @@ import json
 import os
 from array import array
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import astuple, dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,14 @@ class Vocabulary:
         )
         return cls(definition, tokenizer.get_vocab_size(), is_wordwise)
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """An encoder that lasts as long as the task which first asks for it."""
+        return Encoder(self)
+
+    def __reduce__(self) -> tuple:
+        return Vocabulary, astuple(self)
+
 
 class Encoder:
     """Encodes batches inside one task, remembering a bounded number of word pieces between them."""
