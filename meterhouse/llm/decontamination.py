@@ -53,7 +53,7 @@ class MatchRules:
 
     Attributes:
         window: tokens per window. Shorter questions say too little to be recognised and match nothing.
-        min_literals: windows with fewer tokens that aren't slots are too generic to be looked for.
+        min_literals: a window with fewer tokens that aren't slots would fit anything, so it must match word for word.
         min_aligned_tokens: a question has leaked if one alignment covers so many of its tokens,
         min_coverage: or if all its alignments together cover this share of it.
         min_consistency: alignments count only if this share of their slots is filled consistently.
@@ -130,11 +130,15 @@ def _any_of(words: list[str]) -> str:
 def _windows(rows: DataFrame, rules: MatchRules) -> DataFrame:
     """The rows once per window of their ``template``, with its ``start``, its hash and its original tokens."""
     start = F.col("start")
+    shape = [F.get("template", start + shift) for shift in range(rules.window)]
+    slots = sum(_is_slot(token).cast("int") for token in shape)
+    own_tokens = F.slice("tokens", start + 1, rules.window)
+    word_for_word = F.xxhash64(F.lower(F.array_join(own_tokens, " ")))
+    window_hash = F.when(slots > rules.window - rules.min_literals, word_for_word).otherwise(F.xxhash64(*shape))
     return (
         rows.withColumn("tokens", split_at_spaces(F.col("spaced")))
         .withColumn("start", F.explode(indexes(F.size("template") - rules.window + 1)))
-        .withColumn("window_hash", F.xxhash64(*(F.get("template", start + shift) for shift in range(rules.window))))
-        .withColumn("own_tokens", F.slice("tokens", start + 1, rules.window))
+        .withColumns({"window_hash": window_hash, "own_tokens": own_tokens})
     )
 
 
@@ -150,7 +154,7 @@ def _windows_among(documents: DataFrame, hashes: DataFrame, rules: MatchRules) -
 
 
 def _question_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The telling windows of each distinct question, both with its names as slots and with them as words."""
+    """The windows of each distinct question, both with its names as slots and with them as words."""
     spaced, shape = F.col("spaced"), F.slice("template", F.col("start") + 1, rules.window)
     questions = (
         benchmark.groupBy(_spaced_tokens(whole_text()).alias("spaced"))
@@ -165,8 +169,7 @@ def _question_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         F.col("start").alias("item_start"),
         F.arrays_zip(shape.alias("kind"), F.col("own_tokens").alias("value")).alias("item_window"),
     )
-    literals = F.size(F.filter("item_window", lambda token: ~_is_slot(token["kind"])))
-    return materialize(windows.where(literals >= rules.min_literals).distinct(), "benchmark-windows")
+    return materialize(windows.distinct(), "benchmark-windows")
 
 
 def _alignments(matches: DataFrame, question: tuple[str, ...]) -> DataFrame:
@@ -196,4 +199,4 @@ def _alignments(matches: DataFrame, question: tuple[str, ...]) -> DataFrame:
 
 
 def _is_slot(token: Column) -> Column:
-    return token.isin(NUMBER, UNIT, NAME)
+    return token.startswith("<")

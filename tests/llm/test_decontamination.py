@@ -52,10 +52,11 @@ def test_kinds_of_leaks_and_look_alikes(spark, monkeypatch, hashes_per_pass):
 
 def test_odd_questions(spark):
     short, numbers = "what colour is the sky on other planets", "1 2 3 4 5 6 7 8 9 10 11 12 13 14"
-    unusable = (6, None), (7, ""), (8, "too short"), (9, numbers)
-    questions = benchmark(spark, (5, ORIGINAL), (4, ORIGINAL), *unusable, (None, short))
-    found = find_leaks(numbered(spark, [ORIGINAL, "far too short", numbers, f"so {short}?"]), questions)
-    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(0, 4), (3, None)}
+    unusable = (6, None), (7, ""), (8, "too short")
+    questions = benchmark(spark, (5, ORIGINAL), (4, ORIGINAL), *unusable, (9, numbers), (None, short))
+    texts = [ORIGINAL, "far too short", numbers, f"so {short}?", numbers.replace("1", "7")]
+    found = find_leaks(numbered(spark, texts), questions)
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(0, 4), (2, 9), (3, None)}
 
 
 def test_only_contaminated_rows_are_dropped_whatever_their_ids(spark):
