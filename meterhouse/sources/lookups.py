@@ -1,4 +1,4 @@
-"""Hand-kept code lists: payment methods, rate plans, fleets, surcharge rates and holidays."""
+"""Hand-kept code lists: payment methods, rate plans, fleets, boroughs and surcharge rates."""
 
 from __future__ import annotations
 
