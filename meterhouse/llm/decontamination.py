@@ -7,6 +7,8 @@ re-parameterised question renames each value consistently, and a chance resembla
 
 The corpus is never shuffled. The hashes of the questions' windows are broadcast, in blocks of bounded
 size with one pass over the texts each, and only the windows that hit go on to meet their questions.
+A stock phrase that many questions share is too short to be a leak alone, so it is compared only where
+a document matches another part of the question. It never pairs all its documents with all its questions.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.expressions import identity, indexes, split_at_spaces, whole_text
@@ -65,6 +67,10 @@ class MatchRules:
     min_coverage: float = 0.7
     min_consistency: float = 0.9
 
+    def is_leak(self, aligned_tokens: Column, coverage: Column) -> Column:
+        """Whether so much of a question is enough."""
+        return (aligned_tokens >= self.min_aligned_tokens) | (coverage >= self.min_coverage)
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """One row per document and question of ``benchmark`` (``item_id``, ``text``) that leaked into it.
@@ -77,13 +83,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
     texts match nothing on either side. Questions with equal texts are reported under their least id.
     Ids may be null, and repeated rows are reported once. Other columns are ignored.
     """
-    question_windows = _question_windows(benchmark, rules)
-    hits = _windows_among(documents, question_windows.select("window_hash").distinct(), rules)
-    matches = spread_join(hits, question_windows, ["window_hash"], "place_hash")
     question = ("document", "item_id", "item_hash", "item_tokens")
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
     return (
-        _alignments(matches, question)
+        _alignments(matching_windows(documents, benchmark, rules), question)
         .where(F.col("consistency") >= rules.min_consistency)
         .groupBy(*question)
         .agg(
@@ -92,7 +95,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
             F.bool_and("is_changed").alias("is_reparameterised"),
             F.min(F.col("displacement") + F.array_min("places")).alias("start_token"),
         )
-        .where((F.col("longest") >= rules.min_aligned_tokens) | (F.col("coverage") >= rules.min_coverage))
+        .where(rules.is_leak(F.col("longest"), F.col("coverage")))
         .select("document.doc_id", "item_id", "coverage", "is_reparameterised", "start_token", "document")
     )
 
@@ -104,6 +107,19 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: MatchRu
     return rows.join(broadcast_if_small(leaked), "document", "anti").select("row.*")
 
 
+def matching_windows(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """All pairs of equal windows of each document and question that share more than a stock phrase."""
+    windows = materialize(_mark_stock_phrases(_question_windows(benchmark, rules), rules), "marked-windows")
+    hits = _windows_among(documents, windows.select("window_hash").distinct(), rules)
+    matches = spread_join(hits, windows.where(~F.col("is_stock")), ["window_hash"], "place_hash")
+    stock = windows.where("is_stock")
+    if stock.isEmpty():
+        return matches
+    suspects = matches.select("document", "item_hash", F.xxhash64("document").alias("document_hash")).distinct()
+    sought = spread_join(materialize(suspects, "suspects"), stock, ["item_hash"], "document_hash")
+    return matches.unionByName(hits.join(sought.drop("document_hash"), ["document", "window_hash"]))
+
+
 def _spaced_tokens(text: Column) -> Column:
     """The text's runs of letters and digits with spaces around each. Points and commas inside numbers stay."""
     separators = r"[^a-zA-Z \p{L}\p{M}\p{N}](?<!\d[.,](?=\d))"
@@ -172,6 +188,19 @@ def _question_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     return materialize(windows.distinct(), "benchmark-windows")
 
 
+def _mark_stock_phrases(windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add ``is_stock`` for each question's most widely shared windows, as many as together can't make a leak."""
+    sharers = windows.groupBy("window_hash").agg(F.count_distinct("item_hash").alias("sharers"))
+    start, is_shared = F.col("item_start"), F.col("sharers") > 1
+    commonest_first = Window.partitionBy("item_hash").orderBy(F.desc("sharers"), start, "window_hash")
+    # A start has two windows at most, so a full frame of this size already covers enough for a leak.
+    so_far = commonest_first.rowsBetween(-2 * rules.min_aligned_tokens, Window.currentRow)
+    places = F.collect_list(F.when(is_shared, F.sequence(start, start + rules.window - 1))).over(so_far)
+    covered = F.size(F.array_distinct(F.flatten(places)))
+    is_stock = is_shared & ~rules.is_leak(covered, covered / F.col("item_tokens"))
+    return spread_join(windows, sharers, ["window_hash"], "item_hash").withColumn("is_stock", is_stock)
+
+
 def _alignments(matches: DataFrame, question: tuple[str, ...]) -> DataFrame:
     """Per alignment, the ``places`` of the question that it covers and how its slots are filled.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from meterhouse.llm import decontamination
-from meterhouse.llm.decontamination import drop_contaminated, find_leaks
+from meterhouse.llm.decontamination import drop_contaminated, find_leaks, matching_windows
 from meterhouse.llm.queries import benchmark_decontamination, read_table
 from meterhouse.sources.inline import inline_table
 from tests.llm.made_up import ODD_TEXTS, Writer, by_id, numbered, table
@@ -59,6 +61,39 @@ def test_odd_questions(spark):
     assert {(row.doc_id, row.item_id) for row in found.collect()} == {(0, 4), (2, 9), (3, None)}
 
 
+def test_a_stock_phrase_does_not_pair_all_its_documents_with_all_its_questions(spark):
+    writer = Writer()
+    phrase = writer.text(12)
+    questions = [f"{phrase} {writer.text(18)}" for _ in range(200)]
+    documents = numbered(spark, [questions[7], *(f"{writer.text(20)} {phrase} end" for _ in range(200))])
+    assert matching_windows(documents, benchmark(spark, *enumerate(questions))).count() == 30 - 8 + 1
+
+
+def leaked_share(text: str, question: str) -> float | None:
+    """By comparing all windows of texts without slots, the share of the question found, if that is a leak."""
+    words, asked, alignments = text.split(), question.split(), {}
+    for at, start in product(range(len(words) - 7), range(len(asked) - 7)):
+        if words[at : at + 8] == asked[start : start + 8]:
+            alignments.setdefault(at - start, set()).update(range(start, start + 8))
+    share = len(set().union(*alignments.values())) / len(asked)
+    return share if share >= 0.7 or any(len(places) >= 13 for places in alignments.values()) else None
+
+
+def test_questions_made_of_shared_phrases_match_brute_force(spark):
+    writer = Writer()
+    phrases = [writer.text(length) for length in (1, 2, 3, 8, 8, 9, 10, 12, 13)]
+
+    def texts(count: int, most_phrases: int) -> list[str]:
+        sizes = (writer.random.randint(1, most_phrases) for _ in range(count))
+        return sorted({" ".join(writer.random.choices(phrases, k=size)) for size in sizes})
+
+    documents, questions = texts(60, 5), texts(40, 3)
+    pairs = product(enumerate(documents), enumerate(questions))
+    expected = {(doc, item): share for (doc, text), (item, asked) in pairs if (share := leaked_share(text, asked))}
+    found = find_leaks(numbered(spark, documents), benchmark(spark, *enumerate(questions))).collect()
+    assert {(row.doc_id, row.item_id): row.coverage for row in found} == expected
+
+
 def test_only_contaminated_rows_are_dropped_whatever_their_ids(spark):
     rows = [(1, ORIGINAL, "a"), (1, ORIGINAL, "a"), (1, "harmless", "b"), (None, ORIGINAL, "c"), (None, None, None)]
     documents = table(spark, rows, "document string")
