@@ -98,6 +98,37 @@ def test_stages_keep_columns_with_clashing_names(spark, tmp_path, rows, counts):
     assert in_parallel(count, [stage for _, stage in corpus_pipeline.STAGES[:-1]]) == counts
 
 
+def lose_every_other_shuffle_output(spark) -> int:
+    """Make Spark forget these outputs, as it does those of a lost executor, and count them."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor, lost = environment.mapOutputTracker(), environment.blockManager().blockManagerId(), 0
+    shuffles = tracker.shuffleStatuses().valuesIterator()
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        outputs = shuffle.numAvailableMapOutputs()
+        for task in range(0, outputs, 2):
+            shuffle.removeMapOutput(task, executor)
+        lost += outputs - shuffle.numAvailableMapOutputs()
+    return lost
+
+
+def test_jobs_give_the_same_rows_after_losing_part_of_their_shuffles(spark, tmp_path):
+    writer = Writer()
+    footer = "\n".join([*writer.lines(12), QUESTION])
+    texts = ["\n".join(writer.lines(200) + [footer] * (number % 2)) for number in range(100)]
+    source = write_corpus(spark, tmp_path, [(n, texts[n % 100], "en", f"host{n % 3}") for n in range(120)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def rows(result) -> list:
+        return sorted(result.collect())
+
+    results = in_parallel(lambda job: job(session, source), queries.JOBS)
+    undisturbed = in_parallel(rows, results)
+    assert lose_every_other_shuffle_output(spark) > 0
+    assert in_parallel(rows, results) == undisturbed
+
+
 @pytest.mark.parametrize("job", NATIVE_JOBS)
 def test_native_jobs_run_no_python_and_no_nested_loops(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
