@@ -1,8 +1,8 @@
-"""Removing repeated runs of lines, cut into chunks where their content says so.
+"""Removing repeated runs of lines, by comparing overlapping chunks.
 
-A chunk ends after a line if a rolling hash of the last few lines' hashes is divisible by the mean
-chunk length. Boundaries thus move with the text: a passage is cut in the same places wherever it
-stands, apart from its edges. Chunks are first compared by hash, which moves no text. Only those
+A chunk starts at every line that holds a word, and is as long as the shortest run worth removing.
+A repeated passage is thus covered from its first line to its last by chunks that lie wholly inside
+it, whatever stands around it. Chunks are first compared by hash, which moves no text. Only those
 whose hash occurs again are then compared byte by byte.
 
 Both comparisons are aggregations that name the occurrences to keep, and no join is keyed by a
@@ -11,28 +11,26 @@ chunk. A chunk that a third of all documents share therefore costs one row per t
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.expressions import identity, indexes, let, whole_text
+from meterhouse.llm.staging import store
 from meterhouse.operators.joins import spread_join
 
 _ADDED = ("n_lines", "n_removed_lines", "removed")
 
 
-def remove_repeated_chunks(
-    documents: DataFrame, mean_lines: int = 3, rolling_lines: int = 2, min_lines: int = 2, copies_alike: bool = False
-) -> DataFrame:
-    """The documents without the chunks that already occur earlier in the corpus, by id and then by line.
+def remove_repeated_chunks(documents: DataFrame, *, min_lines: int = 2, copies_alike: bool = False) -> DataFrame:
+    """The documents without the runs of lines that already start earlier in the corpus, by id and then by line.
 
-    Lines end at ``\\n``. Only chunks with at least ``min_lines`` lines that hold a word are removed.
+    Lines end at ``\\n``. Every such run with at least ``min_lines`` lines that hold a word is removed, with
+    the blank lines inside it but not those around it. The first occurrence of a line with a word always stays.
     With ``copies_alike``, all documents with one text keep what the first of them keeps. They then stay
     copies for a later step to drop, instead of leaving scraps that no longer resemble anything.
 
     Returns every input row with its new ``text``, ``n_lines`` (before), ``n_removed_lines`` and
-    ``removed`` (half-open spans of line numbers). Columns with these names are replaced and all
+    ``removed`` (maximal half-open spans of line numbers). Columns with these names are replaced and all
     others are carried along. A text that loses nothing is unchanged, so null stays null; one that
     loses all lines is empty. A null id sorts first. Rows with equal id and text count as one document
     and get the same result, and rows that share only the id are ordered by a hash of their texts.
@@ -42,7 +40,7 @@ def remove_repeated_chunks(
     stored_lines = F.split(F.col("row.text"), "\n")
 
     def chunks_of(some_lines: Column) -> Column:
-        return let(some_lines, lambda bound: _chunks(bound, mean_lines, rolling_lines, min_lines))
+        return let(some_lines, lambda bound: _chunks(bound, min_lines))
 
     occurrences = documents.select(identity().alias("document"), F.inline(chunks_of(lines)))
     unique = (
@@ -58,14 +56,15 @@ def remove_repeated_chunks(
         .agg(F.min(F.struct("document", "start")).alias("first"))
         .select("first.document", F.array("first.start").alias("kept_starts"))
     )
-    kept, kept_starts = unique.union(firsts), F.flatten(F.collect_list("kept_starts")).alias("kept_starts")
+    kept = store(unique.union(firsts), "kept-chunks")
+    kept_starts = F.flatten(F.collect_list("kept_starts")).alias("kept_starts")
     if copies_alike:
         by_text = kept.groupBy("document.text_hash").agg(kept_starts)
         judged = spread_join(rows.select("document.*", "row"), by_text, ["text_hash"], "doc_id", "left")
     else:
         judged = rows.join(kept.groupBy("document").agg(kept_starts), "document", "left")
 
-    spans = F.transform(_others(chunks_of(stored_lines)), lambda chunk: chunk.dropFields("content"))
+    spans = let(_others(chunks_of(stored_lines)), _spans)
     removed_lines = F.flatten(F.transform("removed", lambda span: F.sequence(span["start"], span["end"] - 1)))
     remainder = let(stored_lines, lambda bound: _without_lines(bound, removed_lines))
     text = F.when(F.size("removed") > 0, remainder).otherwise(F.col("row.text"))
@@ -81,29 +80,18 @@ def remove_repeated_chunks(
     )
 
 
-def _chunks(lines: Column, mean_lines: int, rolling_lines: int, min_lines: int) -> Column:
-    """The chunks that have enough lines with a word: their ``start``, ``end`` and ``content``."""
-
-    def ends(hashes: Column) -> Column:
-        def is_end(end: Column) -> Column:
-            # A cyclic polynomial hash: each line's hash is rotated by its distance from the end.
-            recent = (_rotate(F.coalesce(F.get(hashes, end - 1 - age), F.lit(0)), age) for age in range(rolling_lines))
-            rolling = reduce(lambda left, right: left.bitwiseXOR(right), recent)
-            return (F.xxhash64(rolling) % mean_lines == 0) | (end == F.size(lines))
+def _chunks(lines: Column, min_lines: int) -> Column:
+    """Each run from a line with a word over ``min_lines`` such lines: its ``start``, ``end`` and ``content``."""
 
-        return F.filter(F.sequence(F.lit(1), F.size(lines)), is_end)
+    def cut(worded: Column) -> Column:
+        def chunk(number: Column) -> Column:
+            start, end = worded[number], worded[number + min_lines - 1] + 1
+            content = F.array_join(F.slice(lines, start + 1, end - start), "\n")
+            return F.struct(start.alias("start"), end.alias("end"), content.alias("content"))
 
-    def cut(all_ends: Column) -> Column:
-        def chunk(end: Column, number: Column) -> Column:
-            start = F.coalesce(F.get(all_ends, number - 1), F.lit(0))
-            own = F.slice(lines, start + 1, end - start)
-            is_long_enough = F.size(F.filter(own, lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")) >= min_lines
-            content = F.array_join(own, "\n").alias("content")
-            return F.when(is_long_enough, F.struct(start.alias("start"), end.alias("end"), content))
+        return F.transform(indexes(F.size(worded) - min_lines + 1), chunk)
 
-        return F.array_compact(F.transform(all_ends, chunk))
-
-    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), cut)
+    return let(F.filter(indexes(F.size(lines)), lambda at: F.btrim(lines[at], F.lit(" \t\v\f\r")) != ""), cut)
 
 
 def _others(chunks: Column) -> Column:
@@ -129,9 +117,12 @@ def _others(chunks: Column) -> Column:
     return let(chunks, select)
 
 
-def _without_lines(lines: Column, numbers: Column) -> Column:
-    return F.array_join(F.transform(F.array_except(indexes(F.size(lines)), numbers), lambda at: lines[at]), "\n")
+def _spans(chunks: Column) -> Column:
+    """The ``start`` and ``end`` of each stretch of ordered chunks that overlap or touch."""
+    firsts = F.filter(chunks, lambda own, at: (at == 0) | (F.get(chunks, at - 1)["end"] < own["start"]))
+    lasts = F.filter(chunks, lambda own, at: (at == F.size(chunks) - 1) | (own["end"] < F.get(chunks, at + 1)["start"]))
+    return F.zip_with(firsts, lasts, lambda a, z: F.struct(a["start"].alias("start"), z["end"].alias("end")))
 
 
-def _rotate(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+def _without_lines(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(F.array_except(indexes(F.size(lines)), numbers), lambda at: lines[at]), "\n")

@@ -2,44 +2,30 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
-import xxhash
 
 from meterhouse.llm.line_dedup import remove_repeated_chunks
 from tests.llm.made_up import ODD_TEXTS, Writer, by_id, numbered, table, words_of
 
 
-def spark_hash(data: bytes) -> int:
-    return xxhash.xxh64_intdigest(data, seed=42)
-
-
-def chunks(lines: list[str], mean_lines: int, rolling_lines: int) -> list[list[str]]:
-    hashes, found = [spark_hash(line.encode()) for line in lines], [[]]
-    for number, line in enumerate(lines):
-        found[-1].append(line)
-        rolling = 0
-        for age, value in enumerate(hashes[max(number - rolling_lines + 1, 0) : number + 1][::-1]):
-            rolling ^= (value << age | value >> 64 - age) % 2**64
-        mixed = spark_hash(rolling.to_bytes(8, "little"))
-        if (mixed - (mixed >> 63 << 64)) % mean_lines == 0:
-            found.append([])
-    return found
-
-
-def brute_force(texts: list[str | None], mean_lines: int, rolling_lines: int) -> list[str | None]:
+def brute_force(texts: list[str | None], min_lines: int = 2) -> list[str | None]:
     seen, results = set(), []
     for text in texts:
-        kept = []
-        for chunk in chunks((text or "").split("\n"), mean_lines, rolling_lines):
-            if sum(bool(words_of(line)) for line in chunk) < 2 or tuple(chunk) not in seen:
-                kept += chunk
-            seen.add(tuple(chunk))
-        results.append(None if text is None else "\n".join(kept))
+        lines, removed = (text or "").split("\n"), set()
+        worded = [at for at, line in enumerate(lines) if words_of(line)]
+        for first, last in zip(worded, worded[min_lines - 1 :]):
+            run = tuple(lines[first : last + 1])
+            if run in seen:
+                removed.update(range(first, last + 1))
+            seen.add(run)
+        results.append(None if text is None else "\n".join(line for at, line in enumerate(lines) if at not in removed))
     return results
 
 
-@pytest.mark.parametrize(("mean_lines", "rolling_lines"), [(3, 2), (5, 3), (2, 1)])
-def test_matches_brute_force(spark, mean_lines, rolling_lines):
+@pytest.mark.parametrize("min_lines", [2, 3, 1])
+def test_matches_brute_force(spark, min_lines):
     writer = Writer()
     footer, twice = writer.lines(25), writer.lines(3000)
     lines = [
@@ -50,21 +36,32 @@ def test_matches_brute_force(spark, mean_lines, rolling_lines):
         *([writer.random.choice(["a", "b", "", " \t"]) for _ in range(30)] for _ in range(20)),
     ]
     texts = [*("\n".join(own) for own in lines), *ODD_TEXTS, *ODD_TEXTS]
-    found = by_id(remove_repeated_chunks(numbered(spark, texts), mean_lines, rolling_lines))
-    assert [found[number]["text"] for number in range(len(texts))] == brute_force(texts, mean_lines, rolling_lines)
+    found = by_id(remove_repeated_chunks(numbered(spark, texts), min_lines=min_lines))
+    assert [found[number]["text"] for number in range(len(texts))] == brute_force(texts, min_lines)
     for number, own in enumerate(lines):
         removed = {at for span in found[number]["removed"] for at in range(span["start"], span["end"])}
         assert (found[number]["n_lines"], found[number]["n_removed_lines"]) == (len(own), len(removed))
         assert found[number]["text"] == "\n".join(line for at, line in enumerate(own) if at not in removed)
 
 
+def test_short_passages_and_exact_copies_go_completely(spark):
+    writer, texts, expected = Writer(), [], []
+    for length, before, after in product(range(1, 7), range(3), range(3)):
+        passage = writer.lines(length)
+        original = writer.lines(2) + passage + writer.lines(2)
+        texts += map("\n".join, (original, writer.lines(before) + passage + writer.lines(after), original))
+        expected += [[], [(before, before + length)] if length > 1 else [], [(0, len(original))]]
+    found = remove_repeated_chunks(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [row.removed for row in found] == expected
+
+
 def test_a_shifted_passage_is_cut_in_the_same_places(spark):
     writer = Writer()
     passage = writer.lines(200)
     texts = ["\n".join(writer.lines(shift) + passage) for shift in range(8)]
     found = by_id(remove_repeated_chunks(numbered(spark, texts)))
     assert found[0]["n_removed_lines"] == 0
-    assert all(found[shift]["n_removed_lines"] > 160 for shift in range(1, 8))
+    assert all(found[shift]["n_removed_lines"] == 200 for shift in range(1, 8))
 
 
 def test_copies_can_be_treated_alike(spark, tiny_slices):
@@ -72,7 +69,7 @@ def test_copies_can_be_treated_alike(spark, tiny_slices):
     footer = writer.lines(30)
     first, copied = ("\n".join(writer.lines(20) + footer) for _ in range(2))
     found = by_id(remove_repeated_chunks(numbered(spark, [first, *[copied] * 60]), copies_alike=True))
-    _, without_footer = brute_force([first, copied], 3, 2)
+    _, without_footer = brute_force([first, copied])
     assert without_footer != copied
     assert [found[number]["text"] for number in range(61)] == [first, *[without_footer] * 60]
 
