@@ -58,7 +58,8 @@ class MatchRules:
         min_literals: a window with fewer tokens that aren't slots would fit anything, so it must match word for word.
         min_aligned_tokens: a question has leaked if one alignment covers so many of its tokens,
         min_coverage: or if all its alignments together cover this share of it.
-        min_consistency: alignments count only if this share of their slots is filled consistently.
+        min_consistency: windows with changed slots count only if this share of their alignment's slots is
+            filled consistently. Windows that match word for word always count.
     """
 
     window: int = 8
@@ -85,9 +86,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
     """
     question = ("document", "item_id", "item_hash", "item_tokens")
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
+    is_consistent = F.col("consistency") >= rules.min_consistency
     return (
         _alignments(matching_windows(documents, benchmark, rules), question)
-        .where(F.col("consistency") >= rules.min_consistency)
+        .withColumn("places", F.when(is_consistent, F.col("places")).otherwise(F.col("verbatim_places")))
+        .withColumn("is_changed", is_consistent & F.col("is_changed"))
+        .where(F.size("places") > 0)
         .groupBy(*question)
         .agg(
             (covered / F.col("item_tokens")).alias("coverage"),
@@ -132,10 +136,14 @@ def _template(spaced: Column, mask_names: bool) -> Column:
         not_names = "|".join([*SENTENCE_OPENERS, *(word.capitalize() for word in NUMBER_WORDS)])
         spaced = F.regexp_replace(spaced, rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{not_names}) )[^ ]+", f" {NAME}")
     spaced = F.regexp_replace(F.lower(spaced), rf" (?:\d[\d.,]*|{_any_of(NUMBER_WORDS)})(?= )", f" {NUMBER}")
-    spaced = F.regexp_replace(spaced, rf"{NUMBER} +{_any_of(UNITS)}(?:e?s)?(?= )", f"{NUMBER} {UNIT}")
+    spaced = F.regexp_replace(spaced, rf"{NUMBER} +{_unit_pattern()}(?= )", f"{NUMBER} {UNIT}")
     return split_at_spaces(spaced).alias("template")
 
 
+def _unit_pattern() -> str:
+    return f"{_any_of(UNITS)}(?:e?s)?"
+
+
 def _any_of(words: list[str]) -> str:
     """A pattern for these words that looks at the first letter before it tries the rest."""
     initials = sorted({word[0] for word in words})
@@ -144,24 +152,40 @@ def _any_of(words: list[str]) -> str:
 
 
 def _windows(rows: DataFrame, rules: MatchRules) -> DataFrame:
-    """The rows once per window of their ``template``, with its ``start``, its hash and its original tokens."""
+    """The rows and their ``tokens`` once per window of their ``template``, with its ``start``."""
+    starts = indexes(F.size("template") - rules.window + 1)
+    return rows.withColumn("tokens", split_at_spaces(F.col("spaced"))).withColumn("start", F.explode(starts))
+
+
+def _with_either_opening(windows: DataFrame) -> DataFrame:
+    """Windows that open with a unit, once as a slot and once as a word: that depends on a token outside them."""
+    start = F.col("start")
+    word = F.lower(F.get("tokens", start))
+
+    def opening_with(first: Column) -> Column:
+        return F.transform("template", lambda token, at: F.when(at == start, first).otherwise(token))
+
+    is_unit = word.rlike(f"^{_unit_pattern()}$") & (F.get("template", start) != NAME)
+    templates = F.when(is_unit, F.array(opening_with(F.lit(UNIT)), opening_with(word))).otherwise(F.array("template"))
+    return windows.withColumn("template", F.explode(templates))
+
+
+def _hashed(windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add each window's hash and its original tokens."""
     start = F.col("start")
     shape = [F.get("template", start + shift) for shift in range(rules.window)]
     slots = sum(_is_slot(token).cast("int") for token in shape)
     own_tokens = F.slice("tokens", start + 1, rules.window)
-    word_for_word = F.xxhash64(F.lower(F.array_join(own_tokens, " ")))
+    word_for_word = F.xxhash64(_wording(own_tokens))
     window_hash = F.when(slots > rules.window - rules.min_literals, word_for_word).otherwise(F.xxhash64(*shape))
-    return (
-        rows.withColumn("tokens", split_at_spaces(F.col("spaced")))
-        .withColumn("start", F.explode(indexes(F.size("template") - rules.window + 1)))
-        .withColumns({"window_hash": window_hash, "own_tokens": own_tokens})
-    )
+    return windows.withColumns({"window_hash": window_hash, "own_tokens": own_tokens})
 
 
 def _windows_among(documents: DataFrame, hashes: DataFrame, rules: MatchRules) -> DataFrame:
     """The documents' windows that have one of the distinct ``hashes``."""
     texts = documents.select(identity().alias("document"), _spaced_tokens(whole_text()).alias("spaced"))
-    windows = _windows(texts.select("document", "spaced", _template(F.col("spaced"), mask_names=True)), rules)
+    templates = texts.select("document", "spaced", _template(F.col("spaced"), mask_names=True))
+    windows = _hashed(_windows(templates, rules), rules)
     passes = max(math.ceil(hashes.count() / HASHES_PER_PASS), 1)
     blocks = (F.broadcast(hashes.where(F.pmod("window_hash", F.lit(passes)) == number)) for number in range(passes))
     hits = union_all(windows.join(block, "window_hash") for block in blocks)
@@ -177,7 +201,7 @@ def _question_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("template", F.explode(F.array(_template(spaced, True), _template(spaced, False))))
     )
-    windows = _windows(questions, rules).select(
+    windows = _hashed(_with_either_opening(_windows(questions, rules)), rules).select(
         "window_hash",
         "item_id",
         F.xxhash64(spaced).alias("item_hash"),
@@ -193,8 +217,8 @@ def _mark_stock_phrases(windows: DataFrame, rules: MatchRules) -> DataFrame:
     sharers = windows.groupBy("window_hash").agg(F.count_distinct("item_hash").alias("sharers"))
     start, is_shared = F.col("item_start"), F.col("sharers") > 1
     commonest_first = Window.partitionBy("item_hash").orderBy(F.desc("sharers"), start, "window_hash")
-    # A start has two windows at most, so a full frame of this size already covers enough for a leak.
-    so_far = commonest_first.rowsBetween(-2 * rules.min_aligned_tokens, Window.currentRow)
+    # A start has four windows at most, so a full frame of this size already covers enough for a leak.
+    so_far = commonest_first.rowsBetween(-4 * rules.min_aligned_tokens, Window.currentRow)
     places = F.collect_list(F.when(is_shared, F.sequence(start, start + rules.window - 1))).over(so_far)
     covered = F.size(F.array_distinct(F.flatten(places)))
     is_stock = is_shared & ~rules.is_leak(covered, covered / F.col("item_tokens"))
@@ -206,6 +230,7 @@ def _alignments(matches: DataFrame, question: tuple[str, ...]) -> DataFrame:
 
     A slot is filled inconsistently if its value has another replacement elsewhere in the alignment,
     or if its replacement also stands for another name. Different numbers may well become equal.
+    ``verbatim_places`` are those covered by windows in which nothing was changed.
     """
     kind, was, now = F.col("token.kind"), F.lower("token.value"), F.lower(F.col("own_tokens")[F.col("shift")])
     place = F.col("item_start") + F.col("shift")
@@ -213,12 +238,15 @@ def _alignments(matches: DataFrame, question: tuple[str, ...]) -> DataFrame:
     name_pairs = F.filter(pairs, lambda pair: pair["kind"] == NAME)
     split_values = F.size(pairs) - F.size(F.array_distinct(F.transform(pairs, lambda pair: pair.dropFields("now"))))
     merged_names = F.size(name_pairs) - F.size(F.array_distinct(name_pairs["now"]))
+    is_verbatim = _wording(F.col("item_window.value")) == _wording(F.col("own_tokens"))
     return (
-        matches.select("*", F.posexplode("item_window").alias("shift", "token"))
+        matches.withColumn("is_verbatim", is_verbatim)
+        .select("*", F.posexplode("item_window").alias("shift", "token"))
         .where(_is_slot(kind) | (was == now))
         .groupBy(*question, (F.col("start") - F.col("item_start")).alias("displacement"))
         .agg(
             F.sort_array(F.collect_set(place)).alias("places"),
+            F.collect_set(F.when(F.col("is_verbatim"), place)).alias("verbatim_places"),
             F.size(F.collect_set(F.when(_is_slot(kind), place))).alias("slots"),
             F.collect_set(F.when(_is_slot(kind), F.struct(kind, was.alias("was"), now.alias("now")))).alias("pairs"),
             F.bool_or(was != now).alias("is_changed"),
@@ -227,5 +255,9 @@ def _alignments(matches: DataFrame, question: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _wording(tokens: Column) -> Column:
+    return F.lower(F.array_join(tokens, " "))
+
+
 def _is_slot(token: Column) -> Column:
     return token.startswith("<")

@@ -52,6 +52,26 @@ def test_kinds_of_leaks_and_look_alikes(spark, monkeypatch, hashes_per_pass):
     assert (found[1]["coverage"], found[1]["start_token"]) == (1, 30_000)
 
 
+def test_a_verbatim_run_leaks_even_if_a_slot_after_it_clashes(spark):
+    head = ORIGINAL.partition("Tobin sells")[0]
+    found = by_id(find_leaks(numbered(spark, [head, f"{head} Was it so?"]), benchmark(spark)))
+    assert {number: (row["coverage"], row["is_reparameterised"]) for number, row in found.items()} == dict.fromkeys(
+        (0, 1), (len(head.split()) / len(ORIGINAL.split()), False)
+    )
+
+
+def test_every_verbatim_run_of_thirteen_tokens_leaks_whatever_surrounds_it(spark):
+    # A made-up question in which a unit follows no number.
+    other = "how far does the cart roll each day if the road is dry and the old horse never stops to rest"
+    texts = [
+        " ".join([around, *words[start : start + 13], around])
+        for words in (ORIGINAL.split(), other.split())
+        for start, around in product(range(len(words) - 12), ("Was", "7", "pounds"))
+    ]
+    found = find_leaks(numbered(spark, texts), benchmark(spark, (1, ORIGINAL), (2, other)))
+    assert set(by_id(found)) == set(range(len(texts)))
+
+
 def test_odd_questions(spark):
     short, numbers = "what colour is the sky on other planets", "1 2 3 4 5 6 7 8 9 10 11 12 13 14"
     unusable = (6, None), (7, ""), (8, "too short")
