@@ -7,6 +7,7 @@ re-parameterised question renames each value consistently, and a chance resembla
 
 The corpus is never shuffled. The hashes of the questions' windows are broadcast, in blocks of bounded
 size with one pass over the texts each, and only the windows that hit go on to meet their questions.
+Questions shorter than a window, if there are any, are sought whole in the same way, in passes of their own.
 A stock phrase that many questions share is too short to be a leak alone, so it is compared only where
 a document matches another part of the question. It never pairs all its documents with all its questions.
 """
@@ -54,7 +55,7 @@ class MatchRules:
     """What counts as a leak.
 
     Attributes:
-        window: tokens per window. Shorter questions say too little to be recognised and match nothing.
+        window: tokens per window. A shorter question is one window of its own length, matched word for word.
         min_literals: a window with fewer tokens that aren't slots would fit anything, so it must match word for word.
         min_aligned_tokens: a question has leaked if one alignment covers so many of its tokens,
         min_coverage: or if all its alignments together cover this share of it.
@@ -114,7 +115,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: MatchRu
 def matching_windows(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """All pairs of equal windows of each document and question that share more than a stock phrase."""
     windows = materialize(_mark_stock_phrases(_question_windows(benchmark, rules), rules), "marked-windows")
-    hits = _windows_among(documents, windows.select("window_hash").distinct(), rules)
+    hits = _windows_among(documents, windows, rules)
     matches = spread_join(hits, windows.where(~F.col("is_stock")), ["window_hash"], "place_hash")
     stock = windows.where("is_stock")
     if stock.isEmpty():
@@ -181,16 +182,37 @@ def _hashed(windows: DataFrame, rules: MatchRules) -> DataFrame:
     return windows.withColumns({"window_hash": window_hash, "own_tokens": own_tokens})
 
 
-def _windows_among(documents: DataFrame, hashes: DataFrame, rules: MatchRules) -> DataFrame:
-    """The documents' windows that have one of the distinct ``hashes``."""
+def _short_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """The texts once per run of tokens with one of the ``lengths``, with its ``start``, its hash and its tokens."""
+    own_tokens = F.slice("tokens", F.col("start") + 1, F.col("length"))
+    return (
+        texts.withColumn("tokens", split_at_spaces(F.lower("spaced")))
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .withColumn("start", F.explode(indexes(F.size("tokens") - F.col("length") + 1)))
+        .withColumns({"window_hash": F.xxhash64(own_tokens), "own_tokens": own_tokens})
+    )
+
+
+def _windows_among(documents: DataFrame, sought: DataFrame, rules: MatchRules) -> DataFrame:
+    """The documents' windows that have the hash of one of the questions' ``sought`` windows."""
     texts = documents.select(identity().alias("document"), _spaced_tokens(whole_text()).alias("spaced"))
     templates = texts.select("document", "spaced", _template(F.col("spaced"), mask_names=True))
-    windows = _hashed(_windows(templates, rules), rules)
+    length = F.size("item_window")
+    hits = _hits(_hashed(_windows(templates, rules), rules), sought.where(length == rules.window))
+    short = sought.where(length < rules.window)
+    if lengths := sorted(row[0] for row in short.select(length).distinct().collect()):
+        hits = hits.union(_hits(_short_windows(texts, lengths), short))
+    return materialize(hits, "window-hits")
+
+
+def _hits(windows: DataFrame, sought: DataFrame) -> DataFrame:
+    """The windows with a hash that is sought, from one pass per block of hashes."""
+    hashes = sought.select("window_hash").distinct()
     passes = max(math.ceil(hashes.count() / HASHES_PER_PASS), 1)
     blocks = (F.broadcast(hashes.where(F.pmod("window_hash", F.lit(passes)) == number)) for number in range(passes))
     hits = union_all(windows.join(block, "window_hash") for block in blocks)
     place_hash = F.xxhash64("document", "start").alias("place_hash")
-    return materialize(hits.select("document", "start", "window_hash", "own_tokens", place_hash), "window-hits")
+    return hits.select("document", "start", "window_hash", "own_tokens", place_hash)
 
 
 def _question_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -201,7 +223,12 @@ def _question_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("template", F.explode(F.array(_template(spaced, True), _template(spaced, False))))
     )
-    windows = _hashed(_with_either_opening(_windows(questions, rules)), rules).select(
+    tokens = split_at_spaces(F.lower(spaced))
+    short = questions.where(F.size("template").between(1, rules.window - 1)).withColumns(
+        {"start": F.lit(0), "window_hash": F.xxhash64(tokens), "own_tokens": tokens}
+    )
+    full = _hashed(_with_either_opening(_windows(questions, rules)), rules).drop("tokens")
+    windows = full.unionByName(short).select(
         "window_hash",
         "item_id",
         F.xxhash64(spaced).alias("item_hash"),
@@ -219,7 +246,7 @@ def _mark_stock_phrases(windows: DataFrame, rules: MatchRules) -> DataFrame:
     commonest_first = Window.partitionBy("item_hash").orderBy(F.desc("sharers"), start, "window_hash")
     # A start has four windows at most, so a full frame of this size already covers enough for a leak.
     so_far = commonest_first.rowsBetween(-4 * rules.min_aligned_tokens, Window.currentRow)
-    places = F.collect_list(F.when(is_shared, F.sequence(start, start + rules.window - 1))).over(so_far)
+    places = F.collect_list(F.when(is_shared, F.sequence(start, start + F.size("item_window") - 1))).over(so_far)
     covered = F.size(F.array_distinct(F.flatten(places)))
     is_stock = is_shared & ~rules.is_leak(covered, covered / F.col("item_tokens"))
     return spread_join(windows, sharers, ["window_hash"], "item_hash").withColumn("is_stock", is_stock)

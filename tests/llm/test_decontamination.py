@@ -74,11 +74,23 @@ def test_every_verbatim_run_of_thirteen_tokens_leaks_whatever_surrounds_it(spark
 
 def test_odd_questions(spark):
     short, numbers = "what colour is the sky on other planets", "1 2 3 4 5 6 7 8 9 10 11 12 13 14"
-    unusable = (6, None), (7, ""), (8, "too short")
-    questions = benchmark(spark, (5, ORIGINAL), (4, ORIGINAL), *unusable, (9, numbers), (None, short))
+    unusable = (6, None), (7, "")
+    questions = benchmark(spark, (5, ORIGINAL), (4, ORIGINAL), *unusable, (8, "too short"), (9, numbers), (None, short))
     texts = [ORIGINAL, "far too short", numbers, f"so {short}?", numbers.replace("1", "7")]
     found = find_leaks(numbered(spark, texts), questions)
-    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(0, 4), (2, 9), (3, None)}
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(0, 4), (1, 8), (2, 9), (3, None)}
+
+
+def test_questions_shorter_than_a_window_are_found_whole_and_word_for_word(spark):
+    # These questions are made up for the test.
+    capital = "What is the capital city of Australia?"
+    questions = benchmark(spark, (1, capital), (2, capital.lower()), (3, "Add 2 kg"), (4, "Zorblat?"), (5, "?!"))
+    leaked = [capital, f"Quiz: {capital.upper()} Canberra.", "then add 2 kg", "a zorblat, a zorblat"]
+    clean = [capital.replace("Australia", "Peru"), "What is the capital city of", "Add 3 kg", "zorblats", *ODD_TEXTS]
+    found = find_leaks(numbered(spark, leaked + clean), questions).collect()
+    expected = [(0, 1, 0), (0, 2, 0), (1, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 1)]
+    assert sorted((row.doc_id, row.item_id, row.start_token) for row in found) == expected
+    assert {(row.coverage, row.is_reparameterised) for row in found} == {(1, False)}
 
 
 def test_a_stock_phrase_does_not_pair_all_its_documents_with_all_its_questions(spark):
@@ -92,9 +104,10 @@ def test_a_stock_phrase_does_not_pair_all_its_documents_with_all_its_questions(s
 def leaked_share(text: str, question: str) -> float | None:
     """By comparing all windows of texts without slots, the share of the question found, if that is a leak."""
     words, asked, alignments = text.split(), question.split(), {}
-    for at, start in product(range(len(words) - 7), range(len(asked) - 7)):
-        if words[at : at + 8] == asked[start : start + 8]:
-            alignments.setdefault(at - start, set()).update(range(start, start + 8))
+    size = min(8, len(asked))
+    for at, start in product(range(len(words) - size + 1), range(len(asked) - size + 1)):
+        if words[at : at + size] == asked[start : start + size]:
+            alignments.setdefault(at - start, set()).update(range(start, start + size))
     share = len(set().union(*alignments.values())) / len(asked)
     return share if share >= 0.7 or any(len(places) >= 13 for places in alignments.values()) else None
 
