@@ -16,8 +16,10 @@ from meterhouse.llm.decontamination import drop_contaminated
 from meterhouse.llm.host_quality import keep_good_documents
 from meterhouse.llm.jaccard_join import drop_near_duplicates
 from meterhouse.llm.line_dedup import remove_repeated_chunks
-from meterhouse.llm.queries import packing_manifest, read_table
+from meterhouse.llm.packing import cut_into_pieces, pack_pieces
+from meterhouse.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_table
 from meterhouse.llm.staging import store
+from meterhouse.llm.subwords import Vocabulary
 from meterhouse.session import create_session
 
 
@@ -58,8 +60,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4096. A null or empty text is just its end token."""
-    return packing_manifest(docs)
+    """Place every row's tokens in sequences of 4096. A null or empty text is just its end token.
+
+    Each piece carries its token ``ids``, so ``assemble_sequences`` needs nothing but the result.
+    """
+    return pack_pieces(cut_into_pieces(docs, Vocabulary.load(), SEQUENCE_TOKENS, END_OF_DOCUMENT), SEQUENCE_TOKENS)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -5,13 +5,17 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterhouse.llm import queries
+from meterhouse.llm.packing import assemble_sequences
+from meterhouse.llm.subwords import Vocabulary
 from meterhouse.sources.inline import inline_table
-from tests.llm.made_up import ODD_TEXTS, Writer, by_id, table
+from tests.llm.made_up import ODD_TEXTS, Writer, by_id, numbered, table
 
 NATIVE_JOBS = (queries.quality_rules, queries.license_scan, queries.benchmark_decontamination, queries.line_dedup)
 
@@ -68,7 +72,20 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, tmp_
     assert dropped == [{6}, set(), {4, 5, 30}, {7}]
     assert {number for number, row in kept.items() if row["text"] != texts[number]} == {2}
     assert all(row["n_chars"] == len(row["text"]) for row in kept.values())
-    assert sorted(corpus_pipeline.run(spark, source).collect()) == sorted(queries.packing_manifest(docs).collect())
+    manifest = queries.packing_manifest(docs)
+    packed = corpus_pipeline.run(spark, source).withColumn("ids_crc32", F.crc32("ids"))
+    assert sorted(packed.select(manifest.columns).collect()) == sorted(manifest.collect())
+
+
+def test_the_last_stage_holds_every_token_of_its_sequences(spark, tmp_path):
+    texts = [Writer().text(count) for count in (3, 200, 5000)]
+    ids, offsets = Vocabulary.load().encoder.encode_texts(pa.array(texts))
+    packed = corpus_pipeline.pack(spark, numbered(spark, texts), str(tmp_path))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    found = [[] for _ in texts]
+    for row in packed.orderBy("piece").collect():
+        found[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
+    assert found == [[*own, queries.END_OF_DOCUMENT] for own in np.split(ids, offsets[1:-1])]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)], odd_rows()], ids=["empty", "null", "odd"])
