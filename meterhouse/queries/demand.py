@@ -8,6 +8,7 @@ from meterhouse.models import demand, flows, for_hire, weather
 from meterhouse.models.conform import METERED_COLUMNS
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Warehouse
 
 
@@ -25,7 +26,8 @@ def agg_trip_zone_daily_dense(spark: SparkSession, source_dir: str, settings: Se
 def agg_trip_zone_daypart_dow(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The demand cube: trips, earnings, median totals and tip rates per zone, weekday and daypart."""
     inputs = Inputs(spark, source_dir)
-    return demand.demand_cube(inputs.trips(settings.window), inputs["zone_master"], settings)
+    trips = materialize(inputs.trips(settings.window).select(*demand.CUBE_INPUTS), "trips")
+    return demand.demand_cube(trips, inputs["zone_master"], settings)
 
 
 def agg_trip_band_profile(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
