@@ -32,6 +32,7 @@ from meterhouse.sources.inline import inline_table
 from meterhouse.sources.raw import FLEETS, trip_table
 from meterhouse.sources.schemas import LOAD_STAMPS
 from meterhouse.sources.seeds import SEED_SCHEMAS
+from meterhouse.sources.warehouse import by_day
 
 # Layers whose tables serve other models and aren't listed in the run's summary.
 HELPER_LAYERS = ("seeds", "lookup", "staging")
@@ -276,7 +277,7 @@ def _trip_reports(settings: Settings) -> list[Model]:
 def _shifts(settings: Settings) -> list[Model]:
     def interval_fact(table: Tables) -> DataFrame:
         intervals = status.close_intervals(status.open_intervals(table("driver_status_event")), table("driver_shift"))
-        return status.interval_fact(intervals, _zones(table), settings.bands)
+        return status.interval_fact(by_day(intervals, "interval_start_ts"), _zones(table), settings.bands)
 
     def shift_fact(table: Tables) -> DataFrame:
         economics = shifts.shift_economics(table("driver_shift"), _fact(table), table("fleet_driver"))
@@ -291,6 +292,7 @@ def _shifts(settings: Settings) -> list[Model]:
             accepted={"status_code": lookups.STATUS_CODES},
             assertions=lambda _: [assertions.NEGATIVE_INTERVALS],
             monthly_by="interval_date",
+            is_arranged=True,
         ),
         Model(
             "intermediate",

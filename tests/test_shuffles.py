@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from threading import Lock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.catalog import JOBS
+from meterhouse.plans.build import build_models
+from meterhouse.plans.nightly import raw_sources
+from meterhouse.plans.nightly_models import warehouse_models
+from meterhouse.quality import rules
+from meterhouse.queries.inputs import Inputs
+from meterhouse.settings import DEFAULTS
+from meterhouse.sources.inline import inline_table
 from meterhouse.sources.parquet import OPEN_FILES_SETTING
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Warehouse
-from tests.made_up import meter_record, write_tables, zone_version
+from tests.made_up import key_of, meter_record, write_tables, zone_version
 
 
 @pytest.fixture
@@ -60,3 +70,28 @@ def test_the_demand_cube_shuffles_totals_without_labels(session, shuffles, one_t
     JOBS["agg_trip_zone_daypart_dow"](session, one_trip).write.parquet(str(tmp_path / "cube"))
     with_totals = [columns for columns in shuffles if "total_amount" in columns]
     assert with_totals and not any("zone_name" in columns for columns in with_totals)
+
+
+def test_the_build_shuffles_trips_once_and_stores_them_compactly(session, shuffles, one_trip, tmp_path):
+    needed = ("boroughs", "trips", "vendors", "dim_zone", "fct_trip")
+    models = [replace(model, references={}) for model in warehouse_models(session, DEFAULTS) if model.name in needed]
+    build_models(Warehouse(session, str(tmp_path)), models, sources=raw_sources(Inputs(session, one_trip)))
+    assert sum("tip_amount" in columns for columns in shuffles) == 1
+    (file,) = (tmp_path / "core" / "fct_trip").rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_unique_texts_are_not_shuffled_and_equal_hashes_are_no_violation(session, shuffles, monkeypatch):
+    codes, unique = inline_table(session, [("a",), ("b",), (None,)], "code string"), rules.unique("code")
+    assert materialize(unique.violations(codes), "violations").isEmpty() and not shuffles
+    monkeypatch.setattr(F, "xxhash64", F.isnull)
+    assert rules.evaluate(codes, [unique])[0].violations == 0
+    assert rules.evaluate(codes.union(codes), [unique])[0].violations == 3
+
+
+def test_only_the_exact_spelling_of_its_key_assigns_a_trip(session, tmp_path):
+    record = meter_record("2024-01-05")
+    spellings = [key_of(record), key_of(record).upper(), f"{key_of(record)}\n", "unknown"]
+    assignments = [{"assignment_id": str(number), "trip_key": key} for number, key in enumerate(spellings)]
+    inputs = Inputs(session, write_tables(tmp_path, yellow_tripdata=[record], trip_assignment=assignments))
+    assert inputs.attributed_trips().select("trip_key", "assignment_id").collect() == [(key_of(record), "0")]
