@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.catalog import JOBS
+from meterhouse.models.conform import judged_records
 from meterhouse.plans.build import build_models
 from meterhouse.plans.nightly import raw_sources
 from meterhouse.plans.nightly_models import warehouse_models
@@ -95,3 +96,15 @@ def test_only_the_exact_spelling_of_its_key_assigns_a_trip(session, tmp_path):
     assignments = [{"assignment_id": str(number), "trip_key": key} for number, key in enumerate(spellings)]
     inputs = Inputs(session, write_tables(tmp_path, yellow_tripdata=[record], trip_assignment=assignments))
     assert inputs.attributed_trips().select("trip_key", "assignment_id").collect() == [(key_of(record), "0")]
+
+
+def test_reconciling_ranks_the_records_once_and_without_their_keys(session, shuffles, one_trip):
+    JOBS["finance_trip_reconciliation"](session, one_trip)
+    (ranking,) = (columns for columns in shuffles if "copies" in columns)
+    assert not ranking & {"trip_key", "_by_tip_amount"}
+
+
+def test_one_record_of_a_much_corrected_trip_stands(spark, tiny_slices, tmp_path):
+    records = [meter_record("2024-01-05", vendorid=None, tip_amount=tip) for tip in (None, 0.0, *map(float, range(60)))]
+    judged = judged_records(Inputs(spark, write_tables(tmp_path, yellow_tripdata=records)).records()).collect()
+    assert len(judged) == 61 and [(row.tip_amount, row.copies) for row in judged if row.stands] == [(0, 2)]
