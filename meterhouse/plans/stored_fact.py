@@ -16,6 +16,7 @@ from meterhouse.models.conform import MERGEABLE_COLUMNS, PREFERENCE, TIMES, attr
 from meterhouse.models.trips import FACT_NAMES, trip_fact
 from meterhouse.models.weather import with_weather
 from meterhouse.operators.dedup import upsert
+from meterhouse.operators.joins import is_small
 from meterhouse.quality import rules
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
@@ -76,17 +77,19 @@ class StoredTripFact:
         again and the table always holds the trips of a full refresh.
         """
         table, keys = self.table, cache(partial(keys_of, records, trip_key()))
-        months, touched = (parts_of(records, trip_month()), keys()) if table.exists else (None, None)
+        months = parts_of(records, trip_month()) if table.exists else None
+        # Picking rows by keys that are too many to broadcast would shuffle more than it leaves out.
+        touched = keys() if table.exists and is_small(keys()) else None
         trips = attributed_trips(records, self.inputs.assignments(touched), MERGEABLE_COLUMNS)
         rows = self._fact_rows(trips, *_FACT_PREFERENCE).withColumns(dict.fromkeys(_BATCH_STAMPS, F.lit(batch)))
         rivals = table.excerpt(keys, months)
         if rivals.stored is not None:
-            rows = upsert(rivals.stored, rows, "trip_key", _FACT_PREFERENCE, keep_least=["first_batch"])
+            rows = upsert(rivals.stored, rows, "trip_key", _FACT_PREFERENCE, ["first_batch"], incoming_only=True)
 
         def audit(draft: MergedTable) -> None:
             rules.validate(table.path, draft.read(months, touched), [rules.unique("trip_key")])
 
-        rivals.replace(rows, ["trip_key"], trip_month(), batch, audit)
+        rivals.replace(rows, ["trip_key"], trip_month(), batch, audit, keep_unmatched=True)
 
     def backfill_weather(self) -> None:
         """Give every stored row its day's weather. Nothing is committed if the row count would change."""

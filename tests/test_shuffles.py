@@ -108,3 +108,8 @@ def test_one_record_of_a_much_corrected_trip_stands(spark, tiny_slices, tmp_path
     records = [meter_record("2024-01-05", vendorid=None, tip_amount=tip) for tip in (None, 0.0, *map(float, range(60)))]
     judged = judged_records(Inputs(spark, write_tables(tmp_path, yellow_tripdata=records)).records()).collect()
     assert len(judged) == 61 and [(row.tip_amount, row.copies) for row in judged if row.stands] == [(0, 2)]
+
+
+def test_late_loads_meet_their_stored_rivals_without_a_shuffle(session, shuffles, one_trip):
+    assert JOBS["fct_trip_late_upsert"](session, one_trip).count() == 1
+    assert shuffles and not any(columns & {"_old", "_new"} for columns in shuffles)
