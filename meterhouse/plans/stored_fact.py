@@ -21,7 +21,7 @@ from meterhouse.quality import rules
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
 from meterhouse.sources.merged_table import MergedTable, keys_of, parts_of
-from meterhouse.sources.warehouse import laid_out
+from meterhouse.sources.warehouse import by_day
 
 _MARK_WHILE_EMPTY = datetime(1900, 1, 1)
 _ALWAYS_STORED = ("trip_key", "pickup_datetime", "pickup_date", "pickup_location_id")
@@ -61,9 +61,10 @@ class StoredTripFact:
         candidates = records.where(pickup >= local_time(mark_second))
         assignments = self.inputs.assignments(keys_of(candidates, trip_key()) if last_month else None)
         trips = attributed_trips(candidates, assignments).where(pickup > local_time(mark))
-        rows = self._fact_rows(trips).withColumn("load_run", F.lit(run))
+        arranged = trips if last_month else by_day(trips, "pickup_datetime")
+        rows = self._fact_rows(arranged).withColumn("load_run", F.lit(run))
         if not last_month:
-            table.replace(*laid_out(rows, "pickup_datetime"), run)
+            table.replace(rows, trip_month(), run)
             return
         # A key fixes the pickup second, so only trips in the mark's own second can be stored already.
         same_second = unique_trips(candidates.where(pickup < local_time(mark_second + timedelta(seconds=1))), TIMES)

@@ -113,3 +113,8 @@ def test_one_record_of_a_much_corrected_trip_stands(spark, tiny_slices, tmp_path
 def test_late_loads_meet_their_stored_rivals_without_a_shuffle(session, shuffles, one_trip):
     assert JOBS["fct_trip_late_upsert"](session, one_trip).count() == 1
     assert shuffles and not any(columns & {"_old", "_new"} for columns in shuffles)
+
+
+def test_the_full_fact_shuffles_its_trips_once(session, shuffles, one_trip):
+    assert JOBS["fct_trip"](session, one_trip).count() == 1
+    assert sum("tip_amount" in columns for columns in shuffles) == 1
