@@ -11,12 +11,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.trips import trip_key
 from meterhouse.models.trips import trip_fact
 from meterhouse.models.weather import WEATHER_COLUMNS
 from meterhouse.plans.stored_fact import StoredTripFact
 from meterhouse.queries.inputs import Inputs
 from meterhouse.settings import DEFAULTS, Settings
-from meterhouse.sources.warehouse import Warehouse
+from meterhouse.sources.warehouse import Warehouse, by_day
 
 # Replays split the load history on these days unless told otherwise.
 REPLAY_CUTOFFS = (date(2024, 3, 15), date(2024, 5, 15))
@@ -69,7 +70,8 @@ def fct_trip_weather_backfill(
     """
     name, inputs, warehouse = "replay.fct_trip_weather", Inputs(spark, source_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.merged(name).exists:
-        warehouse.write(name, trip_fact(inputs.trips(), inputs["zone_master"], None, settings), "pickup_date")
+        trips = by_day(inputs.trips().drop("trip_key"), "pickup_datetime").select(trip_key(), "*")
+        warehouse.write(name, trip_fact(trips, inputs["zone_master"], None, settings), "pickup_date", is_arranged=True)
     fact = StoredTripFact(warehouse.merged(name), inputs, settings)
     fact.backfill_weather()
     return fact.table.read().select("trip_key", "pickup_date", "total_amount", *WEATHER_COLUMNS)

@@ -118,3 +118,8 @@ def test_late_loads_meet_their_stored_rivals_without_a_shuffle(session, shuffles
 def test_the_full_fact_shuffles_its_trips_once(session, shuffles, one_trip):
     assert JOBS["fct_trip"](session, one_trip).count() == 1
     assert sum("tip_amount" in columns for columns in shuffles) == 1
+
+
+def test_the_weather_fact_derives_its_columns_after_all_shuffles(session, shuffles, one_trip):
+    assert JOBS["fct_trip_weather_backfill"](session, one_trip).count() == 1
+    assert shuffles and not any(columns & {"trip_key", "fare_residual"} for columns in shuffles)
